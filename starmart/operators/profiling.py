@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -41,8 +42,12 @@ class NullWatch:
 
     def summary(self) -> str:
         """Row count, column count and null percentages as one line. It waits for the action to end."""
-        nulls = dict(self._observation.get)
-        n_rows = nulls.pop("_rows", 0)
+        try:
+            nulls = dict(self._observation.get)
+        except Py4JJavaError:
+            # Adaptive execution drops a stage that turns out to be empty, and the measurements with it.
+            return "no rows measured"
+        n_rows = nulls.pop("_rows")
         rates = ", ".join(f"{name} {count / n_rows:.2%}" for name, count in nulls.items() if count)
         return f"{n_rows} rows, {len(self.rows.columns)} columns, nulls: {rates or 'none'}"
 

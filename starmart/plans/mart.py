@@ -22,6 +22,7 @@ from starmart.columns import (
     UNKNOWN,
     UNLISTED,
 )
+from starmart.operators.frames import where_computed
 from starmart.plans import silver
 from starmart.plans.bronze import dated_sales, parse_sales
 from starmart.sources.inputs import read_input
@@ -103,6 +104,14 @@ class SalesMart:
         """The mart without the sales on the default date. Products keep the names that all sales give."""
         return replace(self, sales=dated_sales(self.sales))
 
+    def where(self, condition: Column) -> SalesMart:
+        """The mart with only the sales that meet ``condition``."""
+        return replace(self, sales=where_computed(self.sales, condition))
+
+    def with_columns(self, columns: dict[str, Column]) -> SalesMart:
+        """The mart with more or changed columns on its sales."""
+        return replace(self, sales=self.sales.withColumns(columns))
+
     def totals(self, *attributes: str) -> DataFrame:
         """``n_sales`` and the exact ``total_sales_usd`` for each combination of ``attributes`` with a sale.
 

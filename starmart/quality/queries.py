@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.columns import CHANNEL, CODE, DISTRIBUTOR, SALE_DATE, VOLUME
 from starmart.operators.frames import as_report
 from starmart.plans import silver
 from starmart.plans.bronze import parse_sales
@@ -26,7 +27,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store sound and unsound sales apart, and return the unsound ones with the rules they break."""
-    return cleaning.gate_sales(read_extract(spark, data_dir), location or scratch_location(spark)).quarantined
+    gated = cleaning.gate_sales(read_extract(spark, data_dir), location or scratch_location(spark))
+    return gated.quarantined.select(SALE_DATE, CODE, DISTRIBUTOR, CHANNEL, VOLUME, "reasons")
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
