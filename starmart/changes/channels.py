@@ -59,7 +59,9 @@ def monthly_sales_by_group_as_of(mart: SalesMart, issues: DataFrame) -> DataFram
 
 def _listings(issues: DataFrame) -> DataFrame:
     """One row per issue and channel, with the date of the ``next_issue``."""
-    # One window sees all issue dates; there is at most one per calendar day.
-    next_issue = F.lead("issued_on").over(Window.orderBy("issued_on"))
-    calendar = issues.select("issued_on").distinct().withColumn("next_issue", next_issue)
+    # The calendar bounds this list: there is at most one issue a day.
+    dates = issues.agg(F.sort_array(F.collect_set("issued_on")).alias("dates"))
+    calendar = dates.select("dates", F.posexplode("dates").alias("index", "issued_on")).select(
+        "issued_on", F.get("dates", F.col("index") + 1).alias("next_issue")
+    )
     return one_row_per_channel(issues, within=["issued_on"]).join(calendar, "issued_on")

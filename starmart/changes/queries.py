@@ -8,6 +8,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.changes import brand_months, channels, products, restatements
 from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR
@@ -27,8 +28,8 @@ def merge_restated_days(spark: SparkSession, data_dir: str, location: str | None
     """Merge the corrections into the stored sales, replacing whole distributor-days."""
     store = restatements.CorrectedSales(spark, location or scratch_location(spark))
     if not store.sales.exists():
-        store.load(load_sales(spark, data_dir))
-    store.merge(_restated(spark, data_dir))
+        log_stored(store.load(load_sales(spark, data_dir)))
+    log_stored(store.merge(_restated(spark, data_dir)))
     return as_report(store.sales.read().select(DATE, CODE, DISTRIBUTOR, CHANNEL, AMOUNT, "delivery_id"))
 
 
@@ -39,9 +40,11 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_versions_as_of(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the sales as of each close and as of now, and report each version's distributor totals."""
-    store = restatements.CorrectedSales(spark, location or scratch_location(spark))
-    store.load(load_sales(spark, data_dir))
-    return as_report(store.distributor_totals(store.merge_in_steps(_restated(spark, data_dir), CLOSES)))
+    history = restatements.SalesHistory(spark, location or scratch_location(spark))
+    log_stored(history.load(load_sales(spark, data_dir)))
+    restated = _restated(spark, data_dir)
+    received = [*(restated.where(F.col("sent_at") < close) for close in CLOSES), restated]
+    return as_report(history.distributor_totals([history.record(lines) for lines in received]))
 
 
 def upsert_dim_brand(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

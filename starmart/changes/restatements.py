@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, UNKNOWN
 from starmart.functions.amounts import sum_if
 from starmart.functions.dates import is_dated, month_id
-from starmart.operators.frames import union_all, where_computed
+from starmart.operators.frames import join_null_safe, union_all, where_computed
 from starmart.plans.mart import count_and_total
 from starmart.sources.scratch import stage
-from starmart.sources.tables import Stored, Table, in_partitions_of, log_stored
+from starmart.sources.tables import Stored, Table, clustered, in_partitions_of, log_stored
 
 DELIVERY = "delivery_id"
 _DAY_KEY = [DISTRIBUTOR, "day"]
@@ -24,7 +23,7 @@ _PARTITION = "sale_month"
 
 @dataclass(frozen=True)
 class CorrectedSales:
-    """Stored sales, partitioned by month, into which corrections are merged. Each merge is a new version.
+    """Stored sales, partitioned by month, into which corrections are merged.
 
     Both the extract and the corrections are given as ``parse_sales`` returns them.
     """
@@ -43,7 +42,7 @@ class CorrectedSales:
     def load(self, sales: DataFrame) -> Stored:
         """Start over from an extract, whose sales belong to no delivery."""
         original = _with_day(sales).withColumn(DELIVERY, F.lit(None).cast("long"))
-        return self.sales.replace(original, _PARTITION)
+        return self.sales.replace(clustered(original, _PARTITION), _PARTITION)
 
     def merge(self, restated: DataFrame) -> Stored:
         """Replace the distributor-days for which ``restated`` is news, rewriting only their months.
@@ -55,7 +54,7 @@ class CorrectedSales:
         restated = stage(_with_day(restated))
         self._keep_rejected(restated.where(~_can_be_placed()))
 
-        offered = _winning_lines(restated.where(_can_be_placed()))
+        offered = _winning_lines(restated)
         stored = self.sales.read()
         held = _day_states(in_partitions_of(stored, offered, _PARTITION).where(F.isnotnull(DELIVERY)), "held")
         news = stage(
@@ -65,22 +64,9 @@ class CorrectedSales:
             .select(*_DAY_KEY, _PARTITION)
         )
         kept = in_partitions_of(stored, news, _PARTITION).join(news, _DAY_KEY, "left_anti")
-        replacements = offered.join(news, _DAY_KEY, "left_semi").select(*stored.columns)
-        merged = self.sales.replace_partitions(replacements.unionByName(kept), _PARTITION)
-        log_stored(merged)
-        return merged
-
-    def merge_in_steps(self, restated: DataFrame, cutoffs: Sequence[datetime]) -> list[int]:
-        """Merge what was sent before each cutoff in turn, then everything; returns the version numbers."""
-        steps = [restated.where(F.col("sent_at") < cutoff) for cutoff in sorted(cutoffs)]
-        return [self.merge(step).version for step in [*steps, restated]]
-
-    def distributor_totals(self, versions: Sequence[int]) -> DataFrame:
-        """Each distributor's totals in each of the stored ``versions``, which are numbered from 1."""
-        history = union_all(
-            [self.sales.read(version).withColumn("version", F.lit(n)) for n, version in enumerate(versions, 1)]
-        )
-        return history.groupBy("version", F.col(DISTRIBUTOR).alias("distributor")).agg(*count_and_total())
+        # The kept sales are read month by month and need no shuffle to be written that way again.
+        replacements = clustered(offered.join(news, _DAY_KEY, "left_semi").select(*stored.columns), _PARTITION)
+        return self.sales.replace_partitions(replacements.unionByName(kept), _PARTITION)
 
     def _keep_rejected(self, lines: DataFrame) -> None:
         """Add lines to the rejected ones, except as far as they are there already."""
@@ -90,14 +76,56 @@ class CorrectedSales:
         log_stored(self.rejected.replace(lines))
 
 
+@dataclass(frozen=True)
+class SalesHistory:
+    """The sales as they stood at any number of moments, for the price of storing them once.
+
+    A version stores just the corrections then in force, and names the stored extract that they apply to.
+    """
+
+    spark: SparkSession
+    location: str
+
+    @property
+    def extracts(self) -> Table:
+        return Table(self.spark, self.location, "extracts")
+
+    @property
+    def corrections(self) -> Table:
+        return Table(self.spark, self.location, "corrections")
+
+    def load(self, sales: DataFrame) -> Stored:
+        """Store the extract that versions recorded from now on start from."""
+        return self.extracts.replace(_with_day(sales))
+
+    def record(self, restated: DataFrame) -> int:
+        """Store a version with all the corrections received so far, and return its number."""
+        extract = str(self.extracts.versions()[-1].number)
+        return self.corrections.replace(_winning_lines(_with_day(restated)), label=extract).version
+
+    def read(self, version: int) -> DataFrame:
+        """The sales of one version. Later corrections and later extracts never change them."""
+        corrections = self.corrections.read(version)
+        extract = next(int(v.label) for v in self.corrections.versions() if v.number == version)
+        original = self.extracts.read(extract).join(corrections.select(*_DAY_KEY).distinct(), _DAY_KEY, "left_anti")
+        return union_all([original, corrections])
+
+    def distributor_totals(self, versions: Sequence[int]) -> DataFrame:
+        """Each distributor's number of sales and total in each of ``versions``."""
+        sales = union_all([self.read(version).withColumn("version", F.lit(version)) for version in versions])
+        return sales.groupBy("version", F.col(DISTRIBUTOR).alias("distributor")).agg(*count_and_total())
+
+
 def restatement_diff(sales: DataFrame, restated: DataFrame) -> DataFrame:
     """What merging would change for each restated distributor-day, in lines and in money.
 
     Lines match on code, channel and amount, each at most once. Copies are counted and the counts compared,
     so no lines are ever paired up.
     """
-    new = stage(_winning_lines(where_computed(_with_day(restated), _can_be_placed())))
-    old = _with_day(sales).join(stage(new.select(*_DAY_KEY).distinct()), _DAY_KEY, "left_semi")
+    new = stage(_winning_lines(_with_day(restated)))
+    restated_days = stage(new.select(*_DAY_KEY).distinct())
+    # A plain join would make Catalyst test ``day`` for null in the scan, parsing every date several times.
+    old = join_null_safe(_with_day(sales), restated_days, _DAY_KEY, "left_semi")
     is_new, n_old, n_new = F.isnotnull(DELIVERY), F.col("n_old"), F.col("n_new")
     copies = union_all([new, old]).groupBy(*_DAY_KEY, CODE, CHANNEL, AMOUNT).agg(
         F.max(DELIVERY).alias(DELIVERY),
@@ -126,9 +154,10 @@ def _can_be_placed() -> Column:
 
 
 def _winning_lines(restated: DataFrame) -> DataFrame:
-    """The lines of the highest delivery of each distributor-day."""
-    winners = restated.groupBy(*_DAY_KEY).agg(F.max(DELIVERY).alias(DELIVERY))
-    return restated.join(winners, [*_DAY_KEY, DELIVERY], "left_semi")
+    """The lines of the highest delivery of each distributor-day, of those that can be placed."""
+    placed = where_computed(restated, _can_be_placed())
+    winners = placed.groupBy(*_DAY_KEY).agg(F.max(DELIVERY).alias(DELIVERY))
+    return join_null_safe(placed, winners, [*_DAY_KEY, DELIVERY], "left_semi")
 
 
 def _day_states(lines: DataFrame, name: str) -> DataFrame:

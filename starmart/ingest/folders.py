@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +66,11 @@ def _read_delimited(spark: SparkSession, path: str, encoding: str, separator: st
     The CSV source only cuts the file into lines here, as the one splittable source that decodes UTF-16.
     Left to split the fields too, it would shorten over-long lines silently.
     """
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
     def lines(skip_header: bool) -> DataFrame:
         return spark.read.csv(
-            path, "line string", sep="\uffff", quote="", encoding=encoding, lineSep="\n", header=skip_header
+            literal_path, "line string", sep="\uffff", quote="", encoding=encoding, lineSep="\n", header=skip_header
         )
 
     line = F.regexp_replace("line", r"^\ufeff|\r\z", "")

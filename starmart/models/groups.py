@@ -15,10 +15,12 @@ def sales_by_group(counts: DataFrame) -> dict[str, int]:
     return dict(sorted(counts.groupBy("trade_group").agg(F.sum(N_SALES)).collect()))
 
 
-def sales_vector(groups: Sequence[str]) -> Column:
-    """An aggregate over one row per trade group: their ``n_sales`` as an array in the order of ``groups``."""
-    by_group = F.map_from_entries(F.collect_list(F.struct("trade_group", N_SALES)))
-    return F.transform(group_names(groups), lambda name: F.coalesce(F.try_element_at(by_group, name), F.lit(0)))
+def sales_vectors(counts: DataFrame, keys: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Turn one row per key and trade group into one per key, with ``counts`` in the order of ``groups``."""
+    entries = F.collect_list(F.struct("trade_group", N_SALES))
+    by_key = counts.groupBy(*keys).agg(F.map_from_entries(entries).alias("by_group"), F.sum(N_SALES).alias(N_SALES))
+    vector = F.transform(group_names(groups), lambda name: F.zeroifnull(F.try_element_at("by_group", name)))
+    return by_key.select(*keys, N_SALES, vector.alias("counts"))
 
 
 def group_names(groups: Sequence[str]) -> Column:

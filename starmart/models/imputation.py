@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT, CHANNEL, CODE, N_SALES, PACKAGE, TOTAL, UNKNOWN
-from starmart.models.groups import group_names, sales_by_group, sales_vector
+from starmart.models.groups import group_names, sales_by_group, sales_vectors
 from starmart.plans.bronze import BAD_AMOUNT
 from starmart.plans.mart import SalesMart
 from starmart.sources.scratch import stage
@@ -66,13 +66,12 @@ def _group_evidence(training: DataFrame, priors: Mapping[str, float]) -> DataFra
         training.unpivot(["trade_group", N_SALES], list(GROUP_FEATURES), "feature", "value")
         .groupBy("feature", "value", "trade_group")
         .agg(F.sum(N_SALES).alias(N_SALES))
-        .groupBy("feature", "value")
-        .agg(sales_vector(list(priors)).alias("counts"))
     )
     smoothing = F.map_from_arrays(F.lit(list(GROUP_FEATURES)), F.lit(list(GROUP_FEATURES.values())))[F.col("feature")]
     shares = F.lit(list(priors.values())).cast("array<double>")
     evidence = F.zip_with("counts", shares, lambda count, share: F.log1p(count / (smoothing * share)))
-    return counts.select("feature", "value", evidence.alias("evidence"))
+    vectors = sales_vectors(counts, ["feature", "value"], list(priors))
+    return vectors.select("feature", "value", evidence.alias("evidence"))
 
 
 def estimate_amounts(mart: SalesMart, cutoff: date) -> DataFrame:

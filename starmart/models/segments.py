@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import N_SALES
-from starmart.models.groups import sales_by_group, sales_vector
+from starmart.models.groups import sales_by_group, sales_vectors
 from starmart.plans.mart import SalesMart
 from starmart.sources.scratch import stage
 
@@ -27,11 +27,10 @@ def segment_distributors(mart: SalesMart, n_segments: int = N_SEGMENTS) -> DataF
     count, and a distributor with fewer than ``MIN_SALES`` such sales has no profile worth the name.
     """
     counts = stage(mart.listed_totals("distributor", "trade_group"))
-    shares = F.transform(sales_vector(list(sales_by_group(counts))), lambda n: n / F.sum(N_SALES))
     profiles = stage(
-        counts.groupBy("distributor")
-        .agg(F.sum(N_SALES).alias(N_SALES), shares.alias("profile"))
+        sales_vectors(counts, ["distributor"], list(sales_by_group(counts)))
         .where(F.col(N_SALES) >= MIN_SALES)
+        .select("distributor", N_SALES, F.transform("counts", lambda n: n / F.col(N_SALES)).alias("profile"))
     )
     centres = F.lit(_best_centres(profiles, n_segments)).cast("array<array<double>>")
     return profiles.withColumn("distances", F.transform(centres, _distance_from_profile)).select(

@@ -11,7 +11,7 @@ from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import tiled_join
 from starmart.sources.scratch import stage
 
-LARGE_BASKET = 32
+LARGE_BASKET = 64
 
 _PAIR = ["item_a", "item_b"]
 

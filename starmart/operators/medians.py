@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starmart.operators.frames import join_null_safe, union_all
 from starmart.sources.scratch import stage
@@ -17,14 +18,57 @@ SORT_LIMIT = 100_000
 SLOTS = 4_096
 
 
-def middle_values(rows: DataFrame, keys: Sequence[str], value: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
-    """Each group's row count ``n`` and its two middle values, ``lower`` and ``upper``; equal if ``n`` is odd.
+def median_and_deviation(
+    rows: DataFrame, keys: Sequence[str], value: str, sort_limit: int = SORT_LIMIT
+) -> DataFrame:
+    """Each group's row count ``n``, its ``median`` and its median absolute deviation ``mad``.
 
-    A group of up to ``sort_limit`` rows is simply sorted. For a larger one, a histogram first narrows down
-    the band of values that holds the middle, as often as needed. ``value`` must not be null, and ``rows`` is
-    read several times, so pass a stored table.
+    ``value`` is a non-null decimal; the results have two more places and are exact. A group of up to
+    ``sort_limit`` rows is sorted as one array. A larger one is never brought together: histograms narrow
+    down where its middle lies.
     """
-    rows = rows.select(*keys, F.col(value).alias("_value"))
+    given = rows.schema[value].dataType
+    exact = DecimalType(given.precision + 3, given.scale + 2)
+    rows = rows.select(*keys, F.col(value).cast(exact).alias("_value"))
+    large = stage(rows.groupBy(*keys).count().where(F.col("count") > sort_limit))
+    if large.isEmpty():
+        return _by_sorting(rows, keys, exact)
+    return _by_sorting(join_null_safe(rows, large, keys, "left_anti"), keys, exact).unionByName(
+        _by_narrowing(stage(join_null_safe(rows, large, keys, "left_semi")), keys, exact, sort_limit)
+    )
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], exact: DecimalType) -> DataFrame:
+    def median(values: str) -> Column:
+        lower, upper = (F.col(values)[F.floor((F.col("n") - back) / 2)] for back in (1, 0))
+        return _halfway(lower, upper, exact)
+
+    deviations = F.transform("values", lambda value: F.abs(value - F.col("median")))
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("_value")).alias("values"))
+        .withColumn("median", median("values"))
+        .withColumn("deviations", F.sort_array(deviations))
+        .select(*keys, "n", "median", median("deviations").alias("mad"))
+    )
+
+
+def _by_narrowing(rows: DataFrame, keys: Sequence[str], exact: DecimalType, sort_limit: int) -> DataFrame:
+    middle = _halfway(F.col("lower"), F.col("upper"), exact)
+    medians = _middle_values(rows, keys, sort_limit).select(*keys, "n", middle.alias("median"))
+    deviations = join_null_safe(rows, medians, keys).select(
+        *keys, F.abs(F.col("_value") - F.col("median")).alias("_value")
+    )
+    spreads = _middle_values(deviations, keys, sort_limit).select(*keys, middle.alias("mad"))
+    return join_null_safe(medians, spreads, keys)
+
+
+def _halfway(lower: Column, upper: Column, exact: DecimalType) -> Column:
+    return ((lower + upper) / 2).cast(exact)
+
+
+def _middle_values(rows: DataFrame, keys: Sequence[str], sort_limit: int) -> DataFrame:
+    """Each group's ``n`` and its two middle values, ``lower`` and ``upper``, which are one if ``n`` is odd."""
     bands = stage(
         rows.groupBy(*keys).agg(
             F.count("*").alias("n"),

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import MAX_PREC, localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.sources.scratch import stage
 
@@ -28,26 +31,27 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], weight: Column
     """Add ``position``, ``running_total`` and ``grand_total`` of ``weight`` over a whole table in ``order``.
 
     A window without a partition would sort everything in one task. Here the rows are cut into ranges that
-    are summed side by side, and only one subtotal per range passes through a single task.
+    are summed side by side, and only one subtotal per shuffle partition is collected to line them up.
     """
     ranges = stage(
         rows.repartitionByRange(*order).withColumns({"_range": F.spark_partition_id(), "_weight": weight})
     )
-    subtotals = ranges.groupBy("_range").agg(F.count("*").alias("_rows"), F.sum("_weight").alias("_sum"))
-    so_far = Window.orderBy("_range")
-    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = subtotals.select(
-        "_range",
-        (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
-        (F.sum("_sum").over(so_far) - F.col("_sum")).alias("_sum_before"),
-        F.sum("_sum").over(everything).alias("grand_total"),
-    )
+    subtotals = ranges.groupBy("_range").agg(F.count("*").alias("n_rows"), F.sum("_weight").alias("weight"))
+    by_range = {row["_range"]: row for row in subtotals.collect()}
+    indexes = range(max(by_range, default=0) + 1)
+
+    def before_each_range(measure: str) -> Column:
+        with localcontext(prec=MAX_PREC):
+            sums = list(accumulate((by_range[i][measure] if i in by_range else 0 for i in indexes), initial=0))
+        return F.lit(sums).cast(ArrayType(subtotals.schema[measure].dataType))
+
+    rows_before, weight_before = before_each_range("n_rows"), before_each_range("weight")
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(offsets, "_range").select(
+    return ranges.select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(within)).alias("position"),
-        (F.col("_sum_before") + F.sum("_weight").over(within)).alias("running_total"),
-        "grand_total",
+        (rows_before[F.col("_range")] + F.row_number().over(within)).alias("position"),
+        (weight_before[F.col("_range")] + F.sum("_weight").over(within)).alias("running_total"),
+        weight_before[len(indexes)].alias("grand_total"),
     )
 
 

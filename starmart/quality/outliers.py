@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT, CODE, DATE, DISTRIBUTOR, PACKAGE
 from starmart.operators.frames import join_null_safe, where_computed
-from starmart.operators.medians import middle_values
+from starmart.operators.medians import median_and_deviation
 from starmart.sources.scratch import stage
 
 MIN_GROUP_SALES = 10
@@ -22,20 +22,15 @@ def amount_outliers(sales: DataFrame) -> DataFrame:
     Unlike the mean and the standard deviation, these two are not moved by the outliers themselves. Groups
     that are too small to judge, or whose deviation is 0 as under a flat rate, flag nothing.
     """
-    columns = [DATE, F.col(DISTRIBUTOR).alias("distributor"), *_GROUP, AMOUNT]
-    priced = stage(where_computed(sales, F.col(AMOUNT) > 0).select(*columns))
-
-    # A median is half the sum of the two middle values. Halving is put off, so all comparisons are exact.
-    middle_sum = F.col("lower") + F.col("upper")
-    middles = middle_values(priced, _GROUP, AMOUNT).where(F.col("n") >= MIN_GROUP_SALES)
-    deviations = join_null_safe(priced, middles.select(*_GROUP, middle_sum.alias("median_x2")), _GROUP).withColumn(
-        "deviation_x2", F.abs(F.col(AMOUNT) * 2 - F.col("median_x2"))
-    )
-    spreads = middle_values(deviations, _GROUP, "deviation_x2").select(*_GROUP, middle_sum.alias("mad_x4"))
-    return (
-        join_null_safe(deviations, spreads.where(F.col("mad_x4") > 0), _GROUP)
-        .where(F.col("deviation_x2") * 2 > F.col("mad_x4") * MAX_DEVIATIONS)
-        .select(
-            *priced.columns, (F.col("median_x2") / 2).alias("median_usd"), (F.col("mad_x4") / 4).alias("mad_usd")
-        )
+    priced = where_computed(sales, F.col(AMOUNT) > 0)
+    groups = median_and_deviation(priced, _GROUP, AMOUNT)
+    usual = stage(where_computed(groups, (F.col("n") >= MIN_GROUP_SALES) & (F.col("mad") > 0)))
+    is_outlier = F.abs(F.col(AMOUNT) - F.col("median")) > F.col("mad") * MAX_DEVIATIONS
+    return join_null_safe(priced, usual, _GROUP).where(is_outlier).select(
+        DATE,
+        F.col(DISTRIBUTOR).alias("distributor"),
+        *_GROUP,
+        AMOUNT,
+        F.col("median").alias("median_usd"),
+        F.col("mad").alias("mad_usd"),
     )

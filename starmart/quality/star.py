@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT, CODE, DATE, TOTAL
@@ -57,11 +57,13 @@ def key_violations(star: Star) -> DataFrame:
 
 def preview_members(products: DataFrame, regions: DataFrame) -> DataFrame:
     """A quick look at a star: the first products by code and all regions by name, each numbered from 1."""
-    first_products = products.orderBy(CODE).limit(PREVIEW_PRODUCTS).select(
-        F.lit("dim_brand").alias("dimension"),
-        F.row_number().over(Window.orderBy(CODE)).alias("position"),
-        F.col(CODE).alias("member"),
-        F.concat_ws(" ", "brand", "flavor").alias("detail"),
+    members = products.select(CODE, F.concat_ws(" ", "brand", "flavor").alias("detail"))
+    first_products = (
+        members.orderBy(CODE)
+        .limit(PREVIEW_PRODUCTS)
+        .agg(F.sort_array(F.collect_list(F.struct(F.col(CODE).alias("member"), "detail"))).alias("members"))
+        .select(F.posexplode("members").alias("index", "entry"))
+        .select(F.lit("dim_brand").alias("dimension"), (F.col("index") + 1).alias("position"), "entry.*")
     )
     all_regions = number_rows(regions, [F.asc_nulls_last("region_name")]).select(
         F.lit("dim_region"), "position", "region_name", "region_code"

@@ -96,26 +96,20 @@ class Table:
 
         The partition must follow from the keys. ``rows`` is read more than once, so cache or stage it.
         """
-        if self.exists():
-            touched = in_partitions_of(self.read(), rows, partition_by)
-            rows = touched.join(rows, list(keys), "left_anti").unionByName(rows)
-        return self.replace_partitions(rows, partition_by)
+        if not self.exists():
+            return self.replace(rows.repartition(partition_by), partition_by)
+        kept = in_partitions_of(self.read(), rows, partition_by).join(rows, list(keys), "left_anti")
+        return self.replace_partitions(clustered(kept.unionByName(rows), partition_by), partition_by)
 
     def superseded_folders(self) -> list[str]:
         """The folders that no current reader needs, for a retention job to expire.
 
         The library itself removes nothing. Labelled versions are kept, since they record applied batches.
         """
-        live = self._live_folders(None)
-        newest = self.versions()[-1].number
-        return [
-            version.path
-            for version in self._attempts()
-            if version.number < newest
-            and not version.label
-            and not any(folder.startswith(version.path) for folder in live)
-            and version != self._chain(None)[0]
-        ]
+        chain = self._chain(None)
+        needed = {chain[0].path, *(folder.rpartition("/")[0] for folder in self._live_folders(None))}
+        earlier = [version for version in self._attempts() if version.number < chain[-1].number]
+        return [version.path for version in earlier if version.path not in needed and not version.label]
 
     def _attempts(self) -> list[Version]:
         """Every write that was started, oldest first."""
@@ -151,9 +145,7 @@ class Table:
         path = f"{self.path}/{folder}"
 
         written = Observation()
-        # Rebalancing gives each partition few files, yet splits a hot partition between tasks.
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-        arranged.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
+        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
         n_rows = written.get["n_rows"]
         if partition_by and not n_rows:
             # An empty partitioned write leaves no file from which a reader could take the schema.
@@ -161,6 +153,11 @@ class Table:
         return Stored(self.name, number, path, n_rows, rows.schema)
 
 
+def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Arrange rows so that each partition is written as few files, yet a hot one by many tasks."""
+    return rows.hint("rebalance", partition_by)
+
+
 def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> DataFrame:
     """Prune a stored table to the partitions that ``rows`` touches. One value per folder is collected."""
     touched = [value for (value,) in rows.select(partition_by).distinct().collect()]

@@ -22,7 +22,7 @@ from starmart.plans.gold import best_sellers
 from starmart.plans.mart import Dimension, count_and_total, summed_totals
 from starmart.sources.inputs import FEED_ENVELOPE, delivered_once
 from starmart.sources.scratch import stage
-from starmart.sources.tables import Table, in_partitions_of
+from starmart.sources.tables import Table, clustered, in_partitions_of
 from starmart.streaming.job import StreamJob, with_cached_batch
 
 # A sale is reported late if it is sent more than this many days after its date.
@@ -142,7 +142,8 @@ def _summary_job(
 
     def store(changed: DataFrame) -> None:
         detail.upsert(changed, keys, _PARTITION)
-        summary.replace_partitions(summarise(in_partitions_of(detail.read(), changed, _PARTITION)), _PARTITION)
+        renewed = summarise(in_partitions_of(detail.read(), changed, _PARTITION))
+        summary.replace_partitions(clustered(renewed, _PARTITION), _PARTITION)
 
     return _update_job(totals, partition, store, summary)
 
