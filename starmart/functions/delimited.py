@@ -35,7 +35,7 @@ def try_decode_utf8(data: Column) -> Column:
 
 def first_line(text: Column) -> Column:
     """The text up to its first line end."""
-    return F.get(F.split(text, LINE_END, 2), 0)
+    return F.get(F.split(F.substring_index(text, "\n", 2), LINE_END), 0)
 
 
 def split_fields(line: Column, separator: str) -> Column:

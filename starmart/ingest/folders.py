@@ -12,14 +12,15 @@ from starmart.functions.delimited import null_if_missing, split_fields
 from starmart.ingest.records import SEPARATORS
 from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, route_buckets
 from starmart.sources import filesystem
-from starmart.sources.inputs import Extract
+from starmart.sources.inputs import Extract, file_stream
 
 _UTF16_ENCODINGS = {codecs.BOM_UTF16_LE: "UTF-16LE", codecs.BOM_UTF16_BE: "UTF-16BE"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing_area(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` as uploads. Each folder directly below it is a bucket."""
-    files = _files_below(spark, path)
+def read_landing_area(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """The files under ``path`` as a table or a stream of uploads. Each folder directly below it is a bucket."""
+    files = _files_below(spark, path, streaming)
     parts = F.split("relative_path", "/", 2)
     return files.where(F.size(parts) == 2).select(
         F.xxhash64("relative_path").alias("file_id"),
@@ -88,7 +89,8 @@ def _read_delimited(spark: SparkSession, path: str, encoding: str, separator: st
     return records.select(*(null_if_missing(F.get("fields", index)) for index in range(len(names)))).toDF(*names)
 
 
-def _files_below(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def _files_below(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA) if streaming else spark.read
+    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
     start = len(filesystem.qualified(spark, path).rstrip("/")) + 2
     return files.withColumn("relative_path", F.substr("path", F.lit(start)))

@@ -43,6 +43,16 @@ def column_roles(uploads: DataFrame) -> DataFrame:
     )
 
 
+def distinct_layouts(uploads: DataFrame) -> DataFrame:
+    """Each normalised header that readable files of a ``kind`` have, and how widely it is in use."""
+    files = where_computed(open_files(uploads), F.isnull("problem"))
+    return files.groupBy("kind", F.array_join("header", ",").alias("layout")).agg(
+        F.count("*").alias("n_files"),
+        F.count_distinct("bucket_name").alias("n_buckets"),
+        F.min("file_id").alias("example_file_id"),
+    )
+
+
 def column_types(uploads: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column of each readable sales file.
 

@@ -51,6 +51,19 @@ def resolve_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.column_roles(_uploads(spark, data_dir))
 
 
+def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts in use, so that a new or rare one is noticed."""
+    return layouts.distinct_layouts(_uploads(spark, data_dir))
+
+
+def superseded_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales in files that are never loaded, because their bucket has a sales file with a greater name."""
+    uploads = _uploads(spark, data_dir)
+    passed_over = uploads.join(stage(routing.chosen_files(uploads)), "file_id", "left_anti")
+    sales = read_values(records.sales_records(passed_over))
+    return as_report(sales.groupBy("bucket_name", "file_id").agg(*count_and_total()))
+
+
 def quarantine_malformed_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store unreadable files and ill-fitting lines in a quarantine table, and return it."""
     quarantine = Table(spark, location or scratch_location(spark), "file_quarantine")

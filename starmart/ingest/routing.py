@@ -23,12 +23,14 @@ def file_kind(object_name: Column) -> Column:
     """``sales``, ``channel``, or null for an object that is neither."""
     lowered = F.lower(object_name)
     kind = F.when(lowered.contains(SALES_FILE), SALES_FILE).when(lowered.contains(CHANNEL_FILE), CHANNEL_FILE)
-    return F.when(object_name.startswith(RAW_FOLDER) & object_name.endswith(SUFFIX), kind)
+    return F.when(_is_raw_csv(object_name), kind)
 
 
 def raw_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
     """The uploads that are sales or channel files, or of just one kind, with the column ``kind``."""
-    files = uploads.withColumn("kind", file_kind(F.col("object_name")))
+    name = F.col("object_name")
+    # Stated on its own, the test of folder and suffix is pushed into the scan.
+    files = uploads.where(_is_raw_csv(name)).withColumn("kind", file_kind(name))
     return files.where(F.col("kind") == kind if kind else F.col("kind").isNotNull())
 
 
@@ -54,3 +56,7 @@ def route_buckets(uploads: DataFrame) -> DataFrame:
         .when(F.isnull("channel_file"), "no_channel")
         .otherwise("ok"),
     )
+
+
+def _is_raw_csv(object_name: Column) -> Column:
+    return object_name.startswith(RAW_FOLDER) & object_name.endswith(SUFFIX)

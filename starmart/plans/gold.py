@@ -110,6 +110,15 @@ ALL_KPIS: dict[str, Kpi] = CORE_KPIS | {
     "distributor_portfolio_diversity": portfolio_diversity,
 }
 
+# A KPI can also be plain Spark SQL over the stored star, for ``materialize_sql``.
+REGION_WEEKDAY_SQL = """
+    SELECT region_name, weekday, sum(n_sales) AS n_sales, CAST(sum(total) AS DOUBLE) AS total_sales_usd
+    FROM (SELECT region_id, date, count(*) AS n_sales, sum(usd_volume) AS total FROM {fact_sales} GROUP BY ALL)
+    JOIN {dim_region} USING (region_id)
+    JOIN {dim_date} USING (date)
+    GROUP BY ALL
+"""
+
 
 def _region() -> Column:
     return F.col("distributor").alias("region")

@@ -15,7 +15,7 @@ from starmart.plans import bronze, catalog, gold, jobs, silver
 from starmart.plans.mart import load_mart, load_sales
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.inputs import Extract, feed_as_extract, read_extract, read_input
-from starmart.sources.scratch import scratch_location, stage
+from starmart.sources.scratch import scratch_location
 from starmart.sources.tables import Table
 
 
@@ -123,6 +123,14 @@ def run_gold(spark: SparkSession, data_dir: str, location: str | None = None) ->
     return warehouse.core_kpi_rows()
 
 
+def run_custom_kpi(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store a KPI that is written in SQL over the stored star, sales by region and weekday, and return it."""
+    warehouse = _load_through_silver(spark, data_dir, location)
+    silver_layer, gold_layer = warehouse.location("silver"), warehouse.location("gold")
+    stored = jobs.materialize_sql(spark, silver_layer, gold_layer, "sales_by_region_weekday", gold.REGION_WEEKDAY_SQL)
+    return warehouse.read("gold", stored.name)
+
+
 def run_all_layers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the uploaded files through all three layers and return the stored KPI rows."""
     warehouse = _warehouse(spark, location)
@@ -142,10 +150,8 @@ def daily_full_refresh(spark: SparkSession, data_dir: str, location: str | None
 def catalog_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the star with daily date keys, a unique sale key and descriptions, and return its fact."""
     location = location or scratch_location(spark)
-    sales = load_sales(spark, data_dir)
-    star = silver.build_star(sales, read_input(spark, data_dir, "channel_raw"))
-    # With the lookup settled beforehand, numbering the sales reuses one shuffle instead of making two.
-    catalog.publish_star(star._replace(fact_sales=silver.fact_sales(sales, stage(star.dim_channel))), location)
+    star = silver.build_star(load_sales(spark, data_dir), read_input(spark, data_dir, "channel_raw"))
+    catalog.publish_star(star, location)
     return as_report(Table(spark, location, "fact_sales").read())
 
 

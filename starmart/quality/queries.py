@@ -11,7 +11,7 @@ from starmart.plans.bronze import parse_sales
 from starmart.plans.mart import load_mart, load_sales
 from starmart.plans.warehouse import Warehouse
 from starmart.quality import cleaning, identities, outliers, senders, spellings, star
-from starmart.sources.inputs import feed_as_extract, read_extract, read_input
+from starmart.sources.inputs import FEED_ENVELOPE, delivered_once, feed_as_extract, read_extract, read_input
 from starmart.sources.scratch import scratch_location
 
 
@@ -88,6 +88,22 @@ def date_spelling_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(senders.date_spelling_profile(load_sales(spark, data_dir)))
 
 
+def day_first_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's total would move if day-first distributors' ambiguous dates were read their way."""
+    return as_report(senders.day_first_month_shift(load_sales(spark, data_dir)))
+
+
+def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distributor's amounts with a decimal comma or in brackets, as booked and as probably meant."""
+    return as_report(senders.misread_amounts(load_sales(spark, data_dir)))
+
+
+def feed_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the feed's sales that arrives within each number of days of the sale."""
+    lines = delivered_once(read_input(spark, data_dir, "sales_feed"))
+    return as_report(senders.reporting_lag(parse_sales(lines, FEED_ENVELOPE)))
+
+
 def distributor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of a week or more in which a distributor reported nothing."""
     return as_report(senders.reporting_gaps(load_sales(spark, data_dir)))

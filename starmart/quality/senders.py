@@ -1,18 +1,23 @@
-"""How well each distributor reports: repeated lines, date spellings and silent spells."""
+"""How well each distributor reports: repeated lines, misread dates and amounts, silence and delay."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.columns import AMOUNT, DATE, DISTRIBUTOR, N_SALES, SALE_DATE, UNKNOWN
-from starmart.functions.amounts import sum_if
-from starmart.functions.dates import SLASHED_DATE, slashed_parts
+from starmart.columns import AMOUNT, DATE, DISTRIBUTOR, N_SALES, SALE_DATE, TOTAL, UNKNOWN, VOLUME
+from starmart.functions.amounts import parse_amount, sum_if
+from starmart.functions.dates import SLASHED_DATE, slashed_parts, utc_day
 from starmart.operators.frames import drop_empty_rows
 from starmart.plans.bronze import BAD_DATE, dated_sales, fill_keys, read_values
+from starmart.plans.mart import count_and_total
+from starmart.sources.scratch import stage
 
 MIN_GAP_DAYS = 7
 
+_DECIMAL_COMMA = r"^-?\d++(?:\.\d{3})*+,\d\d?\z"
+_BRACKETS = r"^\(\d[\d,]*+(?:\.\d++)?\)\z"
+
 
 def repeated_sales(raw: DataFrame) -> DataFrame:
     """How many of each distributor's lines, and how much money, repeat another line in every raw column."""
@@ -48,19 +53,74 @@ def date_style() -> Column:
 
 def date_spelling_profile(sales: DataFrame) -> DataFrame:
     """Each distributor's sales by ``date_style``, and whether it seems to write the day first."""
-    styles = sales.groupBy(_distributor(), date_style().alias("style")).agg(
-        F.count("*").alias(N_SALES), F.sum(AMOUNT).alias(AMOUNT)
-    )
+    styles = sales.groupBy(_distributor(), date_style().alias("style")).agg(*count_and_total())
     style = F.col("style")
     counted = ("month_first", "day_first", "ambiguous", "other", "unreadable")
     profile = styles.groupBy("distributor").agg(
         F.sum(N_SALES).alias(N_SALES),
         *(sum_if(style == name, N_SALES).alias(f"n_{name}") for name in counted),
-        sum_if(style == "ambiguous", AMOUNT).alias("ambiguous_usd"),
+        sum_if(style == "ambiguous", TOTAL).alias("ambiguous_usd"),
     )
     return profile.withColumn("likely_day_first", F.col("n_day_first") > F.col("n_month_first"))
 
 
+def day_first_month_shift(sales: DataFrame) -> DataFrame:
+    """Each month's sales as booked, and as they would be if day-first distributors were read day first."""
+    cells = stage(
+        sales.groupBy(
+            _distributor(),
+            date_style().alias("style"),
+            F.year(DATE).alias("year"),
+            F.month(DATE).alias("month"),
+            F.when(date_style() == "ambiguous", F.dayofmonth(DATE)).alias("swapped_month"),
+        ).agg(*count_and_total())
+    )
+    day_first, month_first = (sum_if(F.col("style") == name, N_SALES) for name in ("day_first", "month_first"))
+    habits = cells.groupBy("distributor").agg((day_first > month_first).alias("writes_day_first"))
+    true_month = F.coalesce(F.when(F.col("writes_day_first"), F.col("swapped_month")), "month")
+    readings = cells.join(habits, "distributor").unpivot(
+        ["year", TOTAL], [F.col("month").alias("booked"), true_month.alias("corrected")], "reading", "month"
+    )
+    months = readings.groupBy("year", "month").agg(
+        *(sum_if(F.col("reading") == name, TOTAL).alias(f"{name}_usd") for name in ("booked", "corrected"))
+    )
+    return months.withColumn("shift_usd", F.col("corrected_usd") - F.col("booked_usd"))
+
+
+def misread_amounts(sales: DataFrame) -> DataFrame:
+    """Per distributor and ``notation``, the amounts that cleaning misreads, as booked and as probably meant.
+
+    A ``decimal_comma`` (``12,50``) is taken for a thousands separator, and accounting ``brackets``
+    (``(5.00)``), which mean a refund, are unreadable and count as 0.
+    """
+    text = F.trim(F.replace(VOLUME, F.lit("$")))
+    has_decimal_comma, has_brackets = text.rlike(_DECIMAL_COMMA), text.rlike(_BRACKETS)
+    meant = F.when(has_brackets, -parse_amount(F.translate(text, "()", ""))).otherwise(
+        parse_amount(F.translate(text, ",.", "."))
+    )
+    notation = F.when(has_brackets, "brackets").otherwise("decimal_comma")
+    return (
+        sales.where(has_decimal_comma | has_brackets)
+        .groupBy(_distributor(), notation.alias("notation"))
+        .agg(F.count("*").alias(N_SALES), F.sum(AMOUNT).alias("booked_usd"), F.sum(meant).alias("meant_usd"))
+    )
+
+
+def reporting_lag(feed_sales: DataFrame) -> DataFrame:
+    """How complete a day's sales are after each number of days, to judge when a period can be closed.
+
+    One row per month of sending and ``lag_days``, with the share of that month's dated sales that took no longer.
+    """
+    sent_on = utc_day(F.col("sent_at"))
+    lags = (
+        dated_sales(feed_sales)
+        .groupBy(F.trunc(sent_on, "month").alias("sent_month"), F.datediff(sent_on, DATE).alias("lag_days"))
+        .agg(*count_and_total())
+    )
+    month = Window.partitionBy("sent_month")
+    return lags.withColumn("share_received", F.sum(N_SALES).over(month.orderBy("lag_days")) / F.sum(N_SALES).over(month))
+
+
 def reporting_gaps(sales: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
     """The spells of at least ``min_days`` without a sale between two sales of a known distributor."""
     known = dated_sales(sales.where(F.col(DISTRIBUTOR) != UNKNOWN))

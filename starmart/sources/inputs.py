@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart.columns import CHANNEL_COLUMNS, SALES_COLUMNS
 
@@ -49,9 +50,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """One input table as a stream that picks up each of its files once, as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern but no plain file; this pattern matches either.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, SCHEMAS[name], batch_bytes).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one whose time stamp is over a week old."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def delivered_once(feed: DataFrame) -> DataFrame:

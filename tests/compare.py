@@ -64,8 +64,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence])
 
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
-    """The same column names, types and rows as DuckDB gives for ``query``."""
-    got, wanted = actual.toArrow(), run_sql(data_dir, query)
+    """The same column names, types and rows as ``run_sql`` gives for ``query``."""
+    assert_matches_standalone_sql(actual, data_dir, with_specs(query))
+
+
+def assert_matches_standalone_sql(actual: DataFrame, data_dir: str, query: str) -> None:
+    """The same, for a query that reads nothing but the input tables."""
+    got, wanted = actual.toArrow(), _database(data_dir).sql(query).to_arrow_table()
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     instants = [name for name in RUN_INSTANTS if name in got.column_names]
     for name in instants:

@@ -1,6 +1,7 @@
 """Reading uploaded files, against Python's codecs and CSV reader. All file contents here are made up."""
 
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
@@ -75,6 +76,25 @@ def test_column_roles(spark, data_dir):
     assert_same_rows(queries.resolve_columns(spark, data_dir), expected)
 
 
+def test_layouts(spark, data_dir):
+    users = defaultdict(list)
+    for file in raw_files(data_dir):
+        if file.is_readable:
+            users["sales" if file.is_sales else "channel", ",".join(file.header)].append(file)
+    expected = [
+        (*layout, len(files), len({file.bucket for file in files}), min(file.file_id for file in files))
+        for layout, files in users.items()
+    ]
+    assert_same_rows(queries.file_layouts(spark, data_dir), expected)
+
+
+def test_superseded_files(spark, tmp_path):
+    contents = {"raw/a_sales.csv": "Volume\n$1.50\n(2)\n3", "raw/b_sales.csv": "Volume", "raw/c_sales.csv": "Volume\n9"}
+    files = [("first", name, utf16(text)) for name, text in contents.items()]
+    data_dir = write_inputs(tmp_path, landing_files=uploads(*files, ("second", *files[0][1:])))
+    assert_same_rows(queries.superseded_sales_files(spark, data_dir), [("first", 1, 3, 4.5)])
+
+
 def test_column_types(spark, data_dir):
     def describe(cells):
         values = [cell.strip(" ") for cell in cells if cell is not None]

@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql
 SPEC_OF_QUERY = {name: name for name in all_queries() if name in spec_names()} | {
     "run_silver": "sales_with_attributes",
     "run_gold": "core_kpi_rows",
+    "run_custom_kpi": "sales_by_region_weekday",
 }
 
 

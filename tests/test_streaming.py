@@ -1,16 +1,19 @@
 """Streams whose input comes in pieces and out of order, and that die in the middle of a batch."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starmart.ingest.folders import read_landing_area
 from starmart.plans.queries import dim_channel
 from starmart.sources.inputs import stream_input
 from starmart.sources.tables import Table
-from starmart.streaming import feed, queries
+from starmart.streaming import feed, landing, queries
 from tests.brute_force import raw_files
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.datasets import NEW_YEAR, awkward_tables, lookup, sale, write_inputs
+from tests.datasets import NEW_YEAR, awkward_tables, lookup, sale, utf16, write_inputs
 
 FEED_QUERIES = (
     "stream_fact_sales",
@@ -84,6 +87,19 @@ def test_the_landing_job_resumes(spark, run_in_pieces, tmp_path):
     assert_same_rows(stored, [(file_id, n_sales) for file_id, _, n_sales, *_ in expected if n_sales])
 
 
+def test_files_in_a_landing_folder_load_once_however_old_they_look(spark, tmp_path):
+    raw = tmp_path / "landing" / "bucket" / "raw"
+    raw.mkdir(parents=True)
+    uploads = read_landing_area(spark, str(tmp_path / "landing"), streaming=True)
+    job = landing.landing_job(uploads, str(tmp_path / "out"))
+
+    (raw / "sales_1.csv").write_bytes(utf16("Volume\n1\n2\n"))
+    job.catch_up()
+    (raw / "sales_0.csv").write_bytes(utf16("Volume\n5\n"))
+    os.utime(raw / "sales_0.csv", (0, 0))
+    assert_same_rows(job.catch_up().select("n_sales", "total_sales_usd"), [(2, 3.0), (1, 5.0)])
+
+
 def test_a_channel_leaves_the_top_three_and_returns_with_its_whole_total(spark, tmp_path):
     def deliver(first_id, *sales):
         lines = [
