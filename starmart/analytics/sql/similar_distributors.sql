@@ -3,7 +3,10 @@ WITH portfolios AS (
     FROM (SELECT DISTINCT btlr_org_lvl_a_desc AS zone, distributor, code FROM clean_sales)
     WHERE 'UNKNOWN' NOT IN (distributor, code)
 ), pairs AS (
-    SELECT zone, a.distributor, b.distributor AS peer, count(*) AS n_shared, n_shared / (a.n + b.n - n_shared) AS similarity
+    SELECT
+        zone, a.distributor, b.distributor AS peer,
+        count(*) AS n_shared,
+        n_shared / (a.n + b.n - n_shared) AS similarity
     FROM portfolios a
     JOIN portfolios b USING (zone, code)
     WHERE a.distributor <> b.distributor

@@ -19,6 +19,7 @@ from starmart.plans.warehouse import Warehouse
 from starmart.registry import all_queries
 from starmart.session import get_session
 from starmart.sources.inputs import Extract, read_extract, read_input
+from starmart.sources.tables import stored_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -87,6 +88,13 @@ def _list(_args: argparse.Namespace) -> None:
         print(f"{name:40}{query.__doc__.splitlines()[0]}")
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    """List the folders of old table versions that current readers no longer need."""
+    for table in stored_tables(get_session(), args.location):
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(get_session(), args.warehouse)
 
@@ -142,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         ("publish", _publish, [warehouse]),
         ("query", _query, []),
         ("list", _list, []),
+        ("superseded", _superseded, []),
     ):
         commands[name] = subparsers.add_parser(name, parents=parents, help=run.__doc__)
         commands[name].set_defaults(run=run)
@@ -153,4 +162,5 @@ def _parser() -> argparse.ArgumentParser:
     commands["query"].add_argument("data_dir", help="the folder of input tables")
     commands["query"].add_argument("--location", help="where a job keeps its tables between runs")
     commands["query"].add_argument("--output", help="a new folder for the result, as Parquet")
+    commands["superseded"].add_argument("location", help="a layer, or the location of a job")
     return parser

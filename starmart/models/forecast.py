@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.columns import N_SALES, TOTAL
@@ -29,6 +29,10 @@ LEVEL_DECAY = 0.6
 FLAT_LINES = 20
 MAX_AMPLITUDE = 0.9
 
+# A month counts as at most this many times a brand's upper-quartile month, so a flood of resent lines is
+# not mistaken for a season or for growth.
+SPIKE_FACTOR = 2.0
+
 # The market is not believed to more than double or halve within a year.
 MAX_YEARLY_GROWTH = 2.0
 
@@ -43,7 +47,9 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
     start = F.lit(first_month)
     offset = month_index(F.col("year"), F.col("month")) - month_index(F.year(start), F.month(start))
     months = stage(mart.totals("brand_name", "year", "month").withColumn("offset", offset).drop("year", "month"))
+    ceiling = SPIKE_FACTOR * F.percentile(N_SALES, 0.75).over(Window.partitionBy("brand_name"))
     training = months.where(F.col("offset").between(-n_training_months, -1))
+    training = training.withColumn("lines", F.least(N_SALES, ceiling))
     growth = _monthly_growth(training) if n_training_months >= 24 else 1.0
 
     wave = 1 + F.col("cos") * F.cos(_angle()) + F.col("sin") * F.sin(_angle())
@@ -65,7 +71,7 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
 def _monthly_growth(training: DataFrame) -> float:
     """The factor by which all lines grow per month, from the last twelve months against the twelve before."""
     years = (F.col("offset").between(-12, -1), F.col("offset").between(-24, -13))
-    latest, earlier = training.agg(*(sum_if(year, N_SALES) for year in years)).first()
+    latest, earlier = training.agg(*(sum_if(year, "lines") for year in years)).first()
     yearly = latest / earlier if earlier else 1.0
     return min(max(yearly, 1 / MAX_YEARLY_GROWTH), MAX_YEARLY_GROWTH) ** (1 / 12)
 
@@ -77,11 +83,11 @@ def _fit_brands(training: DataFrame, n_months: int, growth: float) -> DataFrame:
     """
     # Only whole years show a wave without mistaking part of it for the mean.
     in_whole_years = F.col("offset") >= -(n_months // 12 * 12)
-    steady_lines = F.when(in_whole_years, F.col(N_SALES) / F.pow(growth, "offset")).otherwise(0.0)
+    steady_lines = F.when(in_whole_years, F.col("lines") / F.pow(growth, "offset")).otherwise(0.0)
     brands = training.groupBy("brand_name").agg(
         (2 * F.sum(steady_lines * F.cos(_angle())) / (F.sum(steady_lines) + FLAT_LINES)).alias("cos"),
         (2 * F.sum(steady_lines * F.sin(_angle())) / (F.sum(steady_lines) + FLAT_LINES)).alias("sin"),
-        F.sum(F.col(N_SALES) * F.pow(LEVEL_DECAY, -F.col("offset"))).alias("recent_lines"),
+        F.sum(F.col("lines") * F.pow(LEVEL_DECAY, -F.col("offset"))).alias("recent_lines"),
         F.median(ratio(F.col(TOTAL), F.col(N_SALES))).alias("line_usd"),
     )
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.columns import UNKNOWN
+from starmart.columns import N_SALES, UNKNOWN
 from starmart.operators.frames import union_all
 from starmart.operators.ranking import number_rows, top_per_group
 from starmart.plans.mart import SalesMart
@@ -16,6 +16,9 @@ from starmart.sources.scratch import stage
 N_RECOMMENDATIONS = 5
 N_PEERS = 10
 
+# With fewer sales than this, a distributor has not yet shown its range.
+ESTABLISHED_SALES = 20
+
 # In each brand's shuffled list of sellers, a distributor meets this many others on either side.
 REACH = 4
 
@@ -25,30 +28,33 @@ _LISTING = ["distributor", "brand_name"]
 def recommend_brands(mart: SalesMart, cutoff: date, n: int = N_RECOMMENDATIONS) -> DataFrame:
     """For each distributor with a sale before ``cutoff``, ``n`` brands that others sold by then and it did not.
 
-    Brands rank by how many of its closest peers sell them, then by how widely they are sold at all.
+    Brands are scored by the votes of the closest peers that sell them. A newcomer is offered what they sell
+    most. An established distributor has passed over the famous brands on purpose, so it is offered what sets
+    its peers apart. Widely sold brands fill any places left.
     """
-    early = mart.dated().where(F.col("day") < cutoff).totals(*_LISTING).select(*_LISTING)
+    early = mart.dated().where(F.col("day") < cutoff).totals(*_LISTING).select(*_LISTING, N_SALES)
     sold = stage(early.where((F.col("distributor") != UNKNOWN) & (F.col("brand_name") != UNKNOWN)))
-    popularity = number_rows(sold.groupBy("brand_name").count(), [F.desc("count"), "brand_name"]).select(
-        "brand_name", F.col("position").alias("popularity")
-    )
+    sizes = sold.groupBy("distributor").agg(F.count("*").alias("n_brands"), F.sum(N_SALES).alias("n_all_sales"))
+    sellers = sold.groupBy("brand_name").agg(F.count("*").alias("n_sellers"))
+    brands = number_rows(sellers, [F.desc("n_sellers"), "brand_name"]).withColumnRenamed("position", "popularity")
 
-    from_peers = _peers(sold).join(sold.withColumnRenamed("distributor", "peer"), "peer")
-    # Among the first m + n brands by popularity are n that a distributor with m brands lacks, if any are.
-    fallback = (
-        sold.groupBy("distributor")
-        .count()
-        .select("distributor", F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("popularity"))
-        .join(popularity, "popularity")
+    ranges = sold.join(sizes, "distributor").select(
+        F.col("distributor").alias("peer"), "brand_name", (F.col(N_SALES) / F.col("n_all_sales")).alias("share")
     )
+    # Among the first m + n brands by popularity are n that a distributor with m brands lacks, if any are.
+    places = F.explode(F.sequence(F.lit(1), F.col("n_brands") + n)).alias("popularity")
+    fillers = sizes.select("distributor", places).join(brands, "popularity").select(*_LISTING)
     candidates = (
-        union_all([from_peers, fallback])
+        union_all([_peers(sold).join(ranges, "peer"), fillers])
         .groupBy(*_LISTING)
-        .agg(F.sum("closeness").alias("score"))
+        .agg(F.sum("closeness").alias("votes"), F.sum(F.col("closeness") * F.sqrt("share")).alias("demand"))
         .join(sold, _LISTING, "left_anti")
-        .join(popularity, "brand_name")
+        .join(brands, "brand_name")
+        .join(sizes, "distributor")
     )
-    best = top_per_group(candidates, ["distributor"], [F.desc_nulls_last("score"), "popularity"], n)
+    is_newcomer = F.col("n_all_sales") < ESTABLISHED_SALES
+    score = F.when(is_newcomer, F.col("demand")).otherwise(F.col("votes") / F.sqrt("n_sellers"))
+    best = top_per_group(candidates, ["distributor"], [score.desc_nulls_last(), "popularity"], n)
     return best.select("distributor", "position", "brand_name")
 
 

@@ -13,7 +13,7 @@ from starmart.functions.dates import day_id
 from starmart.operators.copies import number_copies
 from starmart.operators.frames import as_report, run_instant
 from starmart.plans.silver import Star, unique_regions
-from starmart.sources.tables import Stored, Table, replace_tables
+from starmart.sources.tables import Stored, replace_tables, stored_tables
 
 TABLE_DESCRIPTIONS = {
     "dim_brand": "Products, one row per product code.",
@@ -87,7 +87,7 @@ def register_tables(spark: SparkSession, location: str, database: str) -> list[s
     Each becomes a view on the table's current version, so call this again after a refresh.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    tables = [table for name in TABLE_DESCRIPTIONS if (table := Table(spark, location, name)).exists()]
+    tables = [table for table in stored_tables(spark, location) if table.name in TABLE_DESCRIPTIONS]
     for table in tables:
         columns = ", ".join(
             f"{name} COMMENT '{COLUMN_DESCRIPTIONS[name]}'" if name in COLUMN_DESCRIPTIONS else name

@@ -17,9 +17,8 @@ from starmart.operators.frames import union_all
 from starmart.plans.bronze import DateReader
 from starmart.plans.gold import CORE_KPIS, Kpi
 from starmart.plans.jobs import run_bronze, run_gold, run_silver
-from starmart.sources import filesystem
 from starmart.sources.inputs import Extract
-from starmart.sources.tables import OnStored, Table, log_stored
+from starmart.sources.tables import OnStored, Table, log_stored, stored_tables
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +70,8 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """Every stored table with its row count and, if it holds money, its total."""
-        tables = [
-            (layer, Table(self.spark, self.location(layer), name))
-            for layer in LAYERS
-            for name in filesystem.child_names(self.spark, self.location(layer))
-        ]
-        return union_all([_summary(layer, table) for layer, table in tables if table.exists()])
+        tables = [(layer, table) for layer in LAYERS for table in stored_tables(self.spark, self.location(layer))]
+        return union_all([_summary(layer, table) for layer, table in tables])
 
     def core_kpi_rows(self) -> DataFrame:
         """The three core KPI tables as one list of ``table_name``, ``group_name``, ``item`` and total."""

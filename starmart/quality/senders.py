@@ -118,7 +118,8 @@ def reporting_lag(feed_sales: DataFrame) -> DataFrame:
         .agg(*count_and_total())
     )
     month = Window.partitionBy("sent_month")
-    return lags.withColumn("share_received", F.sum(N_SALES).over(month.orderBy("lag_days")) / F.sum(N_SALES).over(month))
+    received = F.sum(N_SALES).over(month.orderBy("lag_days"))
+    return lags.withColumn("share_received", received / F.sum(N_SALES).over(month))
 
 
 def reporting_gaps(sales: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:

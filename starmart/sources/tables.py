@@ -153,6 +153,12 @@ class Table:
         return Stored(self.name, number, path, n_rows, rows.schema)
 
 
+def stored_tables(spark: SparkSession, location: str) -> list[Table]:
+    """The tables at ``location`` that have a completed write."""
+    candidates = (Table(spark, location, name) for name in filesystem.child_names(spark, location))
+    return [table for table in candidates if table.exists()]
+
+
 def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Arrange rows so that each partition is written as few files, yet a hot one by many tasks."""
     return rows.hint("rebalance", partition_by)

@@ -83,6 +83,8 @@ _ZONES = (None, "", "UNKNOWN", "north", "Northeast", "ßüd", "sp")
 _AREAS = (None, "UNKNOWN", "HILLS", "COAST")
 _DISTRIBUTORS = (None, "UNKNOWN", "", "NORTH", "north ", "NORTE", "NOTE", "SOUTH", "SÜD", "SUD", "EAST 😀", "WEST")
 _CHANNELS = (None, "", "SHOP", "shop ", "SHOPS", "BAR", "CAR", "CAFÉ", "CAFE", "KIOSK", "UNLISTED", "FAR AWAY")
+_PACKAGES = (None, "CAN")
+_REMARKS = (None, 'a "b"\\')
 _VOLUMES = (
     None, "", "nan", "$", "0", "5", "$5", "5.00", "-5", "6", "7.5", ".005", "-0.005", "0.0000005", "1e3",
     " $ 1,200.50 ", "1.234,56", "(5)", "#VALUE!", "1e18",
@@ -105,7 +107,7 @@ def awkward_tables(seed: int) -> dict[str, list[Row]]:
     def line(codes: Sequence[str | None] = _CODES) -> Row:
         if draw.random() < 0.03:
             return dict.fromkeys(SALES_COLUMNS)
-        pools = (_DATES, codes, _NAMES, _ZONES, _AREAS, _DISTRIBUTORS, _CHANNELS, (None, "CAN"), _VOLUMES, (None, 'a "b"\\'))
+        pools = (_DATES, codes, _NAMES, _ZONES, _AREAS, _DISTRIBUTORS, _CHANNELS, _PACKAGES, _VOLUMES, _REMARKS)
         row = {column: draw.choice(pool) for column, pool in zip(SALES_COLUMNS, pools)}
         if draw.random() < 0.3:
             number = draw.randrange(40)

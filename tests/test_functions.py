@@ -85,7 +85,8 @@ def test_amounts(check):
         "1e-999999999": "0",
         "0e999": "0",
     }
-    unreadable = (None, "", "$", "(5)", "R$5", "1d", "0x1p3", "NaN", "Infinity", "- 5", "5\t", "٥", "1e18", "1e2147483647")
+    unreadable = [None, "", "$", "(5)", "R$5", "1d", "0x1p3", "NaN", "Infinity", "- 5", "5\t", "٥"]
+    unreadable += ["1e18", "1e2147483647"]
     check(parse_amount, {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable))
 
 
@@ -131,7 +132,11 @@ def test_both_forms_of_name_normalisation(check):
 
 def test_both_forms_of_role_resolution(evaluate):
     cases = {
-        ("LAST_UPDATE", "DATE", "NET_VOLUME", "VOLUME", "BTLR_ORG_LVL_A_DESC", "REGIAO"): ["DATE", "NET_VOLUME", "REGIAO"],
+        ("LAST_UPDATE", "DATE", "NET_VOLUME", "VOLUME", "BTLR_ORG_LVL_A_DESC", "REGIAO"): [
+            "DATE",
+            "NET_VOLUME",
+            "REGIAO",
+        ],
         ("DATA_VENDA", "SALE_DATE", "REGI_O"): ["DATA_VENDA", None, None],
         ("SOLD_ON", "SUBREGION"): [None, None, None],
     }
@@ -153,7 +158,8 @@ def test_decoding_is_as_strict_as_pythons(evaluate):
             return None
 
     draw = random.Random(1)
-    noise = [bytes(draw.choices(b"A\x00\xd7\xd8\xdc\xff\xfe\xc3\xa9\xed\xa0", k=draw.randrange(7))) for _ in range(3000)]
+    alphabet = b"A\x00\xd7\xd8\xdc\xff\xfe\xc3\xa9\xed\xa0"
+    noise = [bytes(draw.choices(alphabet, k=draw.randrange(7))) for _ in range(3000)]
     marked = [mark + data for data in noise for mark in (b"\xff\xfe", b"\xfe\xff")]
     assert evaluate(delimited.try_decode_utf16, marked, "binary") == [decoded(data, "utf-16") for data in marked]
     assert evaluate(delimited.try_decode_utf16, [b"", b"A\x00"], "binary") == [None, None]

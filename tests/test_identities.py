@@ -11,9 +11,9 @@ def distance(left, right):
 
 def test_unlisted_channel_matches(spark, data_dir):
     listed = [name for (name,) in rows_of(run_sql(data_dir, "SELECT trade_chnl_desc FROM dim_channel"))]
-    unlisted = run_sql(data_dir, "SELECT channel, count(*), sum(amount) FROM labelled_sales WHERE NOT listed GROUP BY 1")
+    unlisted = "SELECT channel, count(*), sum(amount) FROM labelled_sales WHERE NOT listed GROUP BY 1"
     expected = []
-    for row in rows_of(unlisted):
+    for row in rows_of(run_sql(data_dir, unlisted)):
         near = [(edits, name) for name in listed if (edits := distance(row[0], name)) <= 2]
         expected.append((*row, *reversed(min(near, default=(None, None)))))
     assert_same_rows(queries.unlisted_channel_matches(spark, data_dir), expected)

@@ -24,15 +24,22 @@ SPLIT_SALES = """(
 )"""
 
 
+def early_and_late(data_dir, query):
+    return (rows_of(run_sql(data_dir, f"{query} AND {period}")) for period in ("is_early", "NOT is_early"))
+
+
 def test_forecasts_cover_every_brand_with_history(spark, data_dir):
     result = queries.forecast_brand_month(spark, data_dir)
     assert_matches_sql(result.drop("forecast_usd"), data_dir, f"SELECT * EXCLUDE mean_usd FROM ({FORECAST_MONTHS})")
     assert all(math.isfinite(row.forecast_usd) for row in result.collect())
 
 
-def test_forecasts_beat_the_mean(spark, sample_dir):
+@pytest.mark.parametrize("n_resent", [0, 30_000])
+def test_forecasts_beat_the_mean_even_after_a_flood_of_resent_lines(spark, sample_dir, tmp_path, n_resent):
     baseline = sum(abs(actual - mean) for *_, actual, mean in rows_of(run_sql(sample_dir, FORECAST_MONTHS)))
-    forecasts = queries.forecast_brand_month(spark, sample_dir).collect()
+    sales = run_sql(sample_dir, "SELECT * FROM sales_raw").to_pylist()
+    flooded_dir = write_inputs(tmp_path, sales_raw=sales + [sales[0] | {"sale_date": "3/15/2024"}] * n_resent)
+    forecasts = queries.forecast_brand_month(spark, flooded_dir).collect()
     assert sum(abs(row.actual_usd - row.forecast_usd) for row in forecasts) <= 0.9 * baseline
 
 
@@ -80,7 +87,7 @@ def test_trade_groups_are_predicted_for_all_other_sales(spark, data_dir):
 def test_predicted_trade_groups_beat_the_most_frequent_one(spark, sample_dir):
     predicted = {row[:3]: row[4] for row in rows_of(queries.predict_trade_group(spark, sample_dir))}
     labelled = f"SELECT distributor, code, package, trade_group FROM {SPLIT_SALES} WHERE has_group"
-    training, held_out = (rows_of(run_sql(sample_dir, f"{labelled} AND {when}")) for when in ("is_early", "NOT is_early"))
+    training, held_out = early_and_late(sample_dir, labelled)
     [(usual, _)] = Counter(row[3] for row in training).most_common(1)
     assert np.mean([(predicted[row[:3]] == row[3]) - (usual == row[3]) for row in held_out]) >= 0.25
 
@@ -99,7 +106,7 @@ def test_amounts_are_estimated_for_all_other_sales(spark, data_dir):
 def test_estimated_amounts_beat_the_geometric_mean(spark, sample_dir):
     estimates = {row[:3]: math.log(row[4]) for row in rows_of(queries.estimate_missing_amounts(spark, sample_dir))}
     priced = f"SELECT code, channel, package, ln(amount) FROM {SPLIT_SALES} WHERE amount > 0"
-    training, held_out = (rows_of(run_sql(sample_dir, f"{priced} AND {when}")) for when in ("is_early", "NOT is_early"))
+    training, held_out = early_and_late(sample_dir, priced)
     mean = np.mean([row[3] for row in training])
     errors = np.array([(estimates[row[:3]] - row[3], mean - row[3]) for row in held_out])
     model_error, baseline_error = np.linalg.norm(errors, axis=0)
@@ -107,9 +114,9 @@ def test_estimated_amounts_beat_the_geometric_mean(spark, sample_dir):
 
 
 def portfolios(data_dir, period):
-    query = f"SELECT distributor, brand_name FROM dated_sales WHERE 'UNKNOWN' NOT IN (distributor, brand_name) AND {period}"
+    query = "SELECT distributor, brand_name FROM dated_sales WHERE 'UNKNOWN' NOT IN (distributor, brand_name)"
     brands = defaultdict(set)
-    for distributor, brand in rows_of(run_sql(data_dir, query)):
+    for distributor, brand in rows_of(run_sql(data_dir, f"{query} AND {period}")):
         brands[distributor].add(brand)
     return brands
 

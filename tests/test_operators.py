@@ -49,7 +49,8 @@ def test_running_total_is_exact_across_ranges(spark):
     micros = [10**28 + n % 7 for n in range(500)]
     rows = [(n, Decimal(f"{value}e-6")) for n, value in enumerate(micros)]
     result = running_total(many_ranges.createDataFrame(rows[::-1], "n int, w decimal(34,6)"), ["n"], F.col("w"))
-    expected = [(n + 1, Decimal(f"{total}e-6"), Decimal(f"{sum(micros)}e-6")) for n, total in enumerate(accumulate(micros))]
+    totals = [Decimal(f"{total}e-6") for total in accumulate(micros)]
+    expected = [(position, total, totals[-1]) for position, total in enumerate(totals, 1)]
     assert [tuple(row)[2:] for row in result.orderBy("n").collect()] == expected
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart import cli
 from starmart.sources.scratch import stage
 from starmart.sources.tables import Table
 from tests.compare import assert_same_rows
@@ -54,13 +55,14 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert_same_rows(table.read(), [("a", 1, 1), ("b", 20, 1), ("c", 3, 2), ("d", 4, 3)])
 
 
-def test_superseded_folders_are_those_that_no_reader_needs(table, rows):
+def test_superseded_folders_are_those_that_no_reader_needs(table, rows, capsys):
     old = table.replace(rows(("old", 0, 1)), "part")
     table.replace(rows(("a", 1, 1), ("b", 2, 2)), "part")
     overtaken = table.replace_partitions(rows(("a", 10, 1)), "part")
     table.replace_partitions(rows(("b", 20, 2)), "part")
     table.replace_partitions(rows(("a", 100, 1)), "part")
-    assert table.superseded_folders() == [old.path, overtaken.path]
+    cli.main(["superseded", table.location])
+    assert capsys.readouterr().out.splitlines() == [old.path, overtaken.path]
 
 
 def test_a_label_cannot_leave_the_table_folder(table, rows):
