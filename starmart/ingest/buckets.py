@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ingest.records import open_files
-from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, chosen_files, route_buckets
+from starmart.ingest.records import channel_records, read_blocks, sales_records
+from starmart.ingest.routing import chosen_files, route_buckets
+from starmart.sources.inputs import Extract
 from starmart.sources.scratch import stage
 
 LOADED = "loaded"
 FAILED = "failed"
 
 
-def check_buckets(uploads: DataFrame) -> DataFrame:
-    """One row per bucket: its chosen files, ``status`` (loaded or failed) and the ``reason`` of a failure.
+class Intake(NamedTuple):
+    """The ``check_buckets`` report on a landing area, and the records of the buckets that load."""
 
-    The reason is ``no_objects``, ``no_sales`` or ``no_channel`` for a missing input, or else names the
-    unreadable file's kind and problem, such as ``sales_bad_encoding``.
-    """
+    report: DataFrame
+    records: Extract
 
-    def of_kind(kind: str, value: Column) -> Column:
-        return F.max(F.when(F.col("kind") == kind, value))
 
-    problem = F.concat("kind", F.lit("_"), "problem")
-    chosen = uploads.join(stage(chosen_files(uploads)), "file_id", "left_semi")
-    contents = open_files(chosen).groupBy("bucket_name").agg(
-        of_kind(SALES_FILE, F.col("file_id")).alias("sales_file_id"),
-        of_kind(CHANNEL_FILE, F.col("file_id")).alias("channel_file_id"),
-        F.coalesce(of_kind(SALES_FILE, problem), of_kind(CHANNEL_FILE, problem)).alias("problem"),
-    )
-    reason = F.coalesce(F.nullif("status", F.lit("ok")), "problem")
-    return route_buckets(uploads).join(contents, "bucket_name", "left").select(
-        "bucket_name",
-        "sales_file",
-        "sales_file_id",
-        "channel_file",
-        "channel_file_id",
-        F.when(reason.isNull(), LOADED).otherwise(FAILED).alias("status"),
-        reason.alias("reason"),
-    )
+def read_buckets(uploads: DataFrame) -> Intake:
+    """Judge every bucket and read those that load. Each chosen file is fetched and decoded only once."""
+    blocks = stage(read_blocks(chosen_uploads(uploads)))
+    report = stage(check_buckets(uploads, blocks))
+    loaded = blocks.join(report.where(F.col("status") == LOADED), "bucket_name", "left_semi")
+    return Intake(report, Extract(sales_records(loaded), channel_records(loaded)))
+
+
+def chosen_uploads(uploads: DataFrame) -> DataFrame:
+    """The uploads that their buckets are loaded from. The choice is made first, from names alone."""
+    return uploads.join(stage(chosen_files(uploads)), "file_id", "left_semi")
 
 
-def loaded_files(uploads: DataFrame, buckets: DataFrame, kind: str) -> DataFrame:
-    """The chosen uploads of one kind in the buckets that a stored ``check_buckets`` result lets load."""
-    chosen = buckets.where(F.col("status") == LOADED).select(F.col(f"{kind}_file_id").alias("file_id"))
-    return uploads.join(chosen, "file_id", "left_semi")
+def other_uploads(uploads: DataFrame) -> DataFrame:
+    """All uploads but the chosen ones."""
+    return uploads.join(stage(chosen_files(uploads)), "file_id", "left_anti")
+
+
+def check_buckets(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row per bucket: its chosen files, ``status`` (loaded or failed) and the ``reason`` of a failure.
+
+    ``chosen`` holds the chosen files, opened or in blocks. The reason is ``no_objects``, ``no_sales`` or
+    ``no_channel`` for a missing input. Otherwise it names an unreadable file's kind and problem, such as
+    ``sales_bad_encoding``; of two, that of the sales file.
+    """
+    problems = chosen.groupBy("bucket_name").agg(F.max(F.concat("kind", F.lit("_"), "problem")).alias("problem"))
+    reason = F.coalesce(F.nullif("status", F.lit("ok")), "problem")
+    status = F.when(reason.isNull(), LOADED).otherwise(FAILED)
+    return (
+        route_buckets(uploads)
+        .join(problems, "bucket_name", "left")
+        .select("bucket_name", "sales_file", "channel_file", status.alias("status"), reason.alias("reason"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import DECIMAL_NUMBER
 from starmart.functions.headers import resolved_roles
-from starmart.ingest.records import REQUIRED_SALES_COLUMNS, file_lines, mark_records, open_files
+from starmart.ingest.records import REQUIRED_SALES_COLUMNS, file_lines, mark_records, open_files, read_blocks
 from starmart.ingest.routing import SALES_FILE
 from starmart.operators.frames import where_computed
 
@@ -65,7 +65,7 @@ def column_types(uploads: DataFrame) -> DataFrame:
 
     # The header line stays in, without values, so that a file without records is reported too.
     cells = (
-        mark_records(file_lines(open_files(uploads, SALES_FILE)))
+        mark_records(file_lines(read_blocks(uploads, SALES_FILE)))
         .select("file_id", "is_record", "values", F.posexplode(F.when(F.isnull("problem"), F.col("header"))))
         .withColumn("value", F.when(is_record, F.get("values", "pos")))
     )
@@ -86,7 +86,7 @@ def malformed_parts(uploads: DataFrame) -> DataFrame:
     """Unreadable files, as line 0, and the non-empty lines whose field count differs from their header's."""
     surplus = F.size("fields") - F.size("header")
     misfit = F.when(surplus > 0, "too_many_fields").when(surplus < 0, "too_few_fields")
-    findings = file_lines(open_files(uploads)).select(
+    findings = file_lines(read_blocks(uploads)).select(
         "file_id",
         "line_no",
         F.coalesce("problem", F.when(F.col("line") != "", misfit)).alias("reason"),

@@ -11,7 +11,7 @@ from starmart.plans.bronze import read_values
 from starmart.plans.mart import count_and_total
 from starmart.plans.silver import region_members, region_of
 from starmart.sources.inputs import read_input
-from starmart.sources.scratch import scratch_location, stage
+from starmart.sources.scratch import scratch_location
 from starmart.sources.tables import Table, log_stored
 
 
@@ -22,18 +22,20 @@ def route_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each bucket would load, judged by the content of its chosen files, and why not."""
-    return buckets.check_buckets(_uploads(spark, data_dir))
+    uploads = _uploads(spark, data_dir)
+    return buckets.check_buckets(uploads, records.open_files(buckets.chosen_uploads(uploads)))
 
 
 def scan_utf16_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable sales files, whatever their byte order, line ends and layout."""
-    sales = records.sales_records(_uploads(spark, data_dir))
+    sales = records.sales_records(records.read_blocks(_uploads(spark, data_dir), routing.SALES_FILE))
     return sales.select("file_id", SALE_DATE, *records.REQUIRED_SALES_COLUMNS, "region", VOLUME)
 
 
 def scan_channel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable channel files."""
-    return records.channel_records(_uploads(spark, data_dir)).select("file_id", *CHANNEL_COLUMNS)
+    channels = records.channel_records(records.read_blocks(_uploads(spark, data_dir), routing.CHANNEL_FILE))
+    return channels.select("file_id", *CHANNEL_COLUMNS)
 
 
 def scan_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,7 @@ def file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def superseded_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in files that are never loaded, because their bucket has a sales file with a greater name."""
-    uploads = _uploads(spark, data_dir)
-    passed_over = uploads.join(stage(routing.chosen_files(uploads)), "file_id", "left_anti")
+    passed_over = records.read_blocks(buckets.other_uploads(_uploads(spark, data_dir)), routing.SALES_FILE)
     sales = read_values(records.sales_records(passed_over))
     return as_report(sales.groupBy("bucket_name", "file_id").agg(*count_and_total()))
 
@@ -73,9 +74,7 @@ def quarantine_malformed_files(spark: SparkSession, data_dir: str, location: str
 
 def region_sales_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per region over all loadable buckets, whichever region column each one has, if any."""
-    uploads = _uploads(spark, data_dir)
-    loaded = buckets.loaded_files(uploads, stage(buckets.check_buckets(uploads)), routing.SALES_FILE)
-    sales = read_values(records.sales_records(loaded))
+    sales = read_values(buckets.read_buckets(_uploads(spark, data_dir)).records.sales)
     return as_report(region_members(sales.groupBy(*region_of(sales)).agg(*count_and_total())))
 
 

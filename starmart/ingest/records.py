@@ -58,26 +58,34 @@ def open_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
     )
 
 
-def file_lines(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """One row per line of opened files, with ``line_no``, ``line``, ``fields`` and the file's other columns.
+def read_blocks(uploads: DataFrame, kind: str | None = None) -> DataFrame:
+    """``open_files`` with each text cut into blocks of lines, the unit in which tasks share the parsing.
 
-    The header is line 1, and an unreadable file gives a single line 0 without text. Lines are dealt out in
-    blocks before they are parsed, so that many tasks share a large file.
+    An unreadable file has one row, with a null ``block``.
     """
-    carried = [name for name in files.columns if name != "text"]
     lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(block_lines))
-    blocks = files.withColumn("lines", F.when(F.isnull("problem"), F.split("text", delimited.LINE_END))).select(
-        *carried,
-        F.posexplode_outer(F.transform(starts, lambda start: F.slice(lines, start, block_lines))).alias(
-            "block_no", "block"
-        ),
+    starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(BLOCK_LINES))
+    blocks = F.transform(starts, lambda start: F.slice(lines, start, BLOCK_LINES))
+    return (
+        open_files(uploads, kind)
+        .withColumn("lines", F.when(F.isnull("problem"), F.split("text", delimited.LINE_END)))
+        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .drop("text", "lines", "raw_header")
     )
-    line_no = F.coalesce(F.col("block_no").cast("long") * block_lines + F.col("offset") + 1, F.lit(0))
+
+
+def file_lines(blocks: DataFrame) -> DataFrame:
+    """One row per line, with ``line_no``, ``line``, ``fields`` and the columns of its file.
+
+    The header is line 1, and an unreadable file gives a single line 0 without text. Blocks are dealt out
+    first, so a file or bucket with most of the lines is parsed by many tasks.
+    """
+    line_no = F.zeroifnull(F.col("block_no").cast("long") * BLOCK_LINES + F.col("offset") + 1)
     return (
         spread(blocks, "file_id", "block_no")
-        .select(*carried, "block_no", F.posexplode_outer("block").alias("offset", "line"))
-        .select(*carried, line_no.alias("line_no"), "line", _fields(F.col("line")).alias("fields"))
+        .select("*", F.posexplode_outer("block").alias("offset", "line"))
+        .withColumns({"line_no": line_no, "fields": _fields(F.col("line"))})
+        .drop("block", "block_no", "offset")
     )
 
 
@@ -93,7 +101,7 @@ def mark_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_records(uploads: DataFrame) -> DataFrame:
+def sales_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable sales files in one layout. Nothing is trimmed or parsed."""
     roles = resolved_roles(F.col("header"))
     wanted = {
@@ -102,41 +110,37 @@ def sales_records(uploads: DataFrame) -> DataFrame:
         "region": roles["region"],
         VOLUME: roles["volume"],
     }
-    files = open_files(uploads, SALES_FILE).withColumn(HAS_REGION, roles["region"].isNotNull())
-    return _records(files, wanted).select("file_id", "bucket_name", *wanted, HAS_REGION, EXTRA_COLUMNS)
+    records = _records(blocks.where(_is_sales()).withColumn(HAS_REGION, roles["region"].isNotNull()), wanted)
+    return records.select("file_id", "bucket_name", *wanted, HAS_REGION, EXTRA_COLUMNS)
 
 
-def channel_records(uploads: DataFrame) -> DataFrame:
+def channel_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable channel files in one layout, all-null ones included."""
     wanted = {name: F.lit(name.upper()) for name in CHANNEL_COLUMNS}
-    records = _records(open_files(uploads, CHANNEL_FILE), wanted)
-    return records.select("file_id", "bucket_name", *wanted, EXTRA_COLUMNS)
+    return _records(blocks.where(~_is_sales()), wanted).select("file_id", "bucket_name", *wanted, EXTRA_COLUMNS)
 
 
-def _records(files: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
+def _records(blocks: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
     """Records with a column per entry of ``wanted``, taken from the field with that header name.
 
-    Positions are looked up once per file. A name that the header lacks and a short line both give null.
+    Positions are looked up once per block. A name that the header lacks and a short line both give null.
     """
-    header = F.col("header")
 
     def position(name: Column) -> Column:
-        return (F.array_position(header, name) - 1).cast("int")
+        return (F.array_position("header", name) - 1).cast("int")
 
     def value(index: Column) -> Column:
         return F.get("values", index)
 
     laid_out = (
-        files.withColumn("wanted", F.array(*wanted.values()))
-        .withColumn("extra", F.array_except(header, "wanted"))
-        .withColumns({"wanted_at": F.transform("wanted", position), "extra_at": F.transform("extra", position)})
+        blocks.withColumn("wanted_at", F.transform(F.array(*wanted.values()), position))
+        .withColumn("extra", F.array_except("header", F.array(*wanted.values())))
+        .withColumn("extra_at", F.transform("extra", position))
     )
-    records = where_computed(mark_records(file_lines(laid_out)), F.col("is_record"))
-    return records.withColumns(
-        {
-            **{name: value(F.col("wanted_at")[index]) for index, name in enumerate(wanted)},
-            EXTRA_COLUMNS: F.map_from_arrays("extra", F.transform("extra_at", value)),
-        }
+    return (
+        where_computed(mark_records(file_lines(laid_out)), F.col("is_record"))
+        .withColumns({name: value(F.col("wanted_at")[index]) for index, name in enumerate(wanted)})
+        .withColumn(EXTRA_COLUMNS, F.map_from_arrays("extra", F.transform("extra_at", value)))
     )
 
 

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT
 from starmart.functions.dates import parse_sale_date
-from starmart.ingest.buckets import FAILED, check_buckets, loaded_files
-from starmart.ingest.records import channel_records, sales_records
-from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE
+from starmart.ingest.buckets import FAILED, read_buckets
 from starmart.operators.frames import as_report, normalize_columns
 from starmart.operators.profiling import NullWatch, amount_statistics
 from starmart.plans import bronze as cleaning
@@ -98,16 +96,12 @@ def materialize_sql(spark: SparkSession, silver: str, gold: str, name: str, quer
 
 
 def _read_loadable_buckets(uploads: DataFrame, bronze: str) -> Extract:
-    report, outcome = bucket_report(uploads.sparkSession, bronze), Observation()
-    n_failed = F.count_if(F.col("status") == FAILED).alias("n_failed")
-    stored = report.replace(check_buckets(uploads).observe(outcome, n_failed))
+    intake, outcome = read_buckets(uploads), Observation()
+    report = intake.report.observe(outcome, F.count_if(F.col("status") == FAILED).alias("n_failed"))
+    stored = bucket_report(uploads.sparkSession, bronze).replace(report)
     if outcome.get["n_failed"]:
         log.warning("%d of %d buckets failed, see %s", outcome.get["n_failed"], stored.n_rows, stored.path)
-    buckets = report.read()
-    return Extract(
-        sales_records(loaded_files(uploads, buckets, SALES_FILE)),
-        channel_records(loaded_files(uploads, buckets, CHANNEL_FILE)),
-    )
+    return intake.records
 
 
 def _watch_cleaning(kind: str, raw: DataFrame, clean: Cleaner) -> dict[str, NullWatch]:

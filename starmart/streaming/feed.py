@@ -23,7 +23,7 @@ from starmart.plans.mart import Dimension, count_and_total, summed_totals
 from starmart.sources.inputs import FEED_ENVELOPE, delivered_once
 from starmart.sources.scratch import stage
 from starmart.sources.tables import Table, clustered, in_partitions_of
-from starmart.streaming.job import StreamJob, with_cached_batch
+from starmart.streaming.job import StreamJob, cached
 
 # A sale is reported late if it is sent more than this many days after its date.
 LATE_AFTER_DAYS = 7
@@ -152,10 +152,10 @@ def _update_job(
     aggregate: DataFrame, partition: Column, store: Callable[[DataFrame], None], result: Table
 ) -> StreamJob:
     """Hand the rows of ``aggregate`` that each batch changes to ``store``, marked with their partition."""
-    writer = aggregate.withColumn(_PARTITION, partition).writeStream.outputMode("update")
-    return StreamJob(
-        result.spark,
-        result.location,
-        writer.foreachBatch(with_cached_batch(store)),
-        lambda: result.read().drop(_PARTITION),
-    )
+
+    def store_batch(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) as changed:
+            store(changed)
+
+    writer = aggregate.withColumn(_PARTITION, partition).writeStream.outputMode("update").foreachBatch(store_batch)
+    return StreamJob(result.spark, result.location, writer, lambda: result.read().drop(_PARTITION))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +44,10 @@ class StreamJob:
         return self.read()
 
 
-def with_cached_batch(store: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that computes each batch once, however often ``store`` reads it."""
-
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            store(batch)
-        finally:
-            batch.unpersist()
-
-    return run
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a micro-batch once, however often the block reads it. Lost parts are simply recomputed."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

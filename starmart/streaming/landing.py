@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import N_SALES, SALE_DATE, TOTAL
-from starmart.ingest.records import open_files, sales_records
+from starmart.ingest.records import read_blocks, sales_records
 from starmart.ingest.routing import SALES_FILE
 from starmart.plans.bronze import BAD_DATE, fill_keys, read_values, stamp
 from starmart.plans.mart import count_and_total
 from starmart.sources.tables import Table, log_stored
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, cached
 
 _BATCH = "batch_id"
 
@@ -22,25 +22,25 @@ def landing_job(uploads: DataFrame, location: str) -> StreamJob:
     Each batch owns one partition of both tables. After a stop, Spark replays the unfinished batch with the
     same files and it replaces its own partitions, so no row is lost or doubled.
     """
-    bronze, ledger = (Table(uploads.sparkSession, location, name) for name in ("sales_bronze", "file_ledger"))
+    spark = uploads.sparkSession
+    bronze, ledger = Table(spark, location, "sales_bronze"), Table(spark, location, "file_ledger")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        sales = stamp(read_values(fill_keys(sales_records(batch))).drop(SALE_DATE), "sales_raw")
-        stored = bronze.replace_partitions(sales.withColumn(_BATCH, F.lit(batch_id)), _BATCH)
-        log_stored(stored)
-        entries = _ledger_entries(batch, bronze.spark.read.schema(stored.schema).parquet(stored.path))
-        log_stored(ledger.replace_partitions(entries.withColumn(_BATCH, F.lit(batch_id)), _BATCH))
+        with cached(batch) as blocks:
+            sales = stamp(read_values(fill_keys(sales_records(blocks))).drop(SALE_DATE), "sales_raw")
+            stored = bronze.replace_partitions(sales.withColumn(_BATCH, F.lit(batch_id)), _BATCH)
+            log_stored(stored)
+            entries = _ledger_entries(blocks, spark.read.schema(stored.schema).parquet(stored.path))
+            log_stored(ledger.replace_partitions(entries.withColumn(_BATCH, F.lit(batch_id)), _BATCH))
 
-    writer = uploads.writeStream.foreachBatch(load)
-    return StreamJob(uploads.sparkSession, location, writer, lambda: ledger.read().drop(_BATCH))
+    writer = read_blocks(uploads, SALES_FILE).writeStream.foreachBatch(load)
+    return StreamJob(spark, location, writer, lambda: ledger.read().drop(_BATCH))
 
 
-def _ledger_entries(uploads: DataFrame, stored_sales: DataFrame) -> DataFrame:
+def _ledger_entries(blocks: DataFrame, stored_sales: DataFrame) -> DataFrame:
     """Each sales file's status, with figures taken from the rows that were really stored for it."""
     status = F.when(F.isnull("problem"), "loaded").otherwise("rejected")
-    files = open_files(uploads, SALES_FILE).select("file_id", status.alias("status"))
-    figures = stored_sales.groupBy("file_id").agg(
-        *count_and_total(), F.count_if(BAD_DATE).alias("n_defaulted_dates")
-    )
-    zero_filled = (F.coalesce(name, F.lit(0)).alias(name) for name in (N_SALES, "n_defaulted_dates", TOTAL))
+    files = blocks.select("file_id", status.alias("status")).distinct()
+    figures = stored_sales.groupBy("file_id").agg(*count_and_total(), F.count_if(BAD_DATE).alias("n_defaulted_dates"))
+    zero_filled = (F.zeroifnull(name).alias(name) for name in (N_SALES, "n_defaulted_dates", TOTAL))
     return files.join(figures, "file_id", "left").select("file_id", "status", *zero_filled)

@@ -202,7 +202,7 @@ def test_bronze_keeps_extra_columns_and_drops_channel_repeats_per_bucket(spark,
 def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
     text = "\r\n".join(["n", *map(str, range(2, 50_001))])
     data_dir = write_inputs(tmp_path, landing_files=uploads(("b", "raw/sales.csv", utf16(text))))
-    lines = records.file_lines(records.open_files(read_input(spark, data_dir, "landing_files")))
+    lines = records.file_lines(records.read_blocks(read_input(spark, data_dir, "landing_files")))
     assert lines.where("try_cast(line AS bigint) = line_no").count() == 49_999
     assert lines.select(F.spark_partition_id()).distinct().count() == 4
 

@@ -42,7 +42,12 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
             replace_partitions(*arguments)
             raise RuntimeError("made-up crash")
 
-        if name != "stream_fact_sales":
+        if name == "stream_fact_sales":
+            # Spark's file sink has no hook, so the batch runs whole and the record of its end is lost instead.
+            query(spark, data_dir, location)
+            for record in (tmp_path / "out/checkpoint/commits").glob("*1*"):
+                record.unlink()
+        else:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
                 patch.setattr(Table, "replace_partitions", write_and_die)
                 query(spark, data_dir, location)
