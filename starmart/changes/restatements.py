@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, UNKNOWN
 from starmart.functions.amounts import sum_if
 from starmart.functions.dates import is_dated, month_id
-from starmart.operators.frames import join_null_safe, union_all, where_computed
+from starmart.operators.frames import union_all, where_computed
+from starmart.operators.skew import join_lookup
 from starmart.plans.mart import count_and_total
 from starmart.sources.scratch import stage
 from starmart.sources.tables import Stored, Table, clustered, in_partitions_of, log_stored
@@ -51,8 +52,7 @@ class CorrectedSales:
         had not arrived before. So repeated and older deliveries change nothing, in whatever order they come.
         Lines without a distributor or a date cannot be placed and go to ``rejected``.
         """
-        restated = stage(_with_day(restated))
-        self._keep_rejected(restated.where(~_can_be_placed()))
+        self._keep_rejected(where_computed(restated, ~_can_be_placed()))
 
         offered = _winning_lines(restated)
         stored = self.sales.read()
@@ -63,10 +63,10 @@ class CorrectedSales:
             .where(F.isnull("held") | (F.col("offered") > F.col("held")))
             .select(*_DAY_KEY, _PARTITION)
         )
-        kept = in_partitions_of(stored, news, _PARTITION).join(news, _DAY_KEY, "left_anti")
+        kept = join_lookup(in_partitions_of(stored, news, _PARTITION), news, _DAY_KEY, "left_anti")
+        replacements = join_lookup(offered, news, _DAY_KEY, "left_semi").select(*stored.columns)
         # The kept sales are read month by month and need no shuffle to be written that way again.
-        replacements = clustered(offered.join(news, _DAY_KEY, "left_semi").select(*stored.columns), _PARTITION)
-        return self.sales.replace_partitions(replacements.unionByName(kept), _PARTITION)
+        return self.sales.replace_partitions(clustered(replacements, _PARTITION).unionByName(kept), _PARTITION)
 
     def _keep_rejected(self, lines: DataFrame) -> None:
         """Add lines to the rejected ones, except as far as they are there already."""
@@ -101,14 +101,14 @@ class SalesHistory:
     def record(self, restated: DataFrame) -> int:
         """Store a version with all the corrections received so far, and return its number."""
         extract = str(self.extracts.versions()[-1].number)
-        return self.corrections.replace(_winning_lines(_with_day(restated)), label=extract).version
+        return self.corrections.replace(_winning_lines(restated), label=extract).version
 
     def read(self, version: int) -> DataFrame:
         """The sales of one version. Later corrections and later extracts never change them."""
         corrections = self.corrections.read(version)
         extract = next(int(v.label) for v in self.corrections.versions() if v.number == version)
-        original = self.extracts.read(extract).join(corrections.select(*_DAY_KEY).distinct(), _DAY_KEY, "left_anti")
-        return union_all([original, corrections])
+        corrected_days = corrections.select(*_DAY_KEY).distinct()
+        return union_all([join_lookup(self.extracts.read(extract), corrected_days, _DAY_KEY, "left_anti"), corrections])
 
     def distributor_totals(self, versions: Sequence[int]) -> DataFrame:
         """Each distributor's number of sales and total in each of ``versions``."""
@@ -122,10 +122,8 @@ def restatement_diff(sales: DataFrame, restated: DataFrame) -> DataFrame:
     Lines match on code, channel and amount, each at most once. Copies are counted and the counts compared,
     so no lines are ever paired up.
     """
-    new = stage(_winning_lines(_with_day(restated)))
-    restated_days = stage(new.select(*_DAY_KEY).distinct())
-    # A plain join would make Catalyst test ``day`` for null in the scan, parsing every date several times.
-    old = join_null_safe(_with_day(sales), restated_days, _DAY_KEY, "left_semi")
+    new = _winning_lines(restated)
+    old = join_lookup(_with_day(sales), new.select(*_DAY_KEY).distinct(), _DAY_KEY, "left_semi")
     is_new, n_old, n_new = F.isnotnull(DELIVERY), F.col("n_old"), F.col("n_new")
     copies = union_all([new, old]).groupBy(*_DAY_KEY, CODE, CHANNEL, AMOUNT).agg(
         F.max(DELIVERY).alias(DELIVERY),
@@ -155,9 +153,9 @@ def _can_be_placed() -> Column:
 
 def _winning_lines(restated: DataFrame) -> DataFrame:
     """The lines of the highest delivery of each distributor-day, of those that can be placed."""
-    placed = where_computed(restated, _can_be_placed())
+    placed = stage(where_computed(_with_day(restated), _can_be_placed()))
     winners = placed.groupBy(*_DAY_KEY).agg(F.max(DELIVERY).alias(DELIVERY))
-    return join_null_safe(placed, winners, [*_DAY_KEY, DELIVERY], "left_semi")
+    return join_lookup(placed, winners, [*_DAY_KEY, DELIVERY], "left_semi")
 
 
 def _day_states(lines: DataFrame, name: str) -> DataFrame:

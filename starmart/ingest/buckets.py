@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.ingest.records import channel_records, read_blocks, sales_records
 from starmart.ingest.routing import chosen_files, route_buckets
+from starmart.operators.skew import join_lookup
 from starmart.sources.inputs import Extract
 from starmart.sources.scratch import stage
 
@@ -27,7 +28,8 @@ def read_buckets(uploads: DataFrame) -> Intake:
     """Judge every bucket and read those that load. Each chosen file is fetched and decoded only once."""
     blocks = stage(read_blocks(chosen_uploads(uploads)))
     report = stage(check_buckets(uploads, blocks))
-    loaded = blocks.join(report.where(F.col("status") == LOADED), "bucket_name", "left_semi")
+    failed = report.where(F.col("status") == FAILED).select("bucket_name")
+    loaded = join_lookup(blocks, failed, ["bucket_name"], "left_anti")
     return Intake(report, Extract(sales_records(loaded), channel_records(loaded)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import tiled_join
+from starmart.operators.skew import join_lookup, tiled_join
 from starmart.sources.scratch import stage
 
 LARGE_BASKET = 64
@@ -31,9 +31,9 @@ def frequent_pairs(
       generates no pairs, and still counts.
     """
     contents = contents.select(*basket, F.col(item).alias("item"))
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_shared)
+    frequent = stage(contents.groupBy("item").count().where(F.col("count") >= min_shared))
     size = F.count("*").over(Window.partitionBy(*basket))
-    entries = stage(contents.join(frequent, "item", "left_semi").withColumn("size", size))
+    entries = stage(join_lookup(contents, frequent, ["item"], "left_semi").withColumn("size", size))
 
     in_large = entries.where(F.col("size") > large_basket)
     if in_large.isEmpty():

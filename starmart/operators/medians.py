@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starmart.operators.frames import join_null_safe, union_all
+from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import stage
 
 SORT_LIMIT = 100_000
@@ -33,8 +34,8 @@ def median_and_deviation(
     large = stage(rows.groupBy(*keys).count().where(F.col("count") > sort_limit))
     if large.isEmpty():
         return _by_sorting(rows, keys, exact)
-    return _by_sorting(join_null_safe(rows, large, keys, "left_anti"), keys, exact).unionByName(
-        _by_narrowing(stage(join_null_safe(rows, large, keys, "left_semi")), keys, exact, sort_limit)
+    return _by_sorting(join_lookup(rows, large, keys, "left_anti"), keys, exact).unionByName(
+        _by_narrowing(stage(join_lookup(rows, large, keys, "left_semi")), keys, exact, sort_limit)
     )
 
 
@@ -56,7 +57,7 @@ def _by_sorting(rows: DataFrame, keys: Sequence[str], exact: DecimalType) -> Dat
 def _by_narrowing(rows: DataFrame, keys: Sequence[str], exact: DecimalType, sort_limit: int) -> DataFrame:
     middle = _halfway(F.col("lower"), F.col("upper"), exact)
     medians = _middle_values(rows, keys, sort_limit).select(*keys, "n", middle.alias("median"))
-    deviations = join_null_safe(rows, medians, keys).select(
+    deviations = join_lookup(rows, medians, keys).select(
         *keys, F.abs(F.col("_value") - F.col("median")).alias("_value")
     )
     spreads = _middle_values(deviations, keys, sort_limit).select(*keys, middle.alias("mad"))
@@ -93,7 +94,7 @@ def _narrow(rows: DataFrame, bands: DataFrame, keys: Sequence[str], sort_limit:
     fraction = F.try_divide((value - floor).cast("double"), (ceiling - floor).cast("double"))
     slot = F.when(F.col("n_inside") <= sort_limit, value).otherwise(F.floor(fraction * SLOTS).cast("int"))
     histogram = (
-        join_null_safe(rows, bands, keys)
+        join_lookup(rows, bands, keys, "inner")
         .where(value.between(floor, ceiling))
         .groupBy(*keys, "n", "n_below", slot.alias("slot"))
         .agg(F.count("*").alias("n_slot"), F.min(value).alias("least"), F.max(value).alias("greatest"))

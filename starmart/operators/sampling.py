@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.copies import number_copies
+from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import stage
 
 # The bounds on a draw are wrong with a probability of e to the minus this, about 1e-30, per stratum.
@@ -28,8 +29,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int = 0)
 
     content = F.to_json(F.struct(*rows.columns))
     contenders = stage(
-        number_copies(rows)
-        .join(sizes, stratum)
+        join_lookup(number_copies(rows), sizes, [stratum])
         .withColumn("_wanted", F.ceil(size / one_in))
         .withColumn("_draw", F.xxhash64(F.lit(seed), content, "copy_no") / 2.0**64 + 0.5)
         .where(draw <= surely_out)

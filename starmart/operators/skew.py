@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import join_null_safe
+
+BROADCAST_BYTES = 64 * 2**20
+SALTS = 16
 TILE_ROWS = 256
 
 
@@ -18,6 +22,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many ``rows``, which may be a stream, to a lookup with one row per key. Null matches null.
+
+    The lookup is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the rows are not shuffled.
+    Beyond that the join is salted, so that a hot key goes to many tasks, which adaptive execution can split
+    further. ``how`` is ``inner`` or one of the left joins.
+    """
+    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    # Salting by input partition parts identical rows too, and gives the same salt when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, salt: str, tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from starmart.functions.headers import resolve_roles
 from starmart.functions.members import brand_and_flavor, region_code, region_key, surrogate_key, usable_name
 from starmart.operators.frames import fill_nulls, run_instant
 from starmart.operators.ranking import first_per_group
+from starmart.operators.skew import join_lookup
 from starmart.sources.tables import Table
 
 # The member for sales that came without any region column.
@@ -59,7 +60,7 @@ class Star(NamedTuple):
 
 
 def build_star(sales: DataFrame, channels: DataFrame, created_at: datetime | None = None) -> Star:
-    """The star for bronze sales and a channel lookup. Nothing is computed until a table is used."""
+    """The star for bronze sales and a channel lookup. The sales are not read until a table is used."""
     listed = dim_channel(channels)
     fact = fact_sales(sales, listed, created_at)
     return Star(dim_brand(sales), dim_distributor(sales), dim_region(sales), listed, dim_date(sales), fact)
@@ -137,18 +138,23 @@ def fact_sales(
     a channel that it lacks must get a null key.
     """
     region_name, _ = region_of(sales)
-    return sales.join(listed.select(CHANNEL, F.col("channel_id").alias("_listed_id")), CHANNEL, "left").select(
+    return with_channel_id(sales, listed).select(
         *keep,
         date_of(sales),
         surrogate_key(F.col(CODE)).alias("brand_id"),
         surrogate_key(F.col(DISTRIBUTOR)).alias("distributor_id"),
-        F.col("_listed_id").alias("channel_id"),
+        "channel_id",
         region_key(region_name).alias("region_id"),
         amount_of(sales),
         run_instant(created_at).alias("created_at"),
     )
 
 
+def with_channel_id(sales: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add each sale's ``channel_id`` from the channel dimension ``listed``; null for an unlisted channel."""
+    return join_lookup(sales.drop("channel_id"), listed.select(CHANNEL, "channel_id"), [CHANNEL])
+
+
 def date_of(sales: DataFrame) -> Column:
     """The date column, found by name. A table without one cannot be modelled."""
     column = resolve_roles(sales.columns).date
@@ -180,5 +186,5 @@ def flatten(star: Star) -> DataFrame:
     """Every fact row with the attributes of the members it points to."""
     rows = star.fact_sales
     for name, members in star._replace(dim_region=unique_regions(star.dim_region)).dimensions().items():
-        rows = rows.join(members, DIMENSION_KEYS[name], "left")
+        rows = join_lookup(rows, members, [DIMENSION_KEYS[name]])
     return rows

@@ -18,7 +18,7 @@ from starmart.operators.profiling import null_profile
 from starmart.operators.sampling import stratified_sample
 from starmart.plans import bronze
 from starmart.plans.bronze import BAD_AMOUNT, BAD_DATE
-from starmart.plans.silver import dim_channel
+from starmart.plans.silver import dim_channel, with_channel_id
 from starmart.sources.inputs import Extract
 from starmart.sources.tables import Table, replace_tables
 
@@ -83,11 +83,8 @@ def gate_sales(raw: Extract, location: str) -> GateResult:
         "no_channel": F.isnull(CHANNEL),
         "unlisted_channel": F.isnotnull(CHANNEL) & F.isnull("channel_id"),
     }
-    checked = (
-        bronze.read_values(drop_empty_rows(raw.sales))
-        .join(dim_channel(raw.channels).select(CHANNEL, "channel_id"), CHANNEL, "left")
-        .withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items())))
-    )
+    sales = with_channel_id(bronze.read_values(drop_empty_rows(raw.sales)), dim_channel(raw.channels))
+    checked = sales.withColumn("reasons", F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items())))
     passed = where_computed(checked, F.col("reasons") == "")
     counts = Observation()
     failed = where_computed(checked, F.col("reasons") != "").observe(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT, CODE, DATE, DISTRIBUTOR, PACKAGE
-from starmart.operators.frames import join_null_safe, where_computed
+from starmart.operators.frames import where_computed
 from starmart.operators.medians import median_and_deviation
+from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import stage
 
 MIN_GROUP_SALES = 10
@@ -26,7 +27,7 @@ def amount_outliers(sales: DataFrame) -> DataFrame:
     groups = median_and_deviation(priced, _GROUP, AMOUNT)
     usual = stage(where_computed(groups, (F.col("n") >= MIN_GROUP_SALES) & (F.col("mad") > 0)))
     is_outlier = F.abs(F.col(AMOUNT) - F.col("median")) > F.col("mad") * MAX_DEVIATIONS
-    return join_null_safe(priced, usual, _GROUP).where(is_outlier).select(
+    return join_lookup(priced, usual, _GROUP, "inner").where(is_outlier).select(
         DATE,
         F.col(DISTRIBUTOR).alias("distributor"),
         *_GROUP,

@@ -66,7 +66,8 @@ def top_channels_job(feed: DataFrame, listed: DataFrame, location: str) -> Strea
     All channels' totals are kept, since a refund can bring back one that had dropped out of the ranking.
     """
     keys = [F.col(DISTRIBUTOR).alias("region"), F.col(CHANNEL).alias("trade_group")]
-    totals = _sales(feed).join(listed, CHANNEL, "left_semi").groupBy(*keys).agg(*count_and_total())
+    sales = silver.with_channel_id(_sales(feed), listed).where(F.isnotnull("channel_id"))
+    totals = sales.groupBy(*keys).agg(*count_and_total())
 
     def ranking(channel_totals: DataFrame) -> DataFrame:
         best = best_sellers(channel_totals, "region", "trade_group")
@@ -81,7 +82,7 @@ def feed_quality_job(feed: DataFrame, listed: DataFrame, location: str) -> Strea
     lines = read_values(fill_keys(delivered_once(feed).withColumn("is_sale", any_value(SALES_COLUMNS))))
     is_late = ~F.col(BAD_DATE) & (F.datediff(utc_day(F.col("sent_at")), DATE) > LATE_AFTER_DAYS)
     hours = (
-        lines.join(listed, CHANNEL, "left")
+        silver.with_channel_id(lines, listed)
         .groupBy(utc_hour(F.col("sent_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_lines"),

@@ -9,7 +9,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import frames
+from starmart.operators import frames, skew
 from starmart.operators.components import components_by_shared_key
 from starmart.operators.cooccurrence import frequent_pairs
 from starmart.operators.copies import number_copies
@@ -18,7 +18,6 @@ from starmart.operators.medians import median_and_deviation
 from starmart.operators.ranking import running_total
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.set_similarity import most_similar_sets
-from starmart.operators.skew import tiled_join
 from tests.brute_force import components, edit_distance
 from tests.compare import assert_same_rows
 
@@ -36,11 +35,21 @@ def test_unusable_column_names_are_an_error(spark, names):
         frames.normalize_columns(spark.createDataFrame([(1, 2)], names))
 
 
-def test_null_safe_join(spark):
-    left = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "key string, n int")
-    right = spark.createDataFrame([(None, "none"), ("a", "first")], "key string, label string")
-    expected = [(None, 1, "none"), ("a", 2, "first"), ("b", 3, None)]
-    assert_same_rows(frames.join_null_safe(left, right, ["key"], "left"), expected)
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_lookup_is_broadcast_only_if_small_and_a_hot_key_is_shared_out_either_way(spark, monkeypatch, capsys, limit):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(1600, numPartitions=16).select(F.when(F.col("id") < 2, F.col("id")).alias("key"))
+    lookup = session.createDataFrame([(None, "hot"), (0, "cold"), (7, "unused")], "key long, label string")
+
+    joined = skew.join_lookup(rows, lookup, ["key"])
+    assert_same_rows(joined, [(0, "cold"), (1, None), *[(None, "hot")] * 1598])
+    assert largest_task_share(joined) < 0.5
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
+    assert_same_rows(skew.join_lookup(rows, lookup, ["key"], "left_anti"), [(1,)])
 
 
 def test_running_total_is_exact_across_ranges(spark):
@@ -65,7 +74,7 @@ def test_copies_are_numbered_and_a_hot_set_is_shared_out(spark):
 def test_tiled_join_shares_out_a_hot_key(spark):
     rows = [(key, size, n) for key, size in (("hot", 200), ("cold", 3)) for n in range(size)]
     left, right = (spark.createDataFrame(rows, f"key string, size long, {name} int") for name in "ab")
-    joined = tiled_join(left, right, ["key"], size="size", salt="b", tile_rows=5).select("key", "a", "b")
+    joined = skew.tiled_join(left, right, ["key"], size="size", salt="b", tile_rows=5).select("key", "a", "b")
     assert_same_rows(joined, [(a[0], a[2], b[2]) for a, b in product(rows, rows) if a[0] == b[0]])
     assert largest_task_share(joined) < 0.5
 

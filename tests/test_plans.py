@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from starmart.operators import skew
 from starmart.registry import all_queries
+from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -14,19 +16,32 @@ REPORTS = [name for name, query in QUERIES.items() if "location" not in inspect.
 
 
 @pytest.fixture
-def plan(spark, awkward_dir, capsys):
-    """The plan of a query as it would be if no table were small enough to broadcast."""
+def no_broadcasts(spark, monkeypatch):
+    """A session that behaves as if no table were small enough to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    return session
 
+
+@pytest.fixture
+def plan(no_broadcasts, awkward_dir, capsys):
     def explain(name):
-        QUERIES[name](session, awkward_dir).explain()
+        QUERIES[name](no_broadcasts, awkward_dir).explain()
         return capsys.readouterr().out
 
     return explain
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["fact_sales", "amount_outliers", "merge_restated_days", "stream_fact_sales", "stream_top_three_channels"],
+)
+def test_results_are_the_same_without_broadcasts(no_broadcasts, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](no_broadcasts, awkward_dir), awkward_dir, f"SELECT * FROM {name}")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_nothing_in_the_plan_is_bound_to_small_data(plan, name):
     text = plan(name)
