@@ -83,7 +83,7 @@ def weekly_trade_type_sales(mart: SalesMart) -> DataFrame:
             "week_start",
             F.extract(F.lit("YEAROFWEEK"), "week_start").alias("iso_year"),
             F.weekofyear("week_start").alias("iso_week"),
-            *(F.coalesce(name, F.lit(0)).alias(name) for name in (N_SALES, TOTAL)),
+            *(F.zeroifnull(name).alias(name) for name in (N_SALES, TOTAL)),
         )
     )
 
@@ -104,7 +104,7 @@ def distributor_sales_bridge(mart: SalesMart) -> DataFrame:
             sum_if(is_new, TOTAL).alias("new_usd"),
             sum_if(~is_new, "previous").alias("continued_usd"),
         )
-        .withColumn("prev_sales_usd", F.coalesce(year_before("distributor"), F.lit(0)))
+        .withColumn("prev_sales_usd", F.zeroifnull(year_before("distributor")))
     )
     return years.select(
         "distributor",

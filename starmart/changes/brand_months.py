@@ -10,14 +10,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.columns import CODE, DATE, N_SALES, TOTAL
+from starmart.columns import CODE, DATE, N_SALES, PRODUCT_NAME, TOTAL
 from starmart.functions.amounts import to_cents
 from starmart.functions.dates import month_id, utc_day
-from starmart.functions.members import brand_and_flavor
+from starmart.functions.members import brand_and_flavor, usable_name
 from starmart.operators.frames import union_all
 from starmart.plans.bronze import parse_sales
 from starmart.plans.mart import count_and_total, summed_totals
-from starmart.plans.silver import product_names
 from starmart.sources.inputs import feed_as_extract
 from starmart.sources.tables import Table, log_stored
 
@@ -83,8 +82,10 @@ def monthly_batches(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 
 def _product_months(sales: DataFrame) -> DataFrame:
-    months = sales.groupBy(CODE, F.year(DATE).alias("year"), F.month(DATE).alias("month"))
-    return months.agg(*count_and_total()).join(product_names(sales), CODE)
+    month = [F.year(DATE).alias("year"), F.month(DATE).alias("month")]
+    spellings = sales.groupBy(CODE, PRODUCT_NAME, *month).agg(*count_and_total())
+    name = usable_name(F.col(CODE), F.col(PRODUCT_NAME))
+    return spellings.groupBy(CODE, *_MONTH).agg(F.min(name).alias("name"), *summed_totals())
 
 
 def _changes(contributions: DataFrame) -> DataFrame:

@@ -48,9 +48,9 @@ class CorrectedSales:
     def merge(self, restated: DataFrame) -> Stored:
         """Replace the distributor-days for which ``restated`` is news, rewriting only their months.
 
-        A day is news if its delivery is higher than the stored one, or is the same delivery with lines that
-        had not arrived before. So repeated and older deliveries change nothing, in whatever order they come.
-        Lines without a distributor or a date cannot be placed and go to ``rejected``.
+        Pass all the lines received so far of each delivery. A day is news if its delivery is higher than the
+        stored one, or is the same delivery with more lines. So repeated and older deliveries change nothing,
+        in whatever order they come. Lines without a distributor or a date go to ``rejected``.
         """
         self._keep_rejected(where_computed(restated, ~_can_be_placed()))
 
@@ -96,7 +96,7 @@ class SalesHistory:
 
     def load(self, sales: DataFrame) -> Stored:
         """Store the extract that versions recorded from now on start from."""
-        return self.extracts.replace(_with_day(sales))
+        return self.extracts.replace(_with_day(sales), label="kept")
 
     def record(self, restated: DataFrame) -> int:
         """Store a version with all the corrections received so far, and return its number."""

@@ -48,4 +48,4 @@ def growth(current: Column, previous: Column) -> Column:
 
 def sum_if(condition: Column, value: str) -> Column:
     """The sum of the column ``value`` over the rows that meet ``condition``, 0 if none does."""
-    return F.coalesce(F.sum(F.when(condition, F.col(value))), F.lit(0))
+    return F.zeroifnull(F.sum(F.when(condition, F.col(value))))

@@ -63,7 +63,7 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
             F.year(month).alias("year"),
             F.month(month).alias("month"),
             (F.col("level") * F.pow(growth, "offset") * wave * F.col("line_usd")).alias("forecast_usd"),
-            F.coalesce(TOTAL, F.lit(0)).alias("actual_usd"),
+            F.zeroifnull(TOTAL).alias("actual_usd"),
         )
     )
 

@@ -49,7 +49,7 @@ def predict_trade_groups(mart: SalesMart, cutoff: date) -> DataFrame:
         of_feature = evidence.where(F.col("feature") == feature).drop("feature")
         targets = targets.join(of_feature.toDF(feature, f"{feature}_evidence"), feature, "left")
     scores = [
-        sum((F.coalesce(F.col(f"{feature}_evidence")[index], F.lit(0)) for feature in features), math.log(prior))
+        sum((F.zeroifnull(F.col(f"{feature}_evidence")[index]) for feature in features), math.log(prior))
         for index, prior in enumerate(priors.values())
     ]
     best = F.array_position("scores", F.array_max("scores")).cast("int")
@@ -111,7 +111,7 @@ def estimate_amounts(mart: SalesMart, cutoff: date) -> DataFrame:
 
 def _with_log_estimate(cells: DataFrame, mean: float | None, effects: Mapping[str, DataFrame]) -> DataFrame:
     def add_effect(rows: DataFrame, feature: str) -> DataFrame:
-        total = F.col("log_estimate") + F.coalesce("effect", F.lit(0))
+        total = F.col("log_estimate") + F.zeroifnull("effect")
         return rows.join(effects[feature], feature, "left").withColumn("log_estimate", total).drop("effect")
 
     return reduce(add_effect, effects, cells.withColumn("log_estimate", F.lit(mean).cast("double")))

@@ -61,7 +61,7 @@ def cleaning_audit(raw: Extract) -> DataFrame:
         "invalid_amounts": F.count_if(is_invalid),
         "defaulted_dates": F.count_if(is_sale & F.col(BAD_DATE)),
     }
-    channels_in = F.coalesce(F.sum("count"), F.lit(0))
+    channels_in = F.zeroifnull(F.sum("count"))
     channel_counts = {
         "rows_in": channels_in,
         "duplicates_removed": channels_in - F.count("*"),

@@ -96,7 +96,7 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
             ),
         ]
     )
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures.drop("year", "month").columns]
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.drop("year", "month").columns]
     return figures.groupBy("year", "month").agg(*sums)
 
 
@@ -118,7 +118,7 @@ def _key_usage(star: Star) -> DataFrame:
         .groupBy("dimension", "key")
         .agg(
             F.count_if(F.isnull("n_sales")).alias("n_members"),
-            F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"),
+            F.zeroifnull(F.sum("n_sales")).alias("n_sales"),
         )
     )
 

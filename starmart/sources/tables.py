@@ -23,6 +23,7 @@ from starmart.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_COLUMN = "table_version"
 _VERSION_FOLDER = re.compile(rf"{_VERSION_COLUMN}=(\d+)-(full|patch)(?:-([\w-]+))?")
 
@@ -104,7 +105,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders that no current reader needs, for a retention job to expire.
 
-        The library itself removes nothing. Labelled versions are kept, since they record applied batches.
+        The library itself removes no stored data. Labelled versions are history that is meant to stay.
         """
         chain = self._chain(None)
         needed = {chain[0].path, *(folder.rpartition("/")[0] for folder in self._live_folders(None))}
@@ -145,7 +146,8 @@ class Table:
         path = f"{self.path}/{folder}"
 
         written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
+        writer = rows.observe(written, F.count("*").alias("n_rows")).write.option(_MARK_SUCCESS, True)
+        writer.parquet(path, partitionBy=partition_by)
         n_rows = written.get["n_rows"]
         if partition_by and not n_rows:
             # An empty partitioned write leaves no file from which a reader could take the schema.
@@ -170,9 +172,7 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> D
     return stored.where(F.col(partition_by).isin(touched))
 
 
-def replace_tables(
-    location: str, tables: Mapping[str, DataFrame], on_stored: OnStored = log_stored
-) -> list[Stored]:
+def replace_tables(location: str, tables: Mapping[str, DataFrame], on_stored: OnStored = log_stored) -> list[Stored]:
     """Replace several independent tables of one layer at the same time, and report each."""
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = []
