@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.columns import CODE, DATE, N_SALES, PRODUCT_NAME, TOTAL
@@ -28,6 +29,14 @@ _MONTH = ["year", "month"]
 _EXACT = "exact_usd"
 
 
+class Batch(NamedTuple):
+    """Cleaned sales that are applied together. A batch that has grown comes again with a higher ``revision``."""
+
+    name: str
+    sales: DataFrame
+    revision: int = 0
+
+
 @dataclass(frozen=True)
 class BrandMonths:
     """The stored table of monthly brand sales, and what is needed to update it without the old sales."""
@@ -47,38 +56,48 @@ class BrandMonths:
     def read(self) -> DataFrame:
         return self.table.read().drop(_EXACT)
 
-    def apply(self, batch: str, sales: DataFrame) -> bool:
-        """Merge cleaned sales into the table, unless a batch of this name is in it already.
+    def apply(self, batch: Batch) -> bool:
+        """Merge a batch into the table in place of its earlier revision. False if it is in the table already.
 
-        The name commits together with the new table, so after a stop all batches can be offered again.
+        Name and revision commit together with the new table, so after a stop all batches can be offered again.
         """
-        applied = self.table.labels()
-        if batch in applied:
-            log.info("Batch %s is applied already", batch)
+        labels = self.table.labels()
+        revisions = {name: int(revision) for name, revision in (label.rsplit("_", 1) for label in labels)}
+        if batch.revision <= revisions.get(batch.name, -1):
+            log.info("Batch %s is applied already", batch.name)
             return False
+
+        label = f"{batch.name}_{batch.revision}"
         # The batch's place in the sequence is its partition, so a second attempt replaces the first.
-        contribution = _product_months(sales).withColumns({"batch": F.lit(batch), "place": F.lit(len(applied))})
-        self.contributions.replace_partitions(contribution, "place")
+        origin = {"label": F.lit(label), "place": F.lit(len(labels))}
+        self.contributions.replace_partitions(_product_months(batch.sales).withColumns(origin), "place")
 
-        contributions = self.contributions.read().where(F.col("batch").isin(batch, *applied))
-        parts = [_changes(contributions.withColumn("is_new", F.col("batch") == batch))]
-        if applied:
+        counted = {"was_in": _is_among(revisions), "is_in": _is_among(revisions | {batch.name: batch.revision})}
+        parts = [_changes(self.contributions.read().withColumns(counted))]
+        if labels:
             parts.append(self.table.read().withColumn(TOTAL, F.col(_EXACT)))
         merged = union_all(parts).groupBy("brand_name", *_MONTH).agg(*summed_totals())
         months = merged.where(F.col(N_SALES) > 0).withColumns({_EXACT: F.col(TOTAL), TOTAL: to_cents(TOTAL)})
-        log_stored(self.table.replace(months, label=batch))
+        log_stored(self.table.replace(months, label=label))
         return True
 
 
-def monthly_batches(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed's sales by the UTC month in which they were sent, oldest first, each named ``yyyy-MM``."""
-    months = feed.select(month_id(utc_day(F.col("sent_at")))).distinct().collect()
-    for year, month in sorted(divmod(value, 100) for (value,) in months):
+def monthly_batches(feed: DataFrame) -> Iterator[Batch]:
+    """The feed's sales by the UTC month in which they were sent, oldest first, each named ``yyyy-MM``.
+
+    The revision is the month's number of lines, so a month is applied again when stragglers have arrived.
+    """
+    for sent_month, n_lines in sorted(feed.groupBy(month_id(utc_day(F.col("sent_at")))).count().collect()):
+        year, month = divmod(sent_month, 100)
         start = datetime(year, month, 1, tzinfo=UTC)
         end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=UTC)
         # Copies of a line share its sending time, so they fall into the same batch.
         lines = feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end))
-        yield f"{year:04d}-{month:02d}", parse_sales(feed_as_extract(lines))
+        yield Batch(f"{year:04d}-{month:02d}", parse_sales(feed_as_extract(lines)), n_lines)
+
+
+def _is_among(revisions: Mapping[str, int]) -> Column:
+    return F.col("label").isin([f"{name}_{revision}" for name, revision in revisions.items()])
 
 
 def _product_months(sales: DataFrame) -> DataFrame:
@@ -89,19 +108,21 @@ def _product_months(sales: DataFrame) -> DataFrame:
 
 
 def _changes(contributions: DataFrame) -> DataFrame:
-    """Signed amounts by brand and month that bring the table up to date.
+    """Signed totals by brand and month that take the table from what ``was_in`` it to what ``is_in`` it.
 
-    New sales are booked under their code's brand. Where a batch gives a code another brand, the code's
-    earlier sales are taken from the old brand and booked under the new one.
+    A contribution that leaves is taken from its code's old brand, and one that enters is booked under the
+    new brand. One that stays does both if the brand has changed, and otherwise nothing.
     """
-    is_new = F.col("is_new")
-    brand_now, _ = brand_and_flavor(F.min("name"))
-    brand_before, _ = brand_and_flavor(F.min(F.when(~is_new, F.col("name"))))
-    brands = contributions.groupBy(CODE).agg(brand_now.alias("now"), brand_before.alias("before"))
-
-    credit = F.struct(F.col("now").alias("brand_name"), F.lit(False).alias("is_debit"))
-    debit = F.struct(F.col("before").alias("brand_name"), F.lit(True).alias("is_debit"))
-    bookings = F.when(is_new, F.array(credit)).when(F.col("now") != F.col("before"), F.array(debit, credit))
-    signed = {name: F.when(F.col("is_debit"), -F.col(name)).otherwise(F.col(name)) for name in (N_SALES, TOTAL)}
-    booked = contributions.join(brands, CODE).select(*_MONTH, N_SALES, TOTAL, F.inline(bookings))
-    return booked.withColumns(signed).drop("is_debit")
+    was_in, is_in = F.col("was_in"), F.col("is_in")
+    old_brand, _ = brand_and_flavor(F.min(F.when(was_in, F.col("name"))))
+    new_brand, _ = brand_and_flavor(F.min(F.when(is_in, F.col("name"))))
+    brands = contributions.groupBy(CODE).agg(old_brand.alias("old_brand"), new_brand.alias("new_brand"))
+
+    measures = (N_SALES, TOTAL)
+    debit = F.struct(F.col("old_brand").alias("brand_name"), *((-F.col(name)).alias(name) for name in measures))
+    credit = F.struct(F.col("new_brand").alias("brand_name"), *measures)
+    return (
+        contributions.join(brands, CODE)
+        .where((was_in != is_in) | (F.col("old_brand") != F.col("new_brand")))
+        .select(*_MONTH, F.inline(F.array_compact(F.array(F.when(was_in, debit), F.when(is_in, credit)))))
+    )

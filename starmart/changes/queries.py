@@ -60,9 +60,9 @@ def upsert_dim_brand(spark: SparkSession, data_dir: str, location: str | None =
 def incremental_brand_month(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the stored monthly brand sales current by merging the feed into them month by month."""
     months = brand_months.BrandMonths(spark, location or scratch_location(spark))
-    months.apply("extract", load_sales(spark, data_dir))
-    for batch, sales in brand_months.monthly_batches(read_input(spark, data_dir, "sales_feed")):
-        months.apply(batch, sales)
+    months.apply(brand_months.Batch("extract", load_sales(spark, data_dir)))
+    for batch in brand_months.monthly_batches(read_input(spark, data_dir, "sales_feed")):
+        months.apply(batch)
     return as_report(months.read())
 
 

@@ -25,7 +25,7 @@ class Intake(NamedTuple):
 
 
 def read_buckets(uploads: DataFrame) -> Intake:
-    """Judge every bucket and read those that load. Each chosen file is fetched and decoded only once."""
+    """Check every bucket and read those that load. Each chosen file is fetched and decoded only once."""
     blocks = stage(read_blocks(chosen_uploads(uploads)))
     report = stage(check_buckets(uploads, blocks))
     failed = report.where(F.col("status") == FAILED).select("bucket_name")

@@ -1,4 +1,7 @@
-"""Raw files on a file system or object store."""
+"""Raw files on a file system or object store.
+
+Spark's file sources do not see empty files, nor names that start with ``_`` or ``.``, so these count as absent.
+"""
 
 from __future__ import annotations
 

@@ -21,7 +21,7 @@ def route_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each bucket would load, judged by the content of its chosen files, and why not."""
+    """Whether each bucket would load, going by the content of its chosen files, and why not."""
     uploads = _uploads(spark, data_dir)
     return buckets.check_buckets(uploads, records.open_files(buckets.chosen_uploads(uploads)))
 

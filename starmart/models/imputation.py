@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,8 +109,8 @@ def estimate_amounts(mart: SalesMart, cutoff: date) -> DataFrame:
 
 
 def _with_log_estimate(cells: DataFrame, mean: float | None, effects: Mapping[str, DataFrame]) -> DataFrame:
-    def add_effect(rows: DataFrame, feature: str) -> DataFrame:
-        total = F.col("log_estimate") + F.zeroifnull("effect")
-        return rows.join(effects[feature], feature, "left").withColumn("log_estimate", total).drop("effect")
-
-    return reduce(add_effect, effects, cells.withColumn("log_estimate", F.lit(mean).cast("double")))
+    cells = cells.withColumn("log_estimate", F.lit(mean).cast("double"))
+    with_effect = F.col("log_estimate") + F.zeroifnull("effect")
+    for feature, effect in effects.items():
+        cells = cells.join(effect, feature, "left").withColumn("log_estimate", with_effect).drop("effect")
+    return cells

@@ -15,13 +15,12 @@ from starmart.operators.frames import join_null_safe, union_all
 from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import stage
 
+# The most values of one group that a task sorts, and the number of slots in a larger group's histogram.
 SORT_LIMIT = 100_000
 SLOTS = 4_096
 
 
-def median_and_deviation(
-    rows: DataFrame, keys: Sequence[str], value: str, sort_limit: int = SORT_LIMIT
-) -> DataFrame:
+def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """Each group's row count ``n``, its ``median`` and its median absolute deviation ``mad``.
 
     ``value`` is a non-null decimal; the results have two more places and are exact. A group of up to

@@ -17,7 +17,7 @@ TILE_ROWS = 256
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that turns each row into much work.
 
-    The number is explicit because adaptive execution judges by bytes and would merge the partitions again.
+    The number is explicit because adaptive execution goes by bytes and would merge the partitions again.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
@@ -51,4 +51,5 @@ def tiled_join(
     visits = left.withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("long"), n_tiles - 1)))
     tiles = right.withColumn("_tile", F.pmod(F.xxhash64(salt), n_tiles)).drop(size)
     on = [*keys, "_tile"]
-    return spread(visits, *on).join(spread(tiles, *on), on).drop("_tile")
+    # The planner does not see how much the visits have grown, and must not broadcast them.
+    return spread(visits, *on).join(spread(tiles, *on).hint("merge"), on).drop("_tile")

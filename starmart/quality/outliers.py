@@ -21,7 +21,7 @@ def amount_outliers(sales: DataFrame) -> DataFrame:
     """Positive amounts more than ten median absolute deviations from the median of their product and package.
 
     Unlike the mean and the standard deviation, these two are not moved by the outliers themselves. Groups
-    that are too small to judge, or whose deviation is 0 as under a flat rate, flag nothing.
+    that are too small to have a norm, or whose deviation is 0 as under a flat rate, flag nothing.
     """
     priced = where_computed(sales, F.col(AMOUNT) > 0)
     groups = median_and_deviation(priced, _GROUP, AMOUNT)

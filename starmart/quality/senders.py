@@ -107,7 +107,7 @@ def misread_amounts(sales: DataFrame) -> DataFrame:
 
 
 def reporting_lag(feed_sales: DataFrame) -> DataFrame:
-    """How complete a day's sales are after each number of days, to judge when a period can be closed.
+    """How complete a day's sales are after each number of days, to tell when a period can be closed.
 
     One row per month of sending and ``lag_days``, with the share of that month's dated sales that took no longer.
     """

@@ -75,9 +75,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def labels(self) -> set[str]:
-        """The labels of the completed writes. A label commits together with its rows."""
-        return {version.label for version in self.versions() if version.label}
+    def labels(self) -> list[str]:
+        """The labels of the completed writes, oldest first. A label commits together with its rows."""
+        return [version.label for version in self.versions() if version.label]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as the write numbered ``version`` left it."""

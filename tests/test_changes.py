@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.changes import queries
-from starmart.changes.brand_months import BrandMonths
+from starmart.changes.brand_months import Batch, BrandMonths
 from starmart.changes.restatements import CorrectedSales, SalesHistory
 from starmart.plans.bronze import parse_sales
 from starmart.plans.mart import load_sales
 from starmart.sources.inputs import RESTATED_ENVELOPE, SCHEMAS, read_input
 from starmart.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.datasets import NEW_YEAR, sale
+from tests.datasets import NEW_YEAR, awkward_tables, sale, write_inputs
 
 
 @pytest.fixture
@@ -73,10 +73,9 @@ def test_upserting_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
 
 def test_a_renamed_code_takes_its_sales_along_and_totals_are_not_cut_to_cents_early(spark, extract, tmp_path):
     months = BrandMonths(spark, str(tmp_path))
-    assert months.apply("first", extract(sale("1/2/2024", name="LIME", volume="0.004"), sale("2/2/2024", name=None)))
-    late = extract(sale("1/9/2024", name="LEMON", volume="0.004"))
-    assert months.apply("second", late)
-    assert not months.apply("second", late)
+    first = Batch("first", extract(sale("1/2/2024", name="LIME", volume="0.004"), sale("2/2/2024", name=None)))
+    late = Batch("second", extract(sale("1/9/2024", name="LEMON", volume="0.004")))
+    assert [months.apply(batch) for batch in (first, late, late)] == [True, True, False]
     assert_same_rows(months.read(), [("LEMON", 2024, 1, 2, 0.01), ("LEMON", 2024, 2, 1, 10.0)])
 
 
@@ -84,7 +83,7 @@ def test_batches_continue_after_a_stop_between_their_two_writes(spark, awkward_d
     replace = Table.replace
 
     def stop_in_february(table, rows, label):
-        if label == "2025-02":
+        if label.startswith("2025-02"):
             raise InterruptedError
         return replace(table, rows, label=label)
 
@@ -94,5 +93,15 @@ def test_batches_continue_after_a_stop_between_their_two_writes(spark, awkward_d
 
     result = queries.incremental_brand_month(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(result, awkward_dir, "SELECT * FROM incremental_brand_month")
-    labels = [version.label for version in BrandMonths(spark, str(tmp_path)).table.versions()]
-    assert labels == ["extract", "2023-03", "2024-12", "2025-01", "2025-02", "2025-03"]
+    applied = [label.partition("_")[0] for label in BrandMonths(spark, str(tmp_path)).table.labels()]
+    assert applied == ["extract", "2023-03", "2024-12", "2025-01", "2025-02", "2025-03"]
+
+
+def test_lines_that_arrive_after_their_month_was_applied_are_counted(spark, tmp_path):
+    tables = awkward_tables(seed=13)
+    feed = tables.pop("sales_feed")
+    data_dir = write_inputs(tmp_path, **tables)
+    for third in range(3):
+        write_inputs(tmp_path, sales_feed=feed[third::3])
+        result = queries.incremental_brand_month(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(result, data_dir, "SELECT * FROM incremental_brand_month")

@@ -222,6 +222,12 @@ def test_a_sales_file_on_disk_is_read_in_splits(spark, tmp_path, big_endian, lin
     assert_same_rows(table, [*((str(n), "SÜD 😀", 'a\t"b"') for n in range(3000)), (None, " back\\slash ", None)])
 
 
+def test_a_line_on_disk_that_starts_with_a_hash_is_data(spark, tmp_path):
+    (tmp_path / "channel.csv").write_bytes("# a,b\n########,1\n#N/A,2\n".encode("utf-8-sig"))
+    table = folders.read_channel_file(spark, str(tmp_path / "channel.csv"))
+    assert (table.columns, rows_of(table)) == (["# a", "b"], [("########", "1"), (None, "2")])
+
+
 def test_an_over_long_line_on_disk_is_an_error(spark, tmp_path):
     (tmp_path / "channel.csv").write_text("a,b\n1,2,3\n")
     with pytest.raises(PySparkException, match="More fields than the header"):

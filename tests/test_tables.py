@@ -40,7 +40,7 @@ def test_a_failed_write_changes_nothing_and_needs_no_cleanup(table, rows):
     table.replace(rows(("a", 1, 1)), label="first")
     with pytest.raises(PySparkException):
         table.replace(rows(("b", 2, 1)).withColumn("value", F.raise_error("key").cast("int")), label="second")
-    assert table.labels() == {"first"}
+    assert table.labels() == ["first"]
     assert_same_rows(table.read(), [("a", 1, 1)])
     table.replace(rows(("c", 3, 1)))
     assert_same_rows(table.read(), [("c", 3, 1)])
