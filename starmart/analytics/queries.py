@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import assortment, estimates, subtotals, trends
+from starmart.columns import AREA, SALE_DATE, VOLUME, ZONE
 from starmart.operators.frames import as_report
 from starmart.plans.mart import load_mart
 
@@ -21,42 +22,42 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's year-to-date sales against the same months of the year before."""
-    return as_report(trends.brand_year_to_date(load_mart(spark, data_dir)))
+    return as_report(trends.brand_year_to_date(load_mart(spark, data_dir, having=SALE_DATE)))
 
 
 def rolling_distributor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's daily sales with trailing totals and active product counts."""
-    return as_report(trends.rolling_distributor_sales(load_mart(spark, data_dir)))
+    return as_report(trends.rolling_distributor_sales(load_mart(spark, data_dir, having=SALE_DATE)))
 
 
 def weekly_trade_type_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly sales series without holes for each trade type."""
-    return as_report(trends.weekly_trade_type_sales(load_mart(spark, data_dir, with_channels=True)))
+    return as_report(trends.weekly_trade_type_sales(load_mart(spark, data_dir, having=SALE_DATE, with_channels=True)))
 
 
 def distributor_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's yearly change explained by new, dropped and continuing products."""
-    return as_report(trends.distributor_sales_bridge(load_mart(spark, data_dir)))
+    return as_report(trends.distributor_sales_bridge(load_mart(spark, data_dir, having=SALE_DATE)))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by sales and classed A, B or C."""
-    return as_report(assortment.product_abc_classes(load_mart(spark, data_dir)))
+    return as_report(assortment.product_abc_classes(load_mart(spark, data_dir, having=VOLUME)))
 
 
 def products_sold_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that go into the same channel on the same day, for bundling."""
-    return assortment.products_sold_together(load_mart(spark, data_dir))
+    return assortment.products_sold_together(load_mart(spark, data_dir, having=SALE_DATE))
 
 
 def similar_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's three closest peers in its zone, for benchmarking."""
-    return as_report(assortment.similar_distributors(load_mart(spark, data_dir)))
+    return as_report(assortment.similar_distributors(load_mart(spark, data_dir, having=ZONE)))
 
 
 def brand_white_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brands that a distributor never sold although its neighbours do."""
-    return as_report(assortment.brand_white_space(load_mart(spark, data_dir)))
+    return as_report(assortment.brand_white_space(load_mart(spark, data_dir, having=AREA)))
 
 
 def approx_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

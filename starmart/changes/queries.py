@@ -35,7 +35,8 @@ def merge_restated_days(spark: SparkSession, data_dir: str, location: str | None
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the corrections would change for each distributor and day."""
-    return as_report(restatements.restatement_diff(load_sales(spark, data_dir), _restated(spark, data_dir)))
+    sales = load_sales(spark, data_dir, having=DISTRIBUTOR)
+    return as_report(restatements.restatement_diff(sales, _restated(spark, data_dir)))
 
 
 def sales_versions_as_of(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

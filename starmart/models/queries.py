@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.columns import SALE_DATE
 from starmart.models import forecast, imputation, recommendations, segments
 from starmart.operators.frames import as_report
 from starmart.plans.mart import load_mart
@@ -19,7 +20,8 @@ def forecast_brand_month(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1), n_training_months: int = 33
 ) -> DataFrame:
     """Each brand's forecast for the three months from the cutoff, beside what it really sold."""
-    return as_report(forecast.forecast_brand_months(load_mart(spark, data_dir), cutoff, n_training_months))
+    mart = load_mart(spark, data_dir, having=SALE_DATE)
+    return as_report(forecast.forecast_brand_months(mart, cutoff, n_training_months))
 
 
 def segment_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +41,4 @@ def estimate_missing_amounts(spark: SparkSession, data_dir: str, cutoff: date =
 
 def recommend_brands(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Five brands for each distributor to add to its portfolio."""
-    return as_report(recommendations.recommend_brands(load_mart(spark, data_dir), cutoff))
+    return as_report(recommendations.recommend_brands(load_mart(spark, data_dir, having=SALE_DATE), cutoff))

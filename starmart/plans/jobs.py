@@ -16,11 +16,11 @@ from starmart.ingest.buckets import FAILED, read_buckets
 from starmart.operators.frames import as_report, normalize_columns
 from starmart.operators.profiling import NullWatch, amount_statistics
 from starmart.plans import bronze as cleaning
-from starmart.plans.gold import CORE_KPIS, Kpi
+from starmart.plans.gold import ALL_KPIS, CORE_KPIS, Kpi
 from starmart.plans.mart import SalesMart
 from starmart.plans.silver import build_star, read_star
 from starmart.sources.inputs import Extract
-from starmart.sources.tables import OnStored, Stored, Table, log_stored, replace_tables
+from starmart.sources.tables import OnStored, Stored, Table, log_stored, replace_tables, stored_tables
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +84,13 @@ def run_gold(
     kpis: Mapping[str, Kpi] = CORE_KPIS,
     on_stored: OnStored = log_stored,
 ) -> list[Stored]:
-    """Compute ``kpis`` from the star at ``silver`` and replace their tables at ``gold``."""
+    """Compute ``kpis`` from the star at ``silver`` and replace their tables at ``gold``.
+
+    Any other built-in KPI that an earlier run stored there is replaced too, so that none goes stale.
+    """
+    earlier = {table.name: ALL_KPIS[table.name] for table in stored_tables(spark, gold) if table.name in ALL_KPIS}
     mart = SalesMart.from_star(read_star(spark, silver))
-    return replace_tables(gold, {name: as_report(kpi(mart)) for name, kpi in kpis.items()}, on_stored)
+    return replace_tables(gold, {name: as_report(kpi(mart)) for name, kpi in {**earlier, **kpis}.items()}, on_stored)
 
 
 def materialize_sql(spark: SparkSession, silver: str, gold: str, name: str, query: str) -> Stored:

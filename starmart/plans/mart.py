@@ -24,7 +24,7 @@ from starmart.columns import (
 )
 from starmart.operators.frames import where_computed
 from starmart.plans import silver
-from starmart.plans.bronze import dated_sales, parse_sales
+from starmart.plans.bronze import dated_sales, fill_keys, parse_sales, read_values
 from starmart.sources.inputs import read_input
 from starmart.sources.scratch import stage
 
@@ -77,9 +77,14 @@ class SalesMart:
     dimensions: tuple[Dimension, ...]
 
     @classmethod
-    def from_bronze(cls, sales: DataFrame, channels: DataFrame | None = None) -> SalesMart:
-        """A mart on natural keys, which spares hashing every sale. Channel attributes need the lookup."""
-        dimensions = [product_dimension(sales)]
+    def from_bronze(
+        cls, sales: DataFrame, channels: DataFrame | None = None, names_from: DataFrame | None = None
+    ) -> SalesMart:
+        """A mart on natural keys, which spares hashing every sale.
+
+        Channel attributes need the lookup. Products are named by the sales ``names_from``, by default ``sales``.
+        """
+        dimensions = [product_dimension(sales if names_from is None else names_from)]
         if channels is not None:
             dimensions.append(channel_dimension(silver.dim_channel(channels), CHANNEL))
         region_name, _ = silver.region_of(sales)
@@ -134,9 +139,8 @@ class SalesMart:
 
 
 def product_dimension(sales: DataFrame) -> Dimension:
-    """``brand_name`` and ``flavor`` by product code."""
-    # Only named rows can name a product. Saying so lets the scan read two columns instead of all ten.
-    products = silver.dim_brand(sales.where(F.isnotnull(PRODUCT_NAME)))
+    """``brand_name`` and ``flavor`` by product code; unknown for a code that ``sales`` lacks."""
+    products = silver.dim_brand(sales)
     return Dimension(CODE, products.select(CODE, F.col("brand").alias("brand_name"), "flavor"), _NO_BRAND)
 
 
@@ -152,15 +156,21 @@ def channel_dimension(listed: DataFrame, key: str, *extra: str) -> Dimension:
     return Dimension(key, members, _NO_CHANNEL)
 
 
-def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed sales of the extract in ``data_dir``."""
-    return parse_sales(read_input(spark, data_dir, "sales_raw"))
+def load_sales(spark: SparkSession, data_dir: str, having: str | None = None) -> DataFrame:
+    """The parsed sales of the extract in ``data_dir``, or only those with a value in the raw column ``having``.
+
+    Telling a sale from an empty line takes all ten raw columns. A line that has one of them is surely a
+    sale, so with ``having`` only the columns in use are read.
+    """
+    raw = read_input(spark, data_dir, "sales_raw")
+    return read_values(fill_keys(raw.where(F.isnotnull(having)))) if having else parse_sales(raw)
 
 
-def load_mart(spark: SparkSession, data_dir: str, with_channels: bool = False) -> SalesMart:
-    """The mart over the extract in ``data_dir``."""
+def load_mart(spark: SparkSession, data_dir: str, having: str | None = None, with_channels: bool = False) -> SalesMart:
+    """The mart over ``load_sales``. Products are always named from all sales."""
     channels = read_input(spark, data_dir, "channel_raw") if with_channels else None
-    return SalesMart.from_bronze(load_sales(spark, data_dir), channels)
+    named = load_sales(spark, data_dir, having=PRODUCT_NAME)
+    return SalesMart.from_bronze(load_sales(spark, data_dir, having), channels, named)
 
 
 def _calendar() -> dict[str, Column]:

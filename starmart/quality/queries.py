@@ -95,7 +95,7 @@ def day_first_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's amounts with a decimal comma or in brackets, as booked and as probably meant."""
-    return as_report(senders.misread_amounts(load_sales(spark, data_dir)))
+    return as_report(senders.misread_amounts(load_sales(spark, data_dir, having=VOLUME)))
 
 
 def feed_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def feed_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distributor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of a week or more in which a distributor reported nothing."""
-    return as_report(senders.reporting_gaps(load_sales(spark, data_dir)))
+    return as_report(senders.reporting_gaps(load_sales(spark, data_dir, having=SALE_DATE)))
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +122,17 @@ def unlisted_channel_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distributor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelled distributor names under their most used spelling."""
-    return identities.distributor_name_clusters(load_mart(spark, data_dir))
+    return identities.distributor_name_clusters(load_mart(spark, data_dir, having=DISTRIBUTOR))
 
 
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products followed through their chains of new codes and new names."""
-    return as_report(identities.product_code_families(load_mart(spark, data_dir)))
+    return as_report(identities.product_code_families(load_mart(spark, data_dir, having=CODE)))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose amount is far from what is usual for their product and package."""
-    return as_report(outliers.amount_outliers(load_sales(spark, data_dir)))
+    return as_report(outliers.amount_outliers(load_sales(spark, data_dir, having=VOLUME)))
 
 
 def _star(spark: SparkSession, data_dir: str) -> silver.Star:

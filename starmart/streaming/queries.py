@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.columns import CODE, PRODUCT_NAME
 from starmart.operators.frames import as_report
 from starmart.plans.mart import load_sales, product_dimension
 from starmart.plans.silver import dim_channel
@@ -30,7 +31,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str, location: str | None =
 
 def stream_brand_month(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep the feed's monthly brand sales current, with brands as the extract names them."""
-    products = product_dimension(load_sales(spark, data_dir))
+    products = product_dimension(load_sales(spark, data_dir, having=PRODUCT_NAME))
     job = feed.brand_month_job(_feed(spark, data_dir), products, location or scratch_location(spark))
     return as_report(job.catch_up())
 
@@ -50,7 +51,7 @@ def stream_feed_quality(spark: SparkSession, data_dir: str, location: str | None
 
 def stream_new_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Announce when a distributor starts selling a product that it never sold in the extract."""
-    history = load_sales(spark, data_dir)
+    history = load_sales(spark, data_dir, having=CODE)
     job = feed.new_listings_job(_feed(spark, data_dir), history, location or scratch_location(spark))
     return as_report(job.catch_up())
 

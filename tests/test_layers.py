@@ -130,8 +130,9 @@ def test_lenient_dates_and_the_query_command(spark, warehouse, tmp_path, capsys)
     assert "Monthly sales of each brand." in capsys.readouterr().out
 
 
-def test_all_kpis_are_the_same_from_the_stored_star(spark, warehouse, awkward_dir):
-    warehouse.refresh(read_extract(spark, awkward_dir), kpis=ALL_KPIS)
+def test_all_kpis_once_stored_are_kept_current_from_the_star(spark, warehouse, empty_dir, awkward_dir):
+    warehouse.refresh(read_extract(spark, empty_dir), kpis=ALL_KPIS)
+    warehouse.refresh(read_extract(spark, awkward_dir))
     for name, spec in SPEC_OF_KPI.items():
         assert_matches_sql(warehouse.read("gold", name), awkward_dir, f"SELECT * FROM {spec}")
 

@@ -62,6 +62,15 @@ def test_product_names_are_read_from_two_columns(plan):
     assert "ReadSchema: struct<ce_brand_flvr:string,brand_nm:string>" in plan("sales_by_brand_month")
 
 
+@pytest.mark.parametrize(
+    "name", ["brand_year_to_date", "rolling_distributor_sales", "distributor_reporting_gaps", "amount_outliers"]
+)
+def test_reports_that_need_a_value_anyway_skip_the_other_columns(plan, name):
+    text = plan(name)
+    assert "remark" not in text
+    assert "PushedFilters: [IsNotNull(" in text
+
+
 def test_routing_does_not_read_file_contents(plan):
     assert "file_bytes" not in plan("route_raw_files")
 
