@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.analytics import assortment, estimates, subtotals, trends
 from starmart.columns import AREA, SALE_DATE, VOLUME, ZONE
 from starmart.operators.frames import as_report
-from starmart.plans.mart import load_mart
+from starmart.plans.loading import load_mart
 
 
 def org_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

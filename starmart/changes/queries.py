@@ -14,7 +14,7 @@ from starmart.changes import brand_months, channels, products, restatements
 from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR
 from starmart.operators.frames import as_report
 from starmart.plans.bronze import parse_sales
-from starmart.plans.mart import load_mart, load_sales
+from starmart.plans.loading import load_mart, load_sales
 from starmart.plans.silver import dim_brand
 from starmart.sources.inputs import FEED_ENVELOPE, RESTATED_ENVELOPE, read_input
 from starmart.sources.scratch import scratch_location

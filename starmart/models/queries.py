@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.columns import SALE_DATE
 from starmart.models import forecast, imputation, recommendations, segments
 from starmart.operators.frames import as_report
-from starmart.plans.mart import load_mart
+from starmart.plans.loading import load_mart
 
 
 def forecast_brand_month(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import (
@@ -15,7 +15,6 @@ from starmart.columns import (
     DATE,
     DISTRIBUTOR,
     N_SALES,
-    PRODUCT_NAME,
     TOTAL,
     TRADE_GROUP,
     TRADE_TYPE,
@@ -24,8 +23,7 @@ from starmart.columns import (
 )
 from starmart.operators.frames import where_computed
 from starmart.plans import silver
-from starmart.plans.bronze import dated_sales, fill_keys, parse_sales, read_values
-from starmart.sources.inputs import read_input
+from starmart.plans.bronze import dated_sales
 from starmart.sources.scratch import stage
 
 _NO_BRAND = {"brand_name": UNKNOWN, "flavor": UNKNOWN}
@@ -156,22 +154,5 @@ def channel_dimension(listed: DataFrame, key: str, *extra: str) -> Dimension:
     return Dimension(key, members, _NO_CHANNEL)
 
 
-def load_sales(spark: SparkSession, data_dir: str, having: str | None = None) -> DataFrame:
-    """The parsed sales of the extract in ``data_dir``, or only those with a value in the raw column ``having``.
-
-    Telling a sale from an empty line takes all ten raw columns. A line that has one of them is surely a
-    sale, so with ``having`` only the columns in use are read.
-    """
-    raw = read_input(spark, data_dir, "sales_raw")
-    return read_values(fill_keys(raw.where(F.isnotnull(having)))) if having else parse_sales(raw)
-
-
-def load_mart(spark: SparkSession, data_dir: str, having: str | None = None, with_channels: bool = False) -> SalesMart:
-    """The mart over ``load_sales``. Products are always named from all sales."""
-    channels = read_input(spark, data_dir, "channel_raw") if with_channels else None
-    named = load_sales(spark, data_dir, having=PRODUCT_NAME)
-    return SalesMart.from_bronze(load_sales(spark, data_dir, having), channels, named)
-
-
 def _calendar() -> dict[str, Column]:
     return {"day": F.col(DATE).cast("date"), "year": F.year(DATE), "month": F.month(DATE)}

@@ -12,7 +12,7 @@ from starmart.changes.channels import latest_issue
 from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, PRODUCT_NAME, TRADE_GROUP
 from starmart.operators.frames import as_report
 from starmart.plans import bronze, catalog, gold, jobs, silver
-from starmart.plans.mart import load_mart, load_sales
+from starmart.plans.loading import load_mart, load_sales, load_star
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.inputs import Extract, feed_as_extract, read_extract, read_input
 from starmart.sources.scratch import scratch_location
@@ -150,8 +150,7 @@ def daily_full_refresh(spark: SparkSession, data_dir: str, location: str | None
 def catalog_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the star with daily date keys, a unique sale key and descriptions, and return its fact."""
     location = location or scratch_location(spark)
-    star = silver.build_star(load_sales(spark, data_dir), read_input(spark, data_dir, "channel_raw"))
-    catalog.publish_star(star, location)
+    catalog.publish_star(load_star(spark, data_dir), location)
     return as_report(Table(spark, location, "fact_sales").read())
 
 

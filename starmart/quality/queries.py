@@ -8,7 +8,7 @@ from starmart.columns import CHANNEL, CODE, DISTRIBUTOR, SALE_DATE, VOLUME
 from starmart.operators.frames import as_report
 from starmart.plans import silver
 from starmart.plans.bronze import parse_sales
-from starmart.plans.mart import load_mart, load_sales
+from starmart.plans.loading import load_mart, load_sales, load_star
 from starmart.plans.warehouse import Warehouse
 from starmart.quality import cleaning, identities, outliers, senders, spellings, star
 from starmart.sources.inputs import FEED_ENVELOPE, delivered_once, feed_as_extract, read_extract, read_input
@@ -38,18 +38,19 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum, maximum and mean amount in bronze and in the fact, which must agree."""
-    tables = {"sales_bronze": load_sales(spark, data_dir), "fact_sales": _star(spark, data_dir).fact_sales}
-    return as_report(star.amount_summary(tables))
+    sales = load_sales(spark, data_dir)
+    fact = silver.fact_sales(sales, silver.dim_channel(read_input(spark, data_dir, "channel_raw")))
+    return as_report(star.amount_summary({"sales_bronze": sales, "fact_sales": fact}))
 
 
 def star_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each star table and how many members of each dimension are in use."""
-    return star.cardinalities(_star(spark, data_dir))
+    return star.cardinalities(load_star(spark, data_dir))
 
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key violations between two refreshes, when the fact has the feed's sales and the dimensions do not."""
-    refreshed = _star(spark, data_dir)
+    refreshed = load_star(spark, data_dir)
     feed = parse_sales(feed_as_extract(read_input(spark, data_dir, "sales_feed")))
     fact = refreshed.fact_sales.unionByName(silver.fact_sales(feed, refreshed.dim_channel))
     return star.key_violations(refreshed._replace(fact_sales=fact))
@@ -133,7 +134,3 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose amount is far from what is usual for their product and package."""
     return as_report(outliers.amount_outliers(load_sales(spark, data_dir, having=VOLUME)))
-
-
-def _star(spark: SparkSession, data_dir: str) -> silver.Star:
-    return silver.build_star(load_sales(spark, data_dir), read_input(spark, data_dir, "channel_raw"))

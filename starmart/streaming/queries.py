@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.columns import CODE, PRODUCT_NAME
 from starmart.operators.frames import as_report
-from starmart.plans.mart import load_sales, product_dimension
+from starmart.plans.loading import load_sales
+from starmart.plans.mart import product_dimension
 from starmart.plans.silver import dim_channel
 from starmart.sources.inputs import read_input, stream_input
 from starmart.sources.scratch import scratch_location

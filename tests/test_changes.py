@@ -7,7 +7,7 @@ from starmart.changes import queries
 from starmart.changes.brand_months import Batch, BrandMonths
 from starmart.changes.restatements import CorrectedSales, SalesHistory
 from starmart.plans.bronze import parse_sales
-from starmart.plans.mart import load_sales
+from starmart.plans.loading import load_sales
 from starmart.sources.inputs import RESTATED_ENVELOPE, SCHEMAS, read_input
 from starmart.sources.tables import Table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
