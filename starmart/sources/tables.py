@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ from starmart.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+MAX_PATCHES = 32
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _VERSION_COLUMN = "table_version"
 _VERSION_FOLDER = re.compile(rf"{_VERSION_COLUMN}=(\d+)-(full|patch)(?:-([\w-]+))?")
@@ -70,10 +73,10 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The completed writes, oldest first."""
-        return [v for v in self._attempts() if filesystem.exists(self.spark, f"{v.path}/_SUCCESS")]
+        return sorted(self._newest_first())
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return any(self._newest_first())
 
     def labels(self) -> list[str]:
         """The labels of the completed writes, oldest first. A label commits together with its rows."""
@@ -102,6 +105,11 @@ class Table:
         kept = in_partitions_of(self.read(), rows, partition_by).join(rows, list(keys), "left_anti")
         return self.replace_partitions(clustered(kept.unionByName(rows), partition_by), partition_by)
 
+    def compact(self, partition_by: str, max_patches: int = MAX_PATCHES) -> None:
+        """Fold the patches into a full version once there are many, since a reader has to list each of them."""
+        if len(self._chain(None)) - 1 > max_patches:
+            self.replace(self.read(), partition_by)
+
     def superseded_folders(self) -> list[str]:
         """The folders that no current reader needs, for a retention job to expire.
 
@@ -117,14 +125,18 @@ class Table:
         matches = map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, self.path))
         return sorted(Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches if m)
 
+    def _newest_first(self) -> Iterator[Version]:
+        return (v for v in reversed(self._attempts()) if filesystem.exists(self.spark, f"{v.path}/_SUCCESS"))
+
     def _chain(self, version: int | None) -> list[Version]:
         """The last full version up to ``version``, and the patches after it."""
-        history = [v for v in self.versions() if version is None or v.number <= version]
-        full = [v.number for v in history if v.is_full]
-        if not full or version not in (None, history[-1].number):
-            wanted = "table" if version is None else f"version {version} of table"
-            raise FileNotFoundError(f"There is no {wanted} {self.name} in {self.location}")
-        return [v for v in history if v.number >= full[-1]]
+        chain: list[Version] = []
+        for link in dropwhile(lambda v: version not in (None, v.number), self._newest_first()):
+            chain.insert(0, link)
+            if link.is_full:
+                return chain
+        wanted = "table" if version is None else f"version {version} of table"
+        raise FileNotFoundError(f"There is no {wanted} {self.name} in {self.location}")
 
     def _live_folders(self, version: int | None) -> list[str]:
         chain = self._chain(version)

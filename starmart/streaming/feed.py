@@ -143,6 +143,7 @@ def _summary_job(
 
     def store(changed: DataFrame) -> None:
         detail.upsert(changed, keys, _PARTITION)
+        detail.compact(_PARTITION)
         renewed = summarise(in_partitions_of(detail.read(), changed, _PARTITION))
         summary.replace_partitions(clustered(renewed, _PARTITION), _PARTITION)
 
@@ -157,6 +158,7 @@ def _update_job(
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as changed:
             store(changed)
+        result.compact(_PARTITION)
 
     writer = aggregate.withColumn(_PARTITION, partition).writeStream.outputMode("update").foreachBatch(store_batch)
     return StreamJob(result.spark, result.location, writer, lambda: result.read().drop(_PARTITION))

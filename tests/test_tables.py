@@ -55,6 +55,14 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, rows):
     assert_same_rows(table.read(), [("a", 1, 1), ("b", 20, 1), ("c", 3, 2), ("d", 4, 3)])
 
 
+def test_many_patches_are_folded_into_a_full_version(table, rows):
+    for part in range(4):
+        table.replace_partitions(rows(("a", part, part)), "part")
+        table.compact("part", max_patches=2)
+    assert [version.is_full for version in table.versions()] == [True, False, False, False, True]
+    assert_same_rows(table.read(), [("a", part, part) for part in range(4)])
+
+
 def test_superseded_folders_are_those_that_no_reader_needs(table, rows, capsys):
     old = table.replace(rows(("old", 0, 1)), "part")
     table.replace(rows(("a", 1, 1), ("b", 2, 2)), "part")
