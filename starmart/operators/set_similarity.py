@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import tiled_join
+from starmart.operators.skew import spread, tiled_join
 from starmart.sources.scratch import stage
 
 # Sets are intersected in parts of about this many items, so that no row holds an unbounded array.
@@ -91,9 +91,11 @@ def _candidates(shared: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _score(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The exact ``n_shared`` and ``similarity`` of each pair."""
     peer_parts = parts.withColumnsRenamed({"owner": "peer", "size": "peer_size", "items": "peer_items"})
     return (
-        pairs.join(parts, _SET)
+        spread(pairs, *_PAIR)
+        .join(parts, _SET)
         .join(peer_parts, ["scope", "peer", "part"])
         .groupBy(*_PAIR, "size", "peer_size")
         .agg(F.sum(F.size(F.array_intersect("items", "peer_items"))).alias("n_shared"))

@@ -18,7 +18,7 @@ from starmart.operators.profiling import NullWatch, amount_statistics
 from starmart.plans import bronze as cleaning
 from starmart.plans.gold import ALL_KPIS, CORE_KPIS, Kpi
 from starmart.plans.mart import SalesMart
-from starmart.plans.silver import build_star, read_star
+from starmart.plans.silver import build_star, read_star, require_distinct_keys
 from starmart.sources.inputs import Extract
 from starmart.sources.tables import OnStored, Stored, Table, log_stored, replace_tables, stored_tables
 
@@ -89,7 +89,9 @@ def run_gold(
     Any other built-in KPI that an earlier run stored there is replaced too, so that none goes stale.
     """
     earlier = {table.name: ALL_KPIS[table.name] for table in stored_tables(spark, gold) if table.name in ALL_KPIS}
-    mart = SalesMart.from_star(read_star(spark, silver))
+    star = read_star(spark, silver)
+    require_distinct_keys(star)
+    mart = SalesMart.from_star(star)
     return replace_tables(gold, {name: as_report(kpi(mart)) for name, kpi in {**earlier, **kpis}.items()}, on_stored)
 
 

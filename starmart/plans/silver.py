@@ -26,7 +26,7 @@ from starmart.functions.amounts import MONEY
 from starmart.functions.dates import calendar_parts
 from starmart.functions.headers import resolve_roles
 from starmart.functions.members import brand_and_flavor, region_code, region_key, surrogate_key, usable_name
-from starmart.operators.frames import fill_nulls, run_instant
+from starmart.operators.frames import fill_nulls, run_instant, union_all
 from starmart.operators.ranking import first_per_group
 from starmart.operators.skew import join_lookup
 from starmart.sources.tables import Table
@@ -182,6 +182,18 @@ def unique_regions(regions: DataFrame) -> DataFrame:
     return first_per_group(regions, ["region_id"], ["region_name", "region_code"])
 
 
+def require_distinct_keys(star: Star) -> None:
+    """Fail if two products, distributors or channels have the same hash: their sales would count twice."""
+    keys = [
+        members.select(F.lit(name).alias("dimension"), F.col(DIMENSION_KEYS[name]).alias("key"))
+        for name, members in star.dimensions().items()
+        if name in ("dim_brand", "dim_distributor", "dim_channel")
+    ]
+    clash = union_all(keys).groupBy("dimension", "key").count().where(F.col("count") > 1).first()
+    if clash:
+        raise ValueError(f"Members of {clash.dimension} share the key {clash.key}; raise KEY_DIGITS and rerun silver")
+
+
 def flatten(star: Star) -> DataFrame:
     """Every fact row with the attributes of the members it points to."""
     rows = star.fact_sales
