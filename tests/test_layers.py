@@ -208,6 +208,13 @@ def test_regions_that_share_a_key_do_not_multiply_sales(spark, tmp_path):
     assert queries.run_silver(spark, data_dir).count() == 2
 
 
+def test_gold_refuses_products_whose_keys_collide(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, sales_raw=[sale(code="792106"), sale(code="14125795")])
+    with pytest.raises(ValueError, match="dim_brand share the key"):
+        queries.run_gold(spark, data_dir)
+    assert_same_rows(queries.sales_by_brand_month(spark, data_dir), [("LEMON", 2024, 1, 20.0)])
+
+
 def test_catalog_star(spark, data_dir, tmp_path):
     fact = queries.catalog_star(spark, data_dir, str(tmp_path))
     expected = """
