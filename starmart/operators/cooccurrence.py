@@ -56,12 +56,10 @@ def _meetings(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
 def _missed_meetings(met: DataFrame, sat_out: DataFrame, in_large: DataFrame, basket: Sequence[str]) -> DataFrame:
     """One row per pair of ``met`` and basket that holds both items, but which one of them sat out."""
     partner = F.when(F.col("item") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    return (
+    probes = (
         met.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
         .join(sat_out, "item")
         .select(*_PAIR, *basket, partner.alias("item"))
-        .join(in_large, [*basket, "item"], "left_semi")
-        .select(*_PAIR, *basket)
-        .distinct()
-        .select(*_PAIR, F.lit(1).alias("n_both"))
     )
+    found = join_lookup(probes, in_large.drop("size"), [*basket, "item"], "left_semi")
+    return found.select(*_PAIR, *basket).distinct().select(*_PAIR, F.lit(1).alias("n_both"))

@@ -18,6 +18,9 @@ from starmart.sources.scratch import stage
 # Sets are intersected in parts of about this many items, so that no row holds an unbounded array.
 PART_ITEMS = 4_096
 
+# How many shared items a pair must show before it is scored. More means a larger join and less scoring.
+WITNESSES = 4
+
 _SET = ["scope", "owner"]
 _ITEM = ["scope", "item"]
 _PAIR = ["scope", "owner", "peer"]
@@ -78,15 +81,22 @@ def _likely_peers(shared: DataFrame, k: int) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, bars: DataFrame) -> DataFrame:
-    """The pairs that could reach the owner's bar if they shared everything after their rarest shared item."""
-    bar, size, n_left = F.coalesce("bar", F.lit(0.0)), F.col("size"), F.col("n_left")
-    probes = shared.join(bars, _SET, "left").where(n_left / size >= bar)
-    indexed = shared.withColumnsRenamed({"owner": "peer", "size": "peer_size", "n_left": "peer_left"})
+    """The pairs that may reach the owner's bar.
+
+    Two sets that overlap enough have their first ``WITNESSES`` shared items early, with enough items left
+    after them. Only such early items are joined, and a pair needs that many, unless fewer reach the bar.
+    """
+    bar = F.coalesce("bar", F.lit(0.0))
+    hopeful = shared.withColumn("at_most", F.least(F.col("n_left") + (WITNESSES - 1), "size")).drop("n_left")
+    probes = hopeful.join(bars, _SET, "left").where(F.col("at_most") / F.col("size") >= bar)
+    indexed = hopeful.withColumnsRenamed({"owner": "peer", "size": "peer_size", "at_most": "peer_at_most"})
     return (
         tiled_join(probes, indexed, _ITEM, size="n_owners", salt="peer")
-        .where((F.col("owner") != F.col("peer")) & (_jaccard(F.least(n_left, "peer_left")) >= bar))
+        .where((F.col("owner") != F.col("peer")) & (_jaccard(F.least("at_most", "peer_at_most")) >= bar))
+        .groupBy(*_PAIR, "size", "peer_size", "bar")
+        .count()
+        .where((F.col("count") >= WITNESSES) | (_jaccard(F.col("count")) >= bar))
         .select(*_PAIR)
-        .distinct()
     )
 
 
