@@ -1,12 +1,13 @@
 """Raw files on a file system or object store.
 
-Spark's file sources do not see empty files, nor names that start with ``_`` or ``.``, so these count as absent.
+Spark hides names that start with ``_`` or ``.``, so such files count as absent.
 """
 
 from __future__ import annotations
 
 import codecs
 import re
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.delimited import null_if_missing, split_fields
 from starmart.ingest.records import SEPARATORS
 from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, route_buckets
+from starmart.operators.frames import union_all
 from starmart.sources import filesystem
 from starmart.sources.inputs import Extract, file_stream
 
@@ -95,5 +97,13 @@ def _read_delimited(spark: SparkSession, path: str, encoding: str, separator: st
 def _files_below(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     reader = file_stream(spark, _BINARY_FILE_SCHEMA) if streaming else spark.read
     files = reader.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    start = len(filesystem.qualified(spark, path).rstrip("/")) + 2
-    return files.withColumn("relative_path", F.substr("path", F.lit(start)))
+    root = filesystem.qualified(spark, path).rstrip("/") + "/"
+    named = files.withColumn("relative_path", F.substr("path", F.lit(len(root) + 1)))
+    if streaming:
+        return named
+
+    # Spark lists an empty file but gives it no row, which would let an older file stand in for it.
+    folder = re.sub(r"^[^:]+:(?://[^/]*)?", "", root)
+    listed = [(unquote(urlsplit(uri).path).removeprefix(folder), b"") for uri in files.inputFiles()]
+    as_if_empty = spark.createDataFrame(listed, "relative_path string, content binary")
+    return union_all([named, as_if_empty.join(named, "relative_path", "left_anti")])

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.columns import CHANNEL_COLUMNS
-from starmart.ingest import folders, queries, records
+from starmart.ingest import buckets, folders, queries, records
 from starmart.plans import jobs
 from starmart.plans import queries as layers
 from starmart.plans.warehouse import Warehouse
@@ -252,3 +252,15 @@ def test_folders_are_routed_by_the_path_below_the_bucket(spark, tmp_path):
     assert [rows_of(table) for table in folders.read_bucket(spark, str(raw.parent))] == [[("new",)], [("SHOP",)]]
     names = folders.read_landing_area(spark, str(raw.parent.parent)).select("bucket_name", "object_name")
     assert_same_rows(names, [("bucket 1", f"raw/{path.name}") for path in raw.iterdir()])
+
+
+def test_an_older_file_on_disk_does_not_stand_in_for_an_empty_one(spark, tmp_path):
+    raw = tmp_path / "100% #1" / "bucket" / "raw"
+    raw.mkdir(parents=True)
+    (raw / "channel.csv").write_text("name\nSHOP\n")
+    (raw / "sales 1.csv").write_bytes(utf16("Date\nold\n"))
+    (raw / "sales 2.csv").touch()
+    with pytest.raises(ValueError, match="sales 2.csv does not start with"):
+        folders.read_bucket(spark, str(raw.parent))
+    report = buckets.read_buckets(folders.read_landing_area(spark, str(raw.parent.parent))).report
+    assert rows_of(report) == [("bucket", "raw/sales 2.csv", "raw/channel.csv", "failed", "sales_bad_encoding")]
