@@ -50,9 +50,8 @@ def rolling_distributor_sales(mart: SalesMart) -> DataFrame:
     days = (
         mart.dated()
         .totals("distributor", CODE, "day")
-        .withColumns(
-            {"begins": is_apart(day, F.lag(day).over(of_product)), "ends": is_apart(F.lead(day).over(of_product), day)}
-        )
+        .withColumn("begins", is_apart(day, F.lag(day).over(of_product)))
+        .withColumn("ends", is_apart(F.lead(day).over(of_product), day))
         .select("distributor", F.inline(F.when(F.col("ends"), F.array(sale, expiry)).otherwise(F.array(sale))))
         .groupBy("distributor", day)
         .agg(F.sum(TOTAL).alias("day_usd"), F.sum("step").alias("step"))

@@ -95,10 +95,10 @@ def _fit_brands(training: DataFrame, n_months: int, growth: float) -> DataFrame:
         return sum(LEVEL_DECAY**-t * growth**t * shape(t * _MONTH_ANGLE) for t in range(-n_months, 0))
 
     excess = F.greatest(F.hypot("cos", "sin") / MAX_AMPLITUDE, F.lit(1.0))
-    at_level_one = recent_sum(lambda _: 1) + F.col("cos") * recent_sum(math.cos) + F.col("sin") * recent_sum(math.sin)
-    return brands.withColumns({"cos": F.col("cos") / excess, "sin": F.col("sin") / excess}).withColumn(
-        "level", F.col("recent_lines") / at_level_one
-    )
+    bounded = brands.withColumns({"cos": F.col("cos") / excess, "sin": F.col("sin") / excess})
+    # The level is the recent lines over those that growth and wave alone would give at a level of 1.
+    expected = recent_sum(lambda _: 1) + F.col("cos") * recent_sum(math.cos) + F.col("sin") * recent_sum(math.sin)
+    return bounded.withColumn("level", F.col("recent_lines") / expected)
 
 
 def _angle() -> Column:

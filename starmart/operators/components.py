@@ -18,7 +18,7 @@ def components_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     keyed = stage(rows.select(node, key).distinct())
     hubs = keyed.groupBy(key).agg(F.min(node).alias("low"), F.count("*").alias("n")).where(F.col("n") > 1)
     links = stage(_tidy(keyed.join(hubs, key).select(F.col(node).alias("high"), "low")))
-    # A pass shortens every chain by a constant factor and never adds links.
+    # A pass never adds links, and the number of passes grows only with the logarithm of a group's size.
     while not _are_stars(links):
         links = stage(_small_star(_large_star(links)))
     return links.select(F.col("high").alias(node), F.col("low").alias("component"))
@@ -46,5 +46,6 @@ def _tidy(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node that links to a lower one has no other link."""
-    ends = links.unpivot([], ["high", "low"], "end", "node").groupBy("node")
-    return ends.agg((F.bool_or(F.col("end") == "high") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    is_inner = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

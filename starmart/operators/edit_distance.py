@@ -51,7 +51,8 @@ def near_matches(left: DataFrame, right: DataFrame, on: tuple[str, str], max_dis
         .withColumn("_text", cut(left_text, F.col("_shift")))
     )
     indexed = (
-        right.select("*", F.length(right_text).alias("_length"), F.explode(F.lit(list(pieces))).alias("_piece"))
+        right.withColumn("_length", F.length(right_text))
+        .withColumn("_piece", F.explode(F.lit(list(pieces))))
         .withColumn("_text", cut(right_text, F.lit(0)))
     )
     return (

@@ -74,10 +74,10 @@ def catalog_shape(star: Star, published_at: datetime | None = None) -> Star:
 def publish_star(star: Star, location: str) -> list[Stored]:
     """Store the star in catalog shape, with its descriptions.
 
-    Column descriptions travel in each table's Parquet schema. They are also listed, with those of the
-    tables, in the table ``data_dictionary``.
+    They travel in each table's Parquet schema, as the ``comment`` and ``table_comment`` of every column, and
+    are listed together in the table ``data_dictionary``.
     """
-    tables = {name: _described(rows) for name, rows in catalog_shape(star)._asdict().items()}
+    tables = {name: _described(name, rows) for name, rows in catalog_shape(star)._asdict().items()}
     return replace_tables(location, tables | {"data_dictionary": _data_dictionary(tables)})
 
 
@@ -101,10 +101,11 @@ def register_tables(spark: SparkSession, location: str, database: str) -> list[s
     return [f"{database}.{table.name}" for table in tables]
 
 
-def _described(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        *(F.col(name).alias(name, metadata={"comment": COLUMN_DESCRIPTIONS[name]}) for name in rows.columns)
-    )
+def _described(table: str, rows: DataFrame) -> DataFrame:
+    about_table = {"table_comment": TABLE_DESCRIPTIONS[table]}
+    for name in rows.columns:
+        rows = rows.withMetadata(name, {"comment": COLUMN_DESCRIPTIONS[name]} | about_table)
+    return rows
 
 
 def _data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:

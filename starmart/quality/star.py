@@ -78,24 +78,18 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     """
     month = [F.year(DATE).alias("year"), F.month(DATE).alias("month")]
     unlisted = F.isnull("channel_id")
-    figures = union_all(
-        [
-            warehouse.read("bronze", "sales_bronze")
-            .groupBy(*month)
-            .agg(F.count("*").alias("bronze_rows"), F.sum(AMOUNT).alias("bronze_usd")),
-            warehouse.read("silver", "fact_sales")
-            .groupBy(*month)
-            .agg(
-                F.count("*").alias("fact_rows"),
-                F.sum(AMOUNT).alias("fact_usd"),
-                F.count_if(unlisted).alias("unlisted_rows"),
-                sum_if(unlisted, AMOUNT).alias("unlisted_usd"),
-            ),
-            warehouse.read("gold", "sales_by_brand_month").select(
-                "year", "month", F.col(TOTAL).cast("decimal(38,2)").alias("gold_usd")
-            ),
-        ]
+    bronze, fact = warehouse.read("bronze", "sales_bronze"), warehouse.read("silver", "fact_sales")
+    in_bronze = bronze.groupBy(*month).agg(F.count("*").alias("bronze_rows"), F.sum(AMOUNT).alias("bronze_usd"))
+    in_fact = fact.groupBy(*month).agg(
+        F.count("*").alias("fact_rows"),
+        F.sum(AMOUNT).alias("fact_usd"),
+        F.count_if(unlisted).alias("unlisted_rows"),
+        sum_if(unlisted, AMOUNT).alias("unlisted_usd"),
+    )
+    in_gold = warehouse.read("gold", "sales_by_brand_month").select(
+        "year", "month", F.col(TOTAL).cast("decimal(38,2)").alias("gold_usd")
     )
+    figures = union_all([in_bronze, in_fact, in_gold])
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures.drop("year", "month").columns]
     return figures.groupBy("year", "month").agg(*sums)
 

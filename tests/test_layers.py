@@ -229,7 +229,7 @@ def test_catalog_star(spark, data_dir, tmp_path):
     for members in published.dimensions().values():
         key = members.columns[0]
         assert fact.join(members, key).count() == fact.select(F.count(key)).first()[0]
-    assert all(field.metadata["comment"] for table in published for field in table.schema)
+    assert all(f.metadata["comment"] and f.metadata["table_comment"] for table in published for f in table.schema)
     assert Table(spark, str(tmp_path), "data_dictionary").read().count() == sum(len(t.columns) for t in published)
 
 
