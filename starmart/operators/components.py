@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.scratch import stage
+from starmart.sources.scratch import Passes, stage
 
 
 def components_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
@@ -17,11 +17,22 @@ def components_by_shared_key(rows: DataFrame, node: str, key: str) -> DataFrame:
     """
     keyed = stage(rows.select(node, key).distinct())
     hubs = keyed.groupBy(key).agg(F.min(node).alias("low"), F.count("*").alias("n")).where(F.col("n") > 1)
-    links = stage(_tidy(keyed.join(hubs, key).select(F.col(node).alias("high"), "low")))
+    links = keyed.join(hubs, key).select(F.col(node).alias("high"), "low")
+    return connected_components(links).withColumnRenamed("node", node)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Group the nodes that are connected by ``links``, whose two columns are the ends of a link in any order.
+
+    Returns ``node`` and ``component``, the smallest node of its group, which itself gets no row.
+    """
+    passes = Passes()
+    ends = [links[end] for end in links.columns]
+    links = passes.stage(_tidy(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))))
     # A pass never adds links, and the number of passes grows only with the logarithm of a group's size.
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias(node), F.col("low").alias("component"))
+        links = passes.stage(_small_star(_large_star(links)))
+    return links.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

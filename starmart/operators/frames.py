@@ -27,6 +27,14 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def any_value(columns: Sequence[str]) -> Column:
     """Whether at least one of ``columns`` is not null."""
     return reduce(or_, map(F.isnotnull, columns))
@@ -75,6 +83,6 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on ``keys`` in which null matches null. The keys of the result are the left side's."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: unused_name(left, f"_right_{key}") for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import join_null_safe
+from starmart.sources.scratch import stage
 
-BROADCAST_BYTES = 64 * 2**20
-SALTS = 16
+BROADCAST_BYTES = 32 * 2**20
+HOT_KEYS = 1000
+ROWS_PER_SALT = 100_000
+KEY_SAMPLE = 0.001
 TILE_ROWS = 256
 
 
@@ -22,20 +25,44 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def planned_bytes(rows: DataFrame) -> int:
+    """The planner's size of a table, known without running a job: that of its files, if it is stored."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: str | None = None
+) -> DataFrame:
     """Join many ``rows``, which may be a stream, to a lookup with one row per key. Null matches null.
 
-    The lookup is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the rows are not shuffled.
-    Beyond that the join is salted, so that a hot key goes to many tasks, which adaptive execution can split
-    further. ``how`` is ``inner`` or one of the left joins.
+    A lookup of up to ``BROADCAST_BYTES`` by ``planned_bytes`` is broadcast, and the rows are not shuffled.
+    The planner does not see rows multiply, so stage a lookup that comes from exploding. Beyond that size the
+    hot keys are salted, each in proportion to its rows, and the others are left alone. The lookup's column
+    ``size`` tells how many rows a key has; without one, a sample does. ``how`` is ``inner`` or a left join.
     """
-    size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
+    if planned_bytes(lookup) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    if rows.isStreaming and not size:
+        # A stream cannot be sampled. The size of its batches bounds what a hot key can bring to a task.
+        return join_null_safe(rows, lookup, keys, how)
+    salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_n_salts")
+    hot = F.broadcast(_hot_keys(rows, lookup, keys, size).toDF(*keys, salts))
+    n_salts = F.coalesce(salts, F.lit(1))
     # Salting by input partition parts identical rows too, and gives the same salt when a task is retried.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = join_null_safe(rows, hot, keys, "left").withColumn(salt, F.spark_partition_id() % n_salts)
+    copies = join_null_safe(lookup, hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_null_safe(salted.drop(salts), copies.drop(salts), [*keys, salt], how).drop(salt)
+
+
+def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str | None) -> DataFrame:
+    """Up to ``HOT_KEYS`` keys with the salts that they need. Any other key has less than that share of the rows."""
+    if size:
+        sizes = lookup.select(*keys, F.col(size).alias("_n_rows"))
+    else:
+        sample = rows.select(*keys).sample(KEY_SAMPLE, seed=0)
+        sizes = sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE).alias("_n_rows"))
+    hottest = sizes.where(F.col("_n_rows") > ROWS_PER_SALT).orderBy(F.desc("_n_rows")).limit(HOT_KEYS)
+    return stage(hottest.select(*keys, F.ceil(F.col("_n_rows") / ROWS_PER_SALT).cast("int").alias("_n_salts")))
 
 
 def tiled_join(

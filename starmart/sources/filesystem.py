@@ -38,13 +38,18 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new random name under ``parent``, to be removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    store, target = _locate(spark, path)
-    store.mkdirs(target)
-    store.deleteOnExit(target)
-    return path
+class TransientFolder:
+    """A new folder with a random name under ``parent``. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._store, self._target = _locate(spark, self.path)
+        self._store.mkdirs(self._target)
+        self._store.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        self._store.delete(self._target, True)
+        self._store.cancelDeleteOnExit(self._target)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

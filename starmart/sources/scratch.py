@@ -6,14 +6,14 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources.filesystem import make_transient_folder
+from starmart.sources.filesystem import TransientFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_location(spark: SparkSession) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
-    return make_transient_folder(spark, _shared_folder(spark), "starmart")
+    return _new_folder(spark).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -22,10 +22,33 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors. Unlike a cache, it also tells the
     planner the true size of the result, which then decides between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_location(spark)}/rows"
+    return _stage_in(_new_folder(rows.sparkSession), rows)
+
+
+class Passes:
+    """Scratch space for an iteration, which holds only its latest pass."""
+
+    def __init__(self) -> None:
+        self._latest: TransientFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage ``rows``, then release the pass before, which can no longer be read."""
+        folder = _new_folder(rows.sparkSession)
+        staged = _stage_in(folder, rows)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return staged
+
+
+def _stage_in(folder: TransientFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> TransientFolder:
+    return TransientFolder(spark, _shared_folder(spark), "starmart")
 
 
 def _shared_folder(spark: SparkSession) -> str:

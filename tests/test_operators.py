@@ -18,6 +18,7 @@ from starmart.operators.medians import median_and_deviation
 from starmart.operators.ranking import running_total
 from starmart.operators.sampling import stratified_sample
 from starmart.operators.set_similarity import most_similar_sets
+from starmart.sources.scratch import stage
 from tests.brute_force import components, edit_distance
 from tests.compare import assert_same_rows
 
@@ -38,17 +39,19 @@ def test_unusable_column_names_are_an_error(spark, names):
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_a_lookup_is_broadcast_only_if_small_and_a_hot_key_is_shared_out_either_way(spark, monkeypatch, capsys, limit):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    monkeypatch.setattr(skew, "KEY_SAMPLE", 0.2)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(1600, numPartitions=16).select(F.when(F.col("id") < 2, F.col("id")).alias("key"))
-    lookup = session.createDataFrame([(None, "hot"), (0, "cold"), (7, "unused")], "key long, label string")
+    lookup = stage(session.createDataFrame([(None, "hot"), (0, "cold"), (7, "unused")], "key long, label string"))
 
     joined = skew.join_lookup(rows, lookup, ["key"])
     assert_same_rows(joined, [(0, "cold"), (1, None), *[(None, "hot")] * 1598])
     assert largest_task_share(joined) < 0.5
     joined.explain()
-    assert ("Broadcast" in capsys.readouterr().out) == (limit > 0)
+    assert ("SortMergeJoin" in capsys.readouterr().out) == (limit == 0)
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], "left_anti"), [(1,)])
 
 
