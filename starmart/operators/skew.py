@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import join_null_safe
+from starmart.operators.frames import join_null_safe, unused_name
 from starmart.sources.scratch import stage
 
-BROADCAST_BYTES = 32 * 2**20
+# Compressed bytes, as on disk. In memory a lookup takes up to ten times as much.
+BROADCAST_BYTES = 10 * 2**20
 HOT_KEYS = 1000
 ROWS_PER_SALT = 100_000
 KEY_SAMPLE = 0.001
@@ -36,12 +37,22 @@ def join_lookup(
     """Join many ``rows``, which may be a stream, to a lookup with one row per key. Null matches null.
 
     A lookup of up to ``BROADCAST_BYTES`` by ``planned_bytes`` is broadcast, and the rows are not shuffled.
-    The planner does not see rows multiply, so stage a lookup that comes from exploding. Beyond that size the
-    hot keys are salted, each in proportion to its rows, and the others are left alone. The lookup's column
-    ``size`` tells how many rows a key has; without one, a sample does. ``how`` is ``inner`` or a left join.
+    The planner does not see rows multiply, so stage a lookup that comes from exploding. A larger lookup goes
+    to ``join_salted``. ``how`` is ``inner`` or one of the left joins.
     """
     if planned_bytes(lookup) <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how, size)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
+    """A null-safe join in which the hot keys of ``rows`` are salted, each in proportion to its rows.
+
+    Only their lookup rows are copied. The lookup's column ``size`` tells how many rows a key has; without one,
+    a sample does.
+    """
     if rows.isStreaming and not size:
         # A stream cannot be sampled. The size of its batches bounds what a hot key can bring to a task.
         return join_null_safe(rows, lookup, keys, how)
