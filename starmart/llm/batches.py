@@ -66,8 +66,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
         mixed *= np.uint64(factor)
     mixed ^= mixed >> np.uint64(31)
     return mixed
-
-
-def as_uniform(hashes: np.ndarray) -> np.ndarray:
-    """Hashes as numbers spread evenly between 0 and 1, both excluded."""
-    return ((hashes >> np.uint64(12)).view(np.int64) + 0.5) * 2.0**-52

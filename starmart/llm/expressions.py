@@ -21,6 +21,11 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def valid_text(column: str) -> Column:
+    """A text that Python can decode: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def text_digest(column: str) -> Column:
     """A 128-bit fingerprint that stands for a text in shuffles. Null has that of the empty text."""
     return F.unhex(F.md5(text_or_empty(column)))

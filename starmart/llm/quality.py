@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_batches, map_rows
-from starmart.llm.expressions import text_or_empty
+from starmart.llm.expressions import valid_text
 from starmart.sources.scratch import stage
 
 N_FEATURES = 512
@@ -120,7 +120,7 @@ def fit_quality_model(
     is not flattered by the fit and no example is set aside. Examples of one label give a model that always
     scores that label, and no examples give one that always scores 0.5.
     """
-    statistics = map_rows(document_statistics, "array<double>", text_or_empty("text"))
+    statistics = map_rows(document_statistics, "array<double>", valid_text("text"))
     measured = stage(examples.select(statistics.alias("statistics"), "label"))
     spreads = F.array(*(F.stddev_pop(F.col("statistics")[n]) for n in range(len(STATISTICS))))
     mean_label, spread = measured.select(F.avg("label"), spreads).first()
@@ -144,12 +144,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
 
     A null text scores as an empty one, and equal texts score alike. Nothing is shuffled.
     """
-    return docs.withColumn("score", map_rows(model.score, "double", text_or_empty(text)))
+    return docs.withColumn("score", map_rows(model.score, "double", valid_text(text)))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, text: str = "text") -> DataFrame:
     """The documents that score ``min_score`` or more, with their own columns only."""
-    return docs.where(map_rows(model.score, "double", text_or_empty(text)) >= min_score)
+    return docs.where(map_rows(model.score, "double", valid_text(text)) >= min_score)
 
 
 def _as_matrix(statistics: pa.Array) -> np.ndarray:

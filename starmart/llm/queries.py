@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.encoding import encode_texts
 from starmart.llm.examples import labelled_texts
 from starmart.llm.inputs import read_table
 from starmart.llm.line_dedup import remove_repeated_lines
+from starmart.llm.near_dedup import find_near_duplicates
+from starmart.llm.neighbours import build_index, search
+from starmart.llm.pieces import load_vocabulary
 from starmart.llm.quality import QualityModel, fit_quality_model, score_quality
 from starmart.llm.secrets import PATTERNS, find_secrets
+from starmart.llm.token_counts import count_tokens
 from starmart.llm.toxicity import learn_lexicon, score_toxicity
 from starmart.llm.urls import ALLOW, BLOCK, SiteRule, apply_site_rules, judge_urls, mine_token_rules
 
@@ -24,6 +29,8 @@ SITE_RULES = (
 THRESHOLD = 0.3
 # For each label, the number of folds and the fold that is held out from learning.
 HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
+# Every so many vectors is a query, and gets so many neighbours.
+QUERY_SPACING, N_NEIGHBOURS = 50, 5
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +47,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sampled_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's token ids in a repeatable random segmentation, and whether they decode to its text."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), load_vocabulary(model_path))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "lossless")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the site rules, or else by token rules mined from the pages that those decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -47,6 +60,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, SITE_RULES, token_rules).drop("url")
 
 
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and the score and length of its likeliest unigram segmentation."""
+    counted = count_tokens(read_table(spark, data_dir, "documents"), load_vocabulary(model_path))
+    return counted.select("doc_id", "n_tokens", "n_best_pieces", "best_score")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: counts and a digest of those known by their form, and the spans of all."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
@@ -76,12 +95,23 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("removed_lines", _joined(F.col("removed_lines"), "start", "end"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest id, and the group's size."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "class_size")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, learned from the labels, a fifth of which are held out."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     return scored.select(*_prediction("quality"))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, among all, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), N_NEIGHBOURS)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier of a data folder's labelled documents."""
     return fit_quality_model(_training_texts(spark, data_dir, "quality"))

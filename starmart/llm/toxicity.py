@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_rows
-from starmart.llm.expressions import text_or_empty, with_fields
+from starmart.llm.expressions import valid_text, with_fields
 
 # Cyrillic and Greek letters, and the Latin letters that they look like.
 HOMOGLYPHS = {
@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     score alike. Nothing is shuffled.
     """
     result = "score double, n_hits bigint, terms array<string>"
-    return with_fields(docs, map_rows(lexicon.judge, result, text_or_empty(text)))
+    return with_fields(docs, map_rows(lexicon.judge, result, valid_text(text)))
 
 
 def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, max_terms: int = MAX_TERMS) -> Lexicon:
@@ -125,7 +125,7 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, m
         n_words, uses = candidates.find(text)
         return n_words if uses else 0, [numbers[term] for term in uses], list(uses.values())
 
-    found = map_rows(numbered_uses, "n_words int, terms array<int>, uses array<int>", text_or_empty("text"))
+    found = map_rows(numbered_uses, "n_words int, terms array<int>, uses array<int>", valid_text("text"))
     cases = with_fields(examples, found).groupBy("label", "n_words", "terms", "uses").count()
     *weights, base_rate = _fit_rates(sorted(cases.collect()), len(numbers))
     return Lexicon({term: weight for term, weight in zip(numbers, weights) if weight >= 1e-3}, exceptions, base_rate)
@@ -133,7 +133,7 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, m
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms whose texts are toxic far more often than others, by at least three standard deviations."""
-    tallies = examples.select(text_or_empty("text").alias("text"), "label")
+    tallies = examples.select(valid_text("text").alias("text"), "label")
     counts = tallies.mapInArrow(_count_terms, "term string, label int, n bigint").groupBy("term").agg(
         F.sum("n").alias("n_texts"), F.sum(F.col("n") * F.col("label")).alias("n_toxic")
     )
