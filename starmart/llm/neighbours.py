@@ -78,7 +78,7 @@ def build_index(
     deals = [F.xxhash64(F.lit(deal), F.pmod(F.xxhash64(F.lit(deal), "id"), n_points // degree + 1)) for deal in (0, 1)]
     dealt = points.select(F.explode(F.array(*deals)).alias("id"), F.col("id").alias("member"))
     graph = dealt.groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    links, passes, distance = points.sparkSession.createDataFrame([], _LINKS), Passes(), math.inf
+    links, passes, distance = _no_rows(points, _LINKS), Passes(), math.inf
     for _ in range(MAX_ROUNDS):
         floors = points.join(links.select("id", F.get("cosines", degree - 1).alias("floor")), "id", "left")
         proposals = _with_vectors(graph, floors, n_blocks, _introduce, _LINKS)
@@ -137,6 +137,10 @@ def _points(rows: DataFrame) -> DataFrame:
     return measured.select("id", unit.cast("array<float>").alias("unit"))
 
 
+def _no_rows(like: DataFrame, schema: str) -> DataFrame:
+    return like.sparkSession.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
+
+
 def _n_blocks(rows: DataFrame, n_components: int) -> int:
     """As few blocks as keep the cores busy and fit in memory, since each needs its own copy of its vectors."""
     return max(2 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(4 * n_components / BLOCK_BYTES))
@@ -256,7 +260,7 @@ def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int) -> DataFra
     points = index.points.withColumn("floor", F.lit(None).cast("float"))
     starts = F.array_append(F.lit(entries).cast("array<bigint>"), F.col("id"))
     walkers, n_walkers = targets.withColumns({"beam": nothing, "members": starts}), targets.count()
-    at_rest, passes = targets.sparkSession.createDataFrame([], _BEAMS), Passes()
+    at_rest, passes = _no_rows(targets, _BEAMS), Passes()
     # However many walkers a block has, it cannot need more vectors than there are.
     all_fit = 4 * index.points.count() * index.dimension <= BLOCK_BYTES
     components_per_walker = 0 if all_fit else beam_width * 2 * index.degree * index.dimension
