@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import Passes, stage
 
 
@@ -31,20 +32,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = passes.stage(_tidy(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))))
     # A pass never adds links, and the number of passes grows only with the logarithm of a group's size.
     while not _are_stars(links):
-        links = passes.stage(_small_star(_large_star(links)))
+        links = passes.stage(_small_star(passes.stage(_large_star(links))))
     return links.toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return join_lookup(links, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    relinked = links.join(lowest, "high").select(
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"), F.count("*").alias("n_links"))
+    relinked = join_lookup(links, lowest, ["high"], "inner", size="n_links").select(
         F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("lowest").alias("low"),
     )

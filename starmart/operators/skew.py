@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import join_null_safe, unused_name
-from starmart.sources.scratch import stage
 
 # Compressed bytes, as on disk. In memory a lookup takes up to ten times as much.
 BROADCAST_BYTES = 10 * 2**20
@@ -53,27 +53,28 @@ def join_salted(
     Only their lookup rows are copied. The lookup's column ``size`` tells how many rows a key has; without one,
     a sample does.
     """
-    if rows.isStreaming and not size:
-        # A stream cannot be sampled. The size of its batches bounds what a hot key can bring to a task.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    # A stream cannot be sampled. The size of its batches bounds what a hot key can bring to a task.
+    hot = {} if rows.isStreaming and not size else _salts_of_hot_keys(rows, lookup, key_hash, size)
+    if not hot:
         return join_null_safe(rows, lookup, keys, how)
-    salt, salts = unused_name(rows, "_salt"), unused_name(rows, "_n_salts")
-    hot = F.broadcast(_hot_keys(rows, lookup, keys, size).toDF(*keys, salts))
-    n_salts = F.coalesce(salts, F.lit(1))
+    salts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    n_salts, salt = F.when(key_hash.isin(*hot), salts[key_hash]).otherwise(1), unused_name(rows, "_salt")
     # Salting by input partition parts identical rows too, and gives the same salt when a task is retried.
-    salted = join_null_safe(rows, hot, keys, "left").withColumn(salt, F.spark_partition_id() % n_salts)
-    copies = join_null_safe(lookup, hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted.drop(salts), copies.drop(salts), [*keys, salt], how).drop(salt)
+    salted = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join_null_safe(salted, copies, [*keys, salt], how).drop(salt)
 
 
-def _hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str | None) -> DataFrame:
-    """Up to ``HOT_KEYS`` keys with the salts that they need. Any other key has less than that share of the rows."""
+def _salts_of_hot_keys(rows: DataFrame, lookup: DataFrame, key_hash: Column, size: str | None) -> dict[int, int]:
+    """The salts that up to ``HOT_KEYS`` keys need, by hash. Any other key has less than that share of the rows."""
     if size:
-        sizes = lookup.select(*keys, F.col(size).alias("_n_rows"))
+        sizes = lookup.select(key_hash.alias("key"), F.col(size).alias("n_rows"))
     else:
-        sample = rows.select(*keys).sample(KEY_SAMPLE, seed=0)
-        sizes = sample.groupBy(*keys).agg((F.count("*") / KEY_SAMPLE).alias("_n_rows"))
-    hottest = sizes.where(F.col("_n_rows") > ROWS_PER_SALT).orderBy(F.desc("_n_rows")).limit(HOT_KEYS)
-    return stage(hottest.select(*keys, F.ceil(F.col("_n_rows") / ROWS_PER_SALT).cast("int").alias("_n_salts")))
+        sample = rows.select(key_hash.alias("key")).sample(KEY_SAMPLE, seed=0)
+        sizes = sample.groupBy("key").agg((F.count("*") / KEY_SAMPLE).alias("n_rows"))
+    hottest = sizes.where(F.col("n_rows") > ROWS_PER_SALT).orderBy(F.desc("n_rows")).limit(HOT_KEYS)
+    return {key: math.ceil(n_rows / ROWS_PER_SALT) for key, n_rows in hottest.collect()}
 
 
 def tiled_join(
