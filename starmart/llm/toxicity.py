@@ -44,7 +44,10 @@ _DISGUISE = re.compile(rf"[{''.join(HOMOGLYPHS)}\u00ad\u200b-\u200d\u2060\ufeff]
 _STAND_INS = re.compile(r"[0-9@$!]+")
 _WORD = re.compile(r"[^\W_]+")
 _TERMS_AT_ONCE = 500_000
-_FIT_STEPS = 50
+# Stopping early keeps the weight spread over terms that go together, any one of which a new text may use alone.
+_FIT_STEPS = 10
+# Every term is taken to have this much more exposure in clean texts, which pulls rare ones towards 0.
+_PRIOR_EXPOSURE = 0.5
 
 
 def folded_words(text: str) -> list[str]:
@@ -132,7 +135,7 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, m
 
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts are toxic far more often than others, by at least three standard deviations."""
+    """The terms whose texts are toxic far more often than others, by at least four standard deviations."""
     tallies = examples.select(valid_text("text").alias("text"), "label")
     counts = tallies.mapInArrow(_count_terms, "term string, label int, n bigint").groupBy("term").agg(
         F.sum("n").alias("n_texts"), F.sum(F.col("n") * F.col("label")).alias("n_toxic")
@@ -140,7 +143,7 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
     share = examples.select(F.avg("label")).first()[0] or 0.0
     n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
     surprise = F.try_divide(n_toxic - n_texts * share, F.sqrt(n_texts * share * (1 - share)))
-    leaning = counts.where((n_toxic >= 2) & (n_toxic >= n_texts * (1 + share) / 2) & (surprise >= 3))
+    leaning = counts.where((n_toxic >= 2) & (n_toxic >= n_texts * (1 + share) / 2) & (surprise >= 4))
     return [row.term for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
 
 
@@ -165,7 +168,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_rates(cases: Sequence[tuple], n_terms: int) -> list[float]:
-    """The terms' weights and lastly the base rate, by expectation-maximisation with a pull towards 0.
+    """The terms' weights and lastly the base rate, by expectation-maximisation.
 
     Each toxic text shares out its blame among its terms by their rates. A term's weight is then its blame over
     its exposure in all texts, the clean ones included.
@@ -185,5 +188,5 @@ def _fit_rates(cases: Sequence[tuple], n_terms: int) -> list[float]:
         shares = rates[term] * exposure
         chance = -np.expm1(-np.bincount(row, shares))
         blame = shares * (label * copies / np.maximum(chance, 1e-12))[row]
-        rates = np.bincount(term, blame, n_terms + 1) / (total_exposure + 1)
+        rates = np.bincount(term, blame, n_terms + 1) / (total_exposure + _PRIOR_EXPOSURE)
     return rates.tolist()
