@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -37,6 +39,28 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def fixed_plans(spark: SparkSession) -> Iterator[None]:
+    """Run the block without adaptive execution, for an iteration that sets its own balanced partitions.
+
+    Planning again after each of its many shuffles would gain nothing, and cost the driver time and memory.
+    """
+    setting = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of independent jobs, run at the same time. If one fails, the others still end first."""
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:

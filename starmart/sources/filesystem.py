@@ -5,7 +5,7 @@ from __future__ import annotations
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +38,37 @@ def leading_bytes(spark: SparkSession, path: str, count: int) -> bytes:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    store, target = _locate(spark, path)
+    return leading_bytes(spark, path, store.getFileStatus(target).getLen()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small UTF-8 file."""
+    store, target = _locate(spark, path)
+    stream = store.create(target, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    store, source = _locate(spark, path)
+    if exists(spark, new_path) or not store.rename(source, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in the listing that Spark holds for ``scan``, taken over inside the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 class TransientFolder:
     """A new folder with a random name under ``parent``. It goes when the application ends, if not before."""
 

@@ -1,41 +1,49 @@
 """Stored Parquet tables that are replaced by writing beside the old data, never over it.
 
-Each write goes to a new numbered folder, and readers take the newest folder that has Spark's ``_SUCCESS``
-marker. A job that dies halfway therefore leaves the table as it was, a job may read the table that it
+Each write goes to a new numbered folder, and readers take the newest folder that got its schema file, the last
+step. A job that dies halfway therefore leaves the table as it was, a job may read the table that it
 replaces, and earlier versions stay readable. A table has one writer at a time.
+
+The versions lie in a hidden folder, so a plain Parquet read of a table's path fails and never mixes runs. Readers
+outside this library use the names that ``publish`` gives, which every write renews.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import dropwhile
+from functools import partial
+from itertools import dropwhile, groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources import filesystem
+from starmart.session import side_by_side
+from starmart.sources import filesystem, views
+from starmart.sources.views import Publication, quoted
 
 log = logging.getLogger(__name__)
 
 MAX_PATCHES = 32
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _VERSION_COLUMN = "table_version"
-_VERSION_FOLDER = re.compile(rf"{_VERSION_COLUMN}=(\d+)-(full|patch)(?:-([\w-]+))?")
+_VERSION_FOLDER = re.compile(rf"{_VERSION_COLUMN}=(\d+)-(full|patch|delta(?:\.\w+)+)(?:-([\w-]+))?")
+_SCHEMA_FILE = "_schema.json"
 
 
 class Version(NamedTuple):
-    """One write. A full version holds the whole table, a patch only the partitions that it replaces."""
+    """One write: the whole table, a patch of whole partitions, or a delta of the rows with changed ``keys``."""
 
     number: int
     is_full: bool
+    keys: list[str]
     label: str | None
     path: str
 
@@ -50,6 +58,10 @@ class Stored:
     n_rows: int
     schema: StructType
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of this write alone."""
+        return spark.read.schema(self.schema).parquet(self.path)
+
 
 OnStored = Callable[[Stored], None]
 
@@ -84,52 +96,64 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as the write numbered ``version`` left it."""
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(*self._live_folders(version)).drop(_VERSION_COLUMN)
+        chain = self._chain(version)
+        if len(chain) > 1:
+            return self.spark.sql(self._query(chain))
+        return self.spark.read.schema(self._schema(chain[0])).parquet(chain[0].path)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, label: str | None = None) -> Stored:
         """Make ``rows`` the whole content of the table."""
-        return self._write(rows, "full", partition_by, label)
+        return self._commit(rows, "full", partition_by, label)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, label: str | None = None) -> Stored:
         """Replace the partitions in which ``rows`` has a row, and leave the others untouched."""
-        return self._write(rows, "patch" if self.exists() else "full", partition_by, label)
+        return self._commit(rows, "patch" if self.exists() else "full", partition_by, label)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], partition_by: str) -> Stored:
-        """Insert ``rows``, replacing stored rows with the same keys, in only the partitions they touch.
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Stored:
+        """Insert ``rows``, one per key, in place of the stored rows with the same ``keys``.
 
-        The partition must follow from the keys. ``rows`` is read more than once, so cache or stage it.
+        Only ``rows`` are written, and readers take each key's latest. Do not mix this with ``replace_partitions``.
         """
-        if not self.exists():
-            return self.replace(rows.repartition(partition_by), partition_by)
-        kept = in_partitions_of(self.read(), rows, partition_by).join(rows, list(keys), "left_anti")
-        return self.replace_partitions(clustered(kept.unionByName(rows), partition_by), partition_by)
+        return self._commit(rows, ".".join(["delta", *keys]) if self.exists() else "full", None, None)
 
-    def compact(self, partition_by: str, max_patches: int = MAX_PATCHES) -> None:
-        """Fold the patches into a full version once there are many, since a reader has to list each of them."""
+    def compact(self, partition_by: str | None = None, max_patches: int = MAX_PATCHES) -> None:
+        """Fold the patches or deltas into a full version once there are many, since a reader opens each of them."""
         if len(self._chain(None)) - 1 > max_patches:
             self.replace(self.read(), partition_by)
 
+    def renew_views(self) -> None:
+        """Point the table's published names at its current rows."""
+        for publication in views.publications(self.spark, self.location):
+            views.define_view(self.spark, self.location, publication, self.name, self._query(self._chain(None)))
+
     def superseded_folders(self) -> list[str]:
         """The folders that no current reader needs, for a retention job to expire.
 
-        The library itself removes no stored data. Labelled versions are history that is meant to stay.
+        The library itself removes no stored data. Labelled versions are history that is meant to stay, and a
+        version stays as long as it is the latest of another table, which ``read_together`` may pair it with.
         """
         chain = self._chain(None)
-        needed = {chain[0].path, *(folder.rpartition("/")[0] for folder in self._live_folders(None))}
-        earlier = [version for version in self._attempts() if version.number < chain[-1].number]
+        needed = {chain[0].path, *(link.path for link in chain if link.keys), *self._live_partitions(chain)}
+        in_use = {next(table._newest_first()).number for table in stored_tables(self.spark, self.location)}
+        earlier = [v for v in self._attempts() if v.number < chain[-1].number and v.number not in in_use]
         return [version.path for version in earlier if version.path not in needed and not version.label]
 
     def _attempts(self) -> list[Version]:
         """Every write that was started, oldest first."""
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, self.path))
-        return sorted(Version(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in matches if m)
+        folder = f"{self.path}/_versions"
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, folder)))
+        return sorted(
+            Version(int(m[1]), m[2] == "full", m[2].split(".")[1:], m[3], f"{folder}/{m[0]}") for m in matches
+        )
+
+    def _next_number(self) -> int:
+        return max((version.number for version in self._attempts()), default=0) + 1
 
     def _newest_first(self) -> Iterator[Version]:
-        return (v for v in reversed(self._attempts()) if filesystem.exists(self.spark, f"{v.path}/_SUCCESS"))
+        return (v for v in reversed(self._attempts()) if filesystem.exists(self.spark, f"{v.path}/{_SCHEMA_FILE}"))
 
     def _chain(self, version: int | None) -> list[Version]:
-        """The last full version up to ``version``, and the patches after it."""
+        """The last full version up to ``version``, and the patches or deltas after it."""
         chain: list[Version] = []
         for link in dropwhile(lambda v: version not in (None, v.number), self._newest_first()):
             chain.insert(0, link)
@@ -138,33 +162,73 @@ class Table:
         wanted = "table" if version is None else f"version {version} of table"
         raise FileNotFoundError(f"There is no {wanted} {self.name} in {self.location}")
 
-    def _live_folders(self, version: int | None) -> list[str]:
-        chain = self._chain(version)
-        if len(chain) == 1:
-            return [chain[0].path]
-        partitions = {
-            name: f"{link.path}/{name}"
-            for link in chain
-            for name in filesystem.child_names(self.spark, link.path)
-            if "=" in name
-        }
-        return list(partitions.values()) or [chain[0].path]
+    def _schema(self, version: Version) -> StructType:
+        return StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{version.path}/{_SCHEMA_FILE}")))
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: str | None, label: str | None) -> Stored:
-        number = max((version.number for version in self._attempts()), default=0) + 1
+    def _live_partitions(self, chain: Sequence[Version]) -> dict[str, list[str]]:
+        """By version folder, the partition folders in it that no later patch replaces."""
+        latest = {
+            name: link.path for link in chain for name in filesystem.child_names(self.spark, link.path) if "=" in name
+        }
+        return {path: list(names) for path, names in groupby(sorted(latest, key=latest.get), latest.get)}
+
+    def _query(self, chain: Sequence[Version]) -> str:
+        """The SQL that gives the rows of ``chain``, for reads and views alike."""
+        columns = ", ".join(map(quoted, self._schema(chain[0]).names))
+
+        def scan(path: str, *more: str) -> str:
+            return f"SELECT {', '.join([columns, *more])} FROM parquet.{quoted(path)}"
+
+        if keys := list(map(quoted, chain[-1].keys)):
+            deltas = " UNION ALL ".join(scan(link.path, f"{link.number} AS _delta") for link in chain[1:])
+            age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY _delta DESC) AS _age"
+            same_key = " AND ".join(f"earlier.{key} <=> later.{key}" for key in keys)
+            return (
+                f"{scan(chain[0].path)} earlier ANTI JOIN ({deltas}) later ON {same_key} "
+                f"UNION ALL SELECT {columns} FROM (SELECT *, {age} FROM ({deltas})) WHERE _age = 1"
+            )
+        partitions = self._live_partitions(chain) if len(chain) > 1 else {}
+        parts = [f"{scan(path)} WHERE {_is_in(names)}" for path, names in partitions.items()]
+        return " UNION ALL ".join(parts) or scan(chain[0].path)
+
+    def _commit(self, rows: DataFrame, kind: str, partition_by: str | None, label: str | None) -> Stored:
+        stored = self._write(rows, self._next_number(), kind, partition_by, label)
+        self.renew_views()
+        return stored
+
+    def _write(
+        self, rows: DataFrame, number: int, kind: str, partition_by: str | None = None, label: str | None = None
+    ) -> Stored:
         folder = f"{_VERSION_COLUMN}={number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _VERSION_FOLDER.fullmatch(folder):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}")
-        path = f"{self.path}/{folder}"
+            raise ValueError(f"Keys and a label may hold only letters, digits, '_' and '-', not {folder!r}")
+        path = f"{self.path}/_versions/{folder}"
 
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("n_rows")).write.option(_MARK_SUCCESS, True)
-        writer.parquet(path, partitionBy=partition_by)
+        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
         n_rows = written.get["n_rows"]
+        # Readers get a partition column last, wherever it stood.
+        schema = StructType(sorted(rows.schema, key=lambda field: field.name == partition_by))
         if partition_by and not n_rows:
-            # An empty partitioned write leaves no file from which a reader could take the schema.
+            # An empty partitioned write leaves no file from which a view could take the schema.
             rows.limit(0).write.mode("append").parquet(path)
-        return Stored(self.name, number, path, n_rows, rows.schema)
+        filesystem.write_text(self.spark, f"{path}/{_SCHEMA_FILE}.new", schema.json())
+        filesystem.rename(self.spark, f"{path}/{_SCHEMA_FILE}.new", f"{path}/{_SCHEMA_FILE}")
+        return Stored(self.name, number, path, n_rows, schema)
+
+
+def _is_in(partition_folders: Sequence[str]) -> str:
+    """The SQL condition for the partitions with these folder names."""
+    pairs = [unquote(name).split("=", 1) for name in partition_folders]
+    values = ["NULL" if value == _NULL_PARTITION else json.dumps(value) for _, value in pairs]
+    return " OR ".join(f"{quoted(pairs[0][0])} <=> {value}" for value in values)
+
+
+def publish(spark: SparkSession, location: str, publication: Publication) -> None:
+    """Make each table at ``location``, now or in future, readable as a view that always shows its current rows."""
+    views.save_publication(spark, location, publication)
+    for table in stored_tables(spark, location):
+        table.renew_views()
 
 
 def stored_tables(spark: SparkSession, location: str) -> list[Table]:
@@ -184,15 +248,41 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> D
     return stored.where(F.col(partition_by).isin(touched))
 
 
-def replace_tables(location: str, tables: Mapping[str, DataFrame], on_stored: OnStored = log_stored) -> list[Stored]:
-    """Replace several independent tables of one layer at the same time, and report each."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = []
-        for name, rows in tables.items():
-            spark = rows.sparkSession
-            replace = inheritable_thread_target(spark)(Table(spark, location, name).replace)
-            writes.append(pool.submit(replace, rows))
-    results = [write.result() for write in writes]
-    for stored in results:
+def replace_tables(
+    location: str,
+    tables: Mapping[str, DataFrame],
+    on_stored: OnStored = log_stored,
+    lastly: Mapping[str, DataFrame] | None = None,
+) -> list[Stored]:
+    """Replace several tables of one layer as one run, ``tables`` at the same time and then ``lastly``.
+
+    Each is reported as soon as it is stored. All get the same version number, by which ``read_together`` knows a
+    complete run, and their published names move on only when all are there.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    targets = {name: Table(spark, location, name) for name in [*tables, *(lastly or {})]}
+    number = max(table._next_number() for table in targets.values())
+
+    def store(name: str, rows: DataFrame) -> Stored:
+        stored = targets[name]._write(rows, number, "full")
         on_stored(stored)
+        return stored
+
+    results = side_by_side(spark, *(partial(store, *table) for table in tables.items()))
+    results += side_by_side(spark, *(partial(store, *table) for table in (lastly or {}).items()))
+    for table in targets.values():
+        table.renew_views()
     return results
+
+
+def read_together(spark: SparkSession, location: str, names: Sequence[str]) -> list[DataFrame]:
+    """Tables as the last complete run of ``replace_tables`` left them, even if a later run stopped halfway."""
+    tables = [Table(spark, location, name) for name in names]
+    numbers = [(version.number for version in table._newest_first()) for table in tables]
+    latest = [next(own, 0) for own in numbers]
+    while 0 < min(latest) < max(latest):
+        ahead = latest.index(max(latest))
+        latest[ahead] = next(numbers[ahead], 0)
+    if not min(latest):
+        raise FileNotFoundError(f"There is no complete run with a table {names[latest.index(0)]} in {location}")
+    return [table.read(latest[0]) for table in tables]

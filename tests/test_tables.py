@@ -5,8 +5,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart import cli
-from starmart.sources.scratch import stage
-from starmart.sources.tables import Table
+from starmart.sources import filesystem
+from starmart.sources.batch_log import BatchLog
+from starmart.sources.scratch import Passes, stage
+from starmart.sources.tables import Table, publish
+from starmart.sources.views import Publication
 from tests.compare import assert_same_rows
 
 
@@ -46,13 +49,46 @@ def test_a_failed_write_changes_nothing_and_needs_no_cleanup(table, rows):
     assert_same_rows(table.read(), [("c", 3, 1)])
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(table, rows):
-    table.upsert(rows(), ["key"], "part")
+def test_upsert_writes_only_its_rows_and_readers_take_the_latest(table, rows):
+    table.upsert(rows(), ["key"])
     assert table.read().columns == ["key", "value", "part"]
-    table.upsert(rows(("a", 1, 1), ("b", 2, 1), ("c", 3, 2)), ["key"], "part")
-    assert table.upsert(rows(("b", 20, 1), ("d", 4, 3)), ["key"], "part").n_rows == 3
-    assert table.upsert(rows(), ["key"], "part").n_rows == 0
-    assert_same_rows(table.read(), [("a", 1, 1), ("b", 20, 1), ("c", 3, 2), ("d", 4, 3)])
+    table.upsert(rows(("a", 1, 1), ("b", 2, 1), (None, 3, 2)), ["key"])
+    assert table.upsert(rows(("b", 20, 1), (None, 30, 2), ("d", 4, 3)), ["key"]).n_rows == 3
+    assert table.upsert(rows(), ["key"]).n_rows == 0
+    latest = [("a", 1, 1), ("b", 20, 1), (None, 30, 2), ("d", 4, 3)]
+    assert_same_rows(table.read(), latest)
+    table.compact(max_patches=2)
+    table.upsert(rows(("a", 10, 1)), ["key"])
+    assert [version.is_full for version in table.versions()[-2:]] == [True, False]
+    assert_same_rows(table.read(), [("a", 10, 1), *latest[1:]])
+
+
+def test_a_plain_read_never_mixes_runs(spark, table, rows):
+    table.replace(rows(("old", 1, 1)), "part")
+    table.replace(rows(("new", 2, 1)))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_a_published_name_follows_every_kind_of_write(spark, table, rows):
+    publish(spark, table.location, Publication("follower", {"numbers": "It's \"made up\"."}))
+    table.replace(rows(("a", 1, 1), ("b", 2, 2), ("c", 3, None)), "part")
+    table.replace_partitions(rows(("a", 10, 1)), "part")
+    assert_same_rows(spark.table("follower.numbers"), [("a", 10, 1), ("b", 2, 2), ("c", 3, None)])
+    table.replace(rows(("d", 4, 1), ("e", 5, 1)))
+    table.upsert(rows(("d", 40, 1)), ["key"])
+    assert_same_rows(spark.table("follower.numbers"), [("d", 40, 1), ("e", 5, 1)])
+    assert spark.catalog.getTable("follower.numbers").description == "It's \"made up\"."
+
+
+def test_a_batch_log_takes_each_batch_once(spark, tmp_path, rows):
+    batches = BatchLog(spark, str(tmp_path / "log"))
+    batches.append(rows(), 0)
+    with pytest.raises(PySparkException):
+        batches.append(rows(("a", 1, 1)).withColumn("value", F.raise_error("key").cast("int")), 1)
+    for _ in range(2):
+        batches.append(rows(("a", 1, 1)), 1)
+    assert_same_rows(spark.read.parquet(batches.path), [("a", 1, 1, 1)])
 
 
 def test_many_patches_are_folded_into_a_full_version(table, rows):
@@ -83,3 +119,11 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
     assert_same_rows(staged, [(0,), (1,), (2,)])
+
+
+def test_a_pass_is_released_once_the_next_is_written(spark):
+    passes = Passes()
+    first = passes.stage(spark.range(3))
+    second = passes.stage(first.where("id > 0"))
+    assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
+    assert_same_rows(second, [(1,), (2,)])
