@@ -11,12 +11,20 @@ _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"^ *+{_MANTISSA} *+\z"
 DECIMAL_NUMBER = rf"^ *+{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z"
 
+# Amounts that mean "no value" rather than a wrong one, once dollar signs and commas are gone.
+BLANK_AMOUNTS = ("", "nan", "NaN", "None", "NULL")
+
 
 def strip_currency(text: Column) -> Column:
     """The text without dollar signs and commas."""
     return F.replace(F.replace(text, F.lit("$")), F.lit(","))
 
 
+def is_blank_amount(text: Column) -> Column:
+    """Whether the text, which may be null, states no amount at all."""
+    return text.isNull() | strip_currency(text).isin(*BLANK_AMOUNTS)
+
+
 def parse_amount(text: Column) -> Column:
     """Read text such as ``$1,200.50`` or ``1.2E+3`` to six places; null if it is no number or 1e18 and up.
 

@@ -17,15 +17,38 @@ MISSING_MARKERS = (
 
 LINE_END = r"\r?\n"
 
-# Well-formed UTF-16 in hex: a byte-order mark, then plain code units and complete surrogate pairs.
-_UTF16_BIG_ENDIAN = r"FEFF(?:[^D]...|D[0-7]..|D[89AB]..D[C-F]..)*+"
-_UTF16_LITTLE_ENDIAN = r"FFFE(?:..[^D].|..D[0-7]|..D[89AB]..D[C-F])*+"
+# UTF-16 is checked in ranges of so many bytes, so that no copy of a whole file is made for it.
+CHECKED_BYTES = 2**16
+
+# For each byte-order mark in hex: a plain code unit, a high surrogate and a low surrogate.
+_CODE_UNITS = {
+    "FEFF": ("[^D]...|D[0-7]..", "D[89AB]..", "D[C-F].."),
+    "FFFE": ("..[^D].|..D[0-7]", "..D[89AB]", "..D[C-F]"),
+}
+
+
+def is_utf16(data: Column) -> Column:
+    """Whether bytes are a byte-order mark followed by plain code units and complete surrogate pairs."""
+
+    def is_well_formed(content: Column) -> Column:
+        mark, length = F.hex(F.substring(content, 1, 2)), F.length(content)
+
+        def is_sound(start: Column) -> Column:
+            # Ranges overlap by one unit, so a pair that one of them cuts lies whole in its neighbour.
+            units = F.hex(F.substring(content, start, F.lit(CHECKED_BYTES + 2)))
+            marked = F.concat(mark, units, F.when(start + CHECKED_BYTES + 2 > length, "0000").otherwise(""))
+            orders = (f"{m}(?:{lo})?(?:{plain}|{hi}{lo})*+(?:{hi})?" for m, (plain, hi, lo) in _CODE_UNITS.items())
+            return marked.rlike(rf"^(?:{'|'.join(orders)})\z")
+
+        return F.when(length > 0, F.forall(F.sequence(F.lit(1), length, F.lit(CHECKED_BYTES)), is_sound))
+
+    # A one-element transform binds the bytes to a name, so that they are fetched once and not per range.
+    return F.coalesce(F.transform(F.array(data), is_well_formed)[0], F.lit(False))
 
 
 def try_decode_utf16(data: Column) -> Column:
     """Bytes as UTF-16 in the order of their byte-order mark; null without a mark or if malformed."""
-    well_formed = F.hex(data).rlike(rf"^(?:{_UTF16_LITTLE_ENDIAN}|{_UTF16_BIG_ENDIAN})\z")
-    return F.decode(F.when(well_formed, data), "UTF-16")
+    return F.decode(F.when(is_utf16(data), data), "UTF-16")
 
 
 def try_decode_utf8(data: Column) -> Column:

@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ingest.records import channel_records, read_blocks, sales_records
-from starmart.ingest.routing import chosen_files, route_buckets
+from starmart.ingest.large_files import large_file_blocks, without_large_files
+from starmart.ingest.records import channel_records, open_files, read_blocks, sales_records
+from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, chosen_files, route_buckets
+from starmart.operators.frames import union_all
 from starmart.operators.skew import join_lookup
 from starmart.sources.inputs import Extract
 from starmart.sources.scratch import stage
@@ -18,19 +20,24 @@ FAILED = "failed"
 
 
 class Intake(NamedTuple):
-    """The ``check_buckets`` report on a landing area, and the records of the buckets that load."""
+    """The ``check_buckets`` report on a landing area, and the blocks of the files that its buckets load from."""
 
     report: DataFrame
-    records: Extract
+    blocks: DataFrame
+
+    def records(self) -> Extract:
+        return Extract(sales_records(self.blocks), channel_records(self.blocks))
 
 
 def read_buckets(uploads: DataFrame) -> Intake:
-    """Check every bucket and read those that load. Each chosen file is fetched and decoded only once."""
-    blocks = stage(read_blocks(chosen_uploads(uploads)))
-    report = stage(check_buckets(uploads, blocks))
+    """Check every bucket and read those that load. Only names and statuses are staged, never a file's content."""
+    chosen = chosen_uploads(uploads)
+    whole, large = without_large_files(chosen), large_file_blocks(chosen)
+    findings = union_all([files.select("bucket_name", "kind", "problem") for files in (open_files(whole), *large)])
+    report = stage(check_buckets(uploads, findings))
     failed = report.where(F.col("status") == FAILED).select("bucket_name")
-    loaded = join_lookup(blocks, failed, ["bucket_name"], "left_anti")
-    return Intake(report, Extract(sales_records(loaded), channel_records(loaded)))
+    blocks = union_all([read_blocks(whole), *large])
+    return Intake(report, join_lookup(blocks, failed, ["bucket_name"], "left_anti"))
 
 
 def chosen_uploads(uploads: DataFrame) -> DataFrame:
@@ -50,7 +57,9 @@ def check_buckets(uploads: DataFrame, chosen: DataFrame) -> DataFrame:
     ``no_channel`` for a missing input. Otherwise it names an unreadable file's kind and problem, such as
     ``sales_bad_encoding``; of two, that of the sales file.
     """
-    problems = chosen.groupBy("bucket_name").agg(F.max(F.concat("kind", F.lit("_"), "problem")).alias("problem"))
+    problem = F.concat("kind", F.lit("_"), "problem")
+    by_kind = (F.min(F.when(F.col("kind") == kind, problem)) for kind in (SALES_FILE, CHANNEL_FILE))
+    problems = chosen.groupBy("bucket_name").agg(F.coalesce(*by_kind).alias("problem"))
     reason = F.coalesce(F.nullif("status", F.lit("ok")), "problem")
     status = F.when(reason.isNull(), LOADED).otherwise(FAILED)
     return (

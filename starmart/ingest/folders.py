@@ -1,97 +1,48 @@
-"""Raw files on a file system or object store.
+"""Raw files on a file system or object store, as a table of uploads.
 
 Spark hides names that start with ``_`` or ``.``, so such files count as absent.
 """
 
 from __future__ import annotations
 
-import codecs
 import re
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.delimited import null_if_missing, split_fields
-from starmart.ingest.records import SEPARATORS
-from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, route_buckets
+from starmart.ingest.large_files import LARGE_PATH
 from starmart.operators.frames import union_all
 from starmart.sources import filesystem
-from starmart.sources.inputs import Extract, file_stream
+from starmart.sources.inputs import file_stream
+
+# A larger file is left where it is, and the bronze job reads it in byte ranges by the same rules.
+WHOLE_FILE_BYTES = 128 * 2**20
 
-_UTF16_ENCODINGS = {codecs.BOM_UTF16_LE: "UTF-16LE", codecs.BOM_UTF16_BE: "UTF-16BE"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME_AND_HOST = r"^[^:]+:(?://[^/]*)?"
 
 
 def read_landing_area(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """The files under ``path`` as a table or a stream of uploads. Each folder directly below it is a bucket."""
-    files = _files_below(spark, path, streaming)
     parts = F.split("relative_path", "/", 2)
-    return files.where(F.size(parts) == 2).select(
-        F.xxhash64("relative_path").alias("file_id"),
-        parts[0].alias("bucket_name"),
-        F.get(parts, 1).alias("object_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def read_bucket(spark: SparkSession, path: str) -> Extract:
-    """The chosen sales and channel file of the one bucket at ``path``. A missing input is an error.
-
-    The files are read in byte ranges, so they may be of any size.
-    """
-    names = _files_below(spark, path).select(
-        F.lit(path).alias("bucket_name"), F.col("relative_path").alias("object_name")
-    )
-    route = route_buckets(names).first()
-    if route is None or route.status != "ok":
-        raise FileNotFoundError(f"Cannot load {path}: {route.status if route else 'no_objects'}")
-    return Extract(
-        read_sales_file(spark, f"{path}/{route.sales_file}"),
-        read_channel_file(spark, f"{path}/{route.channel_file}"),
-    )
+    return _as_uploads(_files_below(spark, path, streaming).where(F.size(parts) == 2), parts[0], F.get(parts, 1))
 
 
-def read_sales_file(spark: SparkSession, path: str) -> DataFrame:
-    """One tab-separated UTF-16 file of either byte order as a table of strings."""
-    encoding = _UTF16_ENCODINGS.get(filesystem.leading_bytes(spark, path, 2))
-    if encoding is None:
-        raise ValueError(f"{path} does not start with a UTF-16 byte-order mark")
-    return _read_delimited(spark, path, encoding, SEPARATORS[SALES_FILE])
+def read_bucket(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` as the uploads of one bucket, which has the folder's name."""
+    name = filesystem.qualified(spark, path).rpartition("/")[2]
+    return _as_uploads(_files_below(spark, path), F.lit(name), F.col("relative_path"))
 
 
-def read_channel_file(spark: SparkSession, path: str) -> DataFrame:
-    """One comma-separated UTF-8 file as a table of strings."""
-    return _read_delimited(spark, path, "UTF-8", SEPARATORS[CHANNEL_FILE])
-
-
-def _read_delimited(spark: SparkSession, path: str, encoding: str, separator: str) -> DataFrame:
-    """Missing markers become null and short lines are padded. An over-long line fails the job.
-
-    The CSV source only cuts the file into lines here, as the one splittable source that decodes UTF-16.
-    Left to split the fields too, it would shorten over-long lines silently.
-    """
-    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-    def lines(skip_header: bool) -> DataFrame:
-        return spark.read.csv(
-            literal_path, "line string", sep="\uffff", quote="", encoding=encoding, lineSep="\n", header=skip_header
-        )
-
-    line = F.regexp_replace("line", r"^\ufeff|\r\z", "")
-    header = lines(skip_header=False).select(split_fields(line, separator)).first()
-    if header is None:
-        raise ValueError(f"{path} has no header")
-    names = header[0]
-
-    too_long = F.raise_error(F.concat(F.lit(f"More fields than the header of {path} has: "), "line"))
-    records = (
-        lines(skip_header=True)
-        .withColumn("fields", split_fields(line, separator))
-        .select(F.when(F.size("fields") > len(names), too_long).otherwise(F.col("fields")).alias("fields"))
+def _as_uploads(files: DataFrame, bucket_name: Column, object_name: Column) -> DataFrame:
+    return files.select(
+        F.xxhash64(F.concat_ws("/", bucket_name, object_name)).alias("file_id"),
+        bucket_name.alias("bucket_name"),
+        object_name.alias("object_name"),
+        F.col("modificationTime").alias("uploaded_at"),
+        F.col("content").alias("file_bytes"),
+        *([] if files.isStreaming else [LARGE_PATH]),
     )
-    return records.select(*(null_if_missing(F.get("fields", index)) for index in range(len(names)))).toDF(*names)
 
 
 def _files_below(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -103,7 +54,9 @@ def _files_below(spark: SparkSession, path: str, streaming: bool = False) -> Dat
         return named
 
     # Spark lists an empty file but gives it no row, which would let an older file stand in for it.
-    folder = re.sub(r"^[^:]+:(?://[^/]*)?", "", root)
-    listed = [(unquote(urlsplit(uri).path).removeprefix(folder), b"") for uri in files.inputFiles()]
-    as_if_empty = spark.createDataFrame(listed, "relative_path string, content binary")
-    return union_all([named, as_if_empty.join(named, "relative_path", "left_anti")])
+    plain_path = F.url_decode(F.replace(F.regexp_replace("uri", _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
+    relative_path = F.substr(plain_path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 1))
+    listed = filesystem.listed_files(files).select(relative_path.alias("relative_path"), F.lit(b"").alias("content"))
+    is_large = F.col("length") > WHOLE_FILE_BYTES
+    large = named.where(is_large).drop("content").withColumn(LARGE_PATH, F.col("path"))
+    return union_all([named.where(~is_large), large, listed.join(named, "relative_path", "left_anti")])

@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import DECIMAL_NUMBER
 from starmart.functions.headers import resolved_roles
 from starmart.ingest.records import REQUIRED_SALES_COLUMNS, file_lines, mark_records, open_files, read_blocks
 from starmart.ingest.routing import SALES_FILE
+from starmart.ingest.typed_columns import inferred_type
 from starmart.operators.frames import where_computed
 
-_INTEGER = r"^ *[+-]?[0-9]{1,18} *\z"
-_BOOLEAN = r"^ *(?i:true|false) *\z"
-
 
 def header_names(uploads: DataFrame) -> DataFrame:
     """Each header field of each file that decodes, with its normalised name and whether that is usable."""
@@ -54,15 +51,8 @@ def distinct_layouts(uploads: DataFrame) -> DataFrame:
 
 
 def column_types(uploads: DataFrame) -> DataFrame:
-    """The narrowest type that fits all values of each column of each readable sales file.
-
-    An integer column with a null is a double, and a file without records has only strings.
-    """
+    """The ``inferred_type`` of each column of each readable sales file."""
     is_record, value = F.col("is_record"), F.col("value")
-
-    def all_match(pattern: str) -> Column:
-        return F.count_if(~value.rlike(pattern)) == 0
-
     # The header line stays in, without values, so that a file without records is reported too.
     cells = (
         mark_records(file_lines(read_blocks(uploads, SALES_FILE)))
@@ -71,12 +61,7 @@ def column_types(uploads: DataFrame) -> DataFrame:
     )
     n_records, n_values = F.count_if(is_record), F.count(value)
     return cells.groupBy("file_id", F.col("col").alias("column_name")).agg(
-        F.when(n_records == 0, "string")
-        .when((n_values == n_records) & all_match(_INTEGER), "bigint")
-        .when(all_match(DECIMAL_NUMBER), "double")
-        .when(all_match(_BOOLEAN), "boolean")
-        .otherwise("string")
-        .alias("inferred_type"),
+        inferred_type(value, is_record).alias("inferred_type"),
         n_values.alias("n_values"),
         (n_records - n_values).alias("n_nulls"),
     )

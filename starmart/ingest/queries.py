@@ -74,7 +74,7 @@ def quarantine_malformed_files(spark: SparkSession, data_dir: str, location: str
 
 def region_sales_across_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per region over all loadable buckets, whichever region column each one has, if any."""
-    sales = read_values(buckets.read_buckets(_uploads(spark, data_dir)).records.sales)
+    sales = read_values(records.sales_records(buckets.read_buckets(_uploads(spark, data_dir)).blocks))
     return as_report(region_members(sales.groupBy(*region_of(sales)).agg(*count_and_total())))
 
 

@@ -31,26 +31,30 @@ SEPARATORS = {SALES_FILE: "\t", CHANNEL_FILE: ","}
 
 # The columns that a sales file is expected to have under exactly these names.
 REQUIRED_SALES_COLUMNS = (CODE, PRODUCT_NAME, DISTRIBUTOR, CHANNEL)
+_SALES_FIELDS = (SALE_DATE, *REQUIRED_SALES_COLUMNS, "region", VOLUME)
 
 # A map from normalised name to value, for whatever else a file's header has.
 EXTRA_COLUMNS = "extra_columns"
 
+# A sales file of more bytes than this is dealt out in blocks of so many lines. Others are parsed where they are read.
+SHARED_FILE_BYTES = 2**20
 BLOCK_LINES = 2_000
 
 
-def open_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
-    """Decode the sales and channel files, or those of one kind, and read their headers.
+def decoded(data: Column) -> Column:
+    """Bytes as text in the encoding of the row's ``kind`` of file; null if they are malformed."""
+    return F.when(_is_sales(), delimited.try_decode_utf16(data)).otherwise(delimited.try_decode_utf8(data))
+
 
-    ``text`` is the content, ``raw_header`` and ``header`` are the names as written and normalised, and
-    ``problem`` is ``bad_encoding``, ``bad_header``, or null for a readable file.
+def with_header(files: DataFrame) -> DataFrame:
+    """Add ``raw_header`` and ``header``, the names in the first line of ``text`` as written and normalised.
+
+    Also adds ``problem``: ``bad_encoding``, ``bad_header``, or null for a readable file.
     """
-    data, header = F.col("file_bytes"), F.col("header")
-    text = F.when(_is_sales(), delimited.try_decode_utf16(data)).otherwise(delimited.try_decode_utf8(data))
+    header = F.col("header")
     names_clash = F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))
     return (
-        raw_files(uploads, kind)
-        .select("file_id", "bucket_name", "kind", text.alias("text"))
-        .withColumn("line", delimited.first_line(F.col("text")))
+        files.withColumn("line", delimited.first_line(F.col("text")))
         .withColumn("raw_header", _fields(F.col("line")))
         .withColumn("header", F.transform("raw_header", normalized_name))
         .withColumn("problem", F.when(F.isnull("text"), "bad_encoding").when(names_clash, "bad_header"))
@@ -58,32 +62,39 @@ def open_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
     )
 
 
+def open_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
+    """The sales and channel files, or those of one kind, with their ``text``, ``n_bytes`` and header."""
+    data = F.col("file_bytes")
+    content = decoded(data).alias("text"), F.length(data).alias("n_bytes")
+    return with_header(raw_files(uploads, kind).select("file_id", "bucket_name", "kind", *content))
+
+
 def read_blocks(uploads: DataFrame, kind: str | None = None) -> DataFrame:
-    """``open_files`` with each text cut into blocks of lines, the unit in which tasks share the parsing.
+    """``open_files`` with each text cut into blocks of lines. An unreadable file has one row, with a null ``block``.
 
-    An unreadable file has one row, with a null ``block``.
+    Only the blocks of large sales files are shuffled, so that many tasks parse such a file.
     """
     lines = F.col("lines")
     starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(BLOCK_LINES))
-    blocks = F.transform(starts, lambda start: F.slice(lines, start, BLOCK_LINES))
-    return (
+    slices = F.transform(starts, lambda start: F.slice(lines, start, BLOCK_LINES))
+    blocks = (
         open_files(uploads, kind)
         .withColumn("lines", F.when(F.isnull("problem"), F.split("text", delimited.LINE_END)))
-        .select("*", F.posexplode_outer(blocks).alias("block_no", "block"))
+        .select("*", F.posexplode_outer(slices).alias("block_no", "block"))
         .drop("text", "lines", "raw_header")
     )
+    is_shared = _is_sales() & (F.zeroifnull("n_bytes") > SHARED_FILE_BYTES)
+    return blocks.where(~is_shared).union(spread(blocks.where(is_shared), "file_id", "block_no")).drop("n_bytes")
 
 
 def file_lines(blocks: DataFrame) -> DataFrame:
     """One row per line, with ``line_no``, ``line``, ``fields`` and the columns of its file.
 
-    The header is line 1, and an unreadable file gives a single line 0 without text. Blocks are dealt out
-    first, so a file or bucket with most of the lines is parsed by many tasks.
+    The header is line 1, and an unreadable file gives a single line 0 without text.
     """
     line_no = F.zeroifnull(F.col("block_no").cast("long") * BLOCK_LINES + F.col("offset") + 1)
     return (
-        spread(blocks, "file_id", "block_no")
-        .select("*", F.posexplode_outer("block").alias("offset", "line"))
+        blocks.select("*", F.posexplode_outer("block").alias("offset", "line"))
         .withColumns({"line_no": line_no, "fields": _fields(F.col("line"))})
         .drop("block", "block_no", "offset")
     )
@@ -101,27 +112,35 @@ def mark_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def sales_lines(blocks: DataFrame) -> DataFrame:
+    """All lines of the sales files, as ``mark_records`` gives them, with the columns of ``sales_records``."""
+    roles = resolved_roles(F.col("header"))
+    names = [roles["date"], *(F.lit(name.upper()) for name in REQUIRED_SALES_COLUMNS), roles["region"], roles["volume"]]
+    sales_blocks = blocks.where(_is_sales()).withColumn(HAS_REGION, roles["region"].isNotNull())
+    return _laid_out(sales_blocks, dict(zip(_SALES_FIELDS, names)))
+
+
+def channel_lines(blocks: DataFrame) -> DataFrame:
+    """All lines of the channel files, as ``mark_records`` gives them, with the columns of ``channel_records``."""
+    return _laid_out(blocks.where(~_is_sales()), {name: F.lit(name.upper()) for name in CHANNEL_COLUMNS})
+
+
 def sales_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable sales files in one layout. Nothing is trimmed or parsed."""
-    roles = resolved_roles(F.col("header"))
-    wanted = {
-        SALE_DATE: roles["date"],
-        **{name: F.lit(name.upper()) for name in REQUIRED_SALES_COLUMNS},
-        "region": roles["region"],
-        VOLUME: roles["volume"],
-    }
-    records = _records(blocks.where(_is_sales()).withColumn(HAS_REGION, roles["region"].isNotNull()), wanted)
-    return records.select("file_id", "bucket_name", *wanted, HAS_REGION, EXTRA_COLUMNS)
+    return _records(sales_lines(blocks), *_SALES_FIELDS, HAS_REGION)
 
 
 def channel_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable channel files in one layout, all-null ones included."""
-    wanted = {name: F.lit(name.upper()) for name in CHANNEL_COLUMNS}
-    return _records(blocks.where(~_is_sales()), wanted).select("file_id", "bucket_name", *wanted, EXTRA_COLUMNS)
+    return _records(channel_lines(blocks), *CHANNEL_COLUMNS)
+
+
+def _records(lines: DataFrame, *columns: str) -> DataFrame:
+    return where_computed(lines, F.col("is_record")).select("file_id", "bucket_name", *columns, EXTRA_COLUMNS)
 
 
-def _records(blocks: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
-    """Records with a column per entry of ``wanted``, taken from the field with that header name.
+def _laid_out(blocks: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
+    """Lines with a column per entry of ``wanted``, taken from the field with that header name.
 
     Positions are looked up once per block. A name that the header lacks and a short line both give null.
     """
@@ -138,7 +157,7 @@ def _records(blocks: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
         .withColumn("extra_at", F.transform("extra", position))
     )
     return (
-        where_computed(mark_records(file_lines(laid_out)), F.col("is_record"))
+        mark_records(file_lines(laid_out))
         .withColumns({name: value(F.col("wanted_at")[index]) for index, name in enumerate(wanted)})
         .withColumn(EXTRA_COLUMNS, F.map_from_arrays("extra", F.transform("extra_at", value)))
     )

@@ -1,20 +1,21 @@
 """Reading uploaded files, against Python's codecs and CSV reader. All file contents here are made up."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.columns import CHANNEL_COLUMNS
+from starmart.functions import delimited
 from starmart.ingest import buckets, folders, queries, records
 from starmart.plans import jobs
 from starmart.plans import queries as layers
 from starmart.plans.warehouse import Warehouse
 from starmart.sources.inputs import read_input
-from tests.brute_force import loaded_buckets, raw_files
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.brute_force import RawFile, loaded_buckets, raw_files
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.datasets import lookup, sale, uploads, utf16, write_inputs
 
 NAMED = ("CE_BRAND_FLVR", "BRAND_NM", "BTLR_ORG_LVL_C_DESC", "TRADE_CHNL_DESC")
@@ -200,67 +201,152 @@ def test_bronze_keeps_extra_columns_and_drops_channel_repeats_per_bucket(spark,
 
 
 def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
-    text = "\r\n".join(["n", *map(str, range(2, 50_001))])
+    text = "\r\n".join(["n", *map(str, range(2, 100_001))])
     data_dir = write_inputs(tmp_path, landing_files=uploads(("b", "raw/sales.csv", utf16(text))))
     lines = records.file_lines(records.read_blocks(read_input(spark, data_dir, "landing_files")))
-    assert lines.where("try_cast(line AS bigint) = line_no").count() == 49_999
+    assert lines.where("try_cast(line AS bigint) = line_no").count() == 99_999
     assert lines.select(F.spark_partition_id()).distinct().count() == 4
 
 
-@pytest.mark.parametrize("big_endian", [False, True])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_sales_file_on_disk_is_read_in_splits(spark, tmp_path, big_endian, line_end):
-    lines = ['"No."\t$ Região\tNote', *(f'{n}\tSÜD 😀\t"a\t""b"""' for n in range(3000)), "", "NA\t back\\slash "]
-    path = tmp_path / "sales.csv"
-    path.write_bytes(utf16(line_end.join(lines), big_endian))
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 20_001)
+def test_utf16_is_checked_across_the_borders_of_its_ranges(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "CHECKED_BYTES", 4)
+    texts = ["\ufeff" + "".join(units) for length in range(6) for units in product("a\ud83d\ude00", repeat=length)]
+    files = [text.encode(order, "surrogatepass") for text in texts for order in ("utf-16-le", "utf-16-be")]
+    files += [data[:-1] for data in files] + [b"", b"a\0"]
+    checked = spark.createDataFrame(zip(files), "data binary").select("data", delimited.is_utf16(F.col("data")))
+    assert_same_rows(checked, [(data, bool(RawFile(0, "b", "sales", data).lines)) for data in files])
 
-    table = folders.read_sales_file(small_splits, str(path))
-    assert table.columns == ["No.", "$ Região", "Note"]
-    assert table.select(F.spark_partition_id()).distinct().count() > 4
-    assert_same_rows(table, [*((str(n), "SÜD 😀", 'a\t"b"') for n in range(3000)), (None, " back\\slash ", None)])
 
+@pytest.fixture(params=["whole", "in ranges"])
+def file_reading(request, monkeypatch):
+    """Files on disk are read in one piece, or as if all were too large for that."""
+    if request.param == "in ranges":
+        monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 0)
 
-def test_a_line_on_disk_that_starts_with_a_hash_is_data(spark, tmp_path):
-    (tmp_path / "channel.csv").write_bytes("# a,b\n########,1\n#N/A,2\n".encode("utf-8-sig"))
-    table = folders.read_channel_file(spark, str(tmp_path / "channel.csv"))
-    assert (table.columns, rows_of(table)) == (["# a", "b"], [("########", "1"), (None, "2")])
 
+def write_bucket(folder, sales, channels=b"Trade Chnl Desc\nSHOP\n", name="sales.csv"):
+    (folder / "raw").mkdir(parents=True, exist_ok=True)
+    (folder / "raw" / name).write_bytes(sales)
+    (folder / "raw" / "channel.csv").write_bytes(channels)
+    return str(folder)
 
-def test_an_over_long_line_on_disk_is_an_error(spark, tmp_path):
-    (tmp_path / "channel.csv").write_text("a,b\n1,2,3\n")
-    with pytest.raises(PySparkException, match="More fields than the header"):
-        folders.read_channel_file(spark, str(tmp_path / "channel.csv")).collect()
 
+@pytest.mark.parametrize("big_endian", [False, True])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_sales_file_on_disk_is_read_in_splits(spark, tmp_path, monkeypatch, big_endian, line_end):
+    monkeypatch.setattr(folders, "WHOLE_FILE_BYTES", 1000)
+    lines = ['"Date"\tRegion\tNote', *(f'{n}\tSÜD 😀\t"a\t""b"""' for n in range(3000)), "", "NA\t back\\slash "]
+    bucket = write_bucket(tmp_path, utf16(line_end.join(lines), big_endian))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 20_001)
 
-def test_a_sales_file_on_disk_needs_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text("a\tb\n")
-    with pytest.raises(ValueError, match="byte-order mark"):
-        folders.read_sales_file(spark, str(tmp_path / "sales.csv"))
-
+    sales = buckets.read_buckets(folders.read_bucket(small_splits, bucket)).records().sales
+    rows = rows_of(sales.select("sale_date", "region", "extra_columns.NOTE", F.spark_partition_id()))
+    assert len({row[3] for row in rows}) > 4
+    expected = [*((str(n), "SÜD 😀", 'a\t"b"') for n in range(3000)), (None, " back\\slash ", None)]
+    assert Counter(row[:3] for row in rows) == Counter(expected)
+
+
+def test_files_on_disk_follow_the_same_rules_whatever_their_size(spark, tmp_path, file_reading):
+    sales = utf16("Date\tVolume\r\nfirst\t1\r\ntoo\tmany\tfields\r\n\t\r\n\ufeffshort\r\n")
+    write_bucket(tmp_path / "sound", sales, "# a,Trade Chnl Desc\n########,1\n#N/A,2\n1,2,3".encode("utf-8-sig"))
+    write_bucket(tmp_path / "cut off", sales[:-1])
+    write_bucket(tmp_path / "no mark", b"Date\tVolume\n1\t2\n")
+    write_bucket(tmp_path / "clash", utf16("Date\tDATE\n"), b"name\n\xff\n")
+
+    intake = buckets.read_buckets(folders.read_landing_area(spark, str(tmp_path)))
+    assert dict(intake.report.select("bucket_name", "reason").collect()) == {
+        "sound": None,
+        "cut off": "sales_bad_encoding",
+        "no mark": "sales_bad_encoding",
+        "clash": "sales_bad_header",
+    }
+    assert_same_rows(intake.records().sales.select("sale_date", "volume"), [("first", "1"), ("\ufeffshort", None)])
+    channels = intake.records().channels.select("extra_columns.A", "trade_chnl_desc")
+    assert_same_rows(channels, [("########", "1"), (None, "2")])
+    with pytest.raises(jobs.NoLoadableInput):
+        jobs.run_bronze(folders.read_bucket(spark, str(tmp_path / "cut off")), str(tmp_path / "_bronze"))
 
-def test_folders_are_routed_by_the_path_below_the_bucket(spark, tmp_path):
-    raw = tmp_path / "all sales" / "bucket 1" / "raw"
-    raw.mkdir(parents=True)
-    (raw / "a_sales.csv").write_bytes(utf16("Date\nold\n"))
-    (raw / "b_sales [final].csv").write_bytes(utf16("Date\nnew\n"))
-    with pytest.raises(FileNotFoundError, match="no_channel"):
-        folders.read_bucket(spark, str(raw.parent))
 
-    (raw / "channel.csv").write_text("name\nSHOP\n")
-    assert [rows_of(table) for table in folders.read_bucket(spark, str(raw.parent))] == [[("new",)], [("SHOP",)]]
-    names = folders.read_landing_area(spark, str(raw.parent.parent)).select("bucket_name", "object_name")
-    assert_same_rows(names, [("bucket 1", f"raw/{path.name}") for path in raw.iterdir()])
+def test_folders_are_routed_by_the_path_below_the_bucket(spark, tmp_path, file_reading):
+    bucket = tmp_path / "all sales" / "bucket 1"
+    write_bucket(bucket, utf16("Date\nold\n"), name="a_sales.csv")
+    write_bucket(bucket, utf16("Date\nnew\n"), name="b_sales [final+].csv")
+    intake = buckets.read_buckets(folders.read_bucket(spark, str(bucket)))
+    assert rows_of(intake.records().sales.select("bucket_name", "sale_date")) == [("bucket 1", "new")]
+    names = folders.read_landing_area(spark, str(bucket.parent)).select("bucket_name", "object_name")
+    assert_same_rows(names, [("bucket 1", f"raw/{path.name}") for path in (bucket / "raw").iterdir()])
 
 
 def test_an_older_file_on_disk_does_not_stand_in_for_an_empty_one(spark, tmp_path):
-    raw = tmp_path / "100% #1" / "bucket" / "raw"
-    raw.mkdir(parents=True)
-    (raw / "channel.csv").write_text("name\nSHOP\n")
-    (raw / "sales 1.csv").write_bytes(utf16("Date\nold\n"))
-    (raw / "sales 2.csv").touch()
-    with pytest.raises(ValueError, match="sales 2.csv does not start with"):
-        folders.read_bucket(spark, str(raw.parent))
-    report = buckets.read_buckets(folders.read_landing_area(spark, str(raw.parent.parent))).report
-    assert rows_of(report) == [("bucket", "raw/sales 2.csv", "raw/channel.csv", "failed", "sales_bad_encoding")]
+    bucket = tmp_path / "100% #1" / "bucket"
+    write_bucket(bucket, utf16("Date\nold\n"), name="sales 1.csv")
+    write_bucket(bucket, b"", name="sales 2.csv")
+    for files in (folders.read_bucket(spark, str(bucket)), folders.read_landing_area(spark, str(bucket.parent))):
+        report = buckets.read_buckets(files).report
+        assert rows_of(report) == [("bucket", "raw/sales 2.csv", "raw/channel.csv", "failed", "sales_bad_encoding")]
+
+
+def test_the_bronze_job_accounts_for_every_line(spark, data_dir, loaded_dir):
+    query = """
+        SELECT remark, count(*) - count(read_date),
+            count_if(read_amount IS NULL AND translate(volume, '$,', '') NOT IN ('', 'nan', 'NaN', 'None', 'NULL'))
+        FROM clean_sales GROUP BY 1
+    """
+    patched = {bucket: [int(n or 0) for n in counts] for bucket, *counts in rows_of(run_sql(loaded_dir, query))}
+    expected = []
+    for file, _ in loaded_buckets(data_dir):
+        lines, kept = [line for line in file.lines[1:] if line], file.records()
+        n_overlong = sum(len(file.fields(line)) > len(file.header) for line in lines)
+        nulls = {name: sum(record.get(name) is None for record in kept) for name in (*file.header, *NAMED)}
+        counts = {
+            "rows_in": len(lines),
+            "overlong_rows_dropped": n_overlong,
+            "empty_rows_dropped": len(lines) - n_overlong - len(kept),
+            "rows_out": len(kept),
+            **dict(zip(("defaulted_dates", "invalid_amounts"), patched.get(file.bucket, (0, 0)))),
+            **{f"filled_{name.lower()}": nulls[name] for name in NAMED if name != "BRAND_NM"},
+            **{f"nulls_{name}": nulls[name] for name in file.header},
+        }
+        expected += [(file.bucket, name, n, 100 * n / len(lines) if lines else None) for name, n in counts.items()]
+    assert_same_rows(layers.bronze_cleaning_report(spark, data_dir), expected)
+
+
+def test_typing_turns_no_value_null(spark, data_dir):
+    expected = Counter(
+        (file.bucket, name)
+        for file, _ in loaded_buckets(data_dir)
+        for record in file.records()
+        for name in set(file.header) - {*NAMED, *file.roles()}
+        if record[name] is not None
+    )
+    found = layers.typed_bronze(spark, data_dir).groupBy("bucket_name", "column_name").count()
+    assert_same_rows(found, [(*key, n) for key, n in expected.items()])
+
+
+def test_extra_columns_get_the_type_of_all_the_files_that_have_them(spark, tmp_path):
+    contents = {
+        "a": "Volume\tCases\tPromo\tSource File\tNote\n1\t +7 \tTRUE \t1\t 5\n",
+        "b": "Volume\tPromo\tSource File\tNote\n2\tNA\t\tfive\n",
+        "c": "Volume\tUnused\n",
+    }
+    files = [(bucket, "raw/sales.csv", utf16(text)) for bucket, text in contents.items()]
+    files += [(bucket, "raw/channel.csv", b"name\n") for bucket in contents]
+    values = layers.typed_bronze(spark, write_inputs(tmp_path, landing_files=uploads(*files)), str(tmp_path / "out"))
+    assert_same_rows(
+        values.drop("date", "usd_volume"),
+        [
+            ("a", "CASES", "bigint", 7, None, None, None),
+            ("a", "PROMO", "boolean", None, None, True, None),
+            ("a", "SOURCE_FILE", "double", None, 1.0, None, None),
+            ("a", "NOTE", "string", None, None, None, " 5"),
+            ("b", "NOTE", "string", None, None, None, "five"),
+        ],
+    )
+    stored = dict(Warehouse(spark, str(tmp_path / "out")).read("bronze", "sales_bronze").dtypes)
+    assert [stored[name] for name in ("cases", "source_file", "_source_file", "unused")] == [
+        "bigint",
+        "string",
+        "double",
+        "string",
+    ]
