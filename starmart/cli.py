@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.dates import parse_sale_date
 from starmart.functions.free_dates import parse_free_form_date
 from starmart.ingest.folders import read_bucket, read_landing_area
-from starmart.plans import catalog, jobs
+from starmart.plans import jobs
 from starmart.plans.gold import ALL_KPIS, CORE_KPIS
-from starmart.plans.silver import read_star
 from starmart.plans.warehouse import Warehouse
 from starmart.registry import all_queries
 from starmart.session import get_session
@@ -33,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _bronze(args: argparse.Namespace) -> None:
     """Clean a source and replace the bronze tables."""
     warehouse = _warehouse(args)
-    jobs.run_bronze(_source(warehouse.spark, args), warehouse.location("bronze"), args.read_date)
+    jobs.run_bronze(_source(warehouse.spark, args), warehouse.location("bronze"), args.read_date, typed=args.typed)
 
 
 def _silver(args: argparse.Namespace) -> None:
@@ -51,22 +50,22 @@ def _gold(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Run bronze, silver and gold in turn, retrying a failed layer once."""
     warehouse = _warehouse(args)
-    warehouse.refresh(_source(warehouse.spark, args), kpis=args.kpis, read_date=args.read_date)
+    warehouse.refresh(_source(warehouse.spark, args), kpis=args.kpis, read_date=args.read_date, typed=args.typed)
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Store a SQL query over the star as a gold table."""
-    warehouse = _warehouse(args)
-    silver, gold = warehouse.location("silver"), warehouse.location("gold")
-    jobs.materialize_sql(warehouse.spark, silver, gold, args.table, args.statement)
+    """Store a SQL query over the star as a gold table, which later runs renew."""
+    _warehouse(args).define_table(args.table, args.statement)
+
+
+def _name(args: argparse.Namespace) -> None:
+    """Give the tables of all three layers names for SQL users, which follow every later run."""
+    _warehouse(args).name_tables(args.database)
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Store the star in catalog shape, and register it and the KPI tables for SQL users."""
-    warehouse = _warehouse(args)
-    catalog.publish_star(read_star(warehouse.spark, warehouse.location("silver")), warehouse.location("catalog"))
-    for layer in ("catalog", "gold"):
-        catalog.register_tables(warehouse.spark, warehouse.location(layer), args.database)
+    """Store the star in catalog shape and name it and the KPI tables for SQL users. Refreshes renew both."""
+    _warehouse(args).publish_catalog(args.database)
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -127,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         default=parse_sale_date,
         help="also read dates with month names, dots and other spellings",
     )
+    source.add_argument("--typed", action="store_true", help="store the files' extra columns with inferred types")
 
     kpis = argparse.ArgumentParser(add_help=False)
     kpis.add_argument(
@@ -147,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
         ("gold", _gold, [warehouse, kpis]),
         ("refresh", _refresh, [warehouse, source, kpis]),
         ("sql", _sql, [warehouse]),
+        ("name", _name, [warehouse]),
         ("publish", _publish, [warehouse]),
         ("query", _query, []),
         ("list", _list, []),
@@ -157,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     commands["sql"].add_argument("table", help="the gold table to replace")
     commands["sql"].add_argument("statement", help="a SELECT that names tables in braces, as in {fact_sales}")
+    commands["name"].add_argument("--database", default="starmart_layers", help="the database for the views")
     commands["publish"].add_argument("--database", default="starmart", help="the database for the views")
     commands["query"].add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     commands["query"].add_argument("data_dir", help="the folder of input tables")

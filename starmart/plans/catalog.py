@@ -12,15 +12,18 @@ from starmart.columns import AMOUNT, DATE, DISTRIBUTOR, TRADE_GROUP
 from starmart.functions.dates import day_id
 from starmart.operators.copies import number_copies
 from starmart.operators.frames import as_report, run_instant
-from starmart.plans.silver import Star, unique_regions
-from starmart.sources.tables import Stored, replace_tables, stored_tables
+from starmart.plans.silver import Star, log_key_collisions
+from starmart.sources.tables import Stored, publish, replace_tables
+from starmart.sources.views import Publication
 
 TABLE_DESCRIPTIONS = {
+    "sales_bronze": "Sales as reported, with keys filled and dates and amounts parsed.",
+    "channel_bronze": "The channel lookup as reported, without repeats and nulls.",
     "dim_brand": "Products, one row per product code.",
     "dim_distributor": "Distributors, one row per name as reported.",
     "dim_region": "The regions in which distributors sell.",
     "dim_channel": "The sales channels of the lookup.",
-    "dim_date": "The calendar, one row per day with sales.",
+    "dim_date": "The calendar, for the dates with sales.",
     "fact_sales": "Sales, one row per reported line, repeats included.",
     "sales_top3_tradegroups_by_region": "The three best-selling channels of each distributor.",
     "sales_by_brand_month": "Monthly sales of each brand.",
@@ -53,7 +56,7 @@ COLUMN_DESCRIPTIONS = {
 
 def catalog_shape(star: Star, published_at: datetime | None = None) -> Star:
     """The star with plain attribute names, one date member per day and a unique key on every sale."""
-    now = run_instant(published_at)
+    star, now = star.with_unique_keys(), run_instant(published_at)
     day = F.col(DATE).cast("date")
     days = star.dim_date.select(day_id(day).alias("date_id"), "year", "month", F.dayofmonth(day).alias("day"))
     sales = star.fact_sales.select(
@@ -64,7 +67,7 @@ def catalog_shape(star: Star, published_at: datetime | None = None) -> Star:
     return Star(
         star.dim_brand.select("brand_id", F.col("brand").alias("brand_name"), now.alias("created_at")),
         star.dim_distributor.withColumnRenamed(DISTRIBUTOR, "distributor_name"),
-        unique_regions(star.dim_region).select("region_id", "region_name"),
+        star.dim_region.select("region_id", "region_name"),
         star.dim_channel.select("channel_id", F.col(TRADE_GROUP).alias("channel_group")),
         as_report(days.distinct()),
         number_copies(sales).select(sale_id.alias("sale_id"), *sales.columns, now.alias("loaded_at")),
@@ -77,28 +80,17 @@ def publish_star(star: Star, location: str) -> list[Stored]:
     They travel in each table's Parquet schema, as the ``comment`` and ``table_comment`` of every column, and
     are listed together in the table ``data_dictionary``.
     """
+    log_key_collisions(star)
     tables = {name: _described(name, rows) for name, rows in catalog_shape(star)._asdict().items()}
     return replace_tables(location, tables | {"data_dictionary": _data_dictionary(tables)})
 
 
-def register_tables(spark: SparkSession, location: str, database: str) -> list[str]:
-    """Make the documented tables at ``location`` queryable as ``database.name``, with their descriptions.
+def register_tables(spark: SparkSession, location: str, database: str) -> None:
+    """Make the tables at ``location`` queryable as ``database.name``, with such descriptions as there are.
 
-    Each becomes a view on the table's current version, so call this again after a refresh.
+    This is done once: from then on every write renews its table's name, and new tables get theirs.
     """
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    tables = [table for table in stored_tables(spark, location) if table.name in TABLE_DESCRIPTIONS]
-    for table in tables:
-        columns = ", ".join(
-            f"{name} COMMENT '{COLUMN_DESCRIPTIONS[name]}'" if name in COLUMN_DESCRIPTIONS else name
-            for name in table.read().columns
-        )
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{table.name} ({columns}) "
-            f"COMMENT '{TABLE_DESCRIPTIONS[table.name]}' "
-            f"AS SELECT * FROM parquet.{_quoted(table.versions()[-1].path)}"
-        )
-    return [f"{database}.{table.name}" for table in tables]
+    publish(spark, location, Publication(database, TABLE_DESCRIPTIONS, COLUMN_DESCRIPTIONS))
 
 
 def _described(table: str, rows: DataFrame) -> DataFrame:
@@ -120,7 +112,3 @@ def _data_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column in rows.columns
     ]
     return tables["fact_sales"].sparkSession.tvf.inline(F.array(*entries))
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

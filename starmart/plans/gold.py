@@ -118,6 +118,12 @@ REGION_WEEKDAY_SQL = """
     JOIN {dim_date} USING (date)
     GROUP BY ALL
 """
+TRADE_GROUP_SQL = """
+    SELECT trade_group_desc, CAST(sum(total) AS DOUBLE) AS total_sales_usd
+    FROM (SELECT channel_id, sum(usd_volume) AS total FROM {fact_sales} GROUP BY ALL)
+    JOIN {dim_channel} USING (channel_id)
+    GROUP BY ALL
+"""
 
 
 def _region() -> Column:

@@ -12,68 +12,98 @@ from pyspark.sql import functions as F
 
 from starmart.columns import AMOUNT
 from starmart.functions.dates import parse_sale_date
-from starmart.ingest.buckets import FAILED, read_buckets
+from starmart.ingest.buckets import FAILED, Intake, read_buckets
+from starmart.ingest.typed_columns import extra_column_types, with_typed_extras
 from starmart.operators.frames import as_report, normalize_columns
 from starmart.operators.profiling import NullWatch, amount_statistics
 from starmart.plans import bronze as cleaning
 from starmart.plans.gold import ALL_KPIS, CORE_KPIS, Kpi
+from starmart.plans.intake_report import cleaning_counts
 from starmart.plans.mart import SalesMart
-from starmart.plans.silver import build_star, read_star, require_distinct_keys
+from starmart.plans.silver import Star, build_star, log_key_collisions, read_star
+from starmart.session import side_by_side
+from starmart.sources import filesystem
 from starmart.sources.inputs import Extract
-from starmart.sources.tables import OnStored, Stored, Table, log_stored, replace_tables, stored_tables
+from starmart.sources.tables import (
+    OnStored,
+    Stored,
+    Table,
+    log_stored,
+    read_together,
+    replace_tables,
+    stored_tables,
+)
 
 log = logging.getLogger(__name__)
 
+BRONZE_TABLES = ("sales_bronze", "channel_bronze")
+
 Cleaner = Callable[[DataFrame], DataFrame]
 
+_STATEMENTS = "_statements"
+
+
+class NoLoadableInput(FileNotFoundError):
+    """No bucket of a landing area could be loaded. Trying again with the same files is pointless."""
+
 
 def run_bronze(
     source: DataFrame | Extract,
     bronze: str,
     read_date: cleaning.DateReader = parse_sale_date,
     on_stored: OnStored = log_stored,
+    *,
+    typed: bool = False,
+    may_start_empty: bool = False,
 ) -> list[Stored]:
     """Clean ``source`` and replace ``sales_bronze`` and ``channel_bronze`` at ``bronze``.
 
-    The source is a landing area, as a table of uploads, or a single extract. Buckets that cannot be loaded
-    are left out and listed in ``bucket_report``. Null rates are logged for before and after cleaning.
+    The source is a landing area, as a table of uploads, or a single extract. Null rates are logged for before
+    and after cleaning. For a landing area, ``bucket_report`` lists the buckets that were left out, and
+    ``cleaning_report`` what was done to the others. With ``typed``, the extra columns of its sales files become
+    columns of their inferred types, in place of one map of text.
+
+    If no bucket loads, the job raises ``NoLoadableInput`` and replaces neither table. With ``may_start_empty``,
+    a location that has no sales table yet gets empty tables instead.
     """
     if isinstance(source, Extract):
         raw = Extract(*map(normalize_columns, source))
-        clean_sales, clean_channels = cleaning.clean_sales, cleaning.clean_channels
-    else:
-        raw = _read_loadable_buckets(source, bronze)
-        clean_sales, clean_channels = cleaning.clean_sales_records, cleaning.clean_channel_records
+        clean_sales = partial(cleaning.clean_sales, read_date=read_date)
+        return _store_cleaned(raw, clean_sales, cleaning.clean_channels, bronze, on_stored)
 
-    loaded_at = datetime.now(UTC)
-    watches = {
-        **_watch_cleaning("sales", raw.sales, partial(clean_sales, loaded_at=loaded_at, read_date=read_date)),
-        **_watch_cleaning("channel", raw.channels, partial(clean_channels, loaded_at=loaded_at)),
-    }
-    tables = {name: watches[name].rows for name in ("sales_bronze", "channel_bronze")}
-    stored = replace_tables(bronze, tables, on_stored)
-    for name, watch in watches.items():
-        log.info("%s: %s", name, watch.summary())
-    return stored
+    intake = _read_loadable_buckets(source, bronze, may_start_empty)
+    types = extra_column_types(intake.blocks) if typed else None
+
+    def clean_records(records: DataFrame, loaded_at: datetime) -> DataFrame:
+        sales = cleaning.clean_sales_records(records, loaded_at, read_date)
+        return with_typed_extras(sales, types) if typed else sales
+
+    store = partial(_store_cleaned, intake.records(), clean_records, cleaning.clean_channel_records, bronze, on_stored)
+    return side_by_side(source.sparkSession, store, partial(_report_cleaning, intake.blocks, bronze))[0]
 
 
 def bucket_report(spark: SparkSession, bronze: str) -> Table:
-    """Where ``run_bronze`` records which buckets loaded and why the others failed."""
+    """Where ``run_bronze`` records which buckets loaded and why the others failed, also when it fails."""
     return Table(spark, f"{bronze}/reports", "bucket_loads")
 
 
+def cleaning_report(spark: SparkSession, bronze: str) -> Table:
+    """Where ``run_bronze`` records the ``cleaning_counts`` of the files that it loaded."""
+    return Table(spark, f"{bronze}/reports", "cleaning_counts")
+
+
 def run_silver(spark: SparkSession, bronze: str, silver: str, on_stored: OnStored = log_stored) -> list[Stored]:
     """Model the two tables at ``bronze`` as a star and replace its six tables at ``silver``.
 
-    A missing bronze table or date column fails the job before anything is written. The fact goes last, so
-    its new rows never point to members that are not there yet.
+    A missing bronze table or date column fails the job before anything is written. The fact goes last, and until
+    it is complete ``read_star`` and the published names show the star of the run before.
     """
-    star = build_star(Table(spark, bronze, "sales_bronze").read(), Table(spark, bronze, "channel_bronze").read())
+    star = build_star(*read_together(spark, bronze, BRONZE_TABLES))
     amounts = Observation()
     fact = star.fact_sales.observe(amounts, *amount_statistics(AMOUNT))
-    stored = replace_tables(silver, star.dimensions(), on_stored)
-    stored += replace_tables(silver, {"fact_sales": fact}, on_stored)
+    stored = replace_tables(silver, star.dimensions(), on_stored, lastly={"fact_sales": fact})
     log.info("fact_sales: %s", ", ".join(f"{name} {value}" for name, value in amounts.get.items()))
+    log_key_collisions(Star(*(table.read(spark) for table in stored)))
     return stored
 
 
@@ -84,30 +114,72 @@ def run_gold(
     kpis: Mapping[str, Kpi] = CORE_KPIS,
     on_stored: OnStored = log_stored,
 ) -> list[Stored]:
-    """Compute ``kpis`` from the star at ``silver`` and replace their tables at ``gold``.
+    """Compute ``kpis`` from the last complete star at ``silver`` and replace their tables at ``gold``.
 
-    Any other built-in KPI that an earlier run stored there is replaced too, so that none goes stale.
+    Any other built-in KPI and any table of ``materialize_sql`` there is replaced too, so that none goes stale.
     """
     earlier = {table.name: ALL_KPIS[table.name] for table in stored_tables(spark, gold) if table.name in ALL_KPIS}
     star = read_star(spark, silver)
-    require_distinct_keys(star)
     mart = SalesMart.from_star(star)
-    return replace_tables(gold, {name: as_report(kpi(mart)) for name, kpi in {**earlier, **kpis}.items()}, on_stored)
+    tables = {name: as_report(kpi(mart)) for name, kpi in {**earlier, **kpis}.items()}
+    for file in filesystem.child_names(spark, f"{gold}/{_STATEMENTS}"):
+        query = filesystem.read_text(spark, f"{gold}/{_STATEMENTS}/{file}")
+        tables[file.removesuffix(".sql")] = _over_star(spark, star, query)
+    return replace_tables(gold, tables, on_stored)
 
 
 def materialize_sql(spark: SparkSession, silver: str, gold: str, name: str, query: str) -> Stored:
-    """Store a SQL query over the star as the gold table ``name``. Name tables in braces: ``{fact_sales}``."""
-    rows = spark.sql(query, **read_star(spark, silver)._asdict())
-    return replace_tables(gold, {name: rows})[0]
+    """Store a SQL query over the star as the gold table ``name``, and keep it for ``run_gold`` to run again.
 
+    Name tables in braces, as in ``{fact_sales}``, or by their published names. In braces a dimension has one
+    member per key, so a join to it never multiplies a sale.
+    """
+    if not name.isidentifier() or name in ALL_KPIS:
+        raise ValueError(f"{name!r} is not a plain name, or is that of a built-in KPI")
+    [stored] = replace_tables(gold, {name: _over_star(spark, read_star(spark, silver), query)})
+    filesystem.write_text(spark, f"{gold}/{_STATEMENTS}/{name}.sql", query)
+    return stored
+
+
+def _over_star(spark: SparkSession, star: Star, query: str) -> DataFrame:
+    return spark.sql(query, **star.with_unique_keys()._asdict())
 
-def _read_loadable_buckets(uploads: DataFrame, bronze: str) -> Extract:
-    intake, outcome = read_buckets(uploads), Observation()
+
+def _read_loadable_buckets(uploads: DataFrame, bronze: str, may_start_empty: bool) -> Intake:
+    spark, intake, outcome = uploads.sparkSession, read_buckets(uploads), Observation()
     report = intake.report.observe(outcome, F.count_if(F.col("status") == FAILED).alias("n_failed"))
-    stored = bucket_report(uploads.sparkSession, bronze).replace(report)
-    if outcome.get["n_failed"]:
-        log.warning("%d of %d buckets failed, see %s", outcome.get["n_failed"], stored.n_rows, stored.path)
-    return intake.records
+    stored, n_failed = bucket_report(spark, bronze).replace(report), outcome.get["n_failed"]
+    if n_failed:
+        log.warning("%d of %d buckets failed, see %s", n_failed, stored.n_rows, stored.path)
+    if n_failed == stored.n_rows and (not may_start_empty or Table(spark, bronze, "sales_bronze").exists()):
+        raise NoLoadableInput(f"None of {stored.n_rows} buckets could be loaded, see {stored.path}")
+    return intake
+
+
+def _store_cleaned(
+    raw: Extract,
+    clean_sales: Callable[..., DataFrame],
+    clean_channels: Callable[..., DataFrame],
+    bronze: str,
+    on_stored: OnStored,
+) -> list[Stored]:
+    loaded_at = datetime.now(UTC)
+    watches = {
+        **_watch_cleaning("sales", raw.sales, partial(clean_sales, loaded_at=loaded_at)),
+        **_watch_cleaning("channel", raw.channels, partial(clean_channels, loaded_at=loaded_at)),
+    }
+    stored = replace_tables(bronze, {name: watches[name].rows for name in BRONZE_TABLES}, on_stored)
+    for name, watch in watches.items():
+        log.info("%s: %s", name, watch.summary())
+    return stored
+
+
+def _report_cleaning(blocks: DataFrame, bronze: str) -> None:
+    stored = cleaning_report(blocks.sparkSession, bronze).replace(cleaning_counts(blocks))
+    if log.isEnabledFor(logging.INFO):
+        totals = stored.read(blocks.sparkSession).groupBy("kind", "metric").sum("n_rows")
+        for kind, metric, n_rows in sorted(totals.collect()):
+            log.info("%s files: %s %d", kind, metric, n_rows)
 
 
 def _watch_cleaning(kind: str, raw: DataFrame, clean: Cleaner) -> dict[str, NullWatch]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, PRODUCT_NAME, ZONE
+from starmart.columns import PRODUCT_NAME
 from starmart.plans.bronze import fill_keys, parse_sales, read_values
 from starmart.plans.mart import SalesMart
 from starmart.plans.silver import Star, build_star
+from starmart.session import side_by_side
 from starmart.sources.inputs import read_input
 from starmart.sources.scratch import stage
 
@@ -31,6 +34,7 @@ def load_mart(spark: SparkSession, data_dir: str, having: str | None = None, wit
 
 
 def load_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star. Five of its tables come from the sales, which are therefore parsed once beforehand."""
-    sales = load_sales(spark, data_dir).select(DATE, CODE, PRODUCT_NAME, ZONE, DISTRIBUTOR, CHANNEL, AMOUNT)
-    return build_star(stage(sales), read_input(spark, data_dir, "channel_raw"))
+    """The star, with its dimensions computed once. The fact stays a view of the extract, so no sale is copied."""
+    star = build_star(load_sales(spark, data_dir), read_input(spark, data_dir, "channel_raw"))
+    dimensions = side_by_side(spark, *(partial(stage, members) for members in star.dimensions().values()))
+    return Star(*dimensions, star.fact_sales)

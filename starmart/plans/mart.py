@@ -92,13 +92,14 @@ class SalesMart:
     @classmethod
     def from_star(cls, star: silver.Star) -> SalesMart:
         """A mart on surrogate keys. The star does not keep the name of an unlisted ``channel``."""
+        star = star.with_unique_keys()
         channels = star.dim_channel.withColumnRenamed(CHANNEL, "channel")
         return cls(
             star.fact_sales.withColumns(_calendar()),
             (
                 Dimension("brand_id", star.dim_brand.withColumnRenamed("brand", "brand_name"), _NO_BRAND),
                 Dimension("distributor_id", star.dim_distributor.withColumnRenamed(DISTRIBUTOR, "distributor")),
-                Dimension("region_id", silver.unique_regions(star.dim_region)),
+                Dimension("region_id", star.dim_region),
                 channel_dimension(channels, "channel_id", "channel"),
             ),
         )
@@ -115,21 +116,23 @@ class SalesMart:
         """The mart with more or changed columns on its sales."""
         return replace(self, sales=self.sales.withColumns(columns))
 
-    def totals(self, *attributes: str) -> DataFrame:
+    def totals(self, *attributes: str, **measures: Column) -> DataFrame:
         """``n_sales`` and the exact ``total_sales_usd`` for each combination of ``attributes`` with a sale.
 
         Sales are summed by key first and only the sums meet the dimensions. No sale is ever shuffled, and
         a product or channel with most of the rows is one row like any other by the time of the join.
+        ``measures`` are further aggregates over the sales, which must add up across the keys of a dimension.
         """
         needed = [dimension for dimension in self.dimensions if dimension.attributes & set(attributes)]
         described = {name for dimension in needed for name in dimension.attributes}
         keys = [name for name in attributes if name not in described] + [d.key for d in needed]
-        totals = self.sales.groupBy(*dict.fromkeys(keys)).agg(*count_and_total())
+        further = [measure.alias(name) for name, measure in measures.items()]
+        totals = self.sales.groupBy(*dict.fromkeys(keys)).agg(*count_and_total(), *further)
         for dimension in needed:
             totals = dimension.describe(totals)
         if set(keys) <= set(attributes):
-            return totals.select(*attributes, N_SALES, TOTAL)
-        return totals.groupBy(*attributes).agg(*summed_totals())
+            return totals.select(*attributes, N_SALES, TOTAL, *measures)
+        return totals.groupBy(*attributes).agg(*summed_totals(), *(F.sum(name).alias(name) for name in measures))
 
     def listed_totals(self, *attributes: str) -> DataFrame:
         """``totals`` over only those sales whose channel is in the lookup."""

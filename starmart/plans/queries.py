@@ -5,12 +5,16 @@ A job stores its tables under ``location``, by default in scratch space, and ret
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.changes.channels import latest_issue
-from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, PRODUCT_NAME, TRADE_GROUP
-from starmart.operators.frames import as_report
+from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, PRODUCT_NAME, TOTAL, TRADE_GROUP
+from starmart.ingest.routing import SALES_FILE
+from starmart.ingest.typed_columns import typed_extra_values
+from starmart.operators.frames import as_report, union_all
 from starmart.plans import bronze, catalog, gold, jobs, silver
 from starmart.plans.loading import load_mart, load_sales, load_star
 from starmart.plans.warehouse import Warehouse
@@ -101,13 +105,23 @@ def top_three_trade_groups_by_zone(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_bronze(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the uploaded files into the bronze layer and return the stored sales."""
-    warehouse = _warehouse(spark, location)
-    jobs.run_bronze(read_input(spark, data_dir, "landing_files"), warehouse.location("bronze"))
     sale = [DATE, CODE, PRODUCT_NAME, DISTRIBUTOR, CHANNEL, "region", AMOUNT]
-    stored = warehouse.read("bronze", "sales_bronze")
+    stored = _load_uploads(spark, data_dir, location).read("bronze", "sales_bronze")
     return as_report(stored.select("bucket_name", *sale, "source_file", "loaded_at"))
 
 
+def typed_bronze(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load bronze with the files' extra columns as numbers and booleans, and return each stored extra value."""
+    stored = _load_uploads(spark, data_dir, location, typed=True).read("bronze", "sales_bronze")
+    return as_report(typed_extra_values(stored, "bucket_name", DATE, AMOUNT))
+
+
+def bronze_cleaning_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load bronze, and return the job's account of what it dropped, filled and patched in each sales file."""
+    report = jobs.cleaning_report(spark, _load_uploads(spark, data_dir, location).location("bronze"))
+    return report.read().where(F.col("kind") == SALES_FILE).drop("kind")
+
+
 def run_silver(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the extract as bronze, then as a star, and return each stored sale with its attributes."""
     star = silver.read_star(spark, _load_through_silver(spark, data_dir, location).location("silver"))
@@ -126,15 +140,14 @@ def run_gold(spark: SparkSession, data_dir: str, location: str | None = None) ->
 def run_custom_kpi(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store a KPI that is written in SQL over the stored star, sales by region and weekday, and return it."""
     warehouse = _load_through_silver(spark, data_dir, location)
-    silver_layer, gold_layer = warehouse.location("silver"), warehouse.location("gold")
-    stored = jobs.materialize_sql(spark, silver_layer, gold_layer, "sales_by_region_weekday", gold.REGION_WEEKDAY_SQL)
+    stored = warehouse.define_table("sales_by_region_weekday", gold.REGION_WEEKDAY_SQL)
     return warehouse.read("gold", stored.name)
 
 
 def run_all_layers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the uploaded files through all three layers and return the stored KPI rows."""
     warehouse = _warehouse(spark, location)
-    warehouse.refresh(read_input(spark, data_dir, "landing_files"))
+    warehouse.refresh(read_input(spark, data_dir, "landing_files"), may_start_empty=True)
     return warehouse.core_kpi_rows()
 
 
@@ -142,11 +155,35 @@ def daily_full_refresh(spark: SparkSession, data_dir: str, location: str | None
     """Load the extract, replace it all from the feed and the latest lookup, and list what is stored."""
     warehouse = _warehouse(spark, location)
     warehouse.refresh(read_extract(spark, data_dir))
-    sales = feed_as_extract(read_input(spark, data_dir, "sales_feed"))
-    warehouse.refresh(Extract(sales, latest_issue(read_input(spark, data_dir, "channel_versions"))))
+    warehouse.refresh(_next_extract(spark, data_dir))
     return as_report(warehouse.inventory())
 
 
+def refresh_named_tables(
+    spark: SparkSession, data_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Name all tables, add one in SQL, refresh from the feed, and total by member what the names then show."""
+    warehouse, database = _warehouse(spark, location), database or f"starmart_{uuid4().hex}"
+    warehouse.name_tables(database)
+    warehouse.refresh(read_extract(spark, data_dir))
+    named_star = {name: f"{database}.{name}" for name in silver.Star._fields}
+    warehouse.define_table("sales_by_trade_group", gold.TRADE_GROUP_SQL.format(**named_star))
+    warehouse.refresh(_next_extract(spark, data_dir))
+
+    def by_member(table: str, member: str, money: str) -> DataFrame:
+        members = spark.table(f"{database}.{table}").groupBy(F.col(member).alias("member"))
+        figures = F.count("*").alias("n_rows"), F.sum(F.col(money).cast("decimal(38,6)")).alias("total_usd")
+        return members.agg(*figures).select(F.lit(table).alias("table_name"), "*")
+
+    shown = [
+        by_member("sales_bronze", DISTRIBUTOR, AMOUNT),
+        by_member("fact_sales", "distributor_id", AMOUNT),
+        by_member("sales_by_brand_month", "brand_name", TOTAL),
+        by_member("sales_by_trade_group", TRADE_GROUP, TOTAL),
+    ]
+    return as_report(union_all(shown))
+
+
 def catalog_star(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the star with daily date keys, a unique sale key and descriptions, and return its fact."""
     location = location or scratch_location(spark)
@@ -158,6 +195,17 @@ def _warehouse(spark: SparkSession, location: str | None) -> Warehouse:
     return Warehouse(spark, location or scratch_location(spark))
 
 
+def _next_extract(spark: SparkSession, data_dir: str) -> Extract:
+    sales = feed_as_extract(read_input(spark, data_dir, "sales_feed"))
+    return Extract(sales, latest_issue(read_input(spark, data_dir, "channel_versions")))
+
+
+def _load_uploads(spark: SparkSession, data_dir: str, location: str | None, typed: bool = False) -> Warehouse:
+    warehouse, uploads = _warehouse(spark, location), read_input(spark, data_dir, "landing_files")
+    jobs.run_bronze(uploads, warehouse.location("bronze"), typed=typed, may_start_empty=True)
+    return warehouse
+
+
 def _load_through_silver(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
     warehouse = _warehouse(spark, location)
     jobs.run_bronze(read_extract(spark, data_dir), warehouse.location("bronze"))

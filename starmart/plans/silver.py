@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -29,7 +30,9 @@ from starmart.functions.members import brand_and_flavor, region_code, region_key
 from starmart.operators.frames import fill_nulls, run_instant, union_all
 from starmart.operators.ranking import first_per_group
 from starmart.operators.skew import join_lookup
-from starmart.sources.tables import Table
+from starmart.sources.tables import read_together
+
+log = logging.getLogger(__name__)
 
 # The member for sales that came without any region column.
 DEFAULT_REGION = "DEFAULT_REGION"
@@ -43,6 +46,7 @@ DIMENSION_KEYS = {
     "dim_channel": "channel_id",
     "dim_date": DATE,
 }
+_HASHED_DIMENSIONS = ("dim_brand", "dim_distributor", "dim_region", "dim_channel")
 
 
 class Star(NamedTuple):
@@ -58,6 +62,19 @@ class Star(NamedTuple):
     def dimensions(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DIMENSION_KEYS}
 
+    def with_unique_keys(self) -> Star:
+        """The star for joins, in which no sale can count twice: of members that share a key, the smallest stands.
+
+        Keys are short hashes, so two of millions may collide, and a region that is really called ``None`` has
+        the null region's key.
+        """
+
+        def unique(name: str) -> DataFrame:
+            members, key = getattr(self, name), DIMENSION_KEYS[name]
+            return first_per_group(members, [key], members.drop(key).columns)
+
+        return self._replace(**{name: unique(name) for name in _HASHED_DIMENSIONS})
+
 
 def build_star(sales: DataFrame, channels: DataFrame, created_at: datetime | None = None) -> Star:
     """The star for bronze sales and a channel lookup. The sales are not read until a table is used."""
@@ -67,8 +84,8 @@ def build_star(sales: DataFrame, channels: DataFrame, created_at: datetime | Non
 
 
 def read_star(spark: SparkSession, silver: str) -> Star:
-    """The star that is stored at ``silver``."""
-    return Star(*(Table(spark, silver, name).read() for name in Star._fields))
+    """The star of the last run that stored all six tables at ``silver``."""
+    return Star(*read_together(spark, silver, Star._fields))
 
 
 def product_names(sales: DataFrame) -> DataFrame:
@@ -177,26 +194,20 @@ def region_of(sales: DataFrame) -> tuple[Column, Column]:
     return name.alias("region_name"), has_region.alias(HAS_REGION)
 
 
-def unique_regions(regions: DataFrame) -> DataFrame:
-    """One member per key, for joins: a region that is really called ``None`` shares the null region's key."""
-    return first_per_group(regions, ["region_id"], ["region_name", "region_code"])
-
-
-def require_distinct_keys(star: Star) -> None:
-    """Fail if two products, distributors or channels have the same hash: their sales would count twice."""
+def log_key_collisions(star: Star) -> None:
+    """Warn of each dimension in which members share a key, since their sales are then reported as one member's."""
     keys = [
-        members.select(F.lit(name).alias("dimension"), F.col(DIMENSION_KEYS[name]).alias("key"))
-        for name, members in star.dimensions().items()
-        if name in ("dim_brand", "dim_distributor", "dim_channel")
+        getattr(star, name).select(F.lit(name).alias("dimension"), F.col(DIMENSION_KEYS[name]).alias("key"))
+        for name in _HASHED_DIMENSIONS
     ]
-    clash = union_all(keys).groupBy("dimension", "key").count().where(F.col("count") > 1).first()
-    if clash:
-        raise ValueError(f"Members of {clash.dimension} share the key {clash.key}; raise KEY_DIGITS and rerun silver")
+    shared = union_all(keys).groupBy("dimension", "key").count().where(F.col("count") > 1)
+    for dimension, n_keys, example in shared.groupBy("dimension").agg(F.count("*"), F.min("key")).collect():
+        log.warning("%d keys of %s belong to several members, such as %s", n_keys, dimension, example)
 
 
 def flatten(star: Star) -> DataFrame:
     """Every fact row with the attributes of the members it points to."""
     rows = star.fact_sales
-    for name, members in star._replace(dim_region=unique_regions(star.dim_region)).dimensions().items():
+    for name, members in star.with_unique_keys().dimensions().items():
         rows = join_lookup(rows, members, [DIMENSION_KEYS[name]])
     return rows

@@ -15,14 +15,18 @@ from starmart.columns import AMOUNT, TOTAL
 from starmart.functions.dates import month_label, parse_sale_date
 from starmart.operators.frames import union_all
 from starmart.plans.bronze import DateReader
+from starmart.plans.catalog import publish_star, register_tables
 from starmart.plans.gold import CORE_KPIS, Kpi
-from starmart.plans.jobs import run_bronze, run_gold, run_silver
+from starmart.plans.jobs import NoLoadableInput, materialize_sql, run_bronze, run_gold, run_silver
+from starmart.plans.silver import read_star
 from starmart.sources.inputs import Extract
-from starmart.sources.tables import OnStored, Table, log_stored, stored_tables
+from starmart.sources.tables import OnStored, Stored, Table, log_stored, stored_tables
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+# Where the star lies in its outward-facing shape, once that has been published.
+CATALOG = "catalog"
 
 
 class Attempt(NamedTuple):
@@ -51,6 +55,8 @@ class Warehouse:
         *,
         kpis: Mapping[str, Kpi] = CORE_KPIS,
         read_date: DateReader = parse_sale_date,
+        typed: bool = False,
+        may_start_empty: bool = False,
         retries: int = 1,
         on_stored: OnStored = log_stored,
     ) -> list[Attempt]:
@@ -58,20 +64,41 @@ class Warehouse:
 
         A layer replaces all its tables from stored input, so one that stopped halfway is simply run again,
         with nothing to clean up. After ``retries`` more failures the error is raised and later layers keep
-        their old tables.
+        their old tables. A landing area without a loadable bucket raises ``NoLoadableInput`` at once and changes
+        no table. See ``run_bronze`` for ``typed`` and ``may_start_empty``.
         """
         bronze, silver, gold = map(self.location, LAYERS)
         jobs = {
-            "bronze": partial(run_bronze, source, bronze, read_date, on_stored),
+            "bronze": partial(
+                run_bronze, source, bronze, read_date, on_stored, typed=typed, may_start_empty=may_start_empty
+            ),
             "silver": partial(run_silver, self.spark, bronze, silver, on_stored),
             "gold": partial(run_gold, self.spark, silver, gold, kpis, on_stored),
         }
+        if stored_tables(self.spark, self.location(CATALOG)):
+            jobs[CATALOG] = self._store_catalog
         return [attempt for layer, job in jobs.items() for attempt in _run_layer(layer, job, retries)]
 
+    def name_tables(self, database: str) -> None:
+        """Make every table of every layer readable as ``database.table``. The names follow all later runs."""
+        for layer in LAYERS:
+            register_tables(self.spark, self.location(layer), database)
+
+    def publish_catalog(self, database: str) -> None:
+        """Store the star in catalog shape, and name it and the gold tables in ``database``. Refreshes renew both."""
+        self._store_catalog()
+        for layer in (CATALOG, "gold"):
+            register_tables(self.spark, self.location(layer), database)
+
+    def define_table(self, name: str, query: str) -> Stored:
+        """Add a gold table that is defined in SQL over the star, and that every later refresh renews."""
+        return materialize_sql(self.spark, self.location("silver"), self.location("gold"), name, query)
+
     def inventory(self) -> DataFrame:
         """Every stored table with its row count and, if it holds money, its total."""
         tables = [(layer, table) for layer in LAYERS for table in stored_tables(self.spark, self.location(layer))]
-        return union_all([_summary(layer, table) for layer, table in tables])
+        nothing = _summary("", "", self.spark.range(0)).limit(0)
+        return union_all([nothing, *(_summary(layer, table.name, table.read()) for layer, table in tables)])
 
     def core_kpi_rows(self) -> DataFrame:
         """The three core KPI tables as one list of ``table_name``, ``group_name``, ``item`` and total."""
@@ -89,6 +116,9 @@ class Warehouse:
             ]
         )
 
+    def _store_catalog(self) -> None:
+        publish_star(read_star(self.spark, self.location("silver")), self.location(CATALOG))
+
 
 def _run_layer(layer: str, job: Callable[[], object], retries: int) -> list[Attempt]:
     attempts: list[Attempt] = []
@@ -98,18 +128,17 @@ def _run_layer(layer: str, job: Callable[[], object], retries: int) -> list[Atte
         except Exception as error:
             attempts.append(Attempt(layer, error))
             log.error("The %s layer failed on attempt %d of %d: %s", layer, len(attempts), retries + 1, error)
-            if len(attempts) > retries:
+            if len(attempts) > retries or isinstance(error, NoLoadableInput):
                 raise
         else:
             return [*attempts, Attempt(layer, None)]
 
 
-def _summary(layer: str, table: Table) -> DataFrame:
-    rows = table.read()
+def _summary(layer: str, table_name: str, rows: DataFrame) -> DataFrame:
     money = next((F.col(name) for name in (AMOUNT, TOTAL) if name in rows.columns), F.lit(None))
     return rows.agg(
         F.lit(layer).alias("layer"),
-        F.lit(table.name).alias("table_name"),
+        F.lit(table_name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.sum(money.cast("decimal(38,6)")).alias("total_usd"),
     )

@@ -4,9 +4,11 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart import cli
+from starmart.ingest.folders import read_bucket
 from starmart.plans import catalog, jobs, queries, silver
 from starmart.plans.gold import ALL_KPIS
 from starmart.plans.warehouse import Warehouse
@@ -98,10 +100,12 @@ def test_files_become_kpis(warehouse, bucket, way):
 def test_jobs_report_null_rates_row_counts_schemas_and_amounts(warehouse, bucket, caplog):
     with caplog.at_level(logging.INFO, "starmart"):
         cli.main(["refresh", warehouse.root, "--bucket", str(bucket)])
-    assert "sales_raw: 9 rows, 6 columns, nulls: date 11.11%, ce_brand_flvr 11.11%" in caplog.text
-    assert "sales_bronze: 9 rows, 9 columns, nulls: brand_nm 11.11%" in caplog.text
-    assert "channel_raw: 5 rows, 3 columns, nulls: trade_group_desc 20.00%" in caplog.text
-    assert "Stored channel_bronze v1: 4 rows, trade_chnl_desc STRING" in caplog.text
+    assert "sales_raw: 9 rows, 11 columns, nulls: sale_date 11.11%, ce_brand_flvr 11.11%" in caplog.text
+    assert "sales_bronze: 9 rows, 14 columns, nulls: brand_nm 11.11%" in caplog.text
+    assert "channel_raw: 5 rows, 6 columns, nulls: trade_group_desc 20.00%" in caplog.text
+    assert "Stored channel_bronze v1: 4 rows, file_id BIGINT" in caplog.text
+    assert "sales files: invalid_amounts 1" in caplog.text
+    assert "sales files: defaulted_dates 2" in caplog.text
     assert "fact_sales: n_rows 9, min_usd -20.250000, max_usd 1200.500000" in caplog.text
 
 
@@ -118,6 +122,23 @@ def test_custom_sql_and_published_views(spark, warehouse, bucket):
         assert spark.catalog.getTable(f"published.{name}").description == catalog.TABLE_DESCRIPTIONS[name]
         assert all(column.description for column in spark.catalog.listColumns(f"published.{name}"))
 
+    cli.main(["name", warehouse.root, "--database", "layers"])
+    (bucket / "raw" / "sales2.csv").write_bytes(utf16("\n".join(SALES_FILE.splitlines()[:2])))
+    cli.main(["refresh", warehouse.root, "--bucket", str(bucket)])
+    assert_same_rows(spark.table("layers.brands"), [("LEMON", 1200.5)])
+    assert [spark.table(name).count() for name in ("layers.sales_bronze", "published.fact_sales")] == [1, 1]
+
+
+def test_a_delivery_without_a_loadable_bucket_fails_and_changes_no_table(spark, warehouse, bucket):
+    cli.main(["refresh", warehouse.root, "--bucket", str(bucket)])
+    before = rows_of(warehouse.inventory())
+    (bucket / "raw" / "sales2.csv").write_bytes(utf16(SALES_FILE)[:-1])
+    with pytest.raises(jobs.NoLoadableInput):
+        warehouse.refresh(read_bucket(spark, str(bucket)), may_start_empty=True)
+    assert_same_rows(warehouse.inventory(), before)
+    report = jobs.bucket_report(spark, warehouse.location("bronze")).read()
+    assert rows_of(report.select("status", "reason")) == [("failed", "sales_bad_encoding")]
+
 
 def test_lenient_dates_and_the_query_command(spark, warehouse, tmp_path, capsys):
     data_dir = write_inputs(tmp_path, sales_raw=[sale("5 Mar 2024")])
@@ -145,10 +166,31 @@ def test_kpis_come_in_order(spark, awkward_dir):
         assert rows == sorted(rows)
 
 
-def test_a_refresh_leaves_nothing_of_the_run_before(spark, data_dir, tmp_path):
+@pytest.fixture
+def second_dir(data_dir, tmp_path):
+    """The feed and the latest lookup as an extract."""
     sales = run_sql(data_dir, "SELECT DISTINCT * FROM sales_feed").drop_columns("sent_at")
     channels = run_sql(data_dir, "SELECT * FROM channel_versions QUALIFY issued_on = max(issued_on) OVER ()")
-    second_dir = write_inputs(tmp_path, sales_raw=sales.to_pylist(), channel_raw=channels.to_pylist())
+    return write_inputs(tmp_path, sales_raw=sales.to_pylist(), channel_raw=channels.to_pylist())
+
+
+def test_names_show_only_the_latest_run(spark, data_dir, second_dir):
+    expected = """
+        SELECT table_name, member, count(*) AS n_rows, sum(usd)::DOUBLE AS total_usd
+        FROM (
+            SELECT 'sales_bronze' AS table_name, distributor AS member, amount AS usd FROM labelled_sales
+            UNION ALL SELECT 'fact_sales', md5(distributor)[:12], amount FROM labelled_sales
+            UNION ALL SELECT 'sales_by_brand_month', brand_name, round(sum(amount), 2)::DECIMAL(38, 6)
+                FROM labelled_sales GROUP BY brand_name, year, month
+            UNION ALL SELECT 'sales_by_trade_group', trade_group, sum(amount)
+                FROM labelled_sales WHERE listed GROUP BY trade_group
+        )
+        GROUP BY ALL
+    """
+    assert_matches_sql(queries.refresh_named_tables(spark, data_dir), second_dir, expected)
+
+
+def test_a_refresh_leaves_nothing_of_the_run_before(spark, data_dir, second_dir):
     layers = {
         "bronze": ["sales_bronze", "channel_bronze"],
         "silver": silver.Star._fields,
@@ -179,6 +221,23 @@ def test_a_stopped_layer_is_reported_and_run_again(spark, warehouse, awkward_dir
     assert_matches_sql(warehouse.core_kpi_rows(), awkward_dir, "SELECT * FROM core_kpi_rows")
 
 
+@pytest.mark.parametrize("broken", ["dim_region", "fact_sales"])
+def test_gold_after_a_stop_in_silver_uses_the_last_complete_star(spark, warehouse, tmp_path, monkeypatch, broken):
+    warehouse.name_tables(f"stopped_at_{broken}")
+    warehouse.refresh(read_extract(spark, write_inputs(tmp_path / "old", sales_raw=[sale()])))
+    build = getattr(silver, broken)
+    monkeypatch.setattr(silver, broken, lambda *inputs: build(*inputs).where(F.raise_error("made-up stop").isNull()))
+    newer = write_inputs(tmp_path / "new", sales_raw=[sale(code="201", name="GRAPE", distributor="SOUTH")])
+    with pytest.raises(PySparkException, match="made-up stop"):
+        warehouse.refresh(read_extract(spark, newer), retries=0)
+
+    assert warehouse.read("silver", "dim_brand").first().brand == "GRAPE"
+    assert spark.table(f"stopped_at_{broken}.dim_brand").first().brand == "LEMON"
+    assert Table(spark, warehouse.location("silver"), "dim_brand").superseded_folders() == []
+    jobs.run_gold(spark, warehouse.location("silver"), warehouse.location("gold"))
+    assert_same_rows(warehouse.read("gold", "lowest_brand_by_region"), [("NORTH", "LEMON", 10.0)])
+
+
 def test_a_layer_that_keeps_failing_stops_the_later_ones(spark, warehouse, awkward_dir):
     sales, channels = read_extract(spark, awkward_dir)
     with pytest.raises(ValueError, match="no date column"):
@@ -206,13 +265,17 @@ def test_regions_that_share_a_key_do_not_multiply_sales(spark, tmp_path):
     data_dir = write_inputs(tmp_path, sales_raw=[sale(btlr_org_lvl_a_desc=zone) for zone in (None, "None")])
     assert queries.dim_region(spark, data_dir).count() == 2
     assert queries.run_silver(spark, data_dir).count() == 2
+    assert rows_of(queries.run_custom_kpi(spark, data_dir)) == [(None, "Tuesday", 2, 20.0)]
 
 
-def test_gold_refuses_products_whose_keys_collide(spark, tmp_path):
+def test_products_whose_keys_collide_keep_their_total_and_are_reported(spark, tmp_path, caplog):
     data_dir = write_inputs(tmp_path, sales_raw=[sale(code="792106"), sale(code="14125795")])
-    with pytest.raises(ValueError, match="dim_brand share the key"):
-        queries.run_gold(spark, data_dir)
-    assert_same_rows(queries.sales_by_brand_month(spark, data_dir), [("LEMON", 2024, 1, 20.0)])
+    assert queries.dim_brand(spark, data_dir).count() == 2
+    assert rows_of(queries.run_silver(spark, data_dir).select("usd_volume")) == [(10.0,), (10.0,)]
+    assert rows_of(queries.run_gold(spark, data_dir).select("total_sales_usd")) == [(20.0,), (20.0,)]
+    assert queries.catalog_star(spark, data_dir, str(tmp_path / "catalog")).count() == 2
+    assert Table(spark, str(tmp_path / "catalog"), "dim_brand").read().count() == 1
+    assert caplog.text.count("1 keys of dim_brand belong to several members, such as 1db4aacf2367") == 3
 
 
 def test_catalog_star(spark, data_dir, tmp_path):
