@@ -2,7 +2,8 @@
 
 The feed delivers at least once and up to weeks late, and no sale may be lost, so these jobs set no watermark:
 the ids of all lines stay in state, spread evenly by id. Aggregates are combined within each task before they
-reach their state, and sinks store whole new values rather than increments, so a replayed batch is harmless.
+reach their state, and sinks store whole new values rather than increments, so a replayed batch is harmless. A batch
+writes only the rows that it changes, and shuffles nothing of what is stored.
 """
 
 from __future__ import annotations
@@ -16,23 +17,19 @@ from starmart.columns import CHANNEL, CODE, DATE, DISTRIBUTOR, N_SALES, SALES_CO
 from starmart.functions.amounts import to_cents
 from starmart.functions.dates import month_id, utc_day, utc_hour
 from starmart.operators.frames import any_value
+from starmart.operators.skew import join_lookup
 from starmart.plans import silver
 from starmart.plans.bronze import BAD_AMOUNT, BAD_DATE, fill_keys, parse_sales, read_values
 from starmart.plans.gold import best_sellers
 from starmart.plans.mart import Dimension, count_and_total, summed_totals
 from starmart.sources.inputs import FEED_ENVELOPE, delivered_once
 from starmart.sources.scratch import stage
-from starmart.sources.tables import Table, clustered, in_partitions_of
+from starmart.sources.tables import Table, log_stored
 from starmart.streaming.job import StreamJob, cached
 
 # A sale is reported late if it is sent more than this many days after its date.
 LATE_AFTER_DAYS = 7
 
-# Tables without a time axis are hashed into this many partitions, of which a batch rewrites those it touches.
-HASH_PARTITIONS = 16
-
-_PARTITION = "part"
-
 
 def fact_job(feed: DataFrame, listed: DataFrame, location: str) -> StreamJob:
     """Append each line once to a sales fact that is partitioned by the month of sending."""
@@ -51,13 +48,16 @@ def brand_month_job(feed: DataFrame, products: Dimension, location: str) -> Stre
     products = products.staged()
     keys = [CODE, F.year(DATE).alias("year"), F.month(DATE).alias("month")]
     totals = _sales(feed).groupBy(*keys).agg(*count_and_total())
+    detail, summary = (Table(feed.sparkSession, location, name) for name in ("product_months", "sales_by_brand_month"))
+    month, brand_month = ["year", "month"], ["brand_name", "year", "month"]
 
-    def brand_months(product_months: DataFrame) -> DataFrame:
-        brands = products.describe(product_months).groupBy("brand_name", "year", "month", _PARTITION)
-        return brands.agg(*summed_totals()).withColumn(TOTAL, to_cents(TOTAL))
+    def store(changed: DataFrame) -> None:
+        _upsert(detail, changed, [CODE, *month])
+        parts = products.describe(_sharing_a_key(detail.read(), changed, month))
+        brands = parts.groupBy(*brand_month).agg(*summed_totals()).withColumn(TOTAL, to_cents(TOTAL))
+        _upsert(summary, brands.join(products.describe(changed), brand_month, "left_semi"), brand_month)
 
-    month = month_id(F.make_date("year", "month", F.lit(1)))
-    return _summary_job(totals, [CODE, "year", "month"], month, brand_months, location, "sales_by_brand_month")
+    return _update_job(totals, store, summary)
 
 
 def top_channels_job(feed: DataFrame, listed: DataFrame, location: str) -> StreamJob:
@@ -68,12 +68,15 @@ def top_channels_job(feed: DataFrame, listed: DataFrame, location: str) -> Strea
     keys = [F.col(DISTRIBUTOR).alias("region"), F.col(CHANNEL).alias("trade_group")]
     sales = silver.with_channel_id(_sales(feed), listed).where(F.isnotnull("channel_id"))
     totals = sales.groupBy(*keys).agg(*count_and_total())
+    detail, ranking = (Table(feed.sparkSession, location, name) for name in ("channel_totals", "top_channels"))
 
-    def ranking(channel_totals: DataFrame) -> DataFrame:
-        best = best_sellers(channel_totals, "region", "trade_group")
-        return best.select("region", "trade_group", "position", TOTAL, _PARTITION)
+    def store(changed: DataFrame) -> None:
+        _upsert(detail, changed, ["region", "trade_group"])
+        best = best_sellers(_sharing_a_key(detail.read(), changed, ["region"]), "region", "trade_group")
+        # A distributor's channels never become fewer, so every position that was filled is written again.
+        _upsert(ranking, best.select("region", "trade_group", "position", TOTAL), ["region", "position"])
 
-    return _summary_job(totals, ["region", "trade_group"], _hashed("region"), ranking, location, "top_channels")
+    return _update_job(totals, store, ranking)
 
 
 def feed_quality_job(feed: DataFrame, listed: DataFrame, location: str) -> StreamJob:
@@ -96,9 +99,9 @@ def feed_quality_job(feed: DataFrame, listed: DataFrame, location: str) -> Strea
     table = Table(feed.sparkSession, location, "feed_quality")
 
     def store(changed: DataFrame) -> None:
-        table.upsert(changed, ["hour_start"], _PARTITION)
+        _upsert(table, changed, ["hour_start"])
 
-    return _update_job(hours, month_id(utc_day(F.col("hour_start"))), store, table)
+    return _update_job(hours, store, table)
 
 
 def new_listings_job(feed: DataFrame, history: DataFrame, location: str) -> StreamJob:
@@ -117,48 +120,31 @@ def new_listings_job(feed: DataFrame, history: DataFrame, location: str) -> Stre
     table = Table(feed.sparkSession, location, "new_listings")
 
     def store(changed: DataFrame) -> None:
-        table.upsert(changed.join(established, keys, "left_anti"), keys, _PARTITION)
+        _upsert(table, changed.join(_sharing_a_key(established, changed, keys), keys, "left_anti"), keys)
 
-    return _update_job(listings, _hashed(*keys), store, table)
+    return _update_job(listings, store, table)
 
 
 def _sales(feed: DataFrame) -> DataFrame:
     return parse_sales(delivered_once(feed), FEED_ENVELOPE)
 
 
-def _hashed(*keys: str) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(HASH_PARTITIONS))
+def _sharing_a_key(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a batch concerns. The batch is the side that travels, unless it is large."""
+    return join_lookup(stored, changed.select(*keys).distinct(), keys, "left_semi")
 
 
-def _summary_job(
-    totals: DataFrame,
-    keys: Sequence[str],
-    partition: Column,
-    summarise: Callable[[DataFrame], DataFrame],
-    location: str,
-    name: str,
-) -> StreamJob:
-    """Upsert changed ``totals`` into a table, and summarise their partitions anew into the table ``name``."""
-    detail, summary = (Table(totals.sparkSession, location, table) for table in (f"{name}_detail", name))
-
-    def store(changed: DataFrame) -> None:
-        detail.upsert(changed, keys, _PARTITION)
-        detail.compact(_PARTITION)
-        renewed = summarise(in_partitions_of(detail.read(), changed, _PARTITION))
-        summary.replace_partitions(clustered(renewed, _PARTITION), _PARTITION)
-
-    return _update_job(totals, partition, store, summary)
+def _upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    log_stored(table.upsert(rows, keys))
+    table.compact()
 
 
-def _update_job(
-    aggregate: DataFrame, partition: Column, store: Callable[[DataFrame], None], result: Table
-) -> StreamJob:
-    """Hand the rows of ``aggregate`` that each batch changes to ``store``, marked with their partition."""
+def _update_job(aggregate: DataFrame, store: Callable[[DataFrame], None], result: Table) -> StreamJob:
+    """Hand the rows of ``aggregate`` that each batch changes to ``store``."""
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch) as changed:
             store(changed)
-        result.compact(_PARTITION)
 
-    writer = aggregate.withColumn(_PARTITION, partition).writeStream.outputMode("update").foreachBatch(store_batch)
-    return StreamJob(result.spark, result.location, writer, lambda: result.read().drop(_PARTITION))
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(store_batch)
+    return StreamJob(result.spark, result.location, writer, result.read)

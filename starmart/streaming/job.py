@@ -48,6 +48,8 @@ class StreamJob:
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch once, however often the block reads it. Lost parts are simply recomputed."""
     try:
-        yield batch.persist()
+        # Counting fills the cache, which tells the planner the batch's true size.
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()

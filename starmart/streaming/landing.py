@@ -5,42 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.columns import N_SALES, SALE_DATE, TOTAL
+from starmart.columns import N_SALES, TOTAL
 from starmart.ingest.records import read_blocks, sales_records
 from starmart.ingest.routing import SALES_FILE
-from starmart.plans.bronze import BAD_DATE, fill_keys, read_values, stamp
+from starmart.plans.bronze import BAD_DATE, clean_sales_records, read_values
 from starmart.plans.mart import count_and_total
-from starmart.sources.tables import Table, log_stored
+from starmart.sources.batch_log import BatchLog
 from starmart.streaming.job import StreamJob, cached
 
-_BATCH = "batch_id"
-
 
 def landing_job(uploads: DataFrame, location: str) -> StreamJob:
     """Append each readable sales file to ``sales_bronze``, and enter every sales file in ``file_ledger``.
 
-    Each batch owns one partition of both tables. After a stop, Spark replays the unfinished batch with the
-    same files and it replaces its own partitions, so no row is lost or doubled.
+    The sales have the columns that the bronze job stores. After a stop, Spark replays the unfinished batch with
+    the same files, and a table that has committed it already skips it, so no row is lost or doubled.
     """
     spark = uploads.sparkSession
-    bronze, ledger = Table(spark, location, "sales_bronze"), Table(spark, location, "file_ledger")
+    bronze, ledger = (BatchLog(spark, f"{location}/{name}") for name in ("sales_bronze", "file_ledger"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as blocks:
-            sales = stamp(read_values(fill_keys(sales_records(blocks))).drop(SALE_DATE), "sales_raw")
-            stored = bronze.replace_partitions(sales.withColumn(_BATCH, F.lit(batch_id)), _BATCH)
-            log_stored(stored)
-            entries = _ledger_entries(blocks, spark.read.schema(stored.schema).parquet(stored.path))
-            log_stored(ledger.replace_partitions(entries.withColumn(_BATCH, F.lit(batch_id)), _BATCH))
+        with cached(read_blocks(batch, SALES_FILE)) as blocks:
+            bronze.append(clean_sales_records(sales_records(blocks)), batch_id)
+            ledger.append(_ledger_entries(blocks), batch_id)
 
-    writer = read_blocks(uploads, SALES_FILE).writeStream.foreachBatch(load)
-    return StreamJob(spark, location, writer, lambda: ledger.read().drop(_BATCH))
+    return StreamJob(spark, location, uploads.writeStream.foreachBatch(load), ledger.read)
 
 
-def _ledger_entries(blocks: DataFrame, stored_sales: DataFrame) -> DataFrame:
-    """Each sales file's status, with figures taken from the rows that were really stored for it."""
+def _ledger_entries(blocks: DataFrame) -> DataFrame:
+    """Each sales file's status and figures."""
     status = F.when(F.isnull("problem"), "loaded").otherwise("rejected")
     files = blocks.select("file_id", status.alias("status")).distinct()
-    figures = stored_sales.groupBy("file_id").agg(*count_and_total(), F.count_if(BAD_DATE).alias("n_defaulted_dates"))
+    sales = read_values(sales_records(blocks))
+    figures = sales.groupBy("file_id").agg(*count_and_total(), F.count_if(BAD_DATE).alias("n_defaulted_dates"))
     zero_filled = (F.zeroifnull(name).alias(name) for name in (N_SALES, "n_defaulted_dates", TOTAL))
     return files.join(figures, "file_id", "left").select("file_id", "status", *zero_filled)

@@ -1,13 +1,16 @@
 """Streams whose input comes in pieces and out of order, and that die in the middle of a batch."""
 
+import logging
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starmart.ingest.folders import read_landing_area
-from starmart.plans.queries import dim_channel
+from starmart.plans.queries import dim_channel, run_bronze
+from starmart.sources.batch_log import BatchLog
 from starmart.sources.inputs import stream_input
 from starmart.sources.tables import Table
 from starmart.streaming import feed, landing, queries
@@ -36,10 +39,11 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
         query(spark, data_dir, location)
 
         write_inputs(tmp_path / "in", **{streamed: rows[1::3]})
-        replace_partitions = Table.replace_partitions
+        sink, method = (BatchLog, "append") if streamed == "landing_files" else (Table, "upsert")
+        write = getattr(sink, method)
 
         def write_and_die(*arguments):
-            replace_partitions(*arguments)
+            write(*arguments)
             raise RuntimeError("made-up crash")
 
         if name == "stream_fact_sales":
@@ -49,7 +53,7 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
                 record.unlink()
         else:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-                patch.setattr(Table, "replace_partitions", write_and_die)
+                patch.setattr(sink, method, write_and_die)
                 query(spark, data_dir, location)
 
         write_inputs(tmp_path / "in", **{streamed: rows[2::3]})
@@ -88,8 +92,24 @@ def test_the_landing_job_resumes(spark, run_in_pieces, tmp_path):
     ledger, data_dir, location = run_in_pieces("stream_landing_files", "landing_files")
     expected = expected_ledger(data_dir, tmp_path / "expected")
     assert_same_rows(ledger, expected)
-    stored = Table(spark, location, "sales_bronze").read().groupBy("file_id").count()
-    assert_same_rows(stored, [(file_id, n_sales) for file_id, _, n_sales, *_ in expected if n_sales])
+    stored = spark.read.parquet(f"{location}/sales_bronze").drop("batch_id")
+    assert_same_rows(stored.groupBy("file_id").count(), [(file_id, n) for file_id, _, n, *_ in expected if n])
+    run_bronze(spark, data_dir, str(tmp_path / "batch"))
+    assert stored.dtypes == Table(spark, str(tmp_path / "batch/bronze"), "sales_bronze").read().dtypes
+
+
+@pytest.mark.parametrize("name", ["stream_new_listings", "stream_top_three_channels", "stream_brand_month"])
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tmp_path, caplog, name):
+    def line(n, line_id):
+        return sale(f"1/2/{1900 + n}", code=str(n), distributor=f"D{n}", line_id=line_id, sent_at=NEW_YEAR)
+
+    history = [line(n, n) for n in range(300)]
+    data_dir = write_inputs(tmp_path, sales_feed=history, channel_raw=lookup(("SHOP", "G", "T")))
+    getattr(queries, name)(spark, data_dir, str(tmp_path / "out"))
+    write_inputs(tmp_path, sales_feed=[line(7, 300), line(8, 301)])
+    with caplog.at_level(logging.INFO, "starmart"):
+        assert getattr(queries, name)(spark, data_dir, str(tmp_path / "out")).count() == 300
+    assert set(re.findall(r"v2: (\d+) rows", caplog.text)) == {"2"}
 
 
 def test_files_in_a_landing_folder_load_once_however_old_they_look(spark, tmp_path):
