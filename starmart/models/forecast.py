@@ -1,20 +1,21 @@
 """A three-month sales forecast for every brand, fitted in closed form by one aggregation.
 
-A brand's sales are its number of lines times its typical amount per line; unlike totals, neither is thrown
-off by a slipped decimal point. The number of lines is a level, weighted towards recent months, times the
-market's growth, times a yearly wave of the brand's own.
+A brand's sales are its number of distinct lines times its median amount per line. Unlike totals, neither is thrown
+off by a slipped decimal point or a flood of resent lines, while a true peak counts in full. The number of lines is
+a level, weighted towards recent months, times the market's growth, times a season of the brand's own. The season
+of a small brand is a smooth yearly wave, and the more lines a brand has, the more it follows each month's history.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import statistics
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.columns import N_SALES, TOTAL
+from starmart.columns import AMOUNT, CHANNEL, DATE, DISTRIBUTOR, N_SALES, TOTAL
 from starmart.functions.amounts import ratio, sum_if
 from starmart.functions.dates import month_index
 from starmart.plans.mart import SalesMart
@@ -25,16 +26,11 @@ HORIZON = 3
 # Each month counts this much of the one after it towards a brand's level.
 LEVEL_DECAY = 0.6
 
-# The wave is damped as if a brand had this many more lines spread evenly, and never reaches zero.
+# The wave is damped as if a brand had this many more lines spread evenly.
 FLAT_LINES = 20
-MAX_AMPLITUDE = 0.9
 
-# A month counts as at most this many times a brand's upper-quartile month, so a flood of resent lines is
-# not mistaken for a season or for growth.
-SPIKE_FACTOR = 2.0
-
-# The market is not believed to more than double or halve within a year.
-MAX_YEARLY_GROWTH = 2.0
+# The season is smoothed as if each calendar month had about this many more lines that follow the wave.
+WAVE_LINES = 100
 
 _MONTH_ANGLE = math.tau / 12
 
@@ -46,13 +42,12 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
     """
     start = F.lit(first_month)
     offset = month_index(F.col("year"), F.col("month")) - month_index(F.year(start), F.month(start))
-    months = stage(mart.totals("brand_name", "year", "month").withColumn("offset", offset).drop("year", "month"))
-    ceiling = SPIKE_FACTOR * F.percentile(N_SALES, 0.75).over(Window.partitionBy("brand_name"))
+    distinct_lines = F.count_distinct(F.xxhash64(DISTRIBUTOR, CHANNEL, DATE, AMOUNT))
+    totals = mart.totals("brand_name", "year", "month", lines=distinct_lines)
+    months = stage(totals.withColumn("offset", offset).drop("year", "month"))
     training = months.where(F.col("offset").between(-n_training_months, -1))
-    training = training.withColumn("lines", F.least(N_SALES, ceiling))
-    growth = _monthly_growth(training) if n_training_months >= 24 else 1.0
+    growth = _monthly_growth(training)
 
-    wave = 1 + F.col("cos") * F.cos(_angle()) + F.col("sin") * F.sin(_angle())
     month = F.add_months(start, F.col("offset"))
     return (
         _fit_brands(training, n_training_months, growth)
@@ -62,22 +57,21 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
             "brand_name",
             F.year(month).alias("year"),
             F.month(month).alias("month"),
-            (F.col("level") * F.pow(growth, "offset") * wave * F.col("line_usd")).alias("forecast_usd"),
+            (F.col("level") * _shape(F.col("offset"), growth) * F.col("line_usd")).alias("forecast_usd"),
             F.zeroifnull(TOTAL).alias("actual_usd"),
         )
     )
 
 
 def _monthly_growth(training: DataFrame) -> float:
-    """The factor by which all lines grow per month, from the last twelve months against the twelve before."""
-    years = (F.col("offset").between(-12, -1), F.col("offset").between(-24, -13))
-    latest, earlier = training.agg(*(sum_if(year, "lines") for year in years)).first()
-    yearly = latest / earlier if earlier else 1.0
-    return min(max(yearly, 1 / MAX_YEARLY_GROWTH), MAX_YEARLY_GROWTH) ** (1 / 12)
+    """The factor by which all lines grow per month, from the median month's growth on the year before."""
+    lines = dict(training.groupBy("offset").sum("lines").collect())
+    yearly = [lines[offset] / lines[offset - 12] for offset in lines if offset - 12 in lines]
+    return statistics.median(yearly or [1.0]) ** (1 / 12)
 
 
 def _fit_brands(training: DataFrame, n_months: int, growth: float) -> DataFrame:
-    """Each brand's ``level``, the ``cos`` and ``sin`` parts of its wave, and its ``line_usd``.
+    """Each brand's ``level``, its ``line_usd``, and what ``_shape`` needs: its wave and its lines ``by_month``.
 
     Months without sales add nothing to any of the sums, so they need no rows.
     """
@@ -87,18 +81,21 @@ def _fit_brands(training: DataFrame, n_months: int, growth: float) -> DataFrame:
     brands = training.groupBy("brand_name").agg(
         (2 * F.sum(steady_lines * F.cos(_angle())) / (F.sum(steady_lines) + FLAT_LINES)).alias("cos"),
         (2 * F.sum(steady_lines * F.sin(_angle())) / (F.sum(steady_lines) + FLAT_LINES)).alias("sin"),
+        F.array(*(F.sum(steady_lines * (F.pmod("offset", 12) == n).cast("int")) for n in range(12))).alias("by_month"),
         F.sum(F.col("lines") * F.pow(LEVEL_DECAY, -F.col("offset"))).alias("recent_lines"),
         F.median(ratio(F.col(TOTAL), F.col(N_SALES))).alias("line_usd"),
     )
+    # The level is the recent lines over those that growth and season alone would give at a level of 1.
+    past = F.sequence(F.lit(-n_months), F.lit(-1))
+    expected = F.aggregate(past, F.lit(0.0), lambda total, t: total + F.pow(LEVEL_DECAY, -t) * _shape(t, growth))
+    return brands.withColumn("level", F.col("recent_lines") / expected)
 
-    def recent_sum(shape: Callable[[float], float]) -> float:
-        return sum(LEVEL_DECAY**-t * growth**t * shape(t * _MONTH_ANGLE) for t in range(-n_months, 0))
 
-    excess = F.greatest(F.hypot("cos", "sin") / MAX_AMPLITUDE, F.lit(1.0))
-    bounded = brands.withColumns({"cos": F.col("cos") / excess, "sin": F.col("sin") / excess})
-    # The level is the recent lines over those that growth and wave alone would give at a level of 1.
-    expected = recent_sum(lambda _: 1) + F.col("cos") * recent_sum(math.cos) + F.col("sin") * recent_sum(math.sin)
-    return bounded.withColumn("level", F.col("recent_lines") / expected)
+def _shape(offset: Column, growth: float) -> Column:
+    """Growth times the season. The wave is an exponential, and so stays positive however strong it is."""
+    angle = offset * _MONTH_ANGLE
+    wave = F.exp(F.col("cos") * F.cos(angle) + F.col("sin") * F.sin(angle))
+    return F.pow(growth, offset) * (F.col("by_month")[F.pmod(offset, 12)] + WAVE_LINES * wave)
 
 
 def _angle() -> Column:

@@ -1,26 +1,20 @@
-"""Brands for a distributor to add, taken from the distributors most like it."""
+"""Brands for a distributor to add, taken from the distributors that serve the same market."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.columns import N_SALES, UNKNOWN
+from starmart.columns import AREA, N_SALES, UNKNOWN
 from starmart.operators.frames import union_all
-from starmart.operators.ranking import number_rows, top_per_group
+from starmart.operators.ranking import first_per_group, number_rows, top_per_group
+from starmart.operators.skew import join_lookup
 from starmart.plans.mart import SalesMart
 from starmart.sources.scratch import stage
 
 N_RECOMMENDATIONS = 5
-N_PEERS = 10
-
-# With fewer sales than this, a distributor has not yet shown its range.
-ESTABLISHED_SALES = 20
-
-# In each brand's shuffled list of sellers, a distributor meets this many others on either side.
-REACH = 4
 
 _LISTING = ["distributor", "brand_name"]
 
@@ -28,50 +22,32 @@ _LISTING = ["distributor", "brand_name"]
 def recommend_brands(mart: SalesMart, cutoff: date, n: int = N_RECOMMENDATIONS) -> DataFrame:
     """For each distributor with a sale before ``cutoff``, ``n`` brands that others sold by then and it did not.
 
-    Brands are scored by the votes of the closest peers that sell them. A newcomer is offered what they sell
-    most. An established distributor has passed over the famous brands on purpose, so it is offered what sets
-    its peers apart. Widely sold brands fill any places left.
-    """
-    early = mart.dated().where(F.col("day") < cutoff).totals(*_LISTING).select(*_LISTING, N_SALES)
-    sold = stage(early.where((F.col("distributor") != UNKNOWN) & (F.col("brand_name") != UNKNOWN)))
-    sizes = sold.groupBy("distributor").agg(F.count("*").alias("n_brands"), F.sum(N_SALES).alias("n_all_sales"))
-    sellers = sold.groupBy("brand_name").agg(F.count("*").alias("n_sellers"))
-    brands = number_rows(sellers, [F.desc("n_sellers"), "brand_name"]).withColumnRenamed("position", "popularity")
-
-    ranges = sold.join(sizes, "distributor").select(
-        F.col("distributor").alias("peer"), "brand_name", (F.col(N_SALES) / F.col("n_all_sales")).alias("share")
-    )
-    # Among the first m + n brands by popularity are n that a distributor with m brands lacks, if any are.
-    places = F.explode(F.sequence(F.lit(1), F.col("n_brands") + n)).alias("popularity")
-    fillers = sizes.select("distributor", places).join(brands, "popularity").select(*_LISTING)
-    candidates = (
-        union_all([_peers(sold).join(ranges, "peer"), fillers])
-        .groupBy(*_LISTING)
-        .agg(F.sum("closeness").alias("votes"), F.sum(F.col("closeness") * F.sqrt("share")).alias("demand"))
-        .join(sold, _LISTING, "left_anti")
-        .join(brands, "brand_name")
-        .join(sizes, "distributor")
-    )
-    is_newcomer = F.col("n_all_sales") < ESTABLISHED_SALES
-    score = F.when(is_newcomer, F.col("demand")).otherwise(F.col("votes") / F.sqrt("n_sellers"))
-    best = top_per_group(candidates, ["distributor"], [score.desc_nulls_last(), "popularity"], n)
-    return best.select("distributor", "position", "brand_name")
-
+    A distributor's peers are all those whose main area is the same. Every listing is one vote in its seller's
+    area, and a brand scores its votes there over the root of its sellers everywhere, which favours what sets the
+    area apart over what is merely famous. Ties, as among brands without a vote, go to the more widely sold.
 
-def _peers(sold: DataFrame) -> DataFrame:
-    """Each distributor's closest peers, with a ``closeness`` that grows with the brands they share.
-
-    Sellers of a brand meet only their neighbours in a shuffled list, so the work is linear in the listings.
-    The sellers of a niche brand all meet and those of a brand that everyone sells rarely do, which is just
-    the weight that a shared brand deserves.
+    Peers share one ranking, so sellers are never paired and the work is linear in the listings.
     """
-    sellers = Window.partitionBy("brand_name").orderBy(F.xxhash64(*_LISTING))
-    meetings = (
-        sold.withColumn("nearby", F.collect_list("distributor").over(sellers.rowsBetween(-REACH, REACH)))
-        .select("distributor", F.explode("nearby").alias("peer"))
-        .where(F.col("peer") != F.col("distributor"))
-        .groupBy("distributor", "peer")
-        .agg(F.pow(F.count("*"), 2).alias("closeness"))
+    early = mart.dated().where(F.col("day") < cutoff).totals(*_LISTING, AREA)
+    sales = stage(early.where((F.col("distributor") != UNKNOWN) & (F.col("brand_name") != UNKNOWN)))
+    by_area = sales.groupBy("distributor", AREA).agg(F.sum(N_SALES).alias(N_SALES))
+    homes = first_per_group(by_area, ["distributor"], [F.isnull(AREA), F.desc(N_SALES), AREA]).drop(N_SALES)
+    listings = stage(join_lookup(sales.select(*_LISTING).distinct(), homes, ["distributor"]))
+
+    sellers = listings.groupBy("brand_name").agg(F.count("*").alias("n_sellers"))
+    votes = listings.groupBy(AREA, "brand_name").count().join(sellers, "brand_name")
+    order = [F.desc_nulls_last("score"), F.desc("n_sellers"), "brand_name"]
+    local = stage(number_rows(votes.withColumn("score", F.col("count") / F.sqrt("n_sellers")), [AREA, *order]))
+    general = number_rows(sellers, order[1:])
+
+    # Among the first m + n brands of a ranking are the n best that a distributor with m brands lacks.
+    sizes = listings.groupBy("distributor", AREA).agg(F.count("*").alias("n_brands"))
+    starts = local.groupBy(AREA).agg(F.min("position").alias("start"))
+    places = join_lookup(sizes, starts, [AREA]).select(
+        "distributor", "start", F.explode(F.sequence(F.lit(1), F.col("n_brands") + n)).alias("position")
     )
-    closest_first = [F.desc("closeness"), F.xxhash64("distributor", "peer")]
-    return top_per_group(meetings, ["distributor"], closest_first, N_PEERS).drop("position")
+    local_places = places.withColumn("position", F.col("start") + F.col("position") - 1)
+    offers = union_all([local_places.join(local, "position"), places.join(general, "position")])
+    candidates = offers.groupBy(*_LISTING).agg(*(F.max(name).alias(name) for name in ("score", "n_sellers")))
+    best = top_per_group(candidates.join(listings, _LISTING, "left_anti"), ["distributor"], order, n)
+    return best.select("distributor", "position", "brand_name")

@@ -43,6 +43,16 @@ def test_forecasts_beat_the_mean_even_after_a_flood_of_resent_lines(spark, sampl
     assert sum(abs(row.actual_usd - row.forecast_usd) for row in forecasts) <= 0.9 * baseline
 
 
+def test_a_true_peak_season_is_forecast_in_full(spark, tmp_path):
+    months = [(year, month) for year in (2022, 2023, 2024) for month in range(1, 13)]
+    n_lines = {10: 2000, 11: 3000, 12: 2000}
+    sales = [
+        sale(f"{month}/5/{year}", distributor=f"D{n}") for year, month in months for n in range(n_lines.get(month, 250))
+    ]
+    forecasts = queries.forecast_brand_month(spark, write_inputs(tmp_path, sales_raw=sales)).collect()
+    assert [row.forecast_usd for row in forecasts] == pytest.approx([row.actual_usd for row in forecasts], rel=0.2)
+
+
 def segment_fit(spark, data_dir):
     """Check that the segments are a k-means solution, and return their share of the profiles' variance."""
     counts = run_sql(data_dir, "SELECT distributor, trade_group FROM labelled_sales WHERE listed").to_pandas()
@@ -132,6 +142,13 @@ def test_every_distributor_gets_five_new_brands_if_there_are_any(spark, data_dir
         assert len({row[2] for row in offered} & candidates) == len(offered)
 
 
+def test_every_listing_counts_towards_a_recommendation(spark, tmp_path):
+    sellers = {"COLA": range(200), "LIME": range(1, 101), "PLUM": range(101, 200), "KIWI": range(50, 151)}
+    sales = [sale("1/2/2023", brand, brand, f"D{n}") for brand, numbers in sellers.items() for n in numbers]
+    offers = queries.recommend_brands(spark, write_inputs(tmp_path, sales_raw=sales)).where("distributor = 'D0'")
+    assert_same_rows(offers, [("D0", 1, "KIWI"), ("D0", 2, "LIME"), ("D0", 3, "PLUM")])
+
+
 def test_recommendations_beat_the_best_known_brands(spark, sample_dir):
     sold, later = portfolios(sample_dir, "year < 2024"), portfolios(sample_dir, "year >= 2024")
     sellers = Counter(brand for brands in sold.values() for brand in brands)
