@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
@@ -32,8 +32,9 @@ def frequent_pairs(
     """
     contents = contents.select(*basket, F.col(item).alias("item"))
     frequent = stage(contents.groupBy("item").count().where(F.col("count") >= min_shared))
-    size = F.count("*").over(Window.partitionBy(*basket))
-    entries = stage(join_lookup(contents, frequent, ["item"], "left_semi").withColumn("size", size))
+    kept = join_lookup(contents, frequent, ["item"], "left_semi", size="count")
+    sizes = stage(kept.groupBy(*basket).agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    entries = stage(join_lookup(kept, sizes, basket, "inner", size="size"))
 
     in_large = entries.where(F.col("size") > large_basket)
     if in_large.isEmpty():
@@ -48,7 +49,7 @@ def frequent_pairs(
 
 def _meetings(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
     """How often each two items take part in the same basket. Large baskets are split between tasks."""
-    left, right = (entries.where(F.col("size") > 1).withColumnRenamed("item", name) for name in _PAIR)
+    left, right = (entries.withColumnRenamed("item", name) for name in _PAIR)
     met = tiled_join(left, right, basket, size="size", salt="item_b").where(F.col("item_a") < F.col("item_b"))
     return met.groupBy(*_PAIR).agg(F.count("*").alias("n_both"))
 

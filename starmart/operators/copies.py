@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import spread
-from starmart.sources.scratch import stage
 
 COPIES_PER_SLICE = 10_000
 
@@ -17,7 +16,8 @@ def number_copies(rows: DataFrame, slice_size: int = COPIES_PER_SLICE) -> DataFr
     Copies are counted before the shuffle and written out again after it, so no task receives a whole set.
     Sets of more than ``slice_size`` copies are written out in slices by many tasks.
     """
-    counted = stage(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
+    # Both branches below read the same shuffle, which Spark therefore runs once.
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     copies, first = F.col("_copies"), F.col("_first")
     one = F.lit(1).cast("long")
     small_sets = counted.where(copies <= slice_size).withColumn("_first", one)

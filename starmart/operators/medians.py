@@ -13,9 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from starmart.operators.frames import join_null_safe, union_all
 from starmart.operators.skew import join_lookup
-from starmart.sources.scratch import stage
+from starmart.sources.scratch import Passes, stage
 
-# The most values of one group that a task sorts, and the number of slots in a larger group's histogram.
+# The most distinct values of one group that a task sorts, and the number of slots in a larger group's histogram.
 SORT_LIMIT = 100_000
 SLOTS = 4_096
 
@@ -23,41 +23,42 @@ SLOTS = 4_096
 def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str, sort_limit: int = SORT_LIMIT) -> DataFrame:
     """Each group's row count ``n``, its ``median`` and its median absolute deviation ``mad``.
 
-    ``value`` is a non-null decimal; the results have two more places and are exact. A group of up to
-    ``sort_limit`` rows is sorted as one array. A larger one is never brought together: histograms narrow
-    down where its middle lies.
+    ``value`` is a non-null decimal; the results have two more places and are exact. The rows are read once, to
+    count each value of each group. A group of up to ``sort_limit`` distinct values is then sorted. A larger one
+    is never brought together: histograms narrow down where its middle lies.
     """
     given = rows.schema[value].dataType
     exact = DecimalType(given.precision + 3, given.scale + 2)
-    rows = rows.select(*keys, F.col(value).cast(exact).alias("_value"))
-    large = stage(rows.groupBy(*keys).count().where(F.col("count") > sort_limit))
+    counts = stage(rows.groupBy(*keys, F.col(value).cast(exact).alias("_value")).agg(F.count("*").alias("_weight")))
+    large = stage(counts.groupBy(*keys).count().where(F.col("count") > sort_limit))
     if large.isEmpty():
-        return _by_sorting(rows, keys, exact)
-    return _by_sorting(join_lookup(rows, large, keys, "left_anti"), keys, exact).unionByName(
-        _by_narrowing(stage(join_lookup(rows, large, keys, "left_semi")), keys, exact, sort_limit)
+        return _by_sorting(counts, keys, exact)
+    return _by_sorting(join_lookup(counts, large, keys, "left_anti"), keys, exact).unionByName(
+        _by_narrowing(join_lookup(counts, large, keys, "left_semi"), keys, exact, sort_limit)
     )
 
 
-def _by_sorting(rows: DataFrame, keys: Sequence[str], exact: DecimalType) -> DataFrame:
-    def median(values: str) -> Column:
-        lower, upper = (F.col(values)[F.floor((F.col("n") - back) / 2)] for back in (1, 0))
-        return _halfway(lower, upper, exact)
+def _by_sorting(counts: DataFrame, keys: Sequence[str], exact: DecimalType) -> DataFrame:
+    group, n, middle = Window.partitionBy(*keys), F.col("n"), F.col("_middle")
 
-    deviations = F.transform("values", lambda value: F.abs(value - F.col("median")))
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("_value")).alias("values"))
-        .withColumn("median", median("values"))
-        .withColumn("deviations", F.sort_array(deviations))
-        .select(*keys, "n", "median", median("deviations").alias("mad"))
+    def with_middle(rows: DataFrame) -> DataFrame:
+        """Repeat the one or two middle values in ``_middle``, which is null for the others."""
+        through = F.sum("_weight").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0))
+        holds_middle = (F.col("_through") * 2 >= n) & ((F.col("_through") - F.col("_weight")) * 2 <= n)
+        return rows.withColumn("_through", through).withColumn("_middle", F.when(holds_middle, F.col("_value")))
+
+    centred = with_middle(counts.withColumn("n", F.sum("_weight").over(group))).withColumn(
+        "median", _halfway(F.min(middle).over(group), F.max(middle).over(group), exact)
     )
+    deviations = with_middle(centred.withColumn("_value", F.abs(F.col("_value") - F.col("median"))))
+    return deviations.groupBy(*keys, "n", "median").agg(_halfway(F.min(middle), F.max(middle), exact).alias("mad"))
 
 
-def _by_narrowing(rows: DataFrame, keys: Sequence[str], exact: DecimalType, sort_limit: int) -> DataFrame:
+def _by_narrowing(counts: DataFrame, keys: Sequence[str], exact: DecimalType, sort_limit: int) -> DataFrame:
     middle = _halfway(F.col("lower"), F.col("upper"), exact)
-    medians = _middle_values(rows, keys, sort_limit).select(*keys, "n", middle.alias("median"))
-    deviations = join_lookup(rows, medians, keys).select(
-        *keys, F.abs(F.col("_value") - F.col("median")).alias("_value")
+    medians = _middle_values(counts, keys, sort_limit).select(*keys, "n", middle.alias("median"))
+    deviations = join_lookup(counts, medians, keys).select(
+        *keys, F.abs(F.col("_value") - F.col("median")).alias("_value"), "_weight"
     )
     spreads = _middle_values(deviations, keys, sort_limit).select(*keys, middle.alias("mad"))
     return join_null_safe(medians, spreads, keys)
@@ -67,36 +68,39 @@ def _halfway(lower: Column, upper: Column, exact: DecimalType) -> Column:
     return ((lower + upper) / 2).cast(exact)
 
 
-def _middle_values(rows: DataFrame, keys: Sequence[str], sort_limit: int) -> DataFrame:
+def _middle_values(counts: DataFrame, keys: Sequence[str], sort_limit: int) -> DataFrame:
     """Each group's ``n`` and its two middle values, ``lower`` and ``upper``, which are one if ``n`` is odd."""
-    bands = stage(
-        rows.groupBy(*keys).agg(
-            F.count("*").alias("n"),
+    passes = Passes()
+    bands = passes.stage(
+        counts.groupBy(*keys).agg(
+            F.sum("_weight").alias("n"),
             F.lit(0).cast("long").alias("n_below"),
             F.count("*").alias("n_inside"),
             F.min("_value").alias("floor"),
             F.max("_value").alias("ceiling"),
+            F.lit(False).alias("is_settled"),
         )
     )
-    settled = []
-    while True:
-        narrowed = stage(_narrow(rows, bands, keys, sort_limit))
-        settled.append(narrowed.where("is_settled").select(*keys, "n", "lower", "upper"))
-        bands = narrowed.where(~F.col("is_settled"))
-        if bands.isEmpty():
-            return union_all(settled)
+    while not (open_bands := bands.where(~F.col("is_settled"))).isEmpty():
+        bands = passes.stage(union_all([bands.where("is_settled"), _narrow(counts, open_bands, keys, sort_limit)]))
+    return bands.select(*keys, "n", "lower", "upper")
 
 
-def _narrow(rows: DataFrame, bands: DataFrame, keys: Sequence[str], sort_limit: int) -> DataFrame:
+def _narrow(counts: DataFrame, bands: DataFrame, keys: Sequence[str], sort_limit: int) -> DataFrame:
     """Cut each group's band into slots and keep the one or two slots that hold its middle ranks."""
     value, floor, ceiling, n = F.col("_value"), F.col("floor"), F.col("ceiling"), F.col("n")
     fraction = F.try_divide((value - floor).cast("double"), (ceiling - floor).cast("double"))
     slot = F.when(F.col("n_inside") <= sort_limit, value).otherwise(F.floor(fraction * SLOTS).cast("int"))
     histogram = (
-        join_lookup(rows, bands, keys, "inner")
+        join_lookup(counts, bands, keys, "inner")
         .where(value.between(floor, ceiling))
         .groupBy(*keys, "n", "n_below", slot.alias("slot"))
-        .agg(F.count("*").alias("n_slot"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+        .agg(
+            F.sum("_weight").alias("n_slot"),
+            F.count("*").alias("n_values"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+        )
     )
     through = F.col("n_below") + F.sum("n_slot").over(Window.partitionBy(*keys).orderBy("slot"))
     before = F.col("through") - F.col("n_slot")
@@ -106,7 +110,7 @@ def _narrow(rows: DataFrame, bands: DataFrame, keys: Sequence[str], sort_limit:
         .groupBy(*keys, "n")
         .agg(
             F.min(before).alias("n_below"),
-            F.sum("n_slot").alias("n_inside"),
+            F.sum("n_values").alias("n_inside"),
             F.min("least").alias("floor"),
             F.max("greatest").alias("ceiling"),
             # Of two slots, the middle values are the last of one and the first of the other.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import spread, tiled_join
+from starmart.operators.skew import TILE_ROWS, join_lookup, spread, tiled_join
 from starmart.sources.scratch import stage
 
 # Sets are intersected in parts of about this many items, so that no row holds an unbounded array.
@@ -32,15 +32,17 @@ def most_similar_sets(members: DataFrame, k: int, part_items: int = PART_ITEMS)
     ``members`` has the non-null columns ``scope``, ``owner`` and ``item``. The result has ``scope``, ``owner``,
     ``peer``, ``position``, ``n_shared`` and ``similarity``; ties go to the smaller peer.
     """
-    entries = stage(_rarest_first(members))
+    entries = stage(members.select(*_SET, "item").distinct())
     owners = stage(_with_representatives(entries))
+    uses = stage(entries.groupBy(*_ITEM).agg(F.count("*").alias("n_owners")).where(F.col("n_owners") > 1))
     # Only one of each group of equal sets is matched; the others inherit its matches at the end.
-    representatives = owners.where(F.col("owner") == F.col("representative"))
-    shared = entries.where(F.col("n_owners") > 1).join(representatives, _SET, "left_semi")
+    representatives = owners.where(F.col("owner") == F.col("representative")).drop("representative")
+    matched = join_lookup(entries, representatives, _SET, "inner", size="size")
 
     largest = owners.agg(F.max("size")).first()[0] or 1
-    part = F.pmod(F.xxhash64("item"), F.lit(ceil(largest / part_items))).alias("part")
-    parts = stage(shared.groupBy(*_SET, "size", part).agg(F.collect_list("item").alias("items")))
+    part = F.pmod(F.xxhash64("item"), F.lit(ceil(largest / part_items)))
+    shared = stage(_rarest_first(join_lookup(matched, uses, _ITEM, "inner", size="n_owners").withColumn("part", part)))
+    parts = stage(shared.groupBy(*_SET, "size", "part").agg(F.collect_list("item").alias("items")))
 
     guesses = _best(_score(_likely_peers(shared, k), parts), k)
     bars = stage(guesses.where(F.col("position") == k).select(*_SET, F.col("similarity").alias("bar")))
@@ -48,19 +50,34 @@ def most_similar_sets(members: DataFrame, k: int, part_items: int = PART_ITEMS)
     return _hand_down(matches, owners, k)
 
 
-def _rarest_first(members: DataFrame) -> DataFrame:
-    """Each set's distinct items, with the number ``n_left`` of items from this one on, rarest first."""
-    rows = members.select(*_SET, "item").distinct()
-    in_set = Window.partitionBy(*_SET)
-    return rows.withColumn("n_owners", F.count("*").over(Window.partitionBy(*_ITEM))).withColumns(
-        {"size": F.count("*").over(in_set), "n_left": F.row_number().over(in_set.orderBy(F.desc("n_owners"), "item"))}
-    )
+def with_size_neighbours(shared: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Add ``neighbours``: the ``k`` owners of the same item on either side by set size, with nulls past the ends.
+
+    The owners of a popular item are dealt into tiles, so that no task sorts them all. That only makes the guesses
+    which come from this a little worse, and never changes the matches.
+    """
+    tile = F.pmod(F.xxhash64("owner"), F.ceil(F.col("n_owners") / tile_rows))
+    by_size = Window.partitionBy(*_ITEM, tile).orderBy("size", "owner")
+    steps = [step for step in range(-k, k + 1) if step]
+    return shared.withColumn("neighbours", F.array(*(F.lead("owner", step).over(by_size) for step in steps)))
+
+
+def _rarest_first(shared: DataFrame) -> DataFrame:
+    """Add the number ``n_left`` of a set's items from this one on, rarest first.
+
+    Items are numbered within each part and rarity, and only the sizes of those tiers are lined up per set.
+    """
+    tier = [*_SET, "n_owners", "part"]
+    commoner = F.sum("count").over(Window.partitionBy(*_SET).orderBy(F.desc("n_owners"), "part")) - F.col("count")
+    tiers = shared.groupBy(*tier).count().select(*tier, commoner.alias("n_commoner"))
+    n_left = F.col("n_commoner") + F.row_number().over(Window.partitionBy(*tier).orderBy("item"))
+    return shared.join(tiers, tier).withColumn("n_left", n_left).drop("n_commoner")
 
 
 def _with_representatives(entries: DataFrame) -> DataFrame:
     """Each owner with the smallest owner that has the same set, as told by a 128-bit fingerprint."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"print_{seed}") for seed in (1, 2)]
-    sets = entries.groupBy(*_SET, "size").agg(*halves)
+    sets = entries.groupBy(*_SET).agg(F.count("*").alias("size"), *halves)
     same_set = ["scope", "size", "print_1", "print_2"]
     smallest = sets.groupBy(*same_set).agg(F.min("owner").alias("representative"))
     return sets.join(smallest, same_set).select(*_SET, "size", "representative")
@@ -68,10 +85,8 @@ def _with_representatives(entries: DataFrame) -> DataFrame:
 
 def _likely_peers(shared: DataFrame, k: int) -> DataFrame:
     """A few good guesses per set: those that most often are next to it in size among an item's owners."""
-    by_size = Window.partitionBy(*_ITEM).orderBy("size", "owner")
-    neighbours = F.array(*(F.lead("owner", step).over(by_size) for step in range(-k, k + 1) if step))
     votes = (
-        shared.withColumn("neighbours", neighbours)
+        with_size_neighbours(shared, k)
         .select(*_SET, F.explode("neighbours").alias("peer"))
         .where(F.isnotnull("peer"))
         .groupBy(*_PAIR)

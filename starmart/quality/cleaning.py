@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.columns import CHANNEL, CHANNEL_COLUMNS, CODE, DATE, DISTRIBUTOR, N_SALES, SALE_DATE, VOLUME
-from starmart.functions.amounts import strip_currency
+from starmart.functions.amounts import is_blank_amount
 from starmart.functions.dates import or_default_date, parse_sale_date
 from starmart.functions.free_dates import parse_free_form_date
 from starmart.operators.frames import any_value, drop_empty_rows, union_all, where_computed
@@ -24,9 +24,6 @@ from starmart.sources.tables import Table, replace_tables
 
 log = logging.getLogger(__name__)
 
-# Volumes that mean "no value" rather than a wrong one, once dollar signs and commas are gone.
-BLANK_AMOUNTS = ("", "nan", "NaN", "None", "NULL")
-
 
 class GateResult(NamedTuple):
     """The two stored sides of the gate, and how many sales broke each rule."""
@@ -52,7 +49,7 @@ def null_rates(raw: Extract) -> DataFrame:
 def cleaning_audit(raw: Extract) -> DataFrame:
     """How many rows of each input cleaning drops, fills or patches, in one pass over each."""
     is_sale = any_value(raw.sales.columns)
-    is_invalid = F.col(BAD_AMOUNT) & ~strip_currency(F.col(VOLUME)).isin(*BLANK_AMOUNTS)
+    is_invalid = F.col(BAD_AMOUNT) & ~is_blank_amount(F.col(VOLUME))
     sales_counts = {
         "rows_in": F.count("*"),
         "empty_rows_dropped": F.count_if(~is_sale),

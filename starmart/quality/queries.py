@@ -8,11 +8,12 @@ from starmart.columns import CHANNEL, CODE, DISTRIBUTOR, SALE_DATE, VOLUME
 from starmart.operators.frames import as_report
 from starmart.plans import silver
 from starmart.plans.bronze import parse_sales
-from starmart.plans.loading import load_mart, load_sales, load_star
+from starmart.plans.loading import load_mart, load_sales
 from starmart.plans.warehouse import Warehouse
-from starmart.quality import cleaning, identities, outliers, senders, spellings, star
+from starmart.quality import cleaning, identities, outliers, repairs, senders, spellings, star
 from starmart.sources.inputs import FEED_ENVELOPE, delivered_once, feed_as_extract, read_extract, read_input
 from starmart.sources.scratch import scratch_location
+from starmart.sources.tables import Table, log_stored
 
 
 def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +40,19 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum, maximum and mean amount in bronze and in the fact, which must agree."""
     sales = load_sales(spark, data_dir)
-    fact = silver.fact_sales(sales, silver.dim_channel(read_input(spark, data_dir, "channel_raw")))
+    fact = silver.fact_sales(sales, _listed(spark, data_dir))
     return as_report(star.amount_summary({"sales_bronze": sales, "fact_sales": fact}))
 
 
 def star_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each star table and how many members of each dimension are in use."""
-    return star.cardinalities(load_star(spark, data_dir))
+    return star.cardinalities(star.key_usage_of_sales(load_sales(spark, data_dir), _listed(spark, data_dir)))
 
 
 def star_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key violations between two refreshes, when the fact has the feed's sales and the dimensions do not."""
-    refreshed = load_star(spark, data_dir)
     feed = parse_sales(feed_as_extract(read_input(spark, data_dir, "sales_feed")))
-    fact = refreshed.fact_sales.unionByName(silver.fact_sales(feed, refreshed.dim_channel))
-    return star.key_violations(refreshed._replace(fact_sales=fact))
+    return star.key_violations(star.key_usage_of_sales(load_sales(spark, data_dir), _listed(spark, data_dir), feed))
 
 
 def preview_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +116,7 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlisted_channel_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels that the lookup lacks, their sales, and the listed channel probably meant."""
-    listed = silver.dim_channel(read_input(spark, data_dir, "channel_raw"))
-    return as_report(identities.unlisted_channel_matches(load_mart(spark, data_dir), listed))
+    return as_report(identities.unlisted_channel_matches(load_mart(spark, data_dir), _listed(spark, data_dir)))
 
 
 def distributor_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +132,14 @@ def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose amount is far from what is usual for their product and package."""
     return as_report(outliers.amount_outliers(load_sales(spark, data_dir, having=VOLUME)))
+
+
+def repair_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the sales with misread dates and amounts and misspelled names put right, and return them."""
+    table = Table(spark, location or scratch_location(spark), "sales_repaired")
+    log_stored(table.replace(repairs.repaired_sales(load_mart(spark, data_dir), _listed(spark, data_dir))))
+    return as_report(table.read())
+
+
+def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.dim_channel(read_input(spark, data_dir, "channel_raw"))

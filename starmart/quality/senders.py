@@ -87,25 +87,31 @@ def day_first_month_shift(sales: DataFrame) -> DataFrame:
     return months.withColumn("shift_usd", F.col("corrected_usd") - F.col("booked_usd"))
 
 
-def misread_amounts(sales: DataFrame) -> DataFrame:
-    """Per distributor and ``notation``, the amounts that cleaning misreads, as booked and as probably meant.
+def amount_notation() -> Column:
+    """The notation of a raw amount that cleaning misreads; null for any other.
 
     A ``decimal_comma`` (``12,50``) is taken for a thousands separator, and accounting ``brackets``
     (``(5.00)``), which mean a refund, are unreadable and count as 0.
     """
-    text = F.trim(F.replace(VOLUME, F.lit("$")))
-    has_decimal_comma, has_brackets = text.rlike(_DECIMAL_COMMA), text.rlike(_BRACKETS)
-    meant = F.when(has_brackets, -parse_amount(F.translate(text, "()", ""))).otherwise(
-        parse_amount(F.translate(text, ",.", "."))
-    )
-    notation = F.when(has_brackets, "brackets").otherwise("decimal_comma")
-    return (
-        sales.where(has_decimal_comma | has_brackets)
-        .groupBy(_distributor(), notation.alias("notation"))
-        .agg(F.count("*").alias(N_SALES), F.sum(AMOUNT).alias("booked_usd"), F.sum(meant).alias("meant_usd"))
+    text = _bare_amount()
+    return F.when(text.rlike(_BRACKETS), "brackets").when(text.rlike(_DECIMAL_COMMA), "decimal_comma")
+
+
+def meant_amount() -> Column:
+    """What an amount with an ``amount_notation`` probably means; null for any other."""
+    text = _bare_amount()
+    return F.when(text.rlike(_BRACKETS), -parse_amount(F.translate(text, "()", ""))).when(
+        text.rlike(_DECIMAL_COMMA), parse_amount(F.translate(text, ",.", "."))
     )
 
 
+def misread_amounts(sales: DataFrame) -> DataFrame:
+    """Per distributor and ``notation``, the amounts that cleaning misreads, as booked and as probably meant."""
+    money = F.sum(AMOUNT).alias("booked_usd"), F.sum(meant_amount()).alias("meant_usd")
+    misread = sales.where(amount_notation().isNotNull())
+    return misread.groupBy(_distributor(), amount_notation().alias("notation")).agg(F.count("*").alias(N_SALES), *money)
+
+
 def reporting_lag(feed_sales: DataFrame) -> DataFrame:
     """How complete a day's sales are after each number of days, to tell when a period can be closed.
 
@@ -138,3 +144,7 @@ def reporting_gaps(sales: DataFrame, min_days: int = MIN_GAP_DAYS) -> DataFrame:
 
 def _distributor() -> Column:
     return F.col(DISTRIBUTOR).alias("distributor")
+
+
+def _bare_amount() -> Column:
+    return F.trim(F.replace(VOLUME, F.lit("$")))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import CODE, N_SALES, PRODUCT_NAME, TOTAL
 from starmart.functions.amounts import sum_if, to_cents
 from starmart.functions.members import brand_and_flavor, surrogate_key
 from starmart.operators.frames import union_all
+from starmart.operators.skew import join_lookup
 from starmart.plans.mart import SalesMart
 from starmart.plans.silver import dim_brand
 from starmart.sources.scratch import stage
@@ -16,14 +17,15 @@ from starmart.sources.scratch import stage
 
 def all_spellings(sales: DataFrame) -> DataFrame:
     """A product dimension with one row per code and name as written. Its ``brand_id`` therefore repeats."""
-    spellings = sales.groupBy(CODE, PRODUCT_NAME).agg(F.count("*").alias(N_SALES))
-    return spellings.select(
+    spellings = stage(sales.groupBy(CODE, PRODUCT_NAME).agg(F.count("*").alias(N_SALES)))
+    codes = spellings.groupBy(CODE).agg(F.count("*").alias("n_spellings"))
+    return join_lookup(spellings, codes, [CODE], "inner", size="n_spellings").select(
         surrogate_key(F.col(CODE)).alias("brand_id"),
         CODE,
         PRODUCT_NAME,
         *brand_and_flavor(F.col(PRODUCT_NAME)),
         N_SALES,
-        F.count("*").over(Window.partitionBy(CODE)).alias("n_spellings"),
+        "n_spellings",
     )
 
 
@@ -34,7 +36,7 @@ def inflated_brand_months(mart: SalesMart) -> DataFrame:
     to its k rows when the fact is built and again when it is queried. That k-squared fan-out is applied here
     as a weight on the code's totals, so no rows multiply.
     """
-    spellings = stage(all_spellings(mart.sales))
+    spellings = all_spellings(mart.sales)
     weights = union_all(
         [
             spellings.groupBy(CODE, "brand").agg(F.sum("n_spellings").alias("fan_out")),

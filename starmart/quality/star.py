@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.columns import AMOUNT, CODE, DATE, TOTAL
+from starmart.columns import AMOUNT, CHANNEL, CODE, DATE, DISTRIBUTOR, TOTAL
 from starmart.functions.amounts import sum_if
+from starmart.functions.members import region_key, surrogate_key
 from starmart.operators.frames import union_all
 from starmart.operators.profiling import amount_statistics
 from starmart.operators.ranking import number_rows
-from starmart.plans.silver import DIMENSION_KEYS, Star
+from starmart.plans.silver import DIMENSION_KEYS, Star, region_of
 from starmart.plans.warehouse import Warehouse
 
 PREVIEW_PRODUCTS = 5
@@ -25,19 +26,50 @@ def amount_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def cardinalities(star: Star) -> DataFrame:
-    """The size of each table, and for a dimension the number of its keys that the fact uses."""
+def key_usage_of_sales(sales: DataFrame, listed: DataFrame, later_sales: DataFrame | None = None) -> DataFrame:
+    """``key_usage`` of the star of parsed ``sales`` and the channels ``listed``, without building that star.
+
+    The sales are counted by natural key in one pass, and only the members are hashed. ``later_sales`` are in the
+    fact as well, but have added no members.
+    """
+    natural_keys = dict(zip(DIMENSION_KEYS, (CODE, DISTRIBUTOR, "region_name", CHANNEL, DATE)))
+    parts = [
+        rows.select(CODE, DISTRIBUTOR, region_of(rows)[0], CHANNEL, DATE, F.lit(rows is sales).alias("adds_member"))
+        for rows in (sales, later_sales)
+        if rows is not None
+    ]
+    counted = _count_by_each(union_all(parts), natural_keys, F.bool_or("adds_member").alias("is_member"))
+    channels = listed.select(F.lit("dim_channel").alias("dimension"), F.col(CHANNEL).alias("key"), "channel_id")
+    key = (
+        F.when(_is_of("dim_date"), F.col("key"))
+        .when(_is_of("dim_channel"), F.col("channel_id"))
+        .when(_is_of("dim_region"), region_key(F.col("key")))
+        .otherwise(surrogate_key(F.col("key")))
+    )
+    n_members = (F.col("is_member") & ~_is_of("dim_channel")).cast("int")
+    in_sales = counted.join(channels, ["dimension", "key"], "left").withColumns({"key": key, "n_members": n_members})
+    return _summed_usage([in_sales, _members("dim_channel", listed)])
+
+
+def key_usage(star: Star) -> DataFrame:
+    """Per ``dimension`` and ``key``: its ``n_members`` and ``n_sales``. The fact is read once."""
+    members = [_members(name, rows) for name, rows in star.dimensions().items()]
+    return _summed_usage([_count_by_each(star.fact_sales, DIMENSION_KEYS), *members])
+
+
+def cardinalities(usage: DataFrame) -> DataFrame:
+    """From a star's ``key_usage``: each table's size, and for a dimension the number of keys that the fact uses."""
     is_used = F.isnotnull("key") & (F.col("n_sales") > 0)
     rows = [
         (F.lit(name), sum_if(_is_of(name), "n_members"), F.count_if(_is_of(name) & is_used))
         for name in DIMENSION_KEYS
     ]
     rows.append((F.lit("fact_sales"), sum_if(_is_of("dim_date"), "n_sales"), F.lit(None).cast("long")))
-    return _tabulate(_key_usage(star), ["table_name", "n_rows", "n_used"], rows)
+    return _tabulate(usage, ["table_name", "n_rows", "n_used"], rows)
 
 
-def key_violations(star: Star) -> DataFrame:
-    """The rows with a null or repeated key in each dimension, and with a null or unknown key in the fact."""
+def key_violations(usage: DataFrame) -> DataFrame:
+    """From a star's ``key_usage``: the members with a null or repeated key, and sales with a null or unknown one."""
     no_key, n_members = F.isnull("key"), F.col("n_members")
     rows = []
     for dimension, column in DIMENSION_KEYS.items():
@@ -51,7 +83,7 @@ def key_violations(star: Star) -> DataFrame:
             (F.lit(table), F.lit(column), F.lit(rule), sum_if(_is_of(dimension) & broken, count))
             for table, rule, broken, count in rules
         ]
-    usage = _key_usage(star).withColumn("n_surplus", n_members - 1)
+    usage = usage.withColumn("n_surplus", n_members - 1)
     return _tabulate(usage, ["table_name", "column_name", "rule", "violations"], rows)
 
 
@@ -94,29 +126,28 @@ def reconcile_layers(warehouse: Warehouse) -> DataFrame:
     return figures.groupBy("year", "month").agg(*sums)
 
 
-def _key_usage(star: Star) -> DataFrame:
-    """Per ``dimension`` and ``key``: how many members have it and how many sales. The fact is read once."""
-    keys = list(DIMENSION_KEYS.values())
-    dimension = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in DIMENSION_KEYS.items()))
-    in_fact = (
-        star.fact_sales.groupingSets([[key] for key in keys], *keys)
-        .agg(dimension.alias("dimension"), F.count("*").alias("n_sales"))
-        .select("dimension", F.coalesce(*(F.col(key).cast("string") for key in keys)).alias("key"), "n_sales")
-    )
-    in_dimensions = [
-        members.select(F.lit(name).alias("dimension"), F.col(DIMENSION_KEYS[name]).cast("string").alias("key"))
-        for name, members in star.dimensions().items()
-    ]
+def _count_by_each(sales: DataFrame, columns: Mapping[str, str], *more: Column) -> DataFrame:
+    """``n_sales`` and ``more`` aggregates per ``dimension`` and value of its column, which becomes the text ``key``."""
+    keys = list(columns.values())
+    dimension = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in columns.items()))
     return (
-        union_all([in_fact, *in_dimensions])
-        .groupBy("dimension", "key")
-        .agg(
-            F.count_if(F.isnull("n_sales")).alias("n_members"),
-            F.zeroifnull(F.sum("n_sales")).alias("n_sales"),
-        )
+        sales.groupingSets([[key] for key in keys], *keys)
+        .agg(dimension.alias("dimension"), F.count("*").alias("n_sales"), *more)
+        .withColumn("key", F.coalesce(*(F.col(key).cast("string") for key in keys)))
+        .drop(*keys)
     )
 
 
+def _members(dimension: str, members: DataFrame) -> DataFrame:
+    key = F.col(DIMENSION_KEYS[dimension]).cast("string")
+    return members.select(F.lit(dimension).alias("dimension"), key.alias("key"), F.lit(1).alias("n_members"))
+
+
+def _summed_usage(parts: Sequence[DataFrame]) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_members", "n_sales"))
+    return union_all(parts).groupBy("dimension", "key").agg(*sums)
+
+
 def _is_of(dimension: str) -> Column:
     return F.col("dimension") == dimension
 

@@ -17,7 +17,7 @@ from starmart.operators.edit_distance import near_matches, one_edit_keys
 from starmart.operators.medians import median_and_deviation
 from starmart.operators.ranking import running_total
 from starmart.operators.sampling import stratified_sample
-from starmart.operators.set_similarity import most_similar_sets
+from starmart.operators.set_similarity import most_similar_sets, with_size_neighbours
 from starmart.sources.scratch import stage
 from tests.brute_force import components, edit_distance
 from tests.compare import assert_same_rows
@@ -159,6 +159,13 @@ def test_most_similar_sets(spark, part_items):
     assert_same_rows(most_similar_sets(members, 3, part_items), expected)
 
 
+def test_an_item_that_everyone_owns_is_sorted_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    owners = session.range(4000).selectExpr("'x' scope", "1 item", "id owner", "id % 9 size", "4000 n_owners")
+    assert largest_task_share(with_size_neighbours(owners, 3).where("neighbours[0] IS NOT NULL")) < 0.6
+
+
 def test_stratified_sample_is_exact_in_size_fair_and_repeatable(spark):
     number = F.col("id")
     stratum = F.when(number < 1, "one").when(number < 102, "small").otherwise("large")

@@ -7,6 +7,7 @@ import pytest
 
 from starmart.operators import skew
 from starmart.registry import all_queries
+from starmart.sources import scratch
 from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
@@ -34,6 +35,19 @@ def plan(no_broadcasts, awkward_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """The tables that are written to scratch space during a test."""
+    tables, write = [], scratch._stage_in
+
+    def record(folder, rows):
+        tables.append(table := write(folder, rows))
+        return table
+
+    monkeypatch.setattr(scratch, "_stage_in", record)
+    return tables
+
+
 @pytest.mark.parametrize(
     "name",
     ["fact_sales", "amount_outliers", "merge_restated_days", "stream_fact_sales", "stream_top_three_channels"],
@@ -82,3 +96,18 @@ def test_name_filters_reach_the_scan_of_uploads(plan):
 @pytest.mark.parametrize("name", ["sales_top_three_tradegroups_by_region", "lowest_brand_by_region"])
 def test_rankings_are_cut_before_their_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit \[distributor.*Partial", plan(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_rows"),
+    [("star_cardinalities", 0), ("star_key_audit", 0), ("stratified_audit_sample", 20_000), ("catalog_star", 10_000)],
+)
+def test_the_sales_are_not_copied_to_scratch(spark, sample_dir, staged, name, most_rows):
+    QUERIES[name](spark, sample_dir).collect()
+    assert sum(table.count() for table in staged) <= most_rows
+
+
+def test_the_bronze_job_stages_no_file_content(spark, awkward_dir, staged):
+    QUERIES["run_bronze"](spark, awkward_dir)
+    names = {"file_id", "bucket_name", "sales_file", "channel_file", "status", "reason"}
+    assert {column for table in staged for column in table.columns} == names
