@@ -13,12 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import offsets_of, places_in_runs
+from starmart.llm.batches import map_batches, offsets_of, places_in_runs
+from starmart.operators.frames import union_all
 from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import join_salted
+from starmart.session import fixed_plans
 from starmart.sources.scratch import Passes, stage
 
 DEGREE = 32
@@ -30,7 +32,7 @@ MIN_GAIN = 0.01
 BLOCK_BYTES = 64 * 2**20
 
 _LINKS = "id bigint, members array<bigint>, cosines array<float>"
-_BEAMS = "id bigint, unit array<float>, beam array<bigint>, frontier array<bigint>"
+_BEAMS = "id bigint, unit binary, beam array<bigint>, frontier array<bigint>"
 _INTRODUCTIONS = 4
 _NEIGHBOURHOODS_AT_ONCE = 128
 _LINKS_AT_ONCE = 1_000_000
@@ -40,7 +42,7 @@ class NeighbourIndex(NamedTuple):
     """A graph over the distinct vectors of a table.
 
     ``rows`` has each indexed row's ``vec_id``, original ``vector`` and node ``id``, ``points`` each node's
-    ``unit`` vector, and ``graph`` the ``members`` of its neighbourhood. All three can be stored as tables.
+    ``unit`` vector in half precision, and ``graph`` the ``members`` of its neighbourhood. All can be stored as tables.
     """
 
     rows: DataFrame
@@ -50,12 +52,24 @@ class NeighbourIndex(NamedTuple):
     degree: int
 
 
-class _Vectors(NamedTuple):
-    """The points that one block needs, by ascending id."""
+class _Nodes(NamedTuple):
+    """What one block needs to know of some nodes, by ascending id."""
 
     ids: np.ndarray
-    units: np.ndarray
-    floors: np.ndarray
+    table: pa.Table
+
+    @classmethod
+    def having(cls, supplies: pa.Table, column: str) -> _Nodes:
+        table = supplies.filter(supplies[column].is_valid()).sort_by("id")
+        return cls(table["id"].to_numpy(), table)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The row of each wanted id that is here."""
+        places = np.searchsorted(self.ids, wanted)
+        return places[places < np.searchsorted(self.ids, wanted, side="right")]
+
+    def units(self) -> np.ndarray:
+        return _as_matrix(self.table["unit"])
 
 
 def build_index(
@@ -71,25 +85,8 @@ def build_index(
     dimension = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1
     rows = stage(usable.where(F.size("vector") == dimension))
     points = stage(_points(rows))
-    n_points = points.count()
-    n_blocks = _n_blocks(points, n_points * 2 * degree * dimension)
-
-    # The first neighbourhoods are random groups, from two deals so that they overlap.
-    deals = [F.xxhash64(F.lit(deal), F.pmod(F.xxhash64(F.lit(deal), "id"), n_points // degree + 1)) for deal in (0, 1)]
-    dealt = points.select(F.explode(F.array(*deals)).alias("id"), F.col("id").alias("member"))
-    graph = dealt.groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    links, passes, distance = _no_rows(points, _LINKS), Passes(), math.inf
-    for _ in range(MAX_ROUNDS):
-        floors = points.join(links.select("id", F.get("cosines", degree - 1).alias("floor")), "id", "left")
-        proposals = _with_vectors(graph, floors, n_blocks, _introduce, _LINKS)
-        links = passes.stage(_nearest(proposals.unionByName(links), degree, n_blocks))
-        graph = _neighbourhoods(links, degree, n_blocks)
-        # A link that is still missing counts as the greatest distance, which is 2.
-        distances = F.aggregate("cosines", F.lit(2.0 * degree), lambda total, cosine: total - 1 - cosine)
-        before, distance = distance, links.select(F.avg(distances)).first()[0] or 0.0
-        if distance >= before * (1 - MIN_GAIN):
-            break
-    return NeighbourIndex(rows, points, passes.stage(graph), dimension, degree)
+    with fixed_plans(points.sparkSession):
+        return NeighbourIndex(rows, points, _descend(points, dimension, degree), dimension, degree)
 
 
 def search(
@@ -108,7 +105,9 @@ def search(
     own id is left out, and repeated rows count once. Queries that could not be indexed get no rows.
     """
     asked = stage(_usable(queries, query_id, embedding).where(F.size("vector") == index.dimension).distinct())
-    beams = _walk(index, _points(asked), max(beam_width, k + 1))
+    targets = stage(_points(asked))
+    with fixed_plans(targets.sparkSession):
+        beams = _walk(index, targets, max(beam_width, 2 * k + 2))
     # Equal vectors tie, so only the smallest ids of a node can be among the nearest.
     candidates = top_per_group(index.rows.distinct(), ["id"], ["vec_id"], k + 1).select("id", "vec_id", "vector")
     query_rows = asked.select("id", F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
@@ -132,9 +131,18 @@ def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
 
 
 def _points(rows: DataFrame) -> DataFrame:
-    measured = rows.dropDuplicates(["id"]).withColumn("norm", F.sqrt(_dot("vector", "vector")))
-    unit = F.zip_with("vector", F.array_repeat("norm", F.size("vector")), lambda component, norm: component / norm)
-    return measured.select("id", unit.cast("array<float>").alias("unit"))
+    def pack(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float16)
+        return pa.array([unit.tobytes() for unit in units], pa.binary())
+
+    return rows.dropDuplicates(["id"]).select("id", map_batches(pack, "binary", F.col("vector")).alias("unit"))
+
+
+def _as_matrix(units: pa.ChunkedArray) -> np.ndarray:
+    """Packed vectors as rows, scaled to length 1 again so that their rounding hardly moves a cosine near 1."""
+    matrix = np.frombuffer(b"".join(units.to_numpy()), np.float16).reshape(len(units), -1).astype(np.float32)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _no_rows(like: DataFrame, schema: str) -> DataFrame:
@@ -150,33 +158,63 @@ def _block_of_id(n_blocks: int) -> Column:
     return F.pmod("id", F.lit(n_blocks)).cast("int").alias("block")
 
 
-def _with_vectors(
-    rows: DataFrame, points: DataFrame, n_blocks: int, work: Callable[[pa.Table, _Vectors], pa.Table], schema: str
+def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    return rows.select("*", _block_of_id(n_blocks)).repartitionById(n_blocks, "block")
+
+
+def _fetch(requests: DataFrame, ids: Column | str, nodes: DataFrame, n_blocks: int) -> DataFrame:
+    """For each ``block`` of ``requests``, the rows of ``nodes`` that any of its arrays of ``ids`` names.
+
+    A block asks for a node only once, so even a hub that is in every neighbourhood is no hot key.
+    """
+    wanted = requests.select("block", F.explode(ids).alias("id")).distinct().repartition(n_blocks, "id")
+    return wanted.join(nodes.repartition(n_blocks, "id").hint("shuffle_hash"), "id")
+
+
+def _per_block(
+    blocks: DataFrame, supplies: DataFrame, n_blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each block of ``rows`` and the points that are among their ``members``."""
-    blocks = rows.select("*", _block_of_id(n_blocks)).repartitionById(n_blocks, "block")
-    # Each block asks for a point once, so even a hub that is in every neighbourhood is no hot key.
-    wanted = blocks.select("block", F.explode("members").alias("id")).distinct()
-    supplied = wanted.join(points, "id").select(F.col("block").alias("for_block"), "id", "unit", "floor")
+    """Apply ``work`` to the rows of each block and the supplies that were fetched for it."""
+    delivered = supplies.withColumnRenamed("block", "for_block").repartitionById(n_blocks, "for_block")
+    return blocks.groupBy("block").cogroup(delivered.groupBy("for_block")).applyInArrow(work, schema)
 
-    def apply(block: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.sort_by("id")
-        units = pc.list_flatten(found["unit"]).to_numpy().reshape(len(found), -1)
-        return work(block, _Vectors(found["id"].to_numpy(), units, found["floor"].fill_null(-2).to_numpy()))
 
-    by_block = supplied.repartitionById(n_blocks, "for_block").groupBy("for_block")
-    return blocks.groupBy("block").cogroup(by_block).applyInArrow(apply, schema)
+def _descend(points: DataFrame, dimension: int, degree: int) -> DataFrame:
+    """The neighbourhoods at which NN-descent comes to rest."""
+    n_points = points.count()
+    n_blocks = _n_blocks(points, n_points * 2 * degree * dimension)
+    # The first neighbourhoods are random groups, from two deals so that they overlap.
+    deals = [F.xxhash64(F.lit(deal), F.pmod(F.xxhash64(F.lit(deal), "id"), n_points // degree + 1)) for deal in (0, 1)]
+    dealt = points.select(F.explode(F.array(*deals)).alias("id"), F.col("id").alias("member"))
+    graph = dealt.repartition(n_blocks, "id").groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    # A link that is still missing counts as the greatest distance, which is 2.
+    distances = F.aggregate("cosines", F.lit(2.0 * degree), lambda total, cosine: total - 1 - cosine)
+    links, passes, distance = _no_rows(points, _LINKS), Passes(), math.inf
+    for _ in range(MAX_ROUNDS):
+        floors = links.select("id", F.get("cosines", degree - 1).alias("floor")).repartition(n_blocks, "id")
+        nodes = points.repartition(n_blocks, "id").join(floors.hint("shuffle_hash"), "id", "left")
+        blocks, progress = _in_blocks(graph, n_blocks), Observation()
+        proposals = _per_block(blocks, _fetch(blocks, "members", nodes, n_blocks), n_blocks, _introduce, _LINKS)
+        best = _nearest(proposals.unionByName(links), degree, n_blocks)
+        links = passes.stage(best.observe(progress, F.avg(distances).alias("distance")))
+        graph = _neighbourhoods(links, degree, n_blocks)
+        before, distance = distance, progress.get["distance"] or 0.0
+        if distance >= before * (1 - MIN_GAIN):
+            break
+    return passes.stage(graph)
 
 
-def _introduce(neighbourhoods: pa.Table, vectors: _Vectors) -> pa.Table:
+def _introduce(neighbourhoods: pa.Table, supplies: pa.Table) -> pa.Table:
     """Propose to each member its nearest fellow members, where they beat the worst neighbour that it has."""
+    nodes = _Nodes.having(supplies, "unit")
+    all_units, all_floors = nodes.units(), nodes.table["floor"].fill_null(-2).to_numpy()
     proposals = []
     for batch in neighbourhoods.to_batches(_NEIGHBOURHOODS_AT_ONCE):
         sizes = batch["members"].value_lengths().to_numpy()
         is_member = np.arange(sizes.max()) < sizes[:, None]
         members = np.zeros(is_member.shape, np.int64)
-        members[is_member] = np.searchsorted(vectors.ids, batch["members"].flatten().to_numpy())
-        units, floors = vectors.units[members], np.where(is_member, vectors.floors[members], np.inf)
+        members[is_member] = np.searchsorted(nodes.ids, batch["members"].flatten().to_numpy())
+        units, floors = all_units[members], np.where(is_member, all_floors[members], np.inf)
         cosines = units @ units.transpose(0, 2, 1)
         cosines[~is_member[:, None, :] | np.eye(sizes.max(), dtype=bool)] = -np.inf
         for _ in range(_INTRODUCTIONS):
@@ -185,8 +223,8 @@ def _introduce(neighbourhoods: pa.Table, vectors: _Vectors) -> pa.Table:
             np.put_along_axis(cosines, nearest, -np.inf, 2)
             partners, is_better = np.take_along_axis(members, nearest[..., 0], 1), cosine > floors
             proposals.append((members[is_better], partners[is_better], cosine[is_better]))
-    nodes, partners, cosine = map(np.concatenate, zip(*proposals))
-    return _packed(vectors.ids[nodes], vectors.ids[partners], cosine)
+    members, partners, cosine = map(np.concatenate, zip(*proposals))
+    return _packed(nodes.ids[members], nodes.ids[partners], cosine)
 
 
 def _packed(nodes: np.ndarray, partners: np.ndarray, cosines: np.ndarray) -> pa.Table:
@@ -234,44 +272,40 @@ def _neighbourhoods(links: DataFrame, degree: int, n_blocks: int) -> DataFrame:
 
     both_ways = links.unionByName(_nearest(links.mapInArrow(reverse, _LINKS), degree, n_blocks))
     members = F.array_union(F.array("id"), F.flatten(F.collect_list("members")))
-    return both_ways.groupBy("id").agg(F.sort_array(members).alias("members"))
+    return both_ways.repartition(n_blocks, "id").groupBy("id").agg(F.sort_array(members).alias("members"))
 
 
 def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int) -> DataFrame:
     """The ``beam`` at which each target's greedy search comes to rest. All searches step together."""
 
-    def step(walkers: pa.Table, vectors: _Vectors) -> pa.Table:
-        beams, frontiers = [], []
-        for unit, beam, members in zip(walkers["unit"], walkers["beam"], walkers["members"]):
-            wanted = np.unique(members.values)
-            places = np.searchsorted(vectors.ids, wanted).clip(max=len(vectors.ids) - 1)
-            places = places[vectors.ids[places] == wanted]
+    def step(walkers: pa.Table, supplies: pa.Table) -> pa.Table:
+        points, graph = _Nodes.having(supplies, "unit"), _Nodes.having(supplies, "members")
+        units, beams, frontiers = points.units(), [], []
+        for target, beam, frontier in zip(_as_matrix(walkers["unit"]), walkers["beam"], walkers["frontier"]):
+            neighbours = pc.list_flatten(graph.table["members"].take(graph.places(frontier.values.to_numpy())))
+            places = points.places(pc.unique(pa.chunked_array([beam.values, *neighbours.chunks])).sort().to_numpy())
             # Distances tell nearly equal vectors apart where their single-precision cosines would all be 1.
-            distances = np.square(vectors.units[places] - unit.values.to_numpy()).sum(axis=1)
-            beams.append(vectors.ids[places[np.argsort(distances, kind="stable")[:beam_width]]])
+            distances = np.square(units[places] - target).sum(axis=1)
+            beams.append(points.ids[places[np.argsort(distances, kind="stable")[:beam_width]]])
             frontiers.append(np.setdiff1d(beams[-1], beam.values))
         lists = [pa.array(ids, pa.list_(pa.int64())) for ids in (beams, frontiers)]
         return pa.table([walkers["id"], walkers["unit"], *lists], ["id", "unit", "beam", "frontier"])
 
-    entries = [node for (node,) in index.points.select("id").orderBy("id").limit(beam_width).collect()]
-    nothing = F.array().cast("array<bigint>")
-    if not entries:
-        return targets.select("id", nothing.alias("beam"))
-    points = index.points.withColumn("floor", F.lit(None).cast("float"))
+    entries = [node for (node,) in index.points.select("id").orderBy("id").limit(beam_width // 2).collect()]
     starts = F.array_append(F.lit(entries).cast("array<bigint>"), F.col("id"))
-    walkers, n_walkers = targets.withColumns({"beam": nothing, "members": starts}), targets.count()
-    at_rest, passes = _no_rows(targets, _BEAMS), Passes()
+    beams, n_moving = targets.withColumns({"beam": starts, "frontier": starts}), targets.count() if entries else 0
     # However many walkers a block has, it cannot need more vectors than there are.
     all_fit = 4 * index.points.count() * index.dimension <= BLOCK_BYTES
     components_per_walker = 0 if all_fit else beam_width * 2 * index.degree * index.dimension
-    while True:
-        n_blocks = _n_blocks(points, n_walkers * components_per_walker)
-        beams = passes.stage(_with_vectors(walkers, points, n_blocks, step, _BEAMS).unionByName(at_rest))
-        at_rest, moving = beams.where(F.size("frontier") == 0), beams.where(F.size("frontier") > 0)
-        if not (n_walkers := moving.count()):
-            return beams.select("id", "beam")
-        visits = moving.select("id", F.explode("frontier").alias("node"))
-        met = join_salted(visits, index.graph.toDF("node", "members"), ["node"])
-        seen = met.groupBy("id").agg(F.flatten(F.collect_list("members")).alias("members"))
-        in_reach = F.concat("beam", F.coalesce("members", nothing))
-        walkers = moving.join(seen, "id", "left").withColumn("members", in_reach)
+    is_moving, passes = F.size("frontier") > 0, Passes()
+    while n_moving:
+        n_blocks = min(_n_blocks(beams, n_moving * components_per_walker), n_moving)
+        walkers, progress = _in_blocks(beams.where(is_moving), n_blocks), Observation()
+        visited = _fetch(walkers, "frontier", index.graph, n_blocks)
+        in_reach = visited.select("block", "members").union(walkers.select("block", "beam"))
+        points = _fetch(in_reach.repartitionById(n_blocks, "block"), "members", index.points, n_blocks)
+        moved = _per_block(walkers, union_all([visited, points]), n_blocks, step, _BEAMS)
+        everyone = moved.unionByName(beams.where(~is_moving))
+        beams = passes.stage(everyone.observe(progress, F.count_if(is_moving).alias("n_moving")))
+        n_moving = progress.get["n_moving"]
+    return beams.select("id", "beam")
