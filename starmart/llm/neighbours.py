@@ -24,7 +24,7 @@ from starmart.session import fixed_plans
 from starmart.sources.scratch import Passes, stage
 
 DEGREE = 32
-BEAM_WIDTH = 96
+BEAM_WIDTH = 192
 MAX_ROUNDS = 12
 # The descent ends once a round narrows the mean distance to the neighbours by less than this share.
 MIN_GAIN = 0.01
