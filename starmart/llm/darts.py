@@ -15,21 +15,22 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm.batches import places_in_runs, scramble
+from starmart.llm.words import fold_bytes
 
 # The hashes up to which a unit square holds 0, 1, 2, ... darts.
 _POISSON_LIMITS = (np.cumsum([1 / math.e / math.factorial(n) for n in range(14)]) * 2.0**64).astype(np.uint64)
 _NO_DART = np.iinfo(np.uint64).max
 _MIXER = np.uint64(0x9FB21C651E98DF25)
-# A dart's hash gives its time within the square (40 bits), and its height and coordinate (32 bits each) rehashed.
+# So many bits of a dart's hash are its time within its square. A second hash gives its height and coordinate.
 _TIME_BITS = np.uint64(40)
 
 
 def weighted_shingles(text: str, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's distinct runs of lower-case words, and how often each occurs.
 
-    White space separates words. A text of fewer words than a shingle is one shingle, unless it has none.
+    A text of fewer words than a shingle is one shingle, unless it has none.
     """
-    words = np.fromiter(map(xxh3_64_intdigest, map(str.encode, text.lower().split())), np.uint64)
+    words = np.fromiter(map(xxh3_64_intdigest, fold_bytes(text.lower().encode()).split()), np.uint64)
     n_shingles = max(len(words) - shingle_words, 0) + 1
     shingles = words[:n_shingles]
     for offset in range(1, min(shingle_words, len(words))):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_rows
 from starmart.llm.expressions import merge_spans, text_digest, with_fields
+from starmart.llm.words import SPACE, fold_bytes
 from starmart.operators.frames import union_all, unused_name
 from starmart.operators.ranking import running_total
 from starmart.operators.skew import join_lookup
@@ -25,8 +26,6 @@ WINDOW_WORDS = 10
 # The bytes of benchmark text in one automaton, which takes up to 500 times as much memory.
 AUTOMATON_TEXT_BYTES = 2**20
 
-_SPACE = ord(" ")
-_NORMAL_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = ("items", "word_spans", "spans")
 
@@ -74,7 +73,7 @@ def build_automaton(items: Iterable[tuple[object, str]], window_words: int) -> a
     """An automaton from each normalised window, with a space at both ends, to its length in words and its items."""
     owners: dict[tuple[bytes, ...], set] = defaultdict(set)
     for item, text in items:
-        words = tuple(text.encode().translate(_NORMAL_BYTES).split())
+        words = tuple(fold_bytes(text.encode()).split())
         for first in range(max(len(words) - window_words, 0) + 1 if words else 0):
             owners[words[first : first + window_words]].add(item)
     automaton = ahocorasick.Automaton()
@@ -86,7 +85,7 @@ def build_automaton(items: Iterable[tuple[object, str]], window_words: int) -> a
 
 def scan_text(automaton: ahocorasick.Automaton, utf8: bytes) -> tuple[int, list, list, list]:
     """A text's number of words, the items in it, and their merged spans in words and in code points."""
-    folded = utf8.translate(_NORMAL_BYTES)
+    folded = fold_bytes(utf8)
     words = folded.split()
     normalised = _spaced(words)
     matches = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
@@ -94,7 +93,7 @@ def scan_text(automaton: ahocorasick.Automaton, utf8: bytes) -> tuple[int, list,
         return len(words), [], [], []
 
     # A match ends on the space after its last word, so that space's number is the end of its span of words.
-    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == _SPACE)
+    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == SPACE)
     ends = np.searchsorted(spaces, [at for at, _ in matches])
     starts = np.sort(ends - [length for _, (length, _) in matches])
     gaps = starts[1:] >= ends[:-1]
@@ -102,7 +101,7 @@ def scan_text(automaton: ahocorasick.Automaton, utf8: bytes) -> tuple[int, list,
 
     # One byte stands for each code point once the continuation bytes of UTF-8 are left out.
     codes = np.frombuffer(folded, np.uint8)
-    in_word = codes[(codes & 0xC0) != 0x80] != _SPACE
+    in_word = codes[(codes & 0xC0) != 0x80] != SPACE
     word_start, word_end = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
     items = sorted(frozenset().union(*{item_ids for _, (_, item_ids) in matches}))
     return len(words), items, list(zip(starts, ends)), list(zip(word_start[starts], word_end[ends - 1]))

@@ -42,8 +42,9 @@ def find_near_duplicates(
 
     Two texts are linked if the Jaccard similarity of their shingles, each weighted by its count, reaches the
     threshold. Links are checked exactly on whole texts, and a group is all that a chain of links connects.
-    Case and white space do not matter. A text without words is grouped only with identical texts, and null counts
-    as empty. Repeated rows are copies like any other, and ``class_id`` is null only if all ids of a group are.
+    Case, ASCII punctuation and spacing do not matter. A text without words is grouped only with identical texts,
+    and null counts as empty. Repeated rows are copies like any other, and ``class_id`` is null only if all ids of
+    a group are.
     """
     digest, group = unused_name(docs, "digest"), unused_name(docs, "group")
     classes = _classes(docs, doc_id, text, similarity)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import string
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -38,6 +40,12 @@ def prose(seed: int, n_words: int, line_words: int = 10**9) -> str:
     return "\n".join(" ".join(words[first : first + line_words]) for first in range(0, n_words, line_words))
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words by which texts are compared."""
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     """The texts with their positions as ``doc_id``."""
     return table(spark, list(enumerate(texts)), "doc_id bigint, text string")

@@ -1,15 +1,12 @@
 """Benchmark passages against a search of every window. All items and documents are made up."""
 
-import re
-import string
-
 import pytest
 
 from starmart.llm import queries
 from starmart.llm.decontamination import drop_contaminated, find_contamination
 from starmart.llm.specs import BENCHMARK_CONTAMINATION_SQL
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, run_sql, table
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, run_sql, table, words_of
 
 ITEM_SCHEMA = "item_id bigint, text string"
 LONG_ITEM = prose(1, 30)
@@ -26,11 +23,6 @@ ITEMS = [
 ]
 
 
-def words_of(text):
-    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-
-
 def brute_force(text):
     words, hit, items = words_of(text), set(), set()
     for item, item_words in ((item, words_of(content)) for item, content in ITEMS):
@@ -63,7 +55,7 @@ def test_hits_equal_a_search_of_every_window_however_the_benchmark_is_cut(spark,
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 é: WHO  wrote it?! -- Nobody\tknows."
-    benchmark = table(spark, [("q1", "Who wrote it?", "nobody knows")], "item_id string, question string, answer string")
+    benchmark = spark.sql("SELECT 'q1' AS item_id, 'Who wrote it?' AS question, 'nobody knows' AS answer")
     found = find_contamination(documents(spark, [text]), benchmark, item_texts=["question", "answer"]).first()
     assert [text[start:end] for start, end in found.spans] == ["WHO  wrote it", "Nobody\tknows"]
     assert found["items"] == ["q1"]

@@ -13,7 +13,7 @@ from starmart.llm.near_dedup import Similarity, drop_near_duplicates, find_near_
 from starmart.operators import skew
 from tests.brute_force import components
 from tests.compare import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 
 
 def edited(text, n_edits, seed):
@@ -24,7 +24,7 @@ def edited(text, n_edits, seed):
 
 
 def brute_force(texts):
-    words = [(text or "").lower().split() for text in texts]
+    words = [words_of((text or "").lower()) for text in texts]
     sets = [Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, 1)) if own) for own in words]
 
     def are_linked(a, b):
@@ -44,7 +44,7 @@ def tangled_texts():
     orphans = [edited(prose(3, 150), 1 + seed % 3, seed) for seed in range(40)]
     boilerplate = [f"{prose(4, 80)} {prose(100 + n, n)}" for n in range(40)]
     at_threshold = [" ".join(prose(5, 104).split()[:n]) for n in (104, 84, 67)]
-    repetitive = ["ha " * 100, "HA\n" * 110, "ha " * 200, "one two", "One  two", "one two three"]
+    repetitive = ["ha " * 100, "HA\n" * 110, "ha " * 200, "one two", "One,  two!", "one two three"]
     long = [prose(6, 30_000), edited(prose(6, 30_000), 50, 0), prose(6, 15_000) + " " + prose(7, 15_000)]
     texts = [*ODD_TEXTS, *chain, *family, *orphans, *boilerplate, *at_threshold, *repetitive, *long]
     return random.Random(1).sample(texts, len(texts))

@@ -111,5 +111,6 @@ def test_ties_and_unknown_runs_go_as_in_the_tokenizer(spark):
 
 def test_the_queries_on_the_sample_documents(spark, sample_dir, vocabulary):
     texts = stored(sample_dir, "documents").sort_by("doc_id")["text"].to_pylist()
-    assert by_id(queries.token_counts(spark, sample_dir), "n_tokens") == list(map(len, library(vocabulary).encode(texts)))
+    counts = list(map(len, library(vocabulary).encode(texts)))
+    assert by_id(queries.token_counts(spark, sample_dir), "n_tokens") == counts
     assert library(vocabulary).decode(by_id(queries.sampled_encodings(spark, sample_dir), "token_ids")) == texts

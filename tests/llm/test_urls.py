@@ -37,8 +37,10 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     labelled = table(spark, [*zip(urls, verdicts), (None, "allow"), (urls[0], None)], LABELLED)
 
     cases = rows_of(labelled.where("verdict IS NOT NULL").select(url_tokens("url"), "verdict"))
-    counts = Counter((c, verdict) for tokens, verdict in cases for n in (1, 2, 3) for c in combinations(sorted(tokens), n))
-    rules = [TokenRule(c, verdict, n, n / (counts[c, "allow"] + counts[c, "block"])) for (c, verdict), n in counts.items()]
+    counts = Counter(
+        (combo, verdict) for tokens, verdict in cases for n in (1, 2, 3) for combo in combinations(sorted(tokens), n)
+    )
+    rules = [TokenRule(*key, n, n / (counts[key[0], "allow"] + counts[key[0], "block"])) for key, n in counts.items()]
     sound = [rule for rule in rules if rule.support >= 0.01 * len(cases) and rule.confidence >= 0.9]
     expected = {
         rule
