@@ -39,7 +39,7 @@ def remove_repeated_lines(
     firsts = windows.groupBy(*_WINDOW).agg(F.min(place).alias("first"), F.count("*").alias("n_copies"))
     repeated = stage(firsts.where(F.col("n_copies") > 1))
     later = join_lookup(windows, repeated, _WINDOW, "inner", size="n_copies").where(place != F.col("first"))
-    covered = later.groupBy("document").agg(*(F.collect_list(edge).alias(edge) for edge in ("start", "end")))
+    covered = later.groupBy("document").agg(*(F.collect_set(edge).alias(edge) for edge in ("start", "end")))
     removals = stage(covered.select("document", merge_spans(F.col("start"), F.col("end")).alias("spans")))
 
     key, spans = unused_name(docs, "document"), unused_name(docs, "spans")
