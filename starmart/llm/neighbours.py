@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine: an NN-descent graph (Dong et al., WWW 2011) and greedy search on it.
 
 Both are iterations of Spark joins. Each round deals the nodes or queries into blocks, joins every block to
-just the vectors that it needs, and stores its outcome, so nothing grows on the driver or in one task.
+just the vectors that it needs, and stores its outcome, so nothing is ever gathered in one place.
 """
 
 from __future__ import annotations

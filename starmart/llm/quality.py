@@ -1,7 +1,7 @@
 """A quality classifier: kernel ridge regression on document statistics, calibrated by isotonic regression.
 
 Random Fourier features (Rahimi and Recht, NeurIPS 2007) stand in for a Gaussian kernel. The fit is then a
-linear one, whose normal equations each partition sums for itself; only their total reaches the driver.
+linear one, whose normal equations each partition sums for itself; only their total is collected.
 """
 
 from __future__ import annotations
