@@ -43,7 +43,8 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 def fixed_plans(spark: SparkSession) -> Iterator[None]:
     """Run the block without adaptive execution, for an iteration that sets its own balanced partitions.
 
-    Planning again after each of its many shuffles would gain nothing, and cost the driver time and memory.
+    Planning again after each of its many shuffles would gain nothing, and cost time and memory. The setting is the
+    session's, so queries that other threads start meanwhile go without it too.
     """
     setting = "spark.sql.adaptive.enabled"
     before = spark.conf.get(setting)
