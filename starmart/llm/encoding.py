@@ -18,7 +18,6 @@ from starmart.llm.pieces import Lattice, Vocabulary
 
 ALPHA = 0.5
 
-_BATCH_BYTES = 4 * 2**20
 # Knuth's 64-bit linear congruential generator.
 _MULTIPLIER, _INCREMENT = np.uint64(6364136223846793005), np.uint64(1442695040888963407)
 
@@ -55,7 +54,7 @@ def encode_texts(
 
     inputs = F.make_valid_utf8(text), F.xxhash64(F.lit(seed), key)
     result = "token_ids array<int>, n_tokens bigint, lossless boolean"
-    return with_fields(docs, map_batches(encode, result, *inputs, batch_bytes=_BATCH_BYTES))
+    return with_fields(docs, map_batches(encode, result, *inputs))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids", text: str = "text") -> DataFrame:
