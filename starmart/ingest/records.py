@@ -25,7 +25,7 @@ from starmart.functions import delimited
 from starmart.functions.headers import normalized_name, resolved_roles
 from starmart.ingest.routing import CHANNEL_FILE, SALES_FILE, raw_files
 from starmart.operators.frames import where_computed
-from starmart.operators.skew import spread
+from starmart.operators.skew import planned_bytes, spread
 
 SEPARATORS = {SALES_FILE: "\t", CHANNEL_FILE: ","}
 
@@ -37,7 +37,7 @@ _SALES_FIELDS = (SALE_DATE, *REQUIRED_SALES_COLUMNS, "region", VOLUME)
 EXTRA_COLUMNS = "extra_columns"
 
 # A sales file of more bytes than this is dealt out in blocks of so many lines. Others are parsed where they are read.
-SHARED_FILE_BYTES = 2**20
+SHARED_FILE_BYTES = 16 * 2**20
 BLOCK_LINES = 2_000
 
 
@@ -72,7 +72,8 @@ def open_files(uploads: DataFrame, kind: str | None = None) -> DataFrame:
 def read_blocks(uploads: DataFrame, kind: str | None = None) -> DataFrame:
     """``open_files`` with each text cut into blocks of lines. An unreadable file has one row, with a null ``block``.
 
-    Only the blocks of large sales files are shuffled, so that many tasks parse such a file.
+    Only the blocks of large sales files are shuffled, so that many tasks parse such a file. So is an input that is
+    smaller than one of them, since it has too few splits to keep the cores busy.
     """
     lines = F.col("lines")
     starts = F.sequence(F.lit(1), F.array_size(lines), F.lit(BLOCK_LINES))
@@ -83,6 +84,8 @@ def read_blocks(uploads: DataFrame, kind: str | None = None) -> DataFrame:
         .select("*", F.posexplode_outer(slices).alias("block_no", "block"))
         .drop("text", "lines", "raw_header")
     )
+    if planned_bytes(uploads) <= SHARED_FILE_BYTES:
+        return spread(blocks.drop("n_bytes"), "file_id", "block_no")
     is_shared = _is_sales() & (F.zeroifnull("n_bytes") > SHARED_FILE_BYTES)
     return blocks.where(~is_shared).union(spread(blocks.where(is_shared), "file_id", "block_no")).drop("n_bytes")
 
@@ -112,27 +115,22 @@ def mark_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(blocks: DataFrame) -> DataFrame:
-    """All lines of the sales files, as ``mark_records`` gives them, with the columns of ``sales_records``."""
+def lines_as_sales(blocks: DataFrame) -> DataFrame:
+    """All lines, as ``mark_records`` gives them, with the columns that ``sales_records`` takes from a header."""
     roles = resolved_roles(F.col("header"))
     names = [roles["date"], *(F.lit(name.upper()) for name in REQUIRED_SALES_COLUMNS), roles["region"], roles["volume"]]
-    sales_blocks = blocks.where(_is_sales()).withColumn(HAS_REGION, roles["region"].isNotNull())
-    return _laid_out(sales_blocks, dict(zip(_SALES_FIELDS, names)))
-
-
-def channel_lines(blocks: DataFrame) -> DataFrame:
-    """All lines of the channel files, as ``mark_records`` gives them, with the columns of ``channel_records``."""
-    return _laid_out(blocks.where(~_is_sales()), {name: F.lit(name.upper()) for name in CHANNEL_COLUMNS})
+    return _laid_out(blocks.withColumn(HAS_REGION, roles["region"].isNotNull()), dict(zip(_SALES_FIELDS, names)))
 
 
 def sales_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable sales files in one layout. Nothing is trimmed or parsed."""
-    return _records(sales_lines(blocks), *_SALES_FIELDS, HAS_REGION)
+    return _records(lines_as_sales(blocks.where(_is_sales())), *_SALES_FIELDS, HAS_REGION)
 
 
 def channel_records(blocks: DataFrame) -> DataFrame:
     """The records of all readable channel files in one layout, all-null ones included."""
-    return _records(channel_lines(blocks), *CHANNEL_COLUMNS)
+    wanted = {name: F.lit(name.upper()) for name in CHANNEL_COLUMNS}
+    return _records(_laid_out(blocks.where(~_is_sales()), wanted), *wanted)
 
 
 def _records(lines: DataFrame, *columns: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import DECIMAL_NUMBER
-from starmart.ingest.records import EXTRA_COLUMNS, sales_lines
+from starmart.ingest.records import EXTRA_COLUMNS, lines_as_sales
+from starmart.ingest.routing import SALES_FILE
 from starmart.operators.frames import unused_name
 
 TYPES = ("bigint", "double", "boolean", "string")
@@ -39,7 +40,8 @@ def inferred_type(value: Column, is_record: Column) -> Column:
 
 def extra_column_types(blocks: DataFrame) -> dict[str, str]:
     """The type of each extra column by name, over all the sales files that have it. One row a name is collected."""
-    cells = sales_lines(blocks).select("is_record", F.explode(EXTRA_COLUMNS).alias("name", "value"))
+    lines = lines_as_sales(blocks.where(F.col("kind") == SALES_FILE))
+    cells = lines.select("is_record", F.explode(EXTRA_COLUMNS).alias("name", "value"))
     is_record = F.col("is_record")
     types = cells.groupBy("name").agg(inferred_type(F.when(is_record, F.col("value")), is_record))
     return dict(sorted(types.collect()))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.columns import VOLUME
 from starmart.functions.amounts import is_blank_amount
-from starmart.ingest.records import channel_lines, sales_lines
+from starmart.ingest.records import lines_as_sales
+from starmart.ingest.routing import SALES_FILE
 from starmart.plans.bronze import BAD_AMOUNT, BAD_DATE, KEY_COLUMNS, read_values
 
 _FILE = ["kind", "bucket_name"]
@@ -21,21 +20,13 @@ def cleaning_counts(blocks: DataFrame) -> DataFrame:
     ``rows_in`` counts the non-empty lines after the header. Each is dropped as over-long or empty, or is one of
     ``rows_out``. The other metrics count among those, with one ``nulls_NAME`` for every column of the header.
     """
+    is_header, is_record, is_overlong = F.col("line_no") == 1, F.col("is_record"), F.size("fields") > F.size("header")
+    is_line = ~is_header & (F.col("line") != "")
     patches = {
         **{f"filled_{name}": F.isnull(name) for name in KEY_COLUMNS},
         "invalid_amounts": F.col(BAD_AMOUNT) & ~is_blank_amount(F.col(VOLUME)),
         "defaulted_dates": F.col(BAD_DATE),
     }
-    events = _events(read_values(sales_lines(blocks)), patches).unionByName(_events(channel_lines(blocks), {}))
-    counts = events.groupBy(*_FILE, "metric").agg(F.count_if(F.col("line_no") > 1).alias("n_rows"))
-    rows_in = F.max(F.when(F.col("metric") == "rows_in", F.col("n_rows"))).over(Window.partitionBy(*_FILE))
-    return counts.withColumn("pct_of_input", F.try_divide(F.col("n_rows") * 100, rows_in))
-
-
-def _events(lines: DataFrame, patches: Mapping[str, Column]) -> DataFrame:
-    """One row per line and metric that it counts for. The header has all metrics, so that none is missing."""
-    is_header, is_record, is_line = F.col("line_no") == 1, F.col("is_record"), F.col("line") != ""
-    is_overlong = F.size("fields") > F.size("header")
     conditions = {
         "rows_in": is_line,
         "overlong_rows_dropped": is_overlong,
@@ -43,10 +34,23 @@ def _events(lines: DataFrame, patches: Mapping[str, Column]) -> DataFrame:
         "rows_out": is_record,
         **{name: is_record & condition for name, condition in patches.items()},
     }
-
-    def null_metric(name: Column, index: Column) -> Column:
-        return F.when(is_header | (is_record & F.isnull(F.get("values", index))), F.concat(F.lit("nulls_"), name))
-
-    named = F.array(*(F.when(is_header | condition, name) for name, condition in conditions.items()))
-    metrics = F.array_compact(F.concat(named, F.transform("header", null_metric)))
-    return lines.select(*_FILE, "line_no", F.explode(metrics).alias("metric"))
+    # Lines are first counted by their set of null columns. The header names all of them, so that none is missing.
+    nulls = F.filter("header", lambda _, index: is_header | F.isnull(F.get("values", index))).alias("nulls")
+    patterns = (
+        read_values(lines_as_sales(blocks))
+        .groupBy(*_FILE, nulls)
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    )
+    metrics = F.map_from_arrays(
+        F.concat(F.lit(list(conditions)), F.transform("nulls", lambda name: F.concat(F.lit("nulls_"), name))),
+        F.concat(F.array(*conditions), F.array_repeat("rows_out", F.size("nulls"))),
+    )
+    counts = (
+        patterns.repartition(*_FILE)
+        .select(*_FILE, F.explode(metrics).alias("metric", "n_rows"))
+        .where((F.col("kind") == SALES_FILE) | ~F.col("metric").isin(*patches))
+        .groupBy(*_FILE, "metric")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    rows_in = F.max(F.when(F.col("metric") == "rows_in", F.col("n_rows"))).over(Window.partitionBy(*_FILE))
+    return counts.withColumn("pct_of_input", F.try_divide(F.col("n_rows") * 100, rows_in))

@@ -200,12 +200,15 @@ def test_bronze_keeps_extra_columns_and_drops_channel_repeats_per_bucket(spark,
     assert_same_rows(stored, [(bucket, "SHOP", "UNKNOWN", "UNKNOWN", "UNKNOWN") for bucket in "aabb"])
 
 
-def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
-    text = "\r\n".join(["n", *map(str, range(2, 100_001))])
-    data_dir = write_inputs(tmp_path, landing_files=uploads(("b", "raw/sales.csv", utf16(text))))
+def test_a_large_file_is_parsed_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(records, "SHARED_FILE_BYTES", 1000)
+    text = "\r\n".join(["n", *map(str, range(2, 50_001))])
+    files = [("large", "raw/sales.csv", utf16(text)), ("small", "raw/sales.csv", utf16("n\n2"))]
+    data_dir = write_inputs(tmp_path, landing_files=uploads(*files))
     lines = records.file_lines(records.read_blocks(read_input(spark, data_dir, "landing_files")))
-    assert lines.where("try_cast(line AS bigint) = line_no").count() == 99_999
-    assert lines.select(F.spark_partition_id()).distinct().count() == 4
+    assert lines.where("try_cast(line AS bigint) = line_no").count() == 50_000
+    tasks = lines.select("bucket_name", F.spark_partition_id()).distinct()
+    assert Counter(row.bucket_name for row in tasks.collect()) == {"large": 4, "small": 1}
 
 
 def test_utf16_is_checked_across_the_borders_of_its_ranges(spark, monkeypatch):
