@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.frames import join_null_safe
+from starmart.operators.ranking import first_per_group
 from starmart.session import side_by_side
 from starmart.sources import filesystem, views
 from starmart.sources.views import Publication, quoted
@@ -33,6 +35,7 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_VERSIONS = "_versions"
 _VERSION_COLUMN = "table_version"
 _VERSION_FOLDER = re.compile(rf"{_VERSION_COLUMN}=(\d+)-(full|patch|delta(?:\.\w+)+)(?:-([\w-]+))?")
 _SCHEMA_FILE = "_schema.json"
@@ -97,9 +100,20 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as the write numbered ``version`` left it."""
         chain = self._chain(version)
-        if len(chain) > 1:
-            return self.spark.sql(self._query(chain))
-        return self.spark.read.schema(self._schema(chain[0])).parquet(chain[0].path)
+        schema = self._schema(chain[0])
+
+        def scan(*folders: str) -> DataFrame:
+            return self.spark.read.schema(schema).option("basePath", f"{self.path}/{_VERSIONS}").parquet(*folders)
+
+        if keys := chain[-1].keys:
+            deltas = scan(*(link.path for link in chain[1:]))
+            latest = first_per_group(deltas, keys, [F.substring_index(_VERSION_COLUMN, "-", 1).cast("long").desc()])
+            rows = join_null_safe(scan(chain[0].path), deltas.select(*keys), keys, "left_anti").union(latest)
+        else:
+            partitions = self._live_partitions(chain) if len(chain) > 1 else {}
+            folders = [f"{path}/{name}" for path, names in partitions.items() for name in names]
+            rows = scan(*(folders or [chain[0].path]))
+        return rows.drop(_VERSION_COLUMN)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, label: str | None = None) -> Stored:
         """Make ``rows`` the whole content of the table."""
@@ -140,7 +154,7 @@ class Table:
 
     def _attempts(self) -> list[Version]:
         """Every write that was started, oldest first."""
-        folder = f"{self.path}/_versions"
+        folder = f"{self.path}/{_VERSIONS}"
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.child_names(self.spark, folder)))
         return sorted(
             Version(int(m[1]), m[2] == "full", m[2].split(".")[1:], m[3], f"{folder}/{m[0]}") for m in matches
@@ -173,7 +187,7 @@ class Table:
         return {path: list(names) for path, names in groupby(sorted(latest, key=latest.get), latest.get)}
 
     def _query(self, chain: Sequence[Version]) -> str:
-        """The SQL that gives the rows of ``chain``, for reads and views alike."""
+        """``read`` as SQL for a view, which can name only one folder per scan."""
         columns = ", ".join(map(quoted, self._schema(chain[0]).names))
 
         def scan(path: str, *more: str) -> str:
@@ -202,7 +216,7 @@ class Table:
         folder = f"{_VERSION_COLUMN}={number:06d}-{kind}" + (f"-{label}" if label else "")
         if not _VERSION_FOLDER.fullmatch(folder):
             raise ValueError(f"Keys and a label may hold only letters, digits, '_' and '-', not {folder!r}")
-        path = f"{self.path}/_versions/{folder}"
+        path = f"{self.path}/{_VERSIONS}/{folder}"
 
         written = Observation()
         rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
