@@ -10,21 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from starmart.operators.frames import unused_name
 from starmart.sources.scratch import stage
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in ``position``.
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, position: str = "position"
+) -> DataFrame:
+    """The first ``n`` rows of each group, numbered from 1 in the column ``position``.
 
     Spark cuts each group to ``n`` rows per task before the shuffle, so a hot group costs no more than others.
     """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= n)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(position, number).where(F.col(position) <= n)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One whole row per group: the first in ``order``."""
-    return top_per_group(rows, group, order, 1).drop("position")
+    position = unused_name(rows, "position")
+    return top_per_group(rows, group, order, 1, position).drop(position)
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
