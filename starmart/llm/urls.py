@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_rows
-from starmart.llm.expressions import indexes, let, text_or_empty, with_fields
+from starmart.llm.expressions import text_or_empty, with_fields
 from starmart.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
 MAX_RULE_TOKENS = 3
-# FP-growth lists every subset of a frequent basket, so it is given a long URL in overlapping runs of tokens.
+# FP-growth lists every subset of a frequent basket, so URLs of more frequent tokens are mined one size at a time.
 BASKET_TOKENS = 12
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)([^#]*)"
+_MEETINGS = "combo array<string>, verdict string, count bigint"
+
+Combo = tuple[str, ...]
 
 
 class SiteRule(NamedTuple):
@@ -38,7 +43,7 @@ class SiteRule(NamedTuple):
 class TokenRule(NamedTuple):
     """A verdict on the URLs that have all of ``tokens``, which ``support`` labelled URLs bear out."""
 
-    tokens: tuple[str, ...]
+    tokens: Combo
     verdict: str
     support: int
     confidence: float
@@ -100,30 +105,36 @@ def mine_token_rules(
 
     A rule holds for the share ``min_support`` of the labelled rows, and two at least, which bounds the number of
     rules whatever the number of rows. It is right in the share ``min_confidence`` of its matches, and more often
-    than any part of it. FP-growth proposes the combinations, and they are then counted exactly. In a URL of more
-    than ``BASKET_TOKENS`` frequent tokens, it combines those that stand near each other.
+    than any part of it. FP-growth proposes the combinations, and they are then counted exactly. URLs of more than
+    ``BASKET_TOKENS`` frequent tokens propose theirs one size at a time, so no rule is lost however long they are.
 
     Rows with a null verdict are ignored, repeated rows count as often as they occur, and no rows give no rules.
     """
     judged = labelled.where(F.isnotnull(verdict))
     cases = stage(judged.select(url_tokens(url).alias("tokens"), F.col(verdict).alias("verdict")))
-    least = max(2, min_support * cases.count())
-    uses = cases.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    frequent = [row.token for row in uses.where(F.col("count") >= least).collect()]
-    if not frequent:
+    least = max(2, math.ceil(min_support * cases.count()))
+    twins = _frequent_tokens(cases, least)
+    if not twins:
         return []
-    cases = cases.withColumn("tokens", F.filter("tokens", lambda token: token.isin(frequent)))
-    combos = _frequent_combos(cases, least, max_tokens)
-
-    matches = map_rows(TokenIndex(combos).matches, "array<int>", F.col("tokens"))
-    matched = cases.groupBy("tokens", "verdict").count().withColumn("combos", matches)
-    tallies = matched.select(F.explode("combos").alias("combo"), "verdict", "count")
-    supports = tallies.groupBy("combo", "verdict").agg(F.sum("count")).collect()
-    n_matches = Counter()
-    for combo, _, support in supports:
-        n_matches[combo] += support
-    rules = [TokenRule(combos[n], outcome, support, support / n_matches[n]) for n, outcome, support in supports]
-    return _pruned([rule for rule in rules if rule.support >= least and rule.confidence >= min_confidence])
+    cases = cases.withColumn("tokens", F.filter("tokens", lambda token: token.isin(list(twins))))
+
+    # A rule either has all but ``allowance`` of its support in short URLs, or more than that in long ones.
+    is_long = F.size("tokens") > BASKET_TOKENS
+    n_long = cases.where(is_long).count()
+    allowance = min(n_long, (least - 1) // 2)
+    proposed = {(token,) for token in twins} | _frequent_combos(cases.where(~is_long), least - allowance, max_tokens)
+    rules = _supported(cases, proposed, least)
+    if n_long > allowance:
+        for size in range(1, max_tokens):
+            unsure = {rule.tokens for rule in rules if len(rule.tokens) == size and rule.confidence < 1}
+            rules += _supported(cases, _extensions(cases.where(is_long), unsure, allowance + 1) - proposed, least)
+
+    spelled_out = [
+        rule._replace(tokens=tuple(sorted(tokens)))
+        for rule in _pruned([rule for rule in rules if rule.confidence >= min_confidence])
+        for tokens in product(*map(twins.get, rule.tokens))
+    ]
+    return sorted(spelled_out, key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule))
 
 
 def judge_urls(
@@ -153,30 +164,70 @@ def judge_urls(
     return with_fields(apply_site_rules(pages, site_rules, url), decision)
 
 
-def _frequent_combos(cases: DataFrame, least: float, max_tokens: int) -> list[tuple[str, ...]]:
-    """The token combinations that share ``least`` baskets with one verdict."""
-    stride = BASKET_TOKENS // 2
+def _frequent_tokens(cases: DataFrame, least: int) -> dict[str, list[str]]:
+    """The tokens of ``least`` URLs. Those in exactly the same URLs are listed under one, which is mined for all."""
+    uses = cases.select(F.xxhash64("tokens").cast("decimal(28,0)").alias("url"), F.explode("tokens").alias("token"))
+    totals = uses.groupBy("token").agg(F.count("*").alias("n_urls"), F.sum("url"))
+    twins = defaultdict(list)
+    for token, n_urls, fingerprint in sorted(totals.where(F.col("n_urls") >= least).collect()):
+        twins[n_urls, fingerprint].append(token)
+    return {tokens[0]: tokens for tokens in twins.values()}
 
-    def runs(tokens: Column) -> Column:
-        n_runs = F.greatest(F.ceil(F.size(tokens) / stride).cast("int") - 1, F.lit(1))
-        return F.transform(indexes(n_runs), lambda n: F.slice(tokens, n * stride + 1, BASKET_TOKENS))
 
-    outcome = F.concat(F.lit("verdict:"), "verdict").alias("outcome")
-    parts = cases.select(F.explode(let(F.col("tokens"), runs)).alias("tokens"), outcome)
-    baskets = parts.select(F.array_append("tokens", F.col("outcome")).alias("items"))
-    itemsets = FPGrowth(minSupport=(least - 0.5) / baskets.count()).fit(baskets).freqItemsets
+def _frequent_combos(cases: DataFrame, least: int, max_tokens: int) -> set[Combo]:
+    """The token combinations that share ``least`` URLs with one verdict, by FP-growth."""
+    baskets = cases.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    n_baskets = baskets.count()
+    if n_baskets < least:
+        return set()
+    itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
     tokens = F.sort_array(F.filter("items", lambda item: ~item.startswith("verdict:")))
     wanted = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens))
-    return sorted({tuple(combo) for (combo,) in wanted.select(tokens).collect()})
+    return {tuple(combo) for (combo,) in wanted.select(tokens).collect()}
+
+
+def _extensions(cases: DataFrame, parts: set[Combo], least: int) -> set[Combo]:
+    """The combinations of one token more than ``parts``, and made only of them, in ``least`` URLs of one verdict."""
+    if not parts:
+        return set()
+    listed, alphabet = sorted(parts), set().union(*parts)
+    index = TokenIndex(listed)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for case in (case for batch in batches for case in batch.to_pylist()):
+            tokens = alphabet.intersection(case["tokens"])
+            grown = ((*listed[n], token) for n in index.matches(tokens) for token in tokens if token > listed[n][-1])
+            if combos := [combo for combo in grown if parts.issuperset(combinations(combo, len(combo) - 1))]:
+                repeated = {name: pa.repeat(case[name], len(combos)) for name in ("verdict", "count")}
+                yield pa.record_batch({"combo": combos, **repeated})
+
+    met = cases.groupBy("tokens", "verdict").count().mapInArrow(extend, _MEETINGS)
+    supports = met.groupBy("combo", "verdict").agg(F.sum("count").alias("support"))
+    return {tuple(row.combo) for row in supports.where(F.col("support") >= least).collect()}
+
+
+def _supported(cases: DataFrame, combos: Collection[Combo], least: int) -> list[TokenRule]:
+    """The rules on ``combos`` that ``least`` URLs bear out, counted over all of them."""
+    if not combos:
+        return []
+    listed = sorted(combos)
+    matches = map_rows(TokenIndex(listed).matches, "array<int>", F.col("tokens"))
+    matched = cases.groupBy("tokens", "verdict").count().withColumn("combos", matches)
+    tallies = matched.select(F.explode("combos").alias("combo"), "verdict", "count")
+    supports = tallies.groupBy("combo", "verdict").agg(F.sum("count")).collect()
+    n_matches = Counter()
+    for combo, _, support in supports:
+        n_matches[combo] += support
+    rules = (TokenRule(listed[n], outcome, support, support / n_matches[n]) for n, outcome, support in supports)
+    return [rule for rule in rules if rule.support >= least]
 
 
 def _pruned(rules: Sequence[TokenRule]) -> list[TokenRule]:
-    """The rules that are surer than all their parts, by confidence, then support, then fewer and smaller tokens."""
+    """The rules that are surer than all their parts."""
     confidence = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
 
     def adds_something(rule: TokenRule) -> bool:
         parts = (part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
         return all(confidence.get((part, rule.verdict), 0) < rule.confidence for part in parts)
 
-    kept = filter(adds_something, rules)
-    return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule))
+    return list(filter(adds_something, rules))

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from starmart.llm import queries
 from starmart.llm.urls import TokenRule, apply_site_rules, judge_urls, mine_token_rules, url_tokens
 from tests.compare import assert_same_rows, rows_of
@@ -12,6 +14,20 @@ from tests.llm.corpus import stored, table
 LABELLED = "url string, verdict string"
 
 
+def brute_force(labelled, min_support):
+    cases = rows_of(labelled.where("verdict IS NOT NULL").select(url_tokens("url"), "verdict"))
+    counts = Counter(
+        (combo, verdict) for tokens, verdict in cases for n in (1, 2, 3) for combo in combinations(sorted(tokens), n)
+    )
+    rules = [TokenRule(*key, n, n / (counts[key[0], "allow"] + counts[key[0], "block"])) for key, n in counts.items()]
+    sound = [rule for rule in rules if rule.support >= min_support * len(cases) and rule.confidence >= 0.9]
+    return {
+        rule
+        for rule in sound
+        if not any(set(o.tokens) < set(rule.tokens) and o.verdict == rule.verdict and o[3] >= rule[3] for o in sound)
+    }
+
+
 def test_the_longest_fitting_site_rule_wins(spark):
     expected = [
         ("https://WWW.Example.NET/en/a?b#c", "www.example.net", "/en/a", "example.net/en/", "allow"),
@@ -36,19 +52,8 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
     verdicts = ["block" if "casino." in url or ("free" in url and "win" in url) else "allow" for url in urls]
     labelled = table(spark, [*zip(urls, verdicts), (None, "allow"), (urls[0], None)], LABELLED)
 
-    cases = rows_of(labelled.where("verdict IS NOT NULL").select(url_tokens("url"), "verdict"))
-    counts = Counter(
-        (combo, verdict) for tokens, verdict in cases for n in (1, 2, 3) for combo in combinations(sorted(tokens), n)
-    )
-    rules = [TokenRule(*key, n, n / (counts[key[0], "allow"] + counts[key[0], "block"])) for key, n in counts.items()]
-    sound = [rule for rule in rules if rule.support >= 0.01 * len(cases) and rule.confidence >= 0.9]
-    expected = {
-        rule
-        for rule in sound
-        if not any(set(o.tokens) < set(rule.tokens) and o.verdict == rule.verdict and o[3] >= rule[3] for o in sound)
-    }
     mined = mine_token_rules(labelled, min_support=0.01)
-    assert set(mined) == expected
+    assert set(mined) == brute_force(labelled, 0.01)
     assert (("host:free", "host:win"), "block") in {rule[:2] for rule in mined}
 
     judged = judge_urls(labelled, [], mined, default="unsure").select(url_tokens("url"), "verdict")
@@ -56,6 +61,19 @@ def test_mined_rules_equal_a_count_of_all_combinations(spark):
         assert verdict == next((rule.verdict for rule in mined if set(rule.tokens) <= set(tokens)), "unsure")
 
 
+@pytest.mark.parametrize("n_long", [8, 100, 200])
+def test_tokens_at_both_ends_of_long_urls_are_combined(spark, n_long):
+    draw, rows = random.Random(2), []
+    for n in range(200):
+        host, end = draw.choice(["free", "news"]), draw.choice(["win-now", "read"])
+        folders = "/".join(f"f{folder}" for folder in draw.sample(range(40), 16 if n < n_long else 2))
+        rows.append((f"http://{host}.test/{folders}?{end}", "block" if (host, end) == ("free", "win-now") else "allow"))
+    labelled = table(spark, rows, LABELLED)
+    mined = mine_token_rules(labelled, min_support=0.1)
+    assert sorted(mined) == sorted(brute_force(labelled, 0.1))
+    assert {("host:free", "query:win"), ("host:free", "query:now")} <= {rule.tokens for rule in mined}
+
+
 def test_a_very_long_repeated_url_is_mined_to_its_last_token(spark):
     long_url = "http://a.test/" + "/".join(f"t{n}" for n in range(200))
     mined = mine_token_rules(table(spark, [(long_url, "block")] * 3 + [("http://a.test/", "allow")] * 3, LABELLED))
