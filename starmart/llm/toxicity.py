@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import ahocorasick
@@ -28,7 +28,7 @@ HOMOGLYPHS = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "ABEZHIKMNOPTYX")),
     **dict(zip("αεικνορτυχ", "aeikvoptux")),
 }
-# Digits and signs that stand in for letters. A 1 may be an i or an l, so the automaton holds both readings.
+# Digits and signs that stand in for letters. A 1 may be an i or an l, so it stays and matches either.
 SUBSTITUTES = dict(zip("03457@$!", "oeastasi"))
 # Harmless phrases that hold a word which is an insult elsewhere.
 EXCEPTIONS = ("clown fish", "dumb waiter", "garbage collect*", "idiot proof", "pond scum", "soap scum", "trash can")
@@ -74,18 +74,22 @@ class Lexicon:
         self, weights: Mapping[str, float], exceptions: Sequence[str] = EXCEPTIONS, base_rate: float = 0.0
     ) -> None:
         self.weights, self.base_rate = dict(weights), base_rate
-        self._automaton = ahocorasick.Automaton()
+        readings = defaultdict(list)
         for entry, term in [*zip(weights, weights), *((phrase, None) for phrase in exceptions)]:
-            for spelling in _spellings(entry):
-                self._automaton.add_word(spelling, (len(spelling), term))
+            if words := folded_words(entry):
+                spelling = " " + " ".join(words) + ("" if entry.endswith("*") else " ")
+                readings[_strokes(spelling)].append((spelling, term))
+        self._automaton = ahocorasick.Automaton()
+        for strokes, entries in readings.items():
+            self._automaton.add_word(strokes, (len(strokes), entries))
         self._automaton.make_automaton()
 
     def find(self, text: str) -> tuple[int, Counter[str]]:
         """A text's number of words, and how often it uses each term outside the exceptions."""
         words = folded_words(text)
-        matches = list(self._automaton.iter(f" {' '.join(words)} ")) if len(self._automaton) else []
-        excepted = {at for end, (size, term) in matches if term is None for at in range(end - size + 1, end)}
-        return len(words), Counter(term for end, (size, term) in matches if term and end - size + 1 not in excepted)
+        matches = list(self._matches(f" {' '.join(words)} ")) if len(self._automaton) else []
+        excepted = {at for start, last, term in matches if term is None for at in range(start, last)}
+        return len(words), Counter(term for start, _, term in matches if term and start not in excepted)
 
     def judge(self, text: str) -> tuple[float, int, list[str]]:
         """A text's score, its number of uses of terms, and those terms."""
@@ -93,11 +97,17 @@ class Lexicon:
         rate = self.base_rate + sum(self.weights[term] * n for term, n in uses.items()) * _length_factor(n_words)
         return -math.expm1(-max(rate, 0.0)), uses.total(), sorted(uses)
 
+    def _matches(self, spaced: str) -> Iterator[tuple[int, int, str | None]]:
+        """The first and last place of each entry in a folded text, with its term. An i never stands for an l."""
+        for last, (size, entries) in self._automaton.iter(_strokes(spaced)):
+            written = spaced[last - size + 1 : last + 1]
+            for spelling, term in entries:
+                if written == spelling or all(seen in (meant, "1") for seen, meant in zip(written, spelling)):
+                    yield last - size + 1, last, term
+
 
-def _spellings(entry: str) -> set[str]:
-    words = folded_words(entry)
-    plain = " " + " ".join(words) + ("" if entry.endswith("*") else " ")
-    return {plain, plain.replace("i", "1"), plain.replace("l", "1"), re.sub("[il]", "1", plain)} if words else set()
+def _strokes(text: str) -> str:
+    return text.replace("i", "1").replace("l", "1")
 
 
 def _length_factor(n_words: int | np.ndarray) -> float | np.ndarray:

@@ -73,6 +73,9 @@ def test_quality_with_nothing_to_learn(spark, rows, score):
     ("text", "terms"),
     [
         ("You IDIOT!!", ["idiot"]),
+        ("you id1ot", ["idiot"]),
+        ("you 1di0t", ["idiot"]),
+        ("ldiot", []),
         ("1d10t, 1d1ot and id!ot", ["idiot"]),
         ("\u0456d\u0456\u043et", ["idiot"]),
         ("ｉｄｉｏｔ and @id\u200biot", ["idiot"]),
