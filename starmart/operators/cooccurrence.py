@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import top_per_group
-from starmart.operators.skew import join_lookup, tiled_join
+from starmart.operators.skew import TILE_ROWS, join_lookup, spread
 from starmart.sources.scratch import stage
 
 LARGE_BASKET = 64
@@ -48,10 +48,35 @@ def frequent_pairs(
 
 
 def _meetings(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """How often each two items take part in the same basket. Large baskets are split between tasks."""
-    left, right = (entries.withColumnRenamed("item", name) for name in _PAIR)
-    met = tiled_join(left, right, basket, size="size", salt="item_b").where(F.col("item_a") < F.col("item_b"))
-    return met.groupBy(*_PAIR).agg(F.count("*").alias("n_both"))
+    """How often each two items take part in the same basket. Every meeting is generated once, and summed in place."""
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    within = (
+        _tiles(entries, basket)
+        .select("items", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"))
+    )
+    across = _across_tiles(_tiles(entries.where(F.col("size") > TILE_ROWS), basket), basket)
+    return within.union(across).groupBy(*_PAIR).agg(F.count("*").alias("n_both"))
+
+
+def _tiles(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each basket dealt into tiles of about ``TILE_ROWS`` sorted ``items``, so that no task holds a large one."""
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / TILE_ROWS))
+    dealt = spread(entries.dropna(subset=list(basket)).select(*basket, tile.alias("tile"), "item"), *basket, "tile")
+    return dealt.groupBy(*basket, "tile").agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _across_tiles(tiles: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The pairs whose items lie in different tiles of a basket. Each tile visits only those before it."""
+    earlier = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tile") - 1))
+    visits = tiles.where(F.col("tile") > 0).select(*basket, earlier.alias("tile"), F.col("items").alias("visitors"))
+    return (
+        spread(visits, *basket, "tile")
+        .join(tiles.hint("merge"), [*basket, "tile"])
+        .select("items", F.explode("visitors").alias("visitor"))
+        .select("visitor", F.explode("items").alias("host"))
+        .select(F.least("visitor", "host"), F.greatest("visitor", "host"))
+    )
 
 
 def _missed_meetings(met: DataFrame, sat_out: DataFrame, in_large: DataFrame, basket: Sequence[str]) -> DataFrame:

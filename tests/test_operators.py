@@ -143,6 +143,12 @@ def test_frequent_pairs(spark, large_basket):
     assert_same_rows(found, [(*pair, count) for pair, count in shared.items() if count >= 3])
 
 
+def test_a_basket_of_many_tiles_gives_each_pair_once(spark):
+    contents = spark.range(900).selectExpr("id AS code", "explode(array(1, 2)) AS basket")
+    found = frequent_pairs(contents, ["basket"], "code", 2, large_basket=1000)
+    assert_same_rows(found.groupBy(found.item_a < found.item_b, "n_both").count(), [(True, 2, 900 * 899 // 2)])
+
+
 @pytest.mark.parametrize("part_items", [3, 4096])
 def test_most_similar_sets(spark, part_items):
     draw = random.Random(6)
