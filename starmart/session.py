@@ -6,12 +6,16 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
     # Split a skewed join partition even where that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs add no classes of their own, so compiling a plan need not look up each class name over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One refresh generates several hundred classes. With room for 100, each is compiled and warmed up again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -22,16 +26,20 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
     No result depends on these settings, so the library works on any other session too.
     """
-    builder = SparkSession.builder.appName("starmart").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, TUNING)
-    return spark
+    chosen = {"spark.app.name": "starmart", **({"spark.master": master} if master else {}), **(settings or {})}
+    # Some settings are fixed once a session exists, so the context is started first to see what the cluster sets.
+    running = SparkSession.getActiveSession()
+    configured = running.conf if running else SparkContext.getOrCreate(SparkConf().setAll(chosen.items())).getConf()
+    missing = {key: value for key, value in TUNING.items() if configured.get(key, None) is None}
+    return SparkSession.builder.config(map=missing | chosen).getOrCreate()
 
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session leaves unset, for the duration of the block."""
-    applied = _set_missing(spark, defaults)
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
@@ -60,10 +68,3 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
-
-
-def _set_missing(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    return missing
