@@ -12,9 +12,9 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a skewed join partition even where that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The jobs add no classes of their own, so compiling a plan need not look up each class name over the network.
+    # The jobs add no classes of their own, so plans need not be compiled through a class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
-    # One refresh generates several hundred classes. With room for 100, each is compiled and warmed up again and again.
+    # The jobs share many generated classes. One that falls out of the cache is compiled and warmed up again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
