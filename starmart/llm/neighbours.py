@@ -81,7 +81,7 @@ def build_index(
     differs in length from most. Equal vectors share a node, so any number of copies cannot crowd a neighbourhood.
     Other columns are ignored, and an empty table gives an empty index.
     """
-    usable = _usable(vectors, vec_id, embedding)
+    usable = usable_vectors(vectors, vec_id, embedding)
     dimension = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1
     rows = stage(usable.where(F.size("vector") == dimension))
     points = stage(_points(rows))
@@ -104,7 +104,7 @@ def search(
     cosine of the original vectors in double precision, with ties going to the smaller id. The row with the query's
     own id is left out, and repeated rows count once. Queries that could not be indexed get no rows.
     """
-    asked = stage(_usable(queries, query_id, embedding).where(F.size("vector") == index.dimension).distinct())
+    asked = stage(usable_vectors(queries, query_id, embedding).where(F.size("vector") == index.dimension).distinct())
     targets = stage(_points(asked))
     with fixed_plans(targets.sparkSession):
         beams = _walk(index, targets, max(beam_width, 2 * k + 2))
@@ -123,7 +123,8 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def _usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """The ``vec_id``, ``vector`` in double precision and node ``id`` of the rows that have an id and a direction."""
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
     # Spark orders NaN above infinity, and a null component makes the sum null.
     has_direction = _dot("vector", "vector").between(math.ulp(0), np.finfo(float).max.item())
