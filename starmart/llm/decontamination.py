@@ -1,13 +1,16 @@
 """Finding benchmark questions and answers in a corpus, with one Aho-Corasick automaton and one scan.
 
 Texts are normalised by lower-casing A to Z and reading every other ASCII character but letters and digits as
-a word break. The automaton holds each window of consecutive words of each item.
+a word break. Each item is cut into anchors of half a window, so every window of it holds a whole one. The
+automaton finds the anchors, and the few windows around each are then looked up exactly. It thus holds each
+word of the benchmark once, and not once for every window that the word is in.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
@@ -23,12 +26,15 @@ from starmart.operators.skew import join_lookup
 from starmart.sources.scratch import stage
 
 WINDOW_WORDS = 10
-# The bytes of benchmark text in one automaton, which takes up to 500 times as much memory.
-AUTOMATON_TEXT_BYTES = 2**20
+# The bytes of benchmark text in one automaton, which with its windows takes about 70 times as much memory.
+AUTOMATON_TEXT_BYTES = 6 * 2**20
 
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = ("items", "word_spans", "spans")
 
+# The items of each normalised window.
+Owners = dict[bytes, list]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -69,33 +75,35 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text")
     return find_contamination(packed, benchmark).where(~F.col("contaminated")).select("row.*")
 
 
-def build_automaton(items: Iterable[tuple[object, str]], window_words: int) -> ahocorasick.Automaton:
-    """An automaton from each normalised window, with a space at both ends, to its length in words and its items."""
-    owners: dict[tuple[bytes, ...], set] = defaultdict(set)
+def build_automaton(items: Iterable[tuple[object, str]], window_words: int) -> tuple[ahocorasick.Automaton, Owners]:
+    """An automaton from each anchor to its length in words, and the windows. All have a space at both ends.
+
+    An item that is a single window is its own anchor.
+    """
+    automaton, owners = ahocorasick.Automaton(ahocorasick.STORE_INTS), defaultdict(list)
     for item, text in items:
-        words = tuple(fold_bytes(text.encode()).split())
-        for first in range(max(len(words) - window_words, 0) + 1 if words else 0):
-            owners[words[first : first + window_words]].add(item)
-    automaton = ahocorasick.Automaton()
-    for window, item_ids in owners.items():
-        automaton.add_word(_spaced(window).decode("latin-1"), (len(window), frozenset(item_ids - {None})))
+        if words := fold_bytes(text.encode()).split():
+            for first in range(max(len(words) - window_words, 0) + 1):
+                owners[_spaced(words[first : first + window_words])].append(item)
+            length = len(words) if len(words) <= window_words else (window_words + 1) // 2
+            for first in range(0, len(words) - length + 1, length):
+                automaton.add_word(_spaced(words[first : first + length]).decode("latin-1"), length)
     automaton.make_automaton()
-    return automaton
+    return automaton, dict(owners)
 
 
-def scan_text(automaton: ahocorasick.Automaton, utf8: bytes) -> tuple[int, list, list, list]:
+def scan_text(
+    automaton: ahocorasick.Automaton, owners: Owners, window_words: int, utf8: bytes
+) -> tuple[int, list, list, list]:
     """A text's number of words, the items in it, and their merged spans in words and in code points."""
     folded = fold_bytes(utf8)
     words = folded.split()
-    normalised = _spaced(words)
-    matches = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
-    if not matches:
+    passages = _around_anchors(automaton, _spaced(words), window_words)
+    hits = {span: passage for span, passage in passages if passage in owners}
+    if not hits:
         return len(words), [], [], []
 
-    # A match ends on the space after its last word, so that space's number is the end of its span of words.
-    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == SPACE)
-    ends = np.searchsorted(spaces, [at for at, _ in matches])
-    starts = np.sort(ends - [length for _, (length, _) in matches])
+    starts, ends = np.sort(list(hits), axis=0).T
     gaps = starts[1:] >= ends[:-1]
     starts, ends = starts[np.r_[True, gaps]], ends[np.r_[gaps, True]]
 
@@ -103,10 +111,24 @@ def scan_text(automaton: ahocorasick.Automaton, utf8: bytes) -> tuple[int, list,
     codes = np.frombuffer(folded, np.uint8)
     in_word = codes[(codes & 0xC0) != 0x80] != SPACE
     word_start, word_end = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
-    items = sorted(frozenset().union(*{item_ids for _, (_, item_ids) in matches}))
+    items = sorted(set().union(*map(owners.get, set(hits.values()))) - {None})
     return len(words), items, list(zip(starts, ends)), list(zip(word_start[starts], word_end[ends - 1]))
 
 
+def _around_anchors(
+    automaton: ahocorasick.Automaton, normalised: bytes, window_words: int
+) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """The span in words and the text of each anchor found, and of each window of the text that holds one."""
+    anchors = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
+    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == SPACE).tolist() if anchors else []
+    for at, length in anchors:
+        # An anchor ends on the space after its last word, so that space's number is the end of its span.
+        end = bisect_left(spaces, at)
+        firsts = range(max(end - window_words, 0), min(end - length + 1, len(spaces) - window_words))
+        for start, stop in [(end - length, end), *((first, first + window_words) for first in firsts)]:
+            yield (start, stop), normalised[spaces[start] : spaces[stop] + 1]
+
+
 def _spaced(words: Sequence[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "
 
@@ -123,10 +145,10 @@ def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
 
 
 def _scan(text: str, items: DataFrame, window_words: int) -> Column:
-    automaton = items.sparkSession.sparkContext.broadcast(build_automaton(items.collect(), window_words))
+    built = items.sparkSession.sparkContext.broadcast(build_automaton(items.collect(), window_words))
     id_type = items.schema["id"].dataType.simpleString()
     result = f"n_words bigint, items array<{id_type}>, word_spans {_SPANS}, spans {_SPANS}"
-    return map_rows(lambda utf8: scan_text(automaton.value, utf8 or b""), result, F.col(text).cast("binary"))
+    return map_rows(lambda utf8: scan_text(*built.value, window_words, utf8 or b""), result, F.col(text).cast("binary"))
 
 
 def _hits_by_text(docs: DataFrame, text: str, parts: Sequence[DataFrame], window_words: int) -> DataFrame:

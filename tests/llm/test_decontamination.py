@@ -1,9 +1,11 @@
 """Benchmark passages against a search of every window. All items and documents are made up."""
 
+import random
+
 import pytest
 
 from starmart.llm import queries
-from starmart.llm.decontamination import drop_contaminated, find_contamination
+from starmart.llm.decontamination import build_automaton, drop_contaminated, find_contamination, scan_text
 from starmart.llm.specs import BENCHMARK_CONTAMINATION_SQL
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, run_sql, table, words_of
@@ -23,10 +25,10 @@ ITEMS = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, benchmark=ITEMS, window_words=10):
     words, hit, items = words_of(text), set(), set()
-    for item, item_words in ((item, words_of(content)) for item, content in ITEMS):
-        size = min(len(item_words), 10)
+    for item, item_words in ((item, words_of(content)) for item, content in benchmark):
+        size = min(len(item_words), window_words)
         windows = {tuple(item_words[n : n + size]) for n in range(len(item_words) - size + 1) if size}
         for first in range(len(words) - size + 1):
             if tuple(words[first : first + size]) in windows:
@@ -53,6 +55,24 @@ def test_hits_equal_a_search_of_every_window_however_the_benchmark_is_cut(spark,
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "items", "contaminated"), expected)
 
 
+@pytest.mark.parametrize("window_words", [1, 2, 3, 7, 10])
+def test_anchors_lose_no_window_and_an_anchor_alone_is_no_hit(window_words):
+    draw = random.Random(window_words)
+    for _ in range(500):
+        # With only two words, anchors turn up everywhere and mostly without their window.
+        text, *items = (" ".join(draw.choices(["a", "ab"], k=draw.randrange(30))) for _ in range(4))
+        benchmark = list(enumerate(items))
+        n_words, found, spans, _ = scan_text(*build_automaton(benchmark, window_words), window_words, text.encode())
+        n_hit = sum(end - start for start, end in spans)
+        assert (n_words, n_hit, found, bool(spans)) == brute_force(text, benchmark, window_words)
+
+
+def test_the_automaton_has_about_one_node_per_byte_of_the_benchmark():
+    item = prose(3, 5000)
+    automaton, _ = build_automaton([(1, item)], 10)
+    assert automaton.get_stats()["nodes_count"] < len(item.encode())
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 é: WHO  wrote it?! -- Nobody\tknows."
     benchmark = spark.sql("SELECT 'q1' AS item_id, 'Who wrote it?' AS question, 'nobody knows' AS answer")
