@@ -47,7 +47,8 @@ def find_near_duplicates(
     a group are.
     """
     digest, group = unused_name(docs, "digest"), unused_name(docs, "group")
-    classes = _classes(docs, doc_id, text, similarity)
+    rows = _keyed(docs, doc_id, text)
+    classes = _classes(rows, _without_repeats(rows), similarity)
     lookup = classes.select(F.col("digest").alias(digest), F.struct("class_id", "class_size", "n_rows").alias(group))
     grouped = join_lookup(docs.withColumn(digest, text_digest(text)), lookup, [digest], size=f"{group}.n_rows")
     membership = F.struct(
@@ -61,19 +62,28 @@ def drop_near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
     """Exactly one row of each group of ``find_near_duplicates``: one with its smallest id, and its own columns."""
-    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    classes = _classes(packed, "id", "text", similarity).select("digest", "class_id", "leader", "n_rows")
-    keyed = packed.select("row", "id", text_digest("text").alias("digest"))
-    marked = join_lookup(keyed, classes, ["digest"], size="n_rows")
+    rows = _keyed(docs, doc_id, text)
+    distinct = _without_repeats(rows)
+    marked = join_lookup(distinct, _classes(rows, distinct, similarity), ["digest"], size="n_rows")
     leads = (F.col("digest") == F.col("leader")) & F.col("id").eqNullSafe(F.col("class_id"))
-    # Only the leaders are shuffled, to thin out rows that repeat both their id and their text.
-    kept = marked.where(F.isnull("leader")).unionByName(marked.where(leads).dropDuplicates(["digest"]))
-    return kept.select("row.*")
+    return marked.where(F.isnull("leader") | leads).select("row.*")
 
 
-def _classes(docs: DataFrame, doc_id: str, text: str, similarity: Similarity) -> DataFrame:
+def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.struct("*"), doc_id, text_digest(text), valid_text(text)).toDF("row", "id", "digest", "text")
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """One row for each id and digest. Ids alone are counted first, so only texts that share one are shuffled."""
+    shared = stage(rows.groupBy("id").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1))
+    if shared.isEmpty():
+        return rows
+    single, repeated = (join_lookup(rows, shared, ["id"], how, size="n_rows") for how in ("left_anti", "left_semi"))
+    return single.unionByName(repeated.dropDuplicates(["id", "digest"]))
+
+
+def _classes(rows: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text in a group of several rows: its ``digest``, ``n_rows``, and the group's id, size and ``leader``."""
-    rows = docs.select(F.col(doc_id).alias("id"), text_digest(text).alias("digest"), valid_text(text).alias("text"))
     signed = rows.withColumn("buckets", _buckets(similarity))
     texts = stage(
         signed.groupBy("digest").agg(
@@ -81,8 +91,10 @@ def _classes(docs: DataFrame, doc_id: str, text: str, similarity: Similarity) ->
         )
     )
     members = _bucket_members(texts)
-    sharing = join_lookup(rows, stage(members.select("digest").distinct()), ["digest"], "left_semi")
-    sets = stage(sharing.dropDuplicates(["digest"]).select("digest", _cells(similarity).alias("cells")))
+    # A text is fetched from its row with the smallest id, so any number of copies is no hot key.
+    wanted = stage(texts.join(members.select("digest").distinct(), "digest").select("id", "digest"))
+    sharing = join_lookup(distinct, wanted.withColumn("n_rows", F.lit(1)), ["id", "digest"], "left_semi", "n_rows")
+    sets = stage(sharing.select("digest", _cells(similarity).alias("cells")))
 
     groups = connected_components(_verified(_hub_pairs(members), sets, similarity.threshold))
     unsettled = stage(_unsettled(_with_group(members, groups)))

@@ -76,9 +76,19 @@ def test_crowded_buckets_lose_no_link_and_are_not_expanded_into_pairs(spark, mon
     assert sum(pairs.distinct().count() for pairs in checked) < 6 * len(texts)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, -1])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 1)
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(5, first), (3, edited(first, 1, 0)), (3, edited(first, 1, 0)), (None, first), (None, second)]
     rows += [(None, second), (5, third), (8, None), (9, "")]
     kept = drop_near_duplicates(table(spark, rows, "doc_id bigint, text string"))
     assert_same_rows(kept, [rows[1], (None, second), (5, third), (8, None)])
+
+
+def test_documents_with_distinct_ids_are_read_and_joined_once_to_drop_their_copies(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50)]))
+    kept.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    assert_same_rows(kept, [(0, prose(1, 50)), (1, prose(2, 50))])
