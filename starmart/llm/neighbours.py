@@ -103,11 +103,35 @@ def search(
     nodes seen and visits their neighbours, until that brings no nearer one. The beam is then ranked by the exact
     cosine of the original vectors in double precision, with ties going to the smaller id. The row with the query's
     own id is left out, and repeated rows count once. Queries that could not be indexed get no rows.
+
+    At any one width, recall falls as the table grows. ``recall.search_to_recall`` finds the width that a table needs.
+    """
+    return next(widening_searches(index, queries, k, query_id, embedding, beam_width))
+
+
+def widening_searches(
+    index: NeighbourIndex, queries: DataFrame, k: int, query_id: str, embedding: str, beam_width: int
+) -> Iterator[DataFrame]:
+    """The result of ``search``, and then of resuming it again and again with twice the beam and starting nodes.
+
+    The last one starts from every node, so it is exact even if the graph is in pieces. A result can be read only
+    until the next is asked for.
     """
     asked = stage(usable_vectors(queries, query_id, embedding).where(F.size("vector") == index.dimension).distinct())
     targets = stage(_points(asked))
-    with fixed_plans(targets.sparkSession):
-        beams = _walk(index, targets, max(beam_width, 2 * k + 2))
+    beams, passes = targets.withColumn("beam", F.array("id")), Passes()
+    width, n_points = max(beam_width, 2 * k + 2), index.points.count()
+    while True:
+        with fixed_plans(targets.sparkSession):
+            beams = _walk(index, beams, width, passes)
+        yield _ranked(index, asked, beams.select("id", "beam"), k)
+        if width // 2 >= n_points:
+            return
+        width *= 2
+
+
+def _ranked(index: NeighbourIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows of each query's beam that are nearest by the exact cosine."""
     # Equal vectors tie, so only the smallest ids of a node can be among the nearest.
     candidates = top_per_group(index.rows.distinct(), ["id"], ["vec_id"], k + 1).select("id", "vec_id", "vector")
     query_rows = asked.select("id", F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
@@ -276,8 +300,8 @@ def _neighbourhoods(links: DataFrame, degree: int, n_blocks: int) -> DataFrame:
     return both_ways.repartition(n_blocks, "id").groupBy("id").agg(F.sort_array(members).alias("members"))
 
 
-def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int) -> DataFrame:
-    """The ``beam`` at which each target's greedy search comes to rest. All searches step together."""
+def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int, passes: Passes) -> DataFrame:
+    """Move each target's ``beam`` on until its greedy search comes to rest. All searches step together."""
 
     def step(walkers: pa.Table, supplies: pa.Table) -> pa.Table:
         points, graph = _Nodes.having(supplies, "unit"), _Nodes.having(supplies, "members")
@@ -293,7 +317,8 @@ def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int) -> DataFra
         return pa.table([walkers["id"], walkers["unit"], *lists], ["id", "unit", "beam", "frontier"])
 
     entries = [node for (node,) in index.points.select("id").orderBy("id").limit(beam_width // 2).collect()]
-    starts = F.array_append(F.lit(entries).cast("array<bigint>"), F.col("id"))
+    # The whole beam is visited again, since a wider one has room for neighbours that were turned away before.
+    starts = F.array_union(F.lit(entries).cast("array<bigint>"), "beam")
     beams, n_moving = targets.withColumns({"beam": starts, "frontier": starts}), targets.count() if entries else 0
     # However many walkers a block has, it cannot need more vectors than there are.
     all_fit = 4 * index.points.count() * index.dimension <= BLOCK_BYTES
@@ -309,4 +334,4 @@ def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int) -> DataFra
         everyone = moved.unionByName(beams.where(~is_moving))
         beams = passes.stage(everyone.observe(progress, F.count_if(is_moving).alias("n_moving")))
         n_moving = progress.get["n_moving"]
-    return beams.select("id", "beam")
+    return beams

@@ -11,9 +11,10 @@ from starmart.llm.examples import labelled_texts
 from starmart.llm.inputs import read_table
 from starmart.llm.line_dedup import remove_repeated_lines
 from starmart.llm.near_dedup import find_near_duplicates
-from starmart.llm.neighbours import build_index, search
+from starmart.llm.neighbours import build_index
 from starmart.llm.pieces import load_vocabulary
 from starmart.llm.quality import QualityModel, fit_quality_model, score_quality
+from starmart.llm.recall import search_to_recall
 from starmart.llm.secrets import PATTERNS, find_secrets
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.toxicity import learn_lexicon, score_toxicity
@@ -109,7 +110,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings by cosine, among all, for each one whose id is divisible by 50."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_SPACING == 0), N_NEIGHBOURS)
+    asked = embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return search_to_recall(build_index(embeddings), asked, N_NEIGHBOURS)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:

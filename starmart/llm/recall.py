@@ -9,15 +9,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.neighbours import NeighbourIndex, usable_vectors
+from starmart.llm.neighbours import BEAM_WIDTH, NeighbourIndex, usable_vectors, widening_searches
 from starmart.operators.ranking import top_per_group
+from starmart.sources.scratch import stage
 
 MAX_QUERIES = 1000
+# Over ``MAX_QUERIES`` queries this has a standard error of at most 0.007, so the recall of all is safely above 0.9.
+MIN_RECALL = 0.95
 
 _ROWS_AT_ONCE = 2048
 _ROUNDING = 1e-12
 
 
+def search_to_recall(
+    index: NeighbourIndex,
+    queries: DataFrame,
+    k: int,
+    query_id: str = "vec_id",
+    embedding: str = "embedding",
+    beam_width: int = BEAM_WIDTH,
+    min_recall: float = MIN_RECALL,
+) -> DataFrame:
+    """The result of ``search``, with the beam doubled until ``measure_recall`` gives at least ``min_recall``.
+
+    ``beam_width`` is only the first width, and there is no greatest: at worst the search ends up exhaustive.
+    """
+    for found in map(stage, widening_searches(index, queries, k, query_id, embedding, beam_width)):
+        if measure_recall(index, queries, found, k, query_id, embedding) >= min_recall:
+            break
+    return found
+
+
 def measure_recall(
     index: NeighbourIndex,
     queries: DataFrame,

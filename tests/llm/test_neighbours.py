@@ -1,12 +1,14 @@
 """Graph search against comparing each query with every vector."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
 from starmart.llm import queries
 from starmart.llm.neighbours import build_index, search
+from starmart.llm.recall import search_to_recall
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import stored, table
 
@@ -33,6 +35,24 @@ def test_recall_on_the_sample_embeddings(spark, sample_dir):
     assert recall(queries.nearest_neighbours(spark, sample_dir), vectors, asked) >= 0.9
 
 
+def test_the_query_widens_a_beam_that_is_too_narrow(spark, tmp_path, monkeypatch):
+    # A sparse graph makes a small table as hard to search as a large one.
+    monkeypatch.setattr(queries, "build_index", partial(build_index, degree=6))
+    vectors = np.random.default_rng(2).normal(size=(5000, 64)).astype(np.float32).astype(float)
+    table(spark, list(enumerate(vectors.tolist())), VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    asked = {n: vectors[n] for n in range(0, len(vectors), 50)}
+    assert recall(queries.nearest_neighbours(spark, str(tmp_path)), vectors, asked) >= 0.95
+
+
+def test_widening_ends_exact_where_the_graph_has_no_links(spark):
+    vectors = np.random.default_rng(3).normal(size=(40, 8)).astype(np.float32).astype(float)
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = build_index(rows)
+    unlinked = index._replace(graph=index.graph.selectExpr("id", "array(id) AS members"))
+    found = search_to_recall(unlinked, rows, 5, beam_width=40, min_recall=math.inf)
+    assert recall(found, vectors, dict(enumerate(vectors))) == 1
+
+
 def test_recall_for_known_and_new_queries_among_many_copies(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(3000, 16))
