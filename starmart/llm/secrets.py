@@ -1,8 +1,8 @@
 """Finding credentials in texts, with built-in expressions only.
 
 Three patterns find what is known by its form. Everything else is found by its randomness: a window slides
-over each long run of hex or base64 characters, and where its Shannon entropy is high the run is reported,
-unless the allow-list knows it as harmless.
+over each long run of hex, base64 or one-case alphanumeric characters, and where its Shannon entropy is high the
+run is reported, unless the allow-list knows it as harmless.
 """
 
 from __future__ import annotations
@@ -29,12 +29,16 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """An alphabet, and the bits per character from which ``window`` of its characters look random."""
+    """An alphabet, and the bits per character from which ``window`` of its characters look random.
+
+    Runs that match one of ``left_to_others`` are skipped, since another class finds all that this one would.
+    """
 
     kind: str
     alphabet: str
     window: int
     min_bits: float
+    left_to_others: tuple[str, ...] = ()
 
 
 PATTERNS = (
@@ -43,10 +47,15 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{24,}"),
 )
 
+_ONLY_HEX = "^[0-9a-fA-F]+$"
+
 # Over 24 characters, random hex has about 3.5 bits each, random base64 4.2, and long words below 3.9.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
+    # Random letters of one case and digits have about 4.0 bits. Base32 lies within them, and the bar allows for it.
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 24, 3.5, (_ONLY_HEX,)),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 24, 3.5, (_ONLY_HEX,)),
 )
 
 # Strings that look random but are no secret.
@@ -149,13 +158,15 @@ def _pattern_spans(text: Column, pattern: Pattern, precedence: int) -> Column:
 
 
 def _random_spans(text: Column, chars: CharacterClass, allow_list: Sequence[str], precedence: int) -> Column:
+    skipped = [*allow_list, *chars.left_to_others]
+
     def spans_of(candidate: Column, start: Column) -> Column:
         entropies = window_entropies(candidate, chars)
         random = F.array_compact(F.transform(entropies, lambda bits, n: F.when(bits >= chars.min_bits, start + n)))
         merged = let(random, lambda starts: merge_spans(starts, F.transform(starts, lambda at: at + chars.window)))
         spans = F.transform(merged, lambda span: _span(span["start"], span["end"], chars.kind, precedence))
-        is_allowed = candidate.rlike("|".join(f"(?:{regex})" for regex in allow_list)) if allow_list else F.lit(False)
-        return F.when(is_allowed, F.array().cast(_SPANS)).otherwise(spans)
+        is_skipped = candidate.rlike("|".join(f"(?:{regex})" for regex in skipped)) if skipped else F.lit(False)
+        return F.when(is_skipped, F.array().cast(_SPANS)).otherwise(spans)
 
     return _spans_in_matches(text, f"[{re.escape(chars.alphabet)}]{{{chars.window},}}", spans_of)
 

@@ -6,6 +6,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,24 @@ def test_random_strings_are_found_and_harmless_ones_are_allowed(spark):
     assert all(by_id(find_secrets(docs, allow_list=[]), "secrets")[4:7])
 
 
+@pytest.mark.parametrize("letters", [ascii_lowercase, ascii_uppercase], ids=["lower", "upper"])
+@pytest.mark.parametrize("numerals", [digits, "234567"], ids=["alphanumeric", "base32"])
+def test_random_keys_of_one_case_are_found(spark, letters, numerals):
+    # The keys are made up for the test.
+    draw = random.Random(4)
+    keys = ["".join(draw.choices(letters + numerals, k=length)) for length in (24, 32) for _ in range(1000)]
+    is_found = list(map(bool, by_id(find_secrets(documents(spark, keys)), "secrets")))
+    assert sum(is_found[:1000]) >= 975 and sum(is_found[1000:]) >= 995
+
+
+def test_the_one_case_classes_leave_hex_words_and_repeats_alone(spark):
+    # The key is made up for the test.
+    texts = ["9F3A7C1E5B0D8246E1C7A3F95D0B", "thequickbrownfoxjumpsoverthelazydog", "xyz123" * 6, "XYZ123" * 6]
+    key, *others = by_id(find_secrets(documents(spark, texts)), "secrets")
+    assert key == [{"kind": "entropy_hex", "start": 0, "end": 28}]
+    assert not any(others)
+
+
 def test_redaction_masks_overlapping_findings_once(spark):
     found = find_secrets(documents(spark, [f"é token='{'1f' * 20}' and {RANDOM_KEY}!", "plain", None]))
     masked = found.withColumn("masked", redact(F.col("text"), F.col("secrets")))
