@@ -36,7 +36,6 @@ EXCEPTIONS = ("clown fish", "dumb waiter", "garbage collect*", "idiot proof", "p
 # A text counts as so many words longer, so that one word does not decide a tiny text.
 PADDING_WORDS = 100
 STEM_LENGTHS = range(4, 9)
-MAX_TERMS = 20_000
 
 _SUBSTITUTED = str.maketrans(SUBSTITUTES)
 # The look-alikes, and the invisible characters that can be slipped into a word.
@@ -124,14 +123,14 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     return with_fields(docs, map_rows(lexicon.judge, result, valid_text(text)))
 
 
-def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, max_terms: int = MAX_TERMS) -> Lexicon:
+def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS) -> Lexicon:
     """Learn terms and weights from the ``text`` and ``label`` of a bounded sample, as ``labelled_texts`` gives.
 
-    Spark counts the toxic and the clean texts of every word and stem, and finds the ``max_terms`` that lean
-    most clearly to the toxic ones. Their weights are then fitted together, so that a harmless word which
+    Spark counts the toxic and the clean texts of every word and stem, and finds all those that lean
+    clearly to the toxic ones. Their weights are then fitted together, so that a harmless word which
     merely keeps bad company gets none. Without toxic examples the lexicon is empty and scores 0.
     """
-    candidates = Lexicon(dict.fromkeys(_leaning_terms(examples, max_terms), 0.0), exceptions)
+    candidates = Lexicon(dict.fromkeys(_leaning_terms(examples), 0.0), exceptions)
     numbers = {term: n for n, term in enumerate(candidates.weights)}
 
     def numbered_uses(text: str) -> tuple[int, list[int], list[int]]:
@@ -144,7 +143,7 @@ def learn_lexicon(examples: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, m
     return Lexicon({term: weight for term, weight in zip(numbers, weights) if weight >= 1e-3}, exceptions, base_rate)
 
 
-def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _leaning_terms(examples: DataFrame) -> list[str]:
     """The terms whose texts are toxic far more often than others, by at least four standard deviations."""
     tallies = examples.select(valid_text("text").alias("text"), "label")
     counts = tallies.mapInArrow(_count_terms, "term string, label int, n bigint").groupBy("term").agg(
@@ -154,7 +153,7 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> list[str]:
     n_texts, n_toxic = F.col("n_texts"), F.col("n_toxic")
     surprise = F.try_divide(n_toxic - n_texts * share, F.sqrt(n_texts * share * (1 - share)))
     leaning = counts.where((n_toxic >= 2) & (n_toxic >= n_texts * (1 + share) / 2) & (surprise >= 4))
-    return [row.term for row in leaning.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
+    return sorted(row.term for row in leaning.select("term").collect())
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,14 @@ def test_a_learned_stem_catches_unseen_words(spark):
     assert lexicon.judge("gruxzz and GRUXYY")[0] >= 0.3
 
 
+def test_a_rare_insult_is_learned_beside_a_very_rich_vocabulary(spark):
+    # The insults are made up for the test. With their stems, the 4,096 commoner ones are 24,576 terms.
+    tirade = " ".join("".join(letters) + "ogrux" for letters in product("bcdfghjk", repeat=4))
+    rows = [(tirade, 1)] * 4 + [("zyxqua", 1)] * 3 + [(prose(seed, 20), 0) for seed in range(100)]
+    lexicon = learn_lexicon(table(spark, rows, EXAMPLES))
+    assert lexicon.judge("zyxqua")[0] >= 0.3 > lexicon.judge(prose(100, 20))[0]
+
+
 @pytest.mark.parametrize("rows", [[], [("fine", 0)]])
 def test_toxicity_with_nothing_to_learn(spark, rows):
     assert learn_lexicon(table(spark, rows, EXAMPLES)).judge("fine") == (0.0, 0, [])
