@@ -22,7 +22,6 @@ from starmart.sources.scratch import stage
 ALLOW, BLOCK = "allow", "block"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.9
-MAX_RULE_TOKENS = 3
 # FP-growth lists every subset of a frequent basket, so URLs of more frequent tokens are mined one size at a time.
 BASKET_TOKENS = 12
 
@@ -99,14 +98,14 @@ def mine_token_rules(
     verdict: str = "verdict",
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    max_tokens: int = MAX_RULE_TOKENS,
 ) -> list[TokenRule]:
-    """The combinations of up to ``max_tokens`` tokens that foretell a verdict, the most trustworthy first.
+    """The combinations of any number of tokens that foretell a verdict, the most trustworthy first.
 
     A rule holds for the share ``min_support`` of the labelled rows, and two at least, which bounds the number of
     rules whatever the number of rows. It is right in the share ``min_confidence`` of its matches, and more often
     than any part of it. FP-growth proposes the combinations, and they are then counted exactly. URLs of more than
     ``BASKET_TOKENS`` frequent tokens propose theirs one size at a time, so no rule is lost however long they are.
+    Combinations grow until none is left that a further token could turn into a rule.
 
     Rows with a null verdict are ignored, repeated rows count as often as they occur, and no rows give no rules.
     """
@@ -122,12 +121,15 @@ def mine_token_rules(
     is_long = F.size("tokens") > BASKET_TOKENS
     n_long = cases.where(is_long).count()
     allowance = min(n_long, (least - 1) // 2)
-    proposed = {(token,) for token in twins} | _frequent_combos(cases.where(~is_long), least - allowance, max_tokens)
-    rules = _supported(cases, proposed, least)
-    if n_long > allowance:
-        for size in range(1, max_tokens):
-            unsure = {rule.tokens for rule in rules if len(rule.tokens) == size and rule.confidence < 1}
-            rules += _supported(cases, _extensions(cases.where(is_long), unsure, allowance + 1) - proposed, least)
+    frequent = _frequent_combos(cases.where(~is_long), least - allowance)
+    shorter, longest = [], _supported(cases, {(token,) for token in twins}, least)
+    rules = list(longest)
+    while parts := _worth_growing(longest, shorter):
+        proposed = _made_of(frequent, parts)
+        if n_long > allowance:
+            proposed |= _extensions(cases.where(is_long), parts, allowance + 1)
+        shorter, longest = longest, _supported(cases, proposed, least)
+        rules += longest
 
     spelled_out = [
         rule._replace(tokens=tuple(sorted(tokens)))
@@ -174,16 +176,46 @@ def _frequent_tokens(cases: DataFrame, least: int) -> dict[str, list[str]]:
     return {tokens[0]: tokens for tokens in twins.values()}
 
 
-def _frequent_combos(cases: DataFrame, least: int, max_tokens: int) -> set[Combo]:
-    """The token combinations that share ``least`` URLs with one verdict, by FP-growth."""
+def _frequent_combos(cases: DataFrame, least: int) -> DataFrame:
+    """Each ``combo`` of several tokens that shares ``least`` URLs with one verdict, by FP-growth."""
     baskets = cases.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     n_baskets = baskets.count()
     if n_baskets < least:
-        return set()
+        return cases.select(F.col("tokens").alias("combo")).limit(0)
     itemsets = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
     tokens = F.sort_array(F.filter("items", lambda item: ~item.startswith("verdict:")))
-    wanted = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens))
-    return {tuple(combo) for (combo,) in wanted.select(tokens).collect()}
+    wanted = itemsets.where((F.size(tokens) < F.size("items")) & (F.size(tokens) > 1))
+    return stage(wanted.select(tokens.alias("combo")))
+
+
+def _worth_growing(rules: Sequence[TokenRule], shorter: Sequence[TokenRule]) -> set[Combo]:
+    """The combinations of ``rules`` that can be part of a longer rule. ``shorter`` are the rules of one token less.
+
+    Such a combination still errs, and each of its tokens keeps out some URL of another verdict. A token that keeps
+    out none would not in a longer rule either, which would then be at least as sure without it.
+    """
+
+    def n_errors(rule: TokenRule) -> int:
+        return round(rule.support / rule.confidence) - rule.support
+
+    errors = {(rule.tokens, rule.verdict): n_errors(rule) for rule in shorter}
+
+    def needs_every_token(rule: TokenRule) -> bool:
+        parts = combinations(rule.tokens, len(rule.tokens) - 1)
+        return all(errors.get((part, rule.verdict), 0) > n_errors(rule) for part in parts if part)
+
+    return {rule.tokens for rule in rules if rule.confidence < 1 and needs_every_token(rule)}
+
+
+def _made_of(combos: DataFrame, parts: set[Combo]) -> set[Combo]:
+    """Those of ``combos`` that have one token more than ``parts``, and are made only of them."""
+    size = len(next(iter(parts)))
+
+    def fits(combo: list[str]) -> bool:
+        return parts.issuperset(combinations(combo, size))
+
+    wanted = combos.where(F.size("combo") == size + 1).where(map_rows(fits, "boolean", F.col("combo")))
+    return {tuple(combo) for (combo,) in wanted.collect()}
 
 
 def _extensions(cases: DataFrame, parts: set[Combo], least: int) -> set[Combo]:

@@ -16,9 +16,11 @@ LABELLED = "url string, verdict string"
 
 def brute_force(labelled, min_support):
     cases = rows_of(labelled.where("verdict IS NOT NULL").select(url_tokens("url"), "verdict"))
-    counts = Counter(
-        (combo, verdict) for tokens, verdict in cases for n in (1, 2, 3) for combo in combinations(sorted(tokens), n)
-    )
+    counts, grown = Counter(), [((), tokens, verdict) for tokens, verdict in cases]
+    while grown:
+        grown = [((*c, t), tokens, verdict) for c, tokens, verdict in grown for t in tokens if not c or t > c[-1]]
+        counts.update((combo, verdict) for combo, _, verdict in grown)
+        grown = [g for g in grown if counts[g[0], "allow"] + counts[g[0], "block"] >= min_support * len(cases)]
     rules = [TokenRule(*key, n, n / (counts[key[0], "allow"] + counts[key[0], "block"])) for key, n in counts.items()]
     sound = [rule for rule in rules if rule.support >= min_support * len(cases) and rule.confidence >= 0.9]
     return {
@@ -74,6 +76,26 @@ def test_tokens_at_both_ends_of_long_urls_are_combined(spark, n_long):
     assert {("host:free", "query:win"), ("host:free", "query:now")} <= {rule.tokens for rule in mined}
 
 
+@pytest.mark.parametrize(("size", "n_folders"), [(4, 0), (6, 0), (5, 14)])
+def test_a_verdict_that_takes_many_tokens_is_mined(spark, size, n_folders):
+    draw, words, rows = random.Random(3), [f"w{n}" for n in range(size)], []
+    for chosen in [words, *combinations(words, size - 1)] * 30:
+        folders = "/".join(f"f{folder}" for folder in draw.sample(range(70), n_folders))
+        rows.append((f"http://a.test/{folders}?{'-'.join(chosen)}", "block" if len(chosen) == size else "allow"))
+    labelled = table(spark, rows, LABELLED)
+    mined = mine_token_rules(labelled, min_support=0.1)
+    assert TokenRule(tuple(f"query:{word}" for word in words), "block", 30, 1.0) in mined
+    assert sorted(mined) == sorted(brute_force(labelled, 0.1))
+    assert_same_rows(judge_urls(labelled.select("url"), [], mined).select("url", "verdict"), rows)
+
+
+def test_tokens_that_keep_out_no_wrong_url_are_not_combined(spark):
+    # All 2**40 combinations of the tokens are frequent and unsure.
+    urls = ["http://a.test/" + "/".join(f"t{n}" for n in range(depth)) for depth in range(1, 41)]
+    rows = [(url, verdict) for url in urls for verdict in ("allow", "block")] * 2
+    assert mine_token_rules(table(spark, rows, LABELLED)) == []
+
+
 def test_a_very_long_repeated_url_is_mined_to_its_last_token(spark):
     long_url = "http://a.test/" + "/".join(f"t{n}" for n in range(200))
     mined = mine_token_rules(table(spark, [(long_url, "block")] * 3 + [("http://a.test/", "allow")] * 3, LABELLED))
