@@ -1,26 +1,25 @@
-"""Approximate nearest neighbours by cosine: an NN-descent graph (Dong et al., WWW 2011) and greedy search on it.
+"""Approximate nearest neighbours by cosine: NN-descent graphs (Dong et al., WWW 2011) and greedy search on them.
 
-Both are iterations of Spark joins. Each round deals the nodes or queries into blocks, joins every block to
-just the vectors that it needs, and stores its outcome, so nothing is ever gathered in one place.
+Spark deals the vectors by hash into shards of bounded size, each with a graph of its own. Every query searches every
+shard, and Spark merges and ranks what they found. No link leaves its shard, so a vector is shuffled once for the
+whole descent and once for a whole block of queries, however many steps these take.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import map_batches, offsets_of, places_in_runs
-from starmart.operators.frames import union_all
 from starmart.operators.ranking import top_per_group
 from starmart.operators.skew import join_salted
-from starmart.session import fixed_plans
 from starmart.sources.scratch import Passes, stage
 
 DEGREE = 32
@@ -28,18 +27,22 @@ BEAM_WIDTH = 192
 MAX_ROUNDS = 12
 # The descent ends once a round narrows the mean distance to the neighbours by less than this share.
 MIN_GAIN = 0.01
-# The most that the vectors of one block may take.
+# About the most vectors in a shard or in a block of queries, and the most that they may take.
+BLOCK_ROWS = 32_768
 BLOCK_BYTES = 64 * 2**20
 
-_LINKS = "id bigint, members array<bigint>, cosines array<float>"
-_BEAMS = "id bigint, unit binary, beam array<bigint>, frontier array<bigint>"
+# A small table still gets this many shards, as far as each has enough nodes to be worth a graph.
+_MIN_SHARDS = 6
+_MIN_SHARD_NODES = 4_096
 _INTRODUCTIONS = 4
 _NEIGHBOURHOODS_AT_ONCE = 128
-_LINKS_AT_ONCE = 1_000_000
+_LINKS_AT_ONCE = 500_000
+# Half precision moves a distance between unit vectors by less than half of this.
+_DISTANCE_ROUNDING = 0.0025
 
 
 class NeighbourIndex(NamedTuple):
-    """A graph over the distinct vectors of a table.
+    """Graphs over the distinct vectors of a table, one for each remainder of their node ``id`` by ``n_shards``.
 
     ``rows`` has each indexed row's ``vec_id``, original ``vector`` and node ``id``, ``points`` each node's
     ``unit`` vector in half precision, and ``graph`` the ``members`` of its neighbourhood. All can be stored as tables.
@@ -50,43 +53,41 @@ class NeighbourIndex(NamedTuple):
     graph: DataFrame
     dimension: int
     degree: int
+    n_shards: int = 1
 
 
-class _Nodes(NamedTuple):
-    """What one block needs to know of some nodes, by ascending id."""
+class _Links(NamedTuple):
+    """Directed links between the nodes of one shard, which are numbered from 0."""
 
-    ids: np.ndarray
-    table: pa.Table
+    nodes: np.ndarray
+    partners: np.ndarray
+    cosines: np.ndarray
 
-    @classmethod
-    def having(cls, supplies: pa.Table, column: str) -> _Nodes:
-        table = supplies.filter(supplies[column].is_valid()).sort_by("id")
-        return cls(table["id"].to_numpy(), table)
-
-    def places(self, wanted: np.ndarray) -> np.ndarray:
-        """The row of each wanted id that is here."""
-        places = np.searchsorted(self.ids, wanted)
-        return places[places < np.searchsorted(self.ids, wanted, side="right")]
-
-    def units(self) -> np.ndarray:
-        return _as_matrix(self.table["unit"])
+    def take(self, which: np.ndarray) -> _Links:
+        return _Links(*(values[which] for values in self))
 
 
 def build_index(
     vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", degree: int = DEGREE
 ) -> NeighbourIndex:
-    """Link every vector to about its ``degree`` nearest, by introducing the neighbours of each node to each other.
+    """Link every vector to about the ``degree`` nearest of its shard, by introducing neighbours to each other.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite component, or
     differs in length from most. Equal vectors share a node, so any number of copies cannot crowd a neighbourhood.
     Other columns are ignored, and an empty table gives an empty index.
     """
+
+    def link(shard: pa.Table) -> pa.Table:
+        return _descend(shard.sort_by("id"), degree)
+
     usable = usable_vectors(vectors, vec_id, embedding)
     dimension = usable.select(F.mode(F.size("vector"), True)).first()[0] or 1
     rows = stage(usable.where(F.size("vector") == dimension))
     points = stage(_points(rows))
-    with fixed_plans(points.sparkSession):
-        return NeighbourIndex(rows, points, _descend(points, dimension, degree), dimension, degree)
+    n_points = points.count()
+    n_shards = max(_n_blocks(n_points, dimension), min(_MIN_SHARDS, n_points // _MIN_SHARD_NODES))
+    graph = _by_task(points, F.pmod("id", n_shards), n_shards).applyInArrow(link, "id bigint, members array<bigint>")
+    return NeighbourIndex(rows, points, stage(graph), dimension, degree, n_shards)
 
 
 def search(
@@ -99,12 +100,12 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    A query starts from some fixed nodes, and from its own if it has one. It keeps the ``beam_width`` nearest
-    nodes seen and visits their neighbours, until that brings no nearer one. The beam is then ranked by the exact
-    cosine of the original vectors in double precision, with ties going to the smaller id. The row with the query's
-    own id is left out, and repeated rows count once. Queries that could not be indexed get no rows.
+    In each shard a query starts from some fixed nodes, and from its own if it is there. It keeps the ``beam_width``
+    nearest nodes seen and visits their neighbours, until that brings no nearer one. The beams are then ranked by the
+    exact cosine of the original vectors in double precision, with ties going to the smaller id. The row with the
+    query's own id is left out, and repeated rows count once. Queries that could not be indexed get no rows.
 
-    At any one width, recall falls as the table grows. ``recall.search_to_recall`` finds the width that a table needs.
+    Recall at any one width depends on the data. ``recall.search_to_recall`` finds the width that a table needs.
     """
     return next(widening_searches(index, queries, k, query_id, embedding, beam_width))
 
@@ -112,24 +113,48 @@ def search(
 def widening_searches(
     index: NeighbourIndex, queries: DataFrame, k: int, query_id: str, embedding: str, beam_width: int
 ) -> Iterator[DataFrame]:
-    """The result of ``search``, and then of resuming it again and again with twice the beam and starting nodes.
+    """The result of ``search``, and then of repeating it again and again with twice the beam and starting nodes.
 
-    The last one starts from every node, so it is exact even if the graph is in pieces. A result can be read only
+    The last one starts from every node, so it is exact even if a graph is in pieces. A result can be read only
     until the next is asked for.
     """
     asked = stage(usable_vectors(queries, query_id, embedding).where(F.size("vector") == index.dimension).distinct())
-    targets = stage(_points(asked))
-    beams, passes = targets.withColumn("beam", F.array("id")), Passes()
+    targets, passes = stage(_points(asked)), Passes()
+    # The nodes that have a query's own id may hold no other row, so as many more than ``k`` are needed.
+    nodes_of_ids = index.rows.groupBy("vec_id").agg(F.count_distinct("id").alias("n_nodes"))
+    n_needed = k + (nodes_of_ids.agg(F.max("n_nodes")).first()[0] or 1)
     width, n_points = max(beam_width, 2 * k + 2), index.points.count()
     while True:
-        with fixed_plans(targets.sparkSession):
-            beams = _walk(index, beams, width, passes)
-        yield _ranked(index, asked, beams.select("id", "beam"), k)
+        beams = passes.stage(_merged(_search_shards(index, targets, width, n_needed), n_needed))
+        yield _ranked(index, asked, beams, k)
         if width // 2 >= n_points:
             return
         width *= 2
 
 
+def _search_shards(index: NeighbourIndex, targets: DataFrame, beam_width: int, n_needed: int) -> DataFrame:
+    """By target ``id``, the nearest of each shard as ``node`` and ``distance``. A task has one shard and one block."""
+
+    def walk(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _walk_all(block, shard.sort_by("id"), beam_width, n_needed)
+
+    n_shards, n_blocks = index.n_shards, _n_blocks(targets.count(), index.dimension)
+    n_tasks, first_of_block = n_shards * n_blocks, F.pmod("id", n_blocks) * n_shards
+    tasks_of_target = F.sequence(first_of_block, first_of_block + (n_shards - 1))
+    tasks_of_node = F.sequence(F.pmod("id", n_shards), F.lit(n_tasks - 1), F.lit(n_shards))
+    blocks = _by_task(targets, F.explode(tasks_of_target), n_tasks)
+    shards = _by_task(index.points.join(index.graph.hint("merge"), "id"), F.explode(tasks_of_node), n_tasks)
+    return blocks.cogroup(shards).applyInArrow(walk, "id bigint, node bigint, distance float")
+
+
+def _merged(found: DataFrame, n_needed: int) -> DataFrame:
+    """Each target's ``beam`` of the nodes that, given their rounding, may be among the ``n_needed`` nearest found."""
+    by_distance = Window.partitionBy("id").orderBy("distance")
+    limits = found.withColumn("limit", F.nth_value("distance", n_needed).over(by_distance) + _DISTANCE_ROUNDING)
+    contenders = limits.where(F.isnull("limit") | (F.col("distance") <= F.col("limit")))
+    return contenders.groupBy("id").agg(F.collect_list("node").alias("beam"))
+
+
 def _ranked(index: NeighbourIndex, asked: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows of each query's beam that are nearest by the exact cosine."""
     # Equal vectors tie, so only the smallest ids of a node can be among the nearest.
@@ -170,168 +195,117 @@ def _as_matrix(units: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _no_rows(like: DataFrame, schema: str) -> DataFrame:
-    return like.sparkSession.tvf.inline(F.array().cast(f"array<struct<{schema}>>")).limit(0)
-
-
-def _n_blocks(rows: DataFrame, n_components: int) -> int:
-    """As few blocks as keep the cores busy and fit in memory, since each needs its own copy of its vectors."""
-    return max(2 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(4 * n_components / BLOCK_BYTES))
+def _n_blocks(n_vectors: int, dimension: int) -> int:
+    return max(1, math.ceil(n_vectors / BLOCK_ROWS), math.ceil(4 * n_vectors * dimension / BLOCK_BYTES))
 
 
-def _block_of_id(n_blocks: int) -> Column:
-    return F.pmod("id", F.lit(n_blocks)).cast("int").alias("block")
+def _by_task(rows: DataFrame, task: Column, n_tasks: int) -> GroupedData:
+    """Group rows by a ``task`` number, with a partition for each: hashing would put several into one."""
+    numbered = rows.withColumn("task", task).withColumn("task", F.col("task").cast("int"))
+    return numbered.repartitionById(n_tasks, "task").groupBy("task")
 
 
-def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
-    return rows.select("*", _block_of_id(n_blocks)).repartitionById(n_blocks, "block")
-
-
-def _fetch(requests: DataFrame, ids: Column | str, nodes: DataFrame, n_blocks: int) -> DataFrame:
-    """For each ``block`` of ``requests``, the rows of ``nodes`` that any of its arrays of ``ids`` names.
-
-    A block asks for a node only once, so even a hub that is in every neighbourhood is no hot key.
-    """
-    wanted = requests.select("block", F.explode(ids).alias("id")).distinct().repartition(n_blocks, "id")
-    return wanted.join(nodes.repartition(n_blocks, "id").hint("shuffle_hash"), "id")
-
-
-def _per_block(
-    blocks: DataFrame, supplies: DataFrame, n_blocks: int, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``work`` to the rows of each block and the supplies that were fetched for it."""
-    delivered = supplies.withColumnRenamed("block", "for_block").repartitionById(n_blocks, "for_block")
-    return blocks.groupBy("block").cogroup(delivered.groupBy("for_block")).applyInArrow(work, schema)
-
-
-def _descend(points: DataFrame, dimension: int, degree: int) -> DataFrame:
-    """The neighbourhoods at which NN-descent comes to rest."""
-    n_points = points.count()
-    n_blocks = _n_blocks(points, n_points * 2 * degree * dimension)
+def _descend(shard: pa.Table, degree: int) -> pa.Table:
+    """The neighbourhoods at which NN-descent comes to rest in one shard."""
+    ids, units = shard["id"].to_numpy(), _as_matrix(shard["unit"])
     # The first neighbourhoods are random groups, from two deals so that they overlap.
-    deals = [F.xxhash64(F.lit(deal), F.pmod(F.xxhash64(F.lit(deal), "id"), n_points // degree + 1)) for deal in (0, 1)]
-    dealt = points.select(F.explode(F.array(*deals)).alias("id"), F.col("id").alias("member"))
-    graph = dealt.repartition(n_blocks, "id").groupBy("id").agg(F.sort_array(F.collect_list("member")).alias("members"))
-    # A link that is still missing counts as the greatest distance, which is 2.
-    distances = F.aggregate("cosines", F.lit(2.0 * degree), lambda total, cosine: total - 1 - cosine)
-    links, passes, distance = _no_rows(points, _LINKS), Passes(), math.inf
+    deals = (np.random.default_rng(deal).permutation(len(ids)) for deal in (0, 1))
+    graph = pa.array([group for deal in deals for group in np.array_split(deal, len(ids) // degree + 1)])
+    links, distance = _Links(*(np.empty(0, kind) for kind in (np.int32, np.int32, np.float32))), math.inf
     for _ in range(MAX_ROUNDS):
-        floors = links.select("id", F.get("cosines", degree - 1).alias("floor")).repartition(n_blocks, "id")
-        nodes = points.repartition(n_blocks, "id").join(floors.hint("shuffle_hash"), "id", "left")
-        blocks, progress = _in_blocks(graph, n_blocks), Observation()
-        proposals = _per_block(blocks, _fetch(blocks, "members", nodes, n_blocks), n_blocks, _introduce, _LINKS)
-        best = _nearest(proposals.unionByName(links), degree, n_blocks)
-        links = passes.stage(best.observe(progress, F.avg(distances).alias("distance")))
-        graph = _neighbourhoods(links, degree, n_blocks)
-        before, distance = distance, progress.get["distance"] or 0.0
+        links = _improved(links, graph, units, degree)
+        graph = _neighbourhoods(links, len(ids), degree)
+        # A link that is still missing counts as the greatest distance, which is 2.
+        before, distance = distance, 2 * degree * len(ids) - np.sum(1 + links.cosines, dtype=float)
         if distance >= before * (1 - MIN_GAIN):
             break
-    return passes.stage(graph)
+    return pa.table({"id": ids, "members": pa.ListArray.from_arrays(graph.offsets, ids[graph.values])})
 
 
-def _introduce(neighbourhoods: pa.Table, supplies: pa.Table) -> pa.Table:
+def _improved(links: _Links, graph: pa.ListArray, units: np.ndarray, degree: int) -> _Links:
+    """The links after one round of introductions. Proposals are thinned as they come, which bounds their memory."""
+    starts, proposals = range(0, len(graph), _NEIGHBOURHOODS_AT_ONCE), []
+    for start in starts:
+        if not proposals:
+            worst = links.take(places_in_runs(np.bincount(links.nodes)) == degree - 1)
+            floors = np.full(len(units), -2, np.float32)
+            floors[worst.nodes] = worst.cosines
+        proposals += _introduce(graph.slice(start, _NEIGHBOURHOODS_AT_ONCE), units, floors)
+        if start == starts[-1] or sum(len(part.nodes) for part in proposals) > _LINKS_AT_ONCE:
+            links, proposals = _nearest([links, *proposals], degree), []
+    return links
+
+
+def _introduce(neighbourhoods: pa.ListArray, all_units: np.ndarray, all_floors: np.ndarray) -> Iterator[_Links]:
     """Propose to each member its nearest fellow members, where they beat the worst neighbour that it has."""
-    nodes = _Nodes.having(supplies, "unit")
-    all_units, all_floors = nodes.units(), nodes.table["floor"].fill_null(-2).to_numpy()
-    proposals = []
-    for batch in neighbourhoods.to_batches(_NEIGHBOURHOODS_AT_ONCE):
-        sizes = batch["members"].value_lengths().to_numpy()
-        is_member = np.arange(sizes.max()) < sizes[:, None]
-        members = np.zeros(is_member.shape, np.int64)
-        members[is_member] = np.searchsorted(nodes.ids, batch["members"].flatten().to_numpy())
-        units, floors = all_units[members], np.where(is_member, all_floors[members], np.inf)
-        cosines = units @ units.transpose(0, 2, 1)
-        cosines[~is_member[:, None, :] | np.eye(sizes.max(), dtype=bool)] = -np.inf
-        for _ in range(_INTRODUCTIONS):
-            nearest = cosines.argmax(axis=2, keepdims=True)
-            cosine = np.take_along_axis(cosines, nearest, 2)[..., 0]
-            np.put_along_axis(cosines, nearest, -np.inf, 2)
-            partners, is_better = np.take_along_axis(members, nearest[..., 0], 1), cosine > floors
-            proposals.append((members[is_better], partners[is_better], cosine[is_better]))
-    members, partners, cosine = map(np.concatenate, zip(*proposals))
-    return _packed(nodes.ids[members], nodes.ids[partners], cosine)
-
-
-def _packed(nodes: np.ndarray, partners: np.ndarray, cosines: np.ndarray) -> pa.Table:
-    """Links as one row per node, keeping their order."""
-    order = np.argsort(nodes, kind="stable")
-    ids, sizes = np.unique(nodes, return_counts=True)
-    offsets = pa.array(offsets_of(sizes), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (partners, cosines)]
-    return pa.table([ids, *lists], ["id", "members", "cosines"])
-
-
-def _unpacked(links: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    nodes = np.repeat(links["id"].to_numpy(), pc.list_value_length(links["members"]).to_numpy())
-    return nodes, pc.list_flatten(links["members"]).to_numpy(), pc.list_flatten(links["cosines"]).to_numpy()
-
-
-def _nearest(links: DataFrame, degree: int, n_blocks: int) -> DataFrame:
-    """Each node's ``degree`` best distinct links, nearest first. They are thinned as they come, so a hub fits."""
-
-    def best_of(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        offered = pa.table(list(map(np.concatenate, zip(*parts))), ["node", "partner", "cosine"])
-        distinct = offered.group_by(["node", "partner"], use_threads=False).aggregate([("cosine", "max")])
-        ordered = distinct.sort_by([("node", "ascending"), ("cosine_max", "descending"), ("partner", "ascending")])
-        is_kept = places_in_runs(np.unique(ordered["node"], return_counts=True)[1]) < degree
-        return tuple(ordered[name].to_numpy()[is_kept] for name in ("node", "partner", "cosine_max"))
-
-    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            parts.append(_unpacked(batch))
-            if sum(len(nodes) for nodes, _, _ in parts[1:]) > _LINKS_AT_ONCE:
-                parts = [best_of(parts)]
-        if parts:
-            yield from _packed(*best_of(parts)).to_batches()
-
-    return links.repartitionById(n_blocks, _block_of_id(n_blocks)).mapInArrow(keep_best, _LINKS)
-
-
-def _neighbourhoods(links: DataFrame, degree: int, n_blocks: int) -> DataFrame:
+    sizes = neighbourhoods.value_lengths().to_numpy()
+    is_member = np.arange(sizes.max()) < sizes[:, None]
+    members = np.zeros(is_member.shape, np.int32)
+    members[is_member] = neighbourhoods.flatten().to_numpy()
+    units, floors = all_units[members], np.where(is_member, all_floors[members], np.inf)
+    cosines = units @ units.transpose(0, 2, 1)
+    cosines[~is_member[:, None, :] | np.eye(sizes.max(), dtype=bool)] = -np.inf
+    for _ in range(_INTRODUCTIONS):
+        nearest = cosines.argmax(axis=2, keepdims=True)
+        cosine = np.take_along_axis(cosines, nearest, 2)[..., 0]
+        np.put_along_axis(cosines, nearest, -np.inf, 2)
+        yield _Links(members, np.take_along_axis(members, nearest[..., 0], 1), cosine).take(cosine > floors)
+
+
+def _nearest(parts: list[_Links], degree: int) -> _Links:
+    """Each node's ``degree`` best distinct links, by node and then nearest first."""
+    offered = _Links(*map(np.concatenate, zip(*parts)))
+    distinct = offered.take(np.unique(offered.nodes.astype(np.int64) << 32 | offered.partners, return_index=True)[1])
+    # Cosines span less than 4, so one key orders by node and then by cosine.
+    ordered = distinct.take(np.argsort(4.0 * distinct.nodes - distinct.cosines, kind="stable"))
+    return ordered.take(places_in_runs(np.bincount(ordered.nodes)) < degree)
+
+
+def _neighbourhoods(links: _Links, n_nodes: int, degree: int) -> pa.ListArray:
     """Each node with its neighbours, and with the ``degree`` nearest of the nodes that have it as a neighbour."""
-
-    def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nodes, partners, cosines in map(_unpacked, batches):
-            yield from _packed(partners, nodes, cosines).to_batches()
-
-    both_ways = links.unionByName(_nearest(links.mapInArrow(reverse, _LINKS), degree, n_blocks))
-    members = F.array_union(F.array("id"), F.flatten(F.collect_list("members")))
-    return both_ways.repartition(n_blocks, "id").groupBy("id").agg(F.sort_array(members).alias("members"))
-
-
-def _walk(index: NeighbourIndex, targets: DataFrame, beam_width: int, passes: Passes) -> DataFrame:
-    """Move each target's ``beam`` on until its greedy search comes to rest. All searches step together."""
-
-    def step(walkers: pa.Table, supplies: pa.Table) -> pa.Table:
-        points, graph = _Nodes.having(supplies, "unit"), _Nodes.having(supplies, "members")
-        units, beams, frontiers = points.units(), [], []
-        for target, beam, frontier in zip(_as_matrix(walkers["unit"]), walkers["beam"], walkers["frontier"]):
-            neighbours = pc.list_flatten(graph.table["members"].take(graph.places(frontier.values.to_numpy())))
-            places = points.places(pc.unique(pa.chunked_array([beam.values, *neighbours.chunks])).sort().to_numpy())
-            # Distances tell nearly equal vectors apart where their single-precision cosines would all be 1.
-            distances = np.square(units[places] - target).sum(axis=1)
-            beams.append(points.ids[places[np.argsort(distances, kind="stable")[:beam_width]]])
-            frontiers.append(np.setdiff1d(beams[-1], beam.values))
-        lists = [pa.array(ids, pa.list_(pa.int64())) for ids in (beams, frontiers)]
-        return pa.table([walkers["id"], walkers["unit"], *lists], ["id", "unit", "beam", "frontier"])
-
-    entries = [node for (node,) in index.points.select("id").orderBy("id").limit(beam_width // 2).collect()]
-    # The whole beam is visited again, since a wider one has room for neighbours that were turned away before.
-    starts = F.array_union(F.lit(entries).cast("array<bigint>"), "beam")
-    beams, n_moving = targets.withColumns({"beam": starts, "frontier": starts}), targets.count() if entries else 0
-    # However many walkers a block has, it cannot need more vectors than there are.
-    all_fit = 4 * index.points.count() * index.dimension <= BLOCK_BYTES
-    components_per_walker = 0 if all_fit else beam_width * 2 * index.degree * index.dimension
-    is_moving, passes = F.size("frontier") > 0, Passes()
-    while n_moving:
-        n_blocks = min(_n_blocks(beams, n_moving * components_per_walker), n_moving)
-        walkers, progress = _in_blocks(beams.where(is_moving), n_blocks), Observation()
-        visited = _fetch(walkers, "frontier", index.graph, n_blocks)
-        in_reach = visited.select("block", "members").union(walkers.select("block", "beam"))
-        points = _fetch(in_reach.repartitionById(n_blocks, "block"), "members", index.points, n_blocks)
-        moved = _per_block(walkers, union_all([visited, points]), n_blocks, step, _BEAMS)
-        everyone = moved.unionByName(beams.where(~is_moving))
-        beams = passes.stage(everyone.observe(progress, F.count_if(is_moving).alias("n_moving")))
-        n_moving = progress.get["n_moving"]
-    return beams
+    back, own = _nearest([_Links(links.partners, links.nodes, links.cosines)], degree), np.arange(n_nodes)
+    nodes, partners = np.hstack([own, links.nodes, back.nodes]), np.hstack([own, links.partners, back.partners])
+    pairs = np.sort(nodes * n_nodes + partners)
+    nodes, members = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], n_nodes)
+    return pa.ListArray.from_arrays(pa.array(offsets_of(np.bincount(nodes)), pa.int32()), members)
+
+
+def _walk_all(targets: pa.Table, shard: pa.Table, beam_width: int, n_needed: int) -> pa.Table:
+    """Search one shard for each target, and keep of its beam what may be among the ``n_needed`` nearest."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+    if len(targets) and len(shard):
+        ids, units, graph = shard["id"].to_numpy(), _as_matrix(shard["unit"]), _adjacency(shard)
+        entries, own_places = np.arange(min(beam_width // 2, len(ids))), pc.index_in(targets["id"], shard["id"])
+        for target_id, own, target in zip(targets["id"].to_numpy(), own_places, _as_matrix(targets["unit"])):
+            starts = np.union1d(entries, own.as_py()) if own.is_valid else entries
+            beam, distances = _walk(graph, units, target, starts, beam_width)
+            is_near = distances <= np.sort(distances)[:n_needed][-1] + _DISTANCE_ROUNDING
+            found.append((np.full(is_near.sum(), target_id), ids[beam[is_near]], distances[is_near]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["id", "node", "distance"])
+
+
+def _adjacency(shard: pa.Table) -> np.ndarray:
+    """The places of each node's ``members`` as a row, filled up with its own."""
+    sizes = pc.list_value_length(shard["members"]).to_numpy()
+    graph = np.repeat(np.arange(len(shard), dtype=np.int32)[:, None], sizes.max(), axis=1)
+    graph[np.arange(sizes.max()) < sizes[:, None]] = pc.index_in(pc.list_flatten(shard["members"]), shard["id"])
+    return graph
+
+
+def _walk(
+    graph: np.ndarray, units: np.ndarray, target: np.ndarray, starts: np.ndarray, beam_width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The beam at which a greedy search from ``starts`` comes to rest, and its distances. No node is scored twice."""
+    is_new, fresh, beam, squares = np.ones(len(units), bool), starts, starts[:0], np.empty(0, np.float32)
+    while len(fresh):
+        is_new[fresh], n_visited = False, len(beam)
+        # Distances tell nearly equal vectors apart where their single-precision cosines would all be 1.
+        gaps = units.take(fresh, axis=0)
+        gaps -= target
+        beam, squares = np.concatenate([beam, fresh]), np.concatenate([squares, np.einsum("ij,ij->i", gaps, gaps)])
+        kept = squares.argpartition(min(beam_width, len(beam)) - 1)[:beam_width]
+        beam, squares = beam[kept], squares[kept]
+        reached = graph.take(beam[kept >= n_visited], axis=0).ravel()
+        reached = np.sort(reached.compress(is_new.take(reached)))
+        fresh = np.concatenate([reached[:1], reached[1:].compress(reached[1:] != reached[:-1])])
+    return beam, np.sqrt(squares)

@@ -47,22 +47,6 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-@contextmanager
-def fixed_plans(spark: SparkSession) -> Iterator[None]:
-    """Run the block without adaptive execution, for an iteration that sets its own balanced partitions.
-
-    Planning again after each of its many shuffles would gain nothing, and cost time and memory. The setting is the
-    session's, so queries that other threads start meanwhile go without it too.
-    """
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, False)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """The results of independent jobs, run at the same time. If one fails, the others still end first."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

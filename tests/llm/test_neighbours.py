@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import neighbours, queries
 from starmart.llm.neighbours import build_index, search
 from starmart.llm.recall import search_to_recall
 from tests.compare import assert_same_rows, rows_of
@@ -44,6 +44,29 @@ def test_the_query_widens_a_beam_that_is_too_narrow(spark, tmp_path, monkeypatch
     assert recall(queries.nearest_neighbours(spark, str(tmp_path)), vectors, asked) >= 0.95
 
 
+def test_every_block_of_queries_searches_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 4 * 16 * 250)
+    vectors = np.random.default_rng(4).normal(size=(1000, 16)).astype(np.float32).astype(float)
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = build_index(rows)
+    graph = dict(index.graph.collect())
+    assert len(graph) == 1000
+    assert all((member - node) % 4 == 0 for node, members in graph.items() for member in members)
+    found = search(index, rows.where("vec_id < 300"), 5, beam_width=32)
+    assert recall(found, vectors, dict(enumerate(vectors[:300]))) >= 0.99
+
+
+def test_vectors_that_half_precision_confuses_are_ranked_exactly(spark):
+    vectors = (1 + 3e-4 * np.random.default_rng(5).normal(size=(60, 8))).astype(np.float32).astype(float)
+    rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    assert recall(search(build_index(rows), rows, 5), vectors, dict(enumerate(vectors))) == 1
+
+
+def test_vectors_under_the_id_of_the_query_crowd_out_no_neighbour(spark):
+    vectors = table(spark, [*((1, [9.0, float(n)]) for n in range(4)), (2, [3.0, 4.0])], VECTORS)
+    assert_same_rows(search(build_index(vectors), vectors.where("embedding[1] = 0"), 1), [(1, 1, 2, 0.6)])
+
+
 def test_widening_ends_exact_where_the_graph_has_no_links(spark):
     vectors = np.random.default_rng(3).normal(size=(40, 8)).astype(np.float32).astype(float)
     rows = table(spark, list(enumerate(vectors.tolist())), VECTORS)
