@@ -20,7 +20,9 @@ def number_copies(rows: DataFrame, slice_size: int = COPIES_PER_SLICE) -> DataFr
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     copies, first = F.col("_copies"), F.col("_first")
     one = F.lit(1).cast("long")
-    small_sets = counted.where(copies <= slice_size).withColumn("_first", one)
+    # The first branch of a union keeps aliases that are dropped from the second. With columns of its own, the two
+    # stay equal up to the shuffle.
+    small_sets = counted.where(copies <= slice_size).toDF(*counted.columns).withColumn("_first", one)
     starts = F.explode(F.sequence(one, copies, one * slice_size))
     slices = spread(counted.where(copies > slice_size).withColumn("_first", starts), *rows.columns, "_first")
     numbers = F.sequence(first, F.least(copies, first + (slice_size - 1)))

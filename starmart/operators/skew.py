@@ -31,6 +31,13 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that ``rows`` is computed from, or 0 if it reads no files."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = [source for source in map(sources.apply, range(sources.size())) if source.nodeName() == "LogicalRelation"]
+    return max((source.relation().sizeInBytes() for source in stored), default=0)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", size: str | None = None
 ) -> DataFrame:

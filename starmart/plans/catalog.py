@@ -12,6 +12,7 @@ from starmart.columns import AMOUNT, DATE, DISTRIBUTOR, TRADE_GROUP
 from starmart.functions.dates import day_id
 from starmart.operators.copies import number_copies
 from starmart.operators.frames import as_report, run_instant
+from starmart.operators.tasks import small_tasks
 from starmart.plans.silver import Star, log_key_collisions
 from starmart.sources.tables import Stored, publish, replace_tables
 from starmart.sources.views import Publication
@@ -82,7 +83,8 @@ def publish_star(star: Star, location: str) -> list[Stored]:
     """
     log_key_collisions(star)
     tables = {name: _described(name, rows) for name, rows in catalog_shape(star)._asdict().items()}
-    return replace_tables(location, tables | {"data_dictionary": _data_dictionary(tables)})
+    with small_tasks(star.fact_sales):
+        return replace_tables(location, tables | {"data_dictionary": _data_dictionary(tables)})
 
 
 def register_tables(spark: SparkSession, location: str, database: str) -> None:
