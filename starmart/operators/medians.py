@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from starmart.operators.frames import join_null_safe, union_all
 from starmart.operators.skew import join_lookup
+from starmart.operators.tasks import small_tasks
 from starmart.sources.scratch import Passes, stage
 
 # The most distinct values of one group that a task sorts, and the number of slots in a larger group's histogram.
@@ -29,7 +30,12 @@ def median_and_deviation(rows: DataFrame, keys: Sequence[str], value: str, sort_
     """
     given = rows.schema[value].dataType
     exact = DecimalType(given.precision + 3, given.scale + 2)
-    counts = stage(rows.groupBy(*keys, F.col(value).cast(exact).alias("_value")).agg(F.count("*").alias("_weight")))
+    counts = rows.groupBy(*keys, F.col(value).cast(exact).alias("_value")).agg(F.count("*").alias("_weight"))
+    with small_tasks(rows):
+        return stage(_from_counts(stage(counts), keys, exact, sort_limit))
+
+
+def _from_counts(counts: DataFrame, keys: Sequence[str], exact: DecimalType, sort_limit: int) -> DataFrame:
     large = stage(counts.groupBy(*keys).count().where(F.col("count") > sort_limit))
     if large.isEmpty():
         return _by_sorting(counts, keys, exact)

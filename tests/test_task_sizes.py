@@ -72,3 +72,7 @@ def test_numbering_the_catalog_sales_reads_and_shuffles_them_once(large_tasks, m
 
 def test_the_catalog_is_stored_in_small_tasks(most_tasks):
     assert most_tasks("catalog_star") >= N_FILES
+
+
+def test_medians_are_found_in_small_tasks(most_tasks):
+    assert most_tasks("amount_outliers") >= N_FILES
