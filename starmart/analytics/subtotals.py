@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.columns import AREA, CODE, N_SALES, TOTAL, UNKNOWN, ZONE
+from starmart.operators.tasks import stage_in_small_tasks
 from starmart.plans.mart import SalesMart, summed_totals
 
 HIERARCHY = ("zone", "area", "distributor")
@@ -30,7 +31,8 @@ def org_rollup(mart: SalesMart) -> DataFrame:
 def dashboard_cube(mart: SalesMart) -> DataFrame:
     """Sales and distinct distributors for every choice of dashboard filters. Null means "not filtered"."""
     cells = mart.totals(*DASHBOARD_FILTERS, "distributor")
-    cube = cells.cube(*DASHBOARD_FILTERS).agg(
+    # The cube makes sixteen rows of each cell. Where a distributor's cells lie together, these merge before a shuffle.
+    cube = cells.hint("rebalance", "distributor").cube(*DASHBOARD_FILTERS).agg(
         F.count_distinct("distributor").alias("n_distributors"), *summed_totals()
     )
-    return cube.select(*DASHBOARD_FILTERS, N_SALES, "n_distributors", TOTAL)
+    return stage_in_small_tasks(cube.select(*DASHBOARD_FILTERS, N_SALES, "n_distributors", TOTAL))

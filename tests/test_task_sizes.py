@@ -76,3 +76,7 @@ def test_the_catalog_is_stored_in_small_tasks(most_tasks):
 
 def test_medians_are_found_in_small_tasks(most_tasks):
     assert most_tasks("amount_outliers") >= N_FILES
+
+
+def test_the_cube_is_summed_in_small_tasks(most_tasks):
+    assert most_tasks("dashboard_cube") >= N_FILES
