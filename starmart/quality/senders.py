@@ -9,6 +9,7 @@ from starmart.columns import AMOUNT, DATE, DISTRIBUTOR, N_SALES, SALE_DATE, TOTA
 from starmart.functions.amounts import parse_amount, sum_if
 from starmart.functions.dates import SLASHED_DATE, slashed_parts, utc_day
 from starmart.operators.frames import drop_empty_rows
+from starmart.operators.tasks import stage_in_small_tasks
 from starmart.plans.bronze import BAD_DATE, dated_sales, fill_keys, read_values
 from starmart.plans.mart import count_and_total
 from starmart.sources.scratch import stage
@@ -24,13 +25,14 @@ def repeated_sales(raw: DataFrame) -> DataFrame:
     copies = F.col("copies")
     lines = drop_empty_rows(raw).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     priced = read_values(fill_keys(lines)).withColumn("extra_usd", (copies - 1) * F.col(AMOUNT))
-    return priced.groupBy(_distributor()).agg(
+    report = priced.groupBy(_distributor()).agg(
         F.sum(copies).alias(N_SALES),
         F.count_if(copies > 1).alias("n_repeated_groups"),
         F.sum(copies - 1).alias("n_extra_rows"),
         sum_if(copies > 1, "extra_usd").alias("extra_usd"),
         F.max(copies).alias("max_copies"),
     )
+    return stage_in_small_tasks(report)
 
 
 def date_style() -> Column:

@@ -80,3 +80,7 @@ def test_medians_are_found_in_small_tasks(most_tasks):
 
 def test_the_cube_is_summed_in_small_tasks(most_tasks):
     assert most_tasks("dashboard_cube") >= N_FILES
+
+
+def test_repeated_lines_are_counted_in_small_tasks(most_tasks):
+    assert most_tasks("repeated_sales_report") >= N_FILES
