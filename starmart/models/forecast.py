@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from starmart.columns import AMOUNT, CHANNEL, DATE, DISTRIBUTOR, N_SALES, TOTAL
 from starmart.functions.amounts import ratio
 from starmart.functions.dates import month_index
+from starmart.operators.tasks import stage_in_small_tasks
 from starmart.plans.mart import SalesMart
-from starmart.sources.scratch import stage
 
 HORIZON = 3
 
@@ -44,7 +44,7 @@ def forecast_brand_months(mart: SalesMart, first_month: date, n_training_months:
     offset = month_index(F.col("year"), F.col("month")) - month_index(F.year(start), F.month(start))
     distinct_lines = F.count_distinct(F.xxhash64(DISTRIBUTOR, CHANNEL, DATE, AMOUNT))
     totals = mart.totals("brand_name", "year", "month", lines=distinct_lines)
-    months = stage(totals.withColumn("offset", offset).drop("year", "month"))
+    months = stage_in_small_tasks(totals.withColumn("offset", offset).drop("year", "month"))
     training = months.where(F.col("offset").between(-n_training_months, -1))
     growth = _monthly_growth(training)
 

@@ -84,3 +84,7 @@ def test_the_cube_is_summed_in_small_tasks(most_tasks):
 
 def test_repeated_lines_are_counted_in_small_tasks(most_tasks):
     assert most_tasks("repeated_sales_report") >= N_FILES
+
+
+def test_the_forecast_counts_distinct_lines_in_small_tasks(most_tasks):
+    assert most_tasks("forecast_brand_month") >= N_FILES
