@@ -38,16 +38,19 @@ class NullWatch:
 
     def __init__(self, rows: DataFrame) -> None:
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("_rows"), *_null_counts(rows))
+        # For ``count_if`` Spark would add a flag per column to every row, and copy the row again to drop them.
+        values = [F.count(name).alias(name) for name in rows.columns]
+        self.rows = rows.observe(self._observation, F.count("*").alias("_rows"), *values)
 
     def summary(self) -> str:
         """Row count, column count and null percentages as one line. It waits for the action to end."""
         try:
-            nulls = dict(self._observation.get)
+            values = dict(self._observation.get)
         except Py4JJavaError:
             # Adaptive execution drops a stage that turns out to be empty, and the measurements with it.
             return "no rows measured"
-        n_rows = nulls.pop("_rows")
+        n_rows = values.pop("_rows")
+        nulls = {name: n_rows - count for name, count in values.items()}
         rates = ", ".join(f"{name} {count / n_rows:.2%}" for name, count in nulls.items() if count)
         return f"{n_rows} rows, {len(self.rows.columns)} columns, nulls: {rates or 'none'}"
 

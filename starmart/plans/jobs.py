@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from functools import partial
 
@@ -20,8 +21,8 @@ from starmart.plans import bronze as cleaning
 from starmart.plans.gold import ALL_KPIS, CORE_KPIS, Kpi
 from starmart.plans.intake_report import cleaning_counts
 from starmart.plans.mart import SalesMart
-from starmart.plans.silver import Star, build_star, log_key_collisions, read_star
-from starmart.session import side_by_side
+from starmart.plans.silver import Star, build_star, fact_for_dimensions, log_key_collisions, read_star
+from starmart.session import default_settings, side_by_side
 from starmart.sources import filesystem
 from starmart.sources.inputs import Extract
 from starmart.sources.tables import (
@@ -38,6 +39,9 @@ log = logging.getLogger(__name__)
 
 BRONZE_TABLES = ("sales_bronze", "channel_bronze")
 
+# By default Spark cuts a table into about one task per core, and then a task too many doubles the time of a write.
+TASKS_PER_CORE = 4
+
 Cleaner = Callable[[DataFrame], DataFrame]
 
 _STATEMENTS = "_statements"
@@ -98,10 +102,14 @@ def run_silver(spark: SparkSession, bronze: str, silver: str, on_stored: OnStore
     A missing bronze table or date column fails the job before anything is written. The fact goes last, and until
     it is complete ``read_star`` and the published names show the star of the run before.
     """
-    star = build_star(*read_together(spark, bronze, BRONZE_TABLES))
-    amounts = Observation()
-    fact = star.fact_sales.observe(amounts, *amount_statistics(AMOUNT))
-    stored = replace_tables(silver, star.dimensions(), on_stored, lastly={"fact_sales": fact})
+    sales, channels = read_together(spark, bronze, BRONZE_TABLES)
+    star, amounts = build_star(sales, channels), Observation()
+
+    def fact(dimensions: Mapping[str, DataFrame]) -> DataFrame:
+        return fact_for_dimensions(sales, dimensions).observe(amounts, *amount_statistics(AMOUNT))
+
+    with _writing_sales(spark):
+        stored = replace_tables(silver, star.dimensions(), on_stored, lastly={"fact_sales": fact})
     log.info("fact_sales: %s", ", ".join(f"{name} {value}" for name, value in amounts.get.items()))
     log_key_collisions(Star(*(table.read(spark) for table in stored)))
     return stored
@@ -141,6 +149,15 @@ def materialize_sql(spark: SparkSession, silver: str, gold: str, name: str, quer
     return stored
 
 
+def _writing_sales(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for storing a row per sale: tasks enough to keep all cores busy, and instants as plain integers."""
+    settings = {
+        "spark.sql.files.minPartitionNum": str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism),
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    return default_settings(spark, settings)
+
+
 def _over_star(spark: SparkSession, star: Star, query: str) -> DataFrame:
     return spark.sql(query, **star.with_unique_keys()._asdict())
 
@@ -168,7 +185,8 @@ def _store_cleaned(
         **_watch_cleaning("sales", raw.sales, partial(clean_sales, loaded_at=loaded_at)),
         **_watch_cleaning("channel", raw.channels, partial(clean_channels, loaded_at=loaded_at)),
     }
-    stored = replace_tables(bronze, {name: watches[name].rows for name in BRONZE_TABLES}, on_stored)
+    with _writing_sales(raw.sales.sparkSession):
+        stored = replace_tables(bronze, {name: watches[name].rows for name in BRONZE_TABLES}, on_stored)
     for name, watch in watches.items():
         log.info("%s: %s", name, watch.summary())
     return stored

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -27,9 +27,9 @@ from starmart.functions.amounts import MONEY
 from starmart.functions.dates import calendar_parts
 from starmart.functions.headers import resolve_roles
 from starmart.functions.members import brand_and_flavor, region_code, region_key, surrogate_key, usable_name
-from starmart.operators.frames import fill_nulls, run_instant, union_all
+from starmart.operators.frames import fill_nulls, run_instant, union_all, unused_name
 from starmart.operators.ranking import first_per_group
-from starmart.operators.skew import join_lookup
+from starmart.operators.skew import join_lookup, planned_bytes
 from starmart.sources.tables import read_together
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,9 @@ DIMENSION_KEYS = {
 }
 _HASHED_DIMENSIONS = ("dim_brand", "dim_distributor", "dim_region", "dim_channel")
 
+# The stored size up to which a dimension's keys are broadcast. Beyond it they are hashed, which needs no memory.
+KEY_LOOKUP_BYTES = 4 * 2**20
+
 
 class Star(NamedTuple):
     """The six silver tables under their stored names."""
@@ -146,27 +149,51 @@ def dim_date(sales: DataFrame) -> DataFrame:
 
 
 def fact_sales(
-    sales: DataFrame, listed: DataFrame, created_at: datetime | None = None, keep: Sequence[str] = ()
+    sales: DataFrame,
+    listed: DataFrame,
+    created_at: datetime | None = None,
+    keep: Sequence[str] = (),
+    stored: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per sale with its keys, after the columns in ``keep``. ``sales`` may be a stream.
 
-    Keys are hashes, so they are computed in place: the dimensions that grow with the data are not joined,
-    and a hot product or distributor does not matter. Only the channel dimension ``listed`` is joined, since
-    a channel that it lacks must get a null key.
+    Keys are hashes, so they can be computed in place: no sale is shuffled to meet a dimension that grows with the
+    data, and a hot product or distributor does not matter. Only the channel dimension ``listed`` must be joined,
+    since a channel that it lacks gets a null key. Small dimensions among ``stored`` spare hashing every sale.
     """
     region_name, _ = region_of(sales)
-    return with_channel_id(sales, listed).select(
+    rows, stored = with_channel_id(sales, listed), stored or {}
+    keys = {}
+    for dimension, column, member, hash_of in (
+        ("dim_brand", CODE, F.col(CODE), surrogate_key),
+        ("dim_distributor", DISTRIBUTOR, F.col(DISTRIBUTOR), surrogate_key),
+        ("dim_region", "region_name", region_name, region_key),
+    ):
+        key = DIMENSION_KEYS[dimension]
+        keys[key] = hash_of(member)
+        if dimension in stored and planned_bytes(stored[dimension]) <= KEY_LOOKUP_BYTES:
+            known, known_key = unused_name(rows, f"_{dimension}"), unused_name(rows, f"_{key}")
+            # A region that is really called like the default one is a second member with the same name and key.
+            lookup = stored[dimension].select(column, key).distinct().toDF(known, known_key)
+            rows = rows.join(F.broadcast(lookup), member == F.col(known), "left")
+            keys[key] = F.coalesce(known_key, keys[key])
+    return rows.select(
         *keep,
         date_of(sales),
-        surrogate_key(F.col(CODE)).alias("brand_id"),
-        surrogate_key(F.col(DISTRIBUTOR)).alias("distributor_id"),
+        keys["brand_id"].alias("brand_id"),
+        keys["distributor_id"].alias("distributor_id"),
         "channel_id",
-        region_key(region_name).alias("region_id"),
+        keys["region_id"].alias("region_id"),
         amount_of(sales),
         run_instant(created_at).alias("created_at"),
     )
 
 
+def fact_for_dimensions(sales: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact of ``build_star``, for sales whose dimensions are ``stored`` already."""
+    return fact_sales(sales, stored["dim_channel"], None, (), stored)
+
+
 def with_channel_id(sales: DataFrame, listed: DataFrame) -> DataFrame:
     """Add each sale's ``channel_id`` from the channel dimension ``listed``; null for an unlisted channel."""
     return join_lookup(sales.drop("channel_id"), listed.select(CHANNEL, "channel_id"), [CHANNEL])

@@ -22,7 +22,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starmart.operators.frames import join_null_safe
 from starmart.operators.ranking import first_per_group
@@ -67,6 +67,8 @@ class Stored:
 
 
 OnStored = Callable[[Stored], None]
+# Makes a table's rows from the tables, by name, that the same run has stored before it.
+FromStored = Callable[[Mapping[str, DataFrame]], DataFrame]
 
 
 def log_stored(stored: Stored) -> None:
@@ -219,7 +221,8 @@ class Table:
         path = f"{self.path}/{_VERSIONS}/{folder}"
 
         written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(path, partitionBy=partition_by)
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted.write.options(**_parquet_options(rows.schema)).parquet(path, partitionBy=partition_by)
         n_rows = written.get["n_rows"]
         # Readers get a partition column last, wherever it stood.
         schema = StructType(sorted(rows.schema, key=lambda field: field.name == partition_by))
@@ -231,6 +234,17 @@ class Table:
         return Stored(self.name, number, path, n_rows, schema)
 
 
+def _parquet_options(schema: StructType) -> dict[str, bool]:
+    """Leave out the statistics that cost work for every value and spare readers next to none.
+
+    Names and hashed keys are stored in no order, so each page spans nearly their whole range. Dates and numbers
+    keep their minimum and maximum.
+    """
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    unused = ["parquet.size.statistics.enabled", *(f"parquet.column.statistics.enabled#{name}" for name in texts)]
+    return dict.fromkeys(unused, False)
+
+
 def _is_in(partition_folders: Sequence[str]) -> str:
     """The SQL condition for the partitions with these folder names."""
     pairs = [unquote(name).split("=", 1) for name in partition_folders]
@@ -266,7 +280,7 @@ def replace_tables(
     location: str,
     tables: Mapping[str, DataFrame],
     on_stored: OnStored = log_stored,
-    lastly: Mapping[str, DataFrame] | None = None,
+    lastly: Mapping[str, DataFrame | FromStored] | None = None,
 ) -> list[Stored]:
     """Replace several tables of one layer as one run, ``tables`` at the same time and then ``lastly``.
 
@@ -282,11 +296,14 @@ def replace_tables(
         on_stored(stored)
         return stored
 
-    results = side_by_side(spark, *(partial(store, *table) for table in tables.items()))
-    results += side_by_side(spark, *(partial(store, *table) for table in (lastly or {}).items()))
+    def store_last(name: str, rows: DataFrame | FromStored) -> Stored:
+        return store(name, rows({table.name: table.read(spark) for table in first}) if callable(rows) else rows)
+
+    first = side_by_side(spark, *(partial(store, *table) for table in tables.items()))
+    last = side_by_side(spark, *(partial(store_last, *table) for table in (lastly or {}).items()))
     for table in targets.values():
         table.renew_views()
-    return results
+    return first + last
 
 
 def read_together(spark: SparkSession, location: str, names: Sequence[str]) -> list[DataFrame]:
